@@ -1,0 +1,79 @@
+"""Statistics per key that take more than one aggregate."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.joins import lookup
+from millrace.operators.rows import merge_streams
+from millrace.scratch import materialize_table
+
+# A value exactly at the limit stays, even if floating-point error puts it a hair beyond.
+_LIMIT_TOLERANCE = 1 + 1e-12
+
+
+def clip_outliers(
+    df: DataFrame, keys: Sequence[str], value: str, deviations: float, max_passes: int
+) -> DataFrame:
+    """Repeatedly discard each key's values that lie over ``deviations`` from their mean.
+
+    Gives per key the number of ``readings`` at the start, how many are ``kept``, the number of
+    ``passes`` that discarded something, and ``mean``, ``lowest`` and ``highest`` of the rest.
+
+    What remains of a key is always an interval, so a pass is one aggregation over the values
+    within their key's bounds. A key drops out as soon as it has nothing left to discard.
+    """
+    values = materialize_table(df.select(*keys, value))
+    remaining = values.withColumn("readings", F.lit(None).cast("bigint"))
+    reach = F.col("_deviation") * (deviations * _LIMIT_TOLERANCE)
+    floor = F.greatest("lowest", F.col("mean") - reach)
+    ceiling = F.least("highest", F.col("mean") + reach)
+    has_outliers = (F.col("lowest") < F.col("highest")) & (
+        (F.col("lowest") < floor) | (F.col("highest") > ceiling)
+    )
+    settled = []
+    for passes in range(max_passes + 1):
+        summary = materialize_table(_summary(remaining, keys, value, passes))
+        unsettled = summary.where(has_outliers)
+        if passes == max_passes or unsettled.isEmpty():
+            break
+        settled.append(summary.where(~has_outliers))
+        bounds = unsettled.select(*keys, "readings", floor.alias("_low"), ceiling.alias("_high"))
+        remaining = lookup(values, bounds, *keys, how="inner")
+        remaining = remaining.where(F.col(value).between(F.col("_low"), F.col("_high")))
+    return merge_streams(*settled, summary).drop("_deviation")
+
+
+def fit_lines(points: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """The least-squares line of each key: ``points``, ``x_span``, ``slope``, ``intercept``, ``rmse``.
+
+    The error comes from the residuals in a second pass over ``points``, because deriving it from
+    the variances loses all precision for a close fit.
+    """
+    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
+    lines = points.groupBy(*keys).agg(
+        slope.alias("slope"), (F.avg(y) - slope * F.avg(x)).alias("intercept")
+    )
+    residual = F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)
+    return (
+        lookup(points, lines, *keys)
+        .groupBy(*keys, "slope", "intercept")
+        .agg(
+            F.count("*").alias("points"),
+            (F.max(x) - F.min(x)).alias("x_span"),
+            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+        )
+    )
+
+
+def _summary(remaining: DataFrame, keys: Sequence[str], value: str, passes: int) -> DataFrame:
+    return remaining.groupBy(*keys).agg(
+        F.coalesce(F.max("readings"), F.count(value)).alias("readings"),
+        F.count(value).alias("kept"),
+        F.lit(passes).alias("passes"),
+        F.avg(value).alias("mean"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.stddev_pop(value).alias("_deviation"),
+    )
