@@ -87,3 +87,17 @@ def from_time_list(parts: Column) -> Column:
         F.size(parts).between(_SHORTEST_LIST, len(_LIST_BOUNDS)),
         F.timestamp_micros(F.unix_micros(instant) + floor_div(nanosecond, 1000)),
     )
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY_MS)
+
+
+def utc_text(instant: Column, pattern: str) -> Column:
+    """An instant's UTC time, written in English by a ``date_format`` pattern.
+
+    ``date_format`` itself always uses the session's zone; the CSV writer can be given one.
+    """
+    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))

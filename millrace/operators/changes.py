@@ -57,8 +57,8 @@ def decode_changes(records: DataFrame, fields: Schema, databases: Sequence[str])
         "partition_no",
         "offset_no",
         deleted.alias("deleted"),
-        payload["ts_ms"].alias("changed_ms"),
         *[payload["after"][name].alias(name) for name in row.names],
+        payload["ts_ms"].alias("changed_ms"),
         payload["ddl"].alias("ddl"),
         F.when(kind == "undecodable", F.col("msg_body")).alias("raw_body"),
     )
@@ -69,9 +69,19 @@ def row_changes(events: DataFrame) -> DataFrame:
     return events.where(F.col("kind") == "change").drop("kind", "ddl", "raw_body")
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each row's last change. The database's log order decides, not arrival."""
+    return latest_by_key(changes, ROW_KEY, CHANGE_ORDER)
+
+
+def living_rows(last: DataFrame) -> DataFrame:
+    """The rows that exist after their ``last`` change, with their fields and ``changed_ms``."""
+    return last.where(~F.col("deleted")).drop("deleted", *CHANGE_ORDER)
+
+
 def cdc_apply(changes: DataFrame) -> DataFrame:
-    """The rows that exist after all changes. The database's log order decides, not arrival."""
-    return latest_by_key(changes, ROW_KEY, CHANGE_ORDER).where(~F.col("deleted"))
+    """The rows that exist after all changes."""
+    return living_rows(last_changes(changes))
 
 
 def row_versions(changes: DataFrame) -> DataFrame:

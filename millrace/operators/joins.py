@@ -100,8 +100,9 @@ def interval_summary(
     """The left rows that have right rows of equal keys within ``within_ms``, summarised.
 
     Adds ``matches``, their number, and ``match_total``, the sum of their ``value``. No pair is
-    ever formed: both sides shrink to one row per key and millisecond, and a frame slides over
-    those, one bounded stretch of time per task. ``left`` is read twice.
+    ever formed: both sides shrink to one row per key and millisecond, and each answer is the
+    difference of two running sums within a bounded stretch of time. The sums are decimals, so the
+    subtraction loses nothing. ``left`` is read twice.
     """
     width = _STRETCH * (within_ms + 1)
     wanted = left.select(*keys, time, F.lit(True).alias("_wanted"))
@@ -111,13 +112,21 @@ def interval_summary(
         .agg(
             F.max("_wanted").alias("_wanted"),
             F.count(value).alias("_count"),
-            F.sum(value).alias("_total"),
+            F.sum(value).cast("decimal(38,15)").alias("_total"),
         )
         .withColumn("_bucket", F.explode(_buckets_near(time, within_ms, width)))
     )
-    near = Window.partitionBy("_bucket", *keys).orderBy(time).rangeBetween(-within_ms, within_ms)
+    stretch = Window.partitionBy("_bucket", *keys).orderBy(time)
+
+    def sum_nearby(column: str) -> Column:
+        through, before = (
+            F.sum(column).over(stretch.rangeBetween(Window.unboundedPreceding, reach))
+            for reach in (within_ms, -within_ms - 1)
+        )
+        return through - F.coalesce(before, F.lit(0))
+
     summaries = instants.withColumns(
-        {"matches": F.sum("_count").over(near), "match_total": F.sum("_total").over(near)}
+        {"matches": sum_nearby("_count"), "match_total": sum_nearby("_total").cast("double")}
     )
     at_home = F.col("_bucket") == floor_div(F.col(time), width)
     matched = summaries.where(F.col("_wanted") & at_home & (F.col("matches") > 0))

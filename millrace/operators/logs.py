@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
@@ -67,9 +67,13 @@ def count_by_field(records: DataFrame, member: str) -> DataFrame:
     return parsed.groupBy(F.col("body")[member].alias(member)).agg(F.count("*").alias("records"))
 
 
-def next_offsets(records: DataFrame) -> DataFrame:
-    """Each partition's ``next_offset``: one past its greatest offset."""
-    return records.groupBy(*PARTITION).agg((F.max("offset_no") + 1).alias("next_offset"))
+def next_offsets(records: DataFrame, consumer: str, *more: Column) -> DataFrame:
+    """The ledger rows of a ``consumer`` that has read ``records``, with any ``more`` aggregates.
+
+    A partition's ``next_offset`` is one past its greatest offset.
+    """
+    partitions = records.groupBy(F.lit(consumer).alias("consumer"), *PARTITION)
+    return partitions.agg((F.max("offset_no") + 1).alias("next_offset"), *more)
 
 
 def resume_from_offsets(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
@@ -77,10 +81,14 @@ def resume_from_offsets(records: DataFrame, ledger: DataFrame, consumer: str) ->
 
     A partition without a stored offset starts at 0.
     """
-    own = ledger.where(F.col("consumer") == consumer)
-    starts = own.select(*PARTITION, F.col("next_offset").alias("start_offset"))
-    placed = lookup(records, broadcast_if_small(starts), *PARTITION)
-    return placed.fillna({"start_offset": 0}).where(F.col("offset_no") >= F.col("start_offset"))
+    placed = _with_stored_offsets(records, ledger, consumer).fillna({"start_offset": 0})
+    return placed.where(F.col("offset_no") >= F.col("start_offset"))
+
+
+def consumed_records(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
+    """The records that lie below a stored offset of ``consumer``."""
+    placed = _with_stored_offsets(records, ledger, consumer)
+    return placed.where(F.col("offset_no") < F.col("start_offset")).drop("start_offset")
 
 
 def pending_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -108,6 +116,12 @@ def pending_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return lags.select(*ledger.columns, "end_offset", "pending", "oldest_pending_ts")
 
 
+def _with_stored_offsets(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
+    own = ledger.where(F.col("consumer") == consumer)
+    starts = own.select(*PARTITION, F.col("next_offset").alias("start_offset"))
+    return lookup(records, broadcast_if_small(starts), *PARTITION)
+
+
 def _offset_blocks(records: DataFrame, readers: DataFrame) -> DataFrame:
     """Runs of records, starting at ``_offset``, that no reader's position cuts in two."""
     block = floor_div(F.col("_offset"), _OFFSETS_PER_BLOCK).alias("_block")

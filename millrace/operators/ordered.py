@@ -12,15 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.functions.positions import place_in_partition
 from millrace.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _KEY, _SLICE, _PLACE = "_key", "_slice", "_place"
 
-# monotonically_increasing_id counts a partition's rows in its 33 lowest bits.
-_PLACE_MASK = (1 << 33) - 1
-
 
 class Running(NamedTuple):
     """A value that depends on a row's neighbours, split into its parts within and across slices."""
@@ -36,6 +34,11 @@ def running_sum(value: Column) -> Running:
     return _prefix(F.sum, value, lambda here, before: F.coalesce(before + here, here, before), 0)
 
 
+def running_count() -> Running:
+    """The number of rows up to and including each row."""
+    return running_sum(F.lit(1))
+
+
 def running_min(value: Column) -> Running:
     """The least ``value`` up to and including each row."""
     return _prefix(F.min, value, F.least, 0)
@@ -58,95 +61,128 @@ def following(value: Column) -> Running:
     )
 
 
+def with_slices(df: DataFrame, name: str, order: Order) -> DataFrame:
+    """Add ``name``, a number that never falls in ``order`` and cuts the rows into even slices.
+
+    The cuts come from a sample, so the result is materialized to keep them fixed.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Order,
-    *passes: Mapping[str, Running],
+    columns: Mapping[str, Running],
     slice_by: Column | None = None,
 ) -> DataFrame:
-    """Add running columns per key, in ``order``. A pass may use the columns of earlier passes.
+    """Add running ``columns`` per key, in ``order``.
 
     ``slice_by`` is a non-null expression that never falls in ``order`` and that bounds a key's
-    rows per value, such as a range of offsets. ``df`` is then read more than once, so a costly
-    input should be materialized. Without ``slice_by``, a range partitioning cuts even slices
-    whatever the data looks like, for the price of one more shuffle.
+    rows per value, such as a range of offsets. ``df`` is then read twice, so a costly input should
+    be materialized. Without ``slice_by``, :func:`with_slices` cuts even slices whatever the data
+    looks like, for the price of one more shuffle.
     """
-    if slice_by is None:
-        ranged = df.repartitionByRange(*keys, *order)
-        rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    else:
-        rows = df.withColumn(_SLICE, slice_by)
-    rows = rows.withColumn(_KEY, F.struct(*keys))
-    for columns in passes:
-        rows = _scan_pass(rows, order, columns)
-    return rows.drop(_KEY, _SLICE)
+    rows = _sliced(df, keys, order, slice_by)
+    within, across = _windows(order)
+    summaries = [
+        running.across_slices(running.slice_summary, across).alias(name)
+        for name, running in columns.items()
+    ]
+    other_slices = rows.groupBy(_SLICE, _KEY).agg(F.struct(*summaries).alias("_other_slices"))
+    results = {
+        name: running.combine(running.within_slice(within), F.col("_other_slices")[name])
+        for name, running in columns.items()
+    }
+    joined = rows.join(other_slices, [_SLICE, _KEY])
+    return joined.withColumns(results).drop(_SLICE, _KEY, "_other_slices")
 
 
-def number_rows(
-    df: DataFrame, name: str, order: Order, keys: Sequence[str] = (), start: int = 1
+def time_weighted_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    time: str,
+    ties: Sequence[str] = (),
+    slice_by: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: each row's place in ``order``, counted from ``start``, overall or per key.
+    """Add ``amount``, ``value`` times the time since the key's previous row, and its ``total``.
 
-    The order must have no ties within a key.
+    A key's first row only sets the clock; ``first_time`` is its time. ``ties`` orders rows of
+    equal time, and ``slice_by`` is as for :func:`scan`. Without negative values a total never
+    falls, not even by a floating-point error between slices.
     """
-    ordering = [*keys, *order]
-    rows = _with_places(df.repartitionByRange(*ordering).sortWithinPartitions(*ordering))
-    if not keys:
-        return _count_on(rows, name, start)
-    rows = rows.withColumn(_KEY, F.struct(*keys))
-    earlier_rows = F.sum(F.count("*")).over(_up_to(Window.partitionBy(_KEY).orderBy(_SLICE), -1))
-    shifts = rows.groupBy(_SLICE, _KEY).agg(
-        (F.coalesce(earlier_rows, F.lit(0)) - F.min(_PLACE) + start).alias("_shift")
+    order = [time, *ties]
+    within, across = _windows(order)
+    now, zero = F.col(time).cast("double"), F.lit(0.0)
+    step = F.col(value) * F.col("_gap")
+    rows = _sliced(df, keys, order, slice_by).withColumn("_gap", now - F.lag(time).over(within))
+    rows = rows.withColumn("_so_far", F.sum(F.coalesce(step, zero)).over(_up_to(within, 0)))
+    slices = rows.groupBy(_SLICE, _KEY).agg(
+        F.min(time).alias("_start"),
+        F.max(now).alias("_end"),
+        F.max(F.when(F.col("_gap").isNull(), F.col(value))).alias("_first_value"),
+        F.max_by("_so_far", F.struct(*order)).alias("_sum"),
+    )
+    # The first row of a slice covers the gap since the end of the slice before it.
+    bridge = F.col("_first_value") * (F.col("_start") - F.lag("_end").over(across))
+    advance = F.lag("_sum", default=0.0).over(across) + F.col("_bridge")
+    slices = slices.withColumn("_bridge", F.coalesce(bridge, zero)).withColumn("_advance", advance)
+    openings = slices.select(
+        _SLICE,
+        _KEY,
+        "_bridge",
+        F.sum("_advance").over(_up_to(across, 0)).alias("_opening"),
+        F.min("_start").over(_up_to(across, 0)).alias("first_time"),
+    )
+    return rows.join(openings, [_SLICE, _KEY]).select(
+        *df.columns,
+        F.coalesce(step, "_bridge").alias("amount"),
+        (F.col("_opening") + F.col("_so_far")).alias("total"),
+        "first_time",
     )
-    numbered = rows.join(shifts, [_SLICE, _KEY])
-    return numbered.select(*df.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
 
 
 def assign_ids(df: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
-    """Add consecutive ids from ``start``: in ``order``, or in any order and without a shuffle."""
-    if order:
-        return number_rows(df, name, order, start=start)
-    return _count_on(_with_places(df), name, start)
+    """Add consecutive ids from ``start``: in ``order``, or in any order and without a shuffle.
+
+    Each row's partition and place in it are materialized, so that a retried task cannot change
+    them. Only one count per partition is collected.
+    """
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    rows = rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()})
+    rows = materialize(rows)
+    sizes = dict(rows.groupBy(_SLICE).count().collect())
+    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    first_ids = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
+    new_id = F.expr(f"array({first_ids})")[F.col(_SLICE)] + F.col(_PLACE)
+    return rows.withColumn(name, new_id).drop(_SLICE, _PLACE)
 
 
 def sort_rows(df: DataFrame, order: Order) -> DataFrame:
     """The rows sorted by ``order``, with their place from 1 in ``sort_no``."""
-    return number_rows(df, "sort_no", order)
+    return assign_ids(df, "sort_no", order)
 
 
 def sort_by_enum(df: DataFrame, column: str, levels: Sequence[str], then: Order) -> DataFrame:
-    """Sort by rank in ``levels``, the last level first and unknown values last, then by ``then``."""
+    """Sort by rank in ``levels``, the last level first and other values last, then by ``then``."""
     rank = F.coalesce(F.array_position(F.lit(list(levels)), F.col(column)), F.lit(0))
     return sort_rows(df, [rank.desc(), *then])
 
 
-def time_weighted_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    time: str,
-    ties: Order = (),
-    opening: str | None = None,
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Add ``total``, the running sum of ``value`` times the time since the key's previous row.
+def _sliced(df: DataFrame, keys: Sequence[str], order: Order, slice_by: Column | None) -> DataFrame:
+    """Add each row's slice, and its keys as one struct so that null keys join like any other."""
+    if slice_by is None:
+        rows = with_slices(df, _SLICE, [*keys, *order])
+    else:
+        rows = df.withColumn(_SLICE, slice_by)
+    return rows.withColumn(_KEY, F.struct(*keys))
 
-    A key's first row only sets the clock; ``first_time`` is its time. ``ties`` orders rows of
-    equal time. A row with a value in the column ``opening`` adds that instead, which continues
-    from an earlier total. ``slice_by`` is as for :func:`scan`.
-    """
-    gap = F.col(time).cast("double") - F.col("_previous_time")
-    amounts = [F.col(opening)] if opening else []
-    amount = F.coalesce(*amounts, F.col(value) * gap, F.lit(0.0))
-    return scan(
-        df,
-        keys,
-        [time, *ties],
-        {"_previous_time": max_before(F.col(time)), "first_time": running_min(F.col(time))},
-        {"total": running_sum(amount)},
-        slice_by=slice_by,
-    ).drop("_previous_time")
+
+def _windows(order: Order) -> tuple[WindowSpec, WindowSpec]:
+    """The window over the rows of a slice, and that over the slices of a key."""
+    within = Window.partitionBy(_SLICE, _KEY).orderBy(*order)
+    return within, Window.partitionBy(_KEY).orderBy(_SLICE)
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
@@ -165,37 +201,3 @@ def _prefix(
         lambda summary, window: aggregate(summary).over(_up_to(window, -1)),
         combine,
     )
-
-
-def _scan_pass(rows: DataFrame, order: Order, columns: Mapping[str, Running]) -> DataFrame:
-    within = Window.partitionBy(_SLICE, _KEY).orderBy(*order)
-    across = Window.partitionBy(_KEY).orderBy(_SLICE)
-    other_slices = rows.groupBy(_SLICE, _KEY).agg(
-        F.struct(
-            *[
-                running.across_slices(running.slice_summary, across).alias(name)
-                for name, running in columns.items()
-            ]
-        ).alias("_other_slices")
-    )
-    results = [
-        running.combine(running.within_slice(within), F.col("_other_slices")[name]).alias(name)
-        for name, running in columns.items()
-    ]
-    return rows.join(other_slices, [_SLICE, _KEY]).select(*rows.columns, *results)
-
-
-def _with_places(df: DataFrame) -> DataFrame:
-    """Fix each row's partition and place in it, so that a retried task cannot change them."""
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(df.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
-
-
-def _count_on(rows: DataFrame, name: str, start: int) -> DataFrame:
-    """Number the rows across their partitions. Only one count per partition is collected."""
-    sizes = dict(rows.groupBy(_SLICE).count().collect())
-    starts = accumulate(
-        (sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start
-    )
-    slice_starts = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")
-    return rows.withColumn(name, slice_starts[F.col(_SLICE)] + F.col(_PLACE)).drop(_SLICE, _PLACE)

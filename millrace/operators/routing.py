@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.hashing import murmur2, string_hash
 from millrace.functions.parsing import parse_integer
 from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.sources.topics import topic_or_quarantine
 
 TARGET = "target_partition"
 PARTITIONS_PER_HOT_KEY = 3
@@ -88,5 +89,22 @@ def repartition_by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return _routed(df, F.pmod(F.xxhash64(key), F.lit(partitions)))
 
 
+def to_target_partitions(routed: DataFrame, reason: Column | str = "no_key") -> DataFrame:
+    """Move routed records to their target partition; refused ones to quarantine, with a reason."""
+    accepted = F.col(TARGET).isNotNull()
+    return routed.withColumns(
+        {
+            "topic": topic_or_quarantine(accepted, F.col("topic")),
+            "partition_no": F.coalesce(TARGET, F.lit(0)).cast("bigint"),
+            "refusal": F.when(~accepted, reason),
+        }
+    ).drop(TARGET)
+
+
+def with_target_partition(published: DataFrame) -> DataFrame:
+    """Add ``target_partition`` to published records: where each lies, null if it was refused."""
+    return _routed(published, F.when(F.col("refusal").isNull(), F.col("partition_no")))
+
+
 def _routed(df: DataFrame, target: Column) -> DataFrame:
     return df.withColumn(TARGET, target.cast("int"))

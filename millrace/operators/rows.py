@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import strictly_between
 from millrace.functions.text import trim_space
 
 
@@ -21,15 +22,11 @@ class Conversion(NamedTuple):
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
-    The optimizer copies an ordinary column's expression into every filter that uses it. It does
-    not look through a generator, so the value is exploded from a one-element array.
+    The optimizer copies an ordinary column's expression into every filter that uses it. It leaves
+    a non-deterministic one in place, so the value hides behind a test that always holds. No later
+    filter moves past it either: apply those that should reach the scan beforehand.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def strictly_between(value: Column, low: float, high: float) -> Column:
-    """``low < value < high``. NaN fails, since Spark sorts it above every number."""
-    return (value > low) & (value < high)
+    return df.withColumn(name, F.when(F.spark_partition_id() >= 0, value))
 
 
 def range_filter(df: DataFrame, column: str, low: float, high: float) -> DataFrame:

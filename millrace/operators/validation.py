@@ -72,6 +72,18 @@ def matches(field: str, pattern: str, message: str) -> Rule:
     return Rule(field, "pattern", message, lambda text: text.rlike(rf"(?s)\A(?:{pattern})\z"))
 
 
+def confirmed_by(field: str, flag_column: str, message: str) -> Rule:
+    """An earlier step, such as a lookup of the field in another table, has set a flag."""
+    return Rule(field, "lookup", message, lambda _: F.col(flag_column))
+
+
+def converted(field: str) -> Rule:
+    """The field is not among the failures of :func:`millrace.operators.rows.parse_columns`."""
+    return Rule(
+        field, "format", "cannot be read", lambda _: ~F.array_contains("failed_fields", field)
+    )
+
+
 def validate_rows(
     df: DataFrame, rules: Sequence[Rule], secrets: Sequence[str] = SECRET_FIELDS
 ) -> DataFrame:

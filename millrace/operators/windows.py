@@ -9,21 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import clamp
 from millrace.functions.times import LAST_MS, shifted, window_start
+from millrace.operators.ordered import running_max, running_min, running_sum, scan
 
 EVENT_TIME = "event_time"
 WINDOW_START = "window_start_ms"
 STATISTICS = ("readings", "total", "mean", "lowest", "highest", "last_ms")
+STATISTICS_SCHEMA = """
+    readings bigint, total double, mean double, lowest double, highest double, last_ms bigint
+"""
 
 
-def with_watermark(stream: DataFrame, time: str, grace_ms: int = 0) -> DataFrame:
+def with_watermark(stream: DataFrame, time: str, grace_ms: int | None = 0) -> DataFrame:
     """Add ``event_time`` and let windows close ``grace_ms`` after the greatest ``time`` seen.
 
     A watermark starts at the epoch and would drop anything older even from the first batch, so
     times from broken clocks are clamped for this purpose. They still fall into their own windows.
+    A grace of None waits for ever and leaves the stream as it is.
     """
-    clamped = F.least(F.greatest(F.col(time), F.lit(1)), F.lit(LAST_MS))
-    timed = stream.withColumn(EVENT_TIME, F.timestamp_millis(clamped))
+    if grace_ms is None:
+        return stream
+    timed = stream.withColumn(EVENT_TIME, F.timestamp_millis(clamp(F.col(time), 1, LAST_MS)))
     return timed.withWatermark(EVENT_TIME, f"{grace_ms} milliseconds")
 
 
@@ -64,6 +71,25 @@ def tumbling_stats(
     return tumbling_average(df, keys, value, time, size_ms, *extremes, F.max(time).alias("last_ms"))
 
 
+def single_stats(df: DataFrame, value: str, time: str, size_ms: int) -> DataFrame:
+    """Each row as the :func:`tumbling_stats` of a window that holds only this row."""
+    alone = {name: F.col(value) for name in ("total", "mean", "lowest", "highest")}
+    window = {WINDOW_START: window_start(F.col(time), size_ms), "last_ms": F.col(time)}
+    return df.withColumns({**window, "readings": F.lit(1), **alone}).drop(value, time)
+
+
+def running_stats(parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each part of a window combined with the parts of that window that precede it in ``order``."""
+    so_far = {
+        "readings": running_sum(F.col("readings")),
+        "total": running_sum(F.col("total")),
+        "lowest": running_min(F.col("lowest")),
+        "highest": running_max(F.col("highest")),
+        "last_ms": running_max(F.col("last_ms")),
+    }
+    return _with_mean(scan(parts, [*keys, WINDOW_START], order, so_far))
+
+
 def combine_stats(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge rows of :func:`tumbling_stats` that describe parts of the same window."""
     merged = parts.groupBy(*keys, WINDOW_START).agg(

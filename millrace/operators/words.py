@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import tokens
 from millrace.functions.times import window_start
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import number_rows
+from millrace.operators.ordered import assign_ids, running_count, scan, with_slices
 
 
 def line_split(df: DataFrame, column: str, drop_empty: bool = False) -> DataFrame:
@@ -17,9 +17,11 @@ def line_split(df: DataFrame, column: str, drop_empty: bool = False) -> DataFram
     return words.where(F.col("word") != "") if drop_empty else words
 
 
-def word_count(words: DataFrame) -> DataFrame:
-    """The ``occurrences`` of each word."""
-    return words.groupBy("word").agg(F.count("*").alias("occurrences"))
+def word_count(words: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``occurrences`` of each word, added to those of an ``earlier`` count."""
+    counts = words.select("word", F.lit(1).cast("bigint").alias("occurrences"))
+    counts = counts if earlier is None else counts.unionByName(earlier)
+    return counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def length_by_initial(words: DataFrame) -> DataFrame:
@@ -29,10 +31,16 @@ def length_by_initial(words: DataFrame) -> DataFrame:
 
 
 def running_word_count(
-    words: DataFrame, order: Sequence[str], earlier: DataFrame | None = None
+    lines: DataFrame, column: str, order: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``count_so_far`` to every occurrence, continuing an ``earlier`` :func:`word_count`."""
-    counted = number_rows(words, "count_so_far", order, keys=["word"])
+    """:func:`line_split` with each word's ``count_so_far``, taking the lines in ``order``.
+
+    The counts continue an ``earlier`` :func:`word_count`. The lines are sliced before they are
+    split, so the words are shuffled only once and a frequent one spreads over all slices.
+    """
+    words = line_split(with_slices(lines, "_lines", order), column)
+    counts = {"count_so_far": running_count()}
+    counted = scan(words, ["word"], [*order, "pos"], counts, F.col("_lines")).drop("_lines")
     if earlier is None:
         return counted
     so_far = F.col("count_so_far") + F.coalesce("occurrences", F.lit(0))
@@ -47,7 +55,7 @@ def periodic_snapshot(lines: DataFrame, column: str, time: str, tick_ms: int) ->
     """
     tick_end = F.timestamp_millis(window_start(F.unix_millis(time), tick_ms) + tick_ms)
     lines = lines.select(tick_end.alias("tick_end"), column)
-    ticks = number_rows(lines.select("tick_end").distinct(), "_tick", ["tick_end"])
+    ticks = assign_ids(lines.select("tick_end").distinct(), "_tick", ["tick_end"])
     per_period = line_split(lines, column).groupBy("word", "tick_end").count()
     history = Window.partitionBy("word").orderBy("_tick")
     changes = lookup(per_period, ticks, "tick_end").select(

@@ -1,14 +1,14 @@
 """Relational databases over JDBC. Rows move on the executors, in parallel."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.scratch import shared_folder
-
 URL_SETTING = "spark.millrace.jdbc.url"
 
 _ROWS_PER_CALL = 10_000
@@ -18,27 +18,14 @@ Execute = Callable[..., int]
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings, the number of connections to use, and the dialect's identity type."""
+    """Connection settings, the number of connections to use, and what differs between dialects."""
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     identity_type: str = "BIGINT GENERATED ALWAYS AS IDENTITY"
-
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside the session's JVM. Other processes cannot see it."""
-        system = spark._jvm.java.lang.System
-        system.setProperty("derby.stream.error.file", f"{shared_folder(spark)}/derby.log")
-        # Concurrent inserts time out on the identity column unless ids are reserved in bulk.
-        system.setProperty("derby.language.sequence.preallocator", "1000000000")
-        return cls(f"jdbc:derby:memory:millrace_{uuid.uuid4().hex};create=true")
-
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.millrace.jdbc.url``, or else an embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.embedded(spark)
+    text_type: str = "VARCHAR(32672)"
+    empty_copy: str = "CREATE TABLE {copy} AS SELECT {columns} FROM {table} WITH NO DATA"
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Execute]:
@@ -67,6 +54,54 @@ class Database:
                 raise
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database that lives inside the session's JVM for the length of the block.
+
+    Executors in other processes cannot see it, so it serves single-machine sessions only.
+    """
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    # Concurrent inserts time out on the identity column unless ids are reserved in bulk.
+    system.setProperty("derby.language.sequence.preallocator", "1000000000")
+    url = f"jdbc:derby:memory:millrace_{uuid.uuid4().hex}"
+    manager = spark._jvm.java.sql.DriverManager
+    manager.getConnection(f"{url};create=true").close()
+    try:
+        yield Database(url)
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError, PySparkException):
+            manager.getConnection(f"{url};drop=true")
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database named by ``spark.millrace.jdbc.url``, or else an embedded one."""
+    url = spark.conf.get(URL_SETTING, None)
+    return nullcontext(Database(url)) if url else embedded_database(spark)
+
+
+@contextmanager
+def staged(df: DataFrame, database: Database, table: str, identity: Sequence[str]) -> Iterator[str]:
+    """Copy rows to a new staging table and yield the statement that appends them to ``table``.
+
+    The integer columns ``identity`` tell the rows apart and are not appended. A task that is retried
+    after its commit stages its rows twice, and the statement takes each of them once.
+    """
+    spark, copy = df.sparkSession, f"staging_{uuid.uuid4().hex}"
+    columns = ", ".join(name for name in df.columns if name not in identity)
+    with database.transaction(spark) as execute:
+        execute(database.empty_copy.format(copy=copy, columns=columns, table=table))
+        for name in identity:
+            execute(f"ALTER TABLE {copy} ADD {name} BIGINT")
+    try:
+        jdbc_append(df, database, copy)
+        yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {copy}) s"
+    finally:
+        with database.transaction(spark) as execute:
+            execute(f"DROP TABLE {copy}")
+
+
 def jdbc_append(df: DataFrame, database: Database, table: str) -> None:
     """Insert all rows in batches. Columns that ``df`` lacks, such as an id, get their defaults."""
     writer = df.write.option("batchsize", _ROWS_PER_CALL)

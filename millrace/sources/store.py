@@ -59,7 +59,7 @@ class Store:
         self._path = self._hadoop.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def folder(self, version: int, table: str = "") -> str:
+    def folder(self, version: int | str, table: str = "") -> str:
         """Where a version, or one table of it, lies."""
         return f"{self.root}/{VERSION}={version}/{table}".rstrip("/")
 
@@ -67,10 +67,9 @@ class Store:
         """Whether ``version`` is committed."""
         return self._files.exists(self._path(self.folder(version)))
 
-    def versions(self) -> list[int]:
-        """The committed versions, ascending."""
-        found = self._files.globStatus(self._path(f"{self.root}/{VERSION}=*")) or []
-        return sorted(int(status.getPath().getName().split("=")[1]) for status in found)
+    def versions(self, holding: str = "") -> list[int]:
+        """The committed versions, ascending; optionally those ``holding`` a name pattern."""
+        return sorted({version for version, _ in self._find(holding)})
 
     def next_version(self) -> int:
         """The number after the newest version, 0 in a new store."""
@@ -108,9 +107,20 @@ class Store:
             run_together(self.spark, writes)
         return version
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``df`` the store's current table and return it as read back."""
-        return self.read(df.schema, version=self.write(df))
+        version = self.write(df, partition_by=partition_by)
+        return self.read(df.schema, version=version).select(*df.columns)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Make ``tables`` the store's current ones, all or none, and return them as read back."""
+        version = self.write_tables(tables)
+        return {name: self.read(df.schema, name, version) for name, df in tables.items()}
+
+    def replace_partitions(self, df: DataFrame, column: str) -> DataFrame:
+        """Replace the rows of those values of ``column`` that ``df`` has; return the whole table."""
+        self.write(df, partition_by=[column])
+        return self.read_partitions(df.schema, column)
 
     def read(self, schema: Schema, table: str = "", version: int | None = None) -> DataFrame:
         """One version of a table, by default the newest; empty in a new store."""
@@ -124,12 +134,13 @@ class Store:
     ) -> DataFrame:
         """The rows of several versions, by default all, with a ``version`` column."""
         versions = self.versions() if versions is None else versions
-        versioned = StructType(list(as_struct(schema))).add(VERSION, "long")
-        if not versions:
-            return empty_table(self.spark, versioned)
-        reader = self.spark.read.schema(versioned).option("basePath", self.root)
-        folders = [self.folder(version, table) for version in versions]
-        return reader.parquet(*folders).select(*versioned.names)
+        return self._read_folders(schema, [self.folder(version, table) for version in versions])
+
+    def read_partitions(self, schema: Schema, column: str) -> DataFrame:
+        """For each value of the partition ``column``, the rows of the newest version that has it."""
+        newest = {name: version for version, name in sorted(self._find(f"{column}=*"))}
+        folders = [self.folder(version, name) for name, version in newest.items()]
+        return self._read_folders(schema, folders).drop(VERSION)
 
     def high_mark(self, column: str, table: str = "") -> int | None:
         """The greatest value of an integer column that grows from version to version.
@@ -142,6 +153,20 @@ class Store:
                 return highest
         return None
 
+    def _find(self, pattern: str) -> Iterator[tuple[int, str]]:
+        """The version and name of each entry that matches; of the versions themselves for ``""``."""
+        for status in self._files.globStatus(self._path(self.folder("*", pattern))) or []:
+            path = status.getPath().toString()
+            version, _, name = path.rpartition(f"/{VERSION}=")[2].partition("/")
+            yield int(version), name
+
+    def _read_folders(self, schema: Schema, folders: Sequence[str]) -> DataFrame:
+        versioned = StructType(list(as_struct(schema))).add(VERSION, "long")
+        if not folders:
+            return empty_table(self.spark, versioned)
+        reader = self.spark.read.schema(versioned).option("basePath", self.root)
+        return reader.parquet(*folders).select(*versioned.names)
+
     def _rename_unless_taken(self, source: str, target: str) -> None:
         context = self._hadoop.FileContext.getFileContext(
             self._files.getUri(), self._files.getConf()

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.topics import RECORD_SCHEMA
+from millrace.sources.topics import RECORD_SCHEMA, of_topics
+
+TEMPERATURE_LOG, TOPIC_LOG = "temperature_log", "topic_log"
 
 SCHEMAS = {
-    "temperature_log": RECORD_SCHEMA,
-    "topic_log": RECORD_SCHEMA,
+    TEMPERATURE_LOG: RECORD_SCHEMA,
+    TOPIC_LOG: RECORD_SCHEMA,
     "offset_ledger": "consumer string, topic string, partition_no bigint, next_offset bigint",
     "stock_prices": (
         "price_id bigint, symbol string, name string, price double, quoted_at timestamp"
@@ -65,9 +67,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_topics(spark: SparkSession, data_dir: str, log: str, *topics: str) -> DataFrame:
+    """The records of ``topics``, by default all, in the stored log ``log``."""
+    return of_topics(read_table(spark, data_dir, log), *topics)
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all topics in both logs."""
-    temperatures, others = read_tables(spark, data_dir, "temperature_log", "topic_log")
+    temperatures, others = read_tables(spark, data_dir, TEMPERATURE_LOG, TOPIC_LOG)
     return temperatures.unionByName(others)
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.positions import PLACES_PER_PARTITION, place_in_partition
 from millrace.sources import broker
 from millrace.sources.broker import Broker
-from millrace.sources.store import Store, is_file
+from millrace.sources.store import VERSION, Store, is_file
 
 RECORD_SCHEMA = """
     topic string, partition_no bigint, offset_no bigint, record_ts timestamp,
@@ -15,18 +16,28 @@ RECORD_SCHEMA = """
 """
 RECORD_COLUMNS = ("topic", "partition_no", "offset_no", "record_ts", "msg_key", "msg_body")
 PARTITION = ("topic", "partition_no")
+POSITION = ("partition_no", "offset_no")
 COORDINATES = ("topic", "partition_no", "offset_no")
 ARRIVAL_ORDER = ("record_ts", "topic", "partition_no", "offset_no")
+SENDING_ORDER = ("record_ts", "source")
+SOURCE_SCHEMA = "source struct<topic: string, partition_no: bigint, offset_no: bigint>"
 
 # The topic, in any output log, that takes the records a job cannot use.
 QUARANTINE = "quarantine"
 
+# A file stream matches columns by position, and those that name folders come last in each batch.
+# With this order it can follow another stream's output from before the first record is written.
+_STREAM_SCHEMA = f"""
+    partition_no bigint, offset_no bigint, record_ts timestamp, msg_key string, msg_body string,
+    {VERSION} bigint, topic string
+"""
+
 Log = str | Broker
 
 
 def of_topics(records: DataFrame, *topics: str) -> DataFrame:
-    """The records of the named topics."""
-    return records.where(F.col("topic").isin(*topics))
+    """The records of the named topics; all of them if none is named."""
+    return records.where(F.col("topic").isin(*topics)) if topics else records
 
 
 def topic_scan(spark: SparkSession, log: Log, topics: Sequence[str] = ()) -> DataFrame:
@@ -34,8 +45,7 @@ def topic_scan(spark: SparkSession, log: Log, topics: Sequence[str] = ()) -> Dat
     if isinstance(log, Broker):
         reader = spark.read.format(broker.FORMAT).options(**log.read_options(topics))
         return broker.from_broker_rows(reader.load())
-    records = spark.read.schema(RECORD_SCHEMA).parquet(log).select(*RECORD_COLUMNS)
-    return of_topics(records, *topics) if topics else records
+    return of_topics(spark.read.schema(RECORD_SCHEMA).parquet(log).select(*RECORD_COLUMNS), *topics)
 
 
 def partition_scan(spark: SparkSession, log: Log, topic: str, partition: int) -> DataFrame:
@@ -61,8 +71,8 @@ def topic_stream(
         return broker.from_broker_rows(reader.load())
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
-    records = reader.schema(RECORD_SCHEMA).parquet(_streamable(spark, log)).select(*RECORD_COLUMNS)
-    return of_topics(records, *topics) if topics else records
+    records = reader.schema(_STREAM_SCHEMA).parquet(_streamable(spark, log))
+    return of_topics(records.select(*RECORD_COLUMNS), *topics)
 
 
 def topic_or_quarantine(usable: Column, topic: Column | str) -> Column:
@@ -70,37 +80,49 @@ def topic_or_quarantine(usable: Column, topic: Column | str) -> Column:
     return F.when(usable, topic).otherwise(QUARANTINE)
 
 
-def in_sending_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Set ``offset_no`` to numbers that ascend, with gaps, in ``order``.
-
-    The sort is by range, so the rows of a hot key or partition still spread over many tasks.
-    """
-    return rows.orderBy(*order).withColumn("offset_no", F.monotonically_increasing_id())
+def with_source(records: DataFrame) -> DataFrame:
+    """Note the records' coordinates in the struct ``source``, before they get new ones."""
+    return records.withColumn("source", F.struct(*COORDINATES))
 
 
-def resend(records: DataFrame) -> DataFrame:
-    """Records made ready to be published again in arrival order, noting where they came from."""
-    origin = {f"source_{name}": F.col(name) for name in COORDINATES}
-    return in_sending_order(records.withColumns(origin), ARRIVAL_ORDER)
+def with_batch_coordinates(records: DataFrame, batch_no: int) -> DataFrame:
+    """Place new records in one partition per task, at offsets past those of earlier batches.
 
-
-def atomic_publish(records: DataFrame, log: str, batch_no: int | None = None) -> DataFrame:
+    Records that bring no ``record_ts`` are stamped with the current time.
+    """
+    first_offset = F.lit(batch_no * PLACES_PER_PARTITION)
+    stamped = "record_ts" in records.columns
+    return records.withColumns(
+        {
+            "partition_no": F.spark_partition_id().cast("bigint"),
+            "offset_no": first_offset + place_in_partition(),
+            "record_ts": F.col("record_ts") if stamped else F.current_timestamp(),
+        }
+    )
+
+
+def atomic_publish(
+    records: DataFrame, log: str, order: Sequence[str] = (), batch_no: int | None = None
+) -> DataFrame:
     """Append records to a log folder, all or none, and return them as readers see them.
 
-    Each record goes to its ``topic`` and ``partition_no``. Its ``offset_no``, as given by
-    :func:`in_sending_order`, is moved past the end of the log. A ``batch_no`` that is already
-    committed is not written again, so a publisher that is unsure of its last attempt can retry.
+    Each record goes to its ``topic`` and ``partition_no`` and gets an offset past the end of the
+    log. Offsets ascend in ``order``, by a range sort that spreads a hot partition over many tasks.
+    Without an order nothing is shuffled. A ``batch_no`` that is already committed is not written
+    again, so a publisher that is unsure of its last attempt can retry.
     """
     store = Store(records.sparkSession, log)
     batch_no = store.next_version() if batch_no is None else batch_no
+    placed = records.orderBy(*PARTITION, *order) if order else records
+    placed = placed.withColumn("offset_no", F.monotonically_increasing_id())
     if not store.has(batch_no):
         if batch_no < store.next_version():
             raise ValueError(f"Batch {batch_no} would precede batches that are already published.")
         last_offset = store.high_mark("offset_no")
         first_offset = 0 if last_offset is None else last_offset + 1
-        placed = records.withColumn("offset_no", F.col("offset_no") + first_offset)
+        placed = placed.withColumn("offset_no", F.col("offset_no") + first_offset)
         store.write(placed, batch_no, partition_by=PARTITION)
-    return store.read(records.schema, version=batch_no)
+    return store.read(placed.schema, version=batch_no)
 
 
 def _streamable(spark: SparkSession, path: str) -> str:

@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from millrace.scratch import cached
 from millrace.sources.store import VERSION, RollingStore, Schema, Store, run_together
+from millrace.sources.topics import with_batch_coordinates
 from millrace.streaming.run import StreamJob, StreamRun
 
 Tables = Mapping[str, DataFrame]
@@ -27,15 +29,15 @@ class StepResult(NamedTuple):
 def carry_sink(
     stream: DataFrame,
     run: StreamRun,
-    step: Callable[[DataFrame, Tables], StepResult | None],
+    step: Callable[[DataFrame, Tables], StepResult],
     output_schema: Schema,
     carried_schemas: Mapping[str, Schema],
     last_step: Callable[[Tables], StepResult] | None = None,
 ) -> StreamJob:
     """Run ``step(batch, carried)`` on every micro-batch and publish its records exactly once.
 
-    The carried tables start empty. A step returns None if it has nothing to emit or remember.
-    ``last_step`` runs when the job finishes, to release what the steps have held back.
+    The carried tables start empty, and batches without rows are skipped. ``last_step`` runs when
+    the job has reached the end of its input, to release what the steps have held back.
 
     Records and tables are committed under the batch's number, and a step only sees the tables of
     earlier batches. A replay therefore computes the same again and fills in what is missing.
@@ -43,22 +45,23 @@ def carry_sink(
     output = Store(run.spark, run.output)
     memory = RollingStore(run.spark, f"{run.state}/carried")
 
-    def advance(version: int, compute: Callable[[Tables], StepResult | None]) -> None:
+    def advance(version: int, compute: Callable[[Tables], StepResult]) -> None:
         previous = max((number for number in memory.versions() if number < version), default=-1)
-        result = compute(
+        records, carried = compute(
             {name: memory.read(schema, name, previous) for name, schema in carried_schemas.items()}
         )
-        if result is None:
-            return
+        records = with_batch_coordinates(records, version)
         writes = {
-            output: partial(output.write, result.records, version, ["topic"]),
-            memory: partial(memory.write_tables, result.carried, version),
+            output: partial(output.write, records, version, ["topic"]),
+            memory: partial(memory.write_tables, carried, version),
         }
         run_together(run.spark, [write for to, write in writes.items() if not to.has(version)])
 
     # Batches take the even versions, which leaves the odd one after each for a last step.
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        advance(2 * batch_id, partial(step, batch))
+        with cached(batch) as rows:
+            if rows.count():
+                advance(2 * batch_id, partial(step, rows))
 
     def on_finish() -> None:
         if last_step and (versions := memory.versions()):

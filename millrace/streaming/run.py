@@ -89,6 +89,10 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def viewed(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
+        """This job, now reading as ``view`` of its output."""
+        return replace(self, read=lambda: view(self.read()))
+
     def alongside(self, other: "StreamJob") -> "StreamJob":
         """This job, now also waiting for and stopping ``other``."""
         return replace(self, queries=self.queries + other.queries)

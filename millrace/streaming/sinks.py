@@ -1,6 +1,7 @@
 """Sinks. Those that write to folders deliver exactly once, across failures and restarts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.logs import latest_by_key
-from millrace.scratch import materialize
+from millrace.scratch import cached
 from millrace.sources import broker
 from millrace.sources.broker import Broker
 from millrace.sources.store import VERSION, Schema, Store
+from millrace.sources.topics import with_batch_coordinates
 from millrace.streaming.run import StreamJob, StreamRun
 
 
@@ -73,30 +75,41 @@ def table_sink(stream: DataFrame, run: StreamRun, *partition_by: str) -> StreamJ
     """Append rows to a Parquet table, whose commit log hides unfinished batches from readers."""
     writer = stream.writeStream.format("parquet").option("path", run.output)
     query = run.start(writer.partitionBy(*partition_by))
-    return StreamJob((query,), lambda: run.spark.read.schema(stream.schema).parquet(run.output))
+    reader = run.spark.read.schema(stream.schema)
+    return StreamJob((query,), lambda: reader.parquet(run.output).select(*stream.columns))
 
 
 def topic_sink(records: DataFrame, run: StreamRun) -> StreamJob:
-    """Append records to the topics they name, in an output log that other jobs can read.
+    """Pass records on to the topics they name, in an output log that other jobs can read.
 
-    One pass feeds all topics, the quarantine included, and they commit together.
+    They keep their partition, offset and time. One pass feeds all topics, the quarantine included,
+    and they commit together.
     """
     return table_sink(records, run, "topic")
 
 
+def results_sink(records: DataFrame, run: StreamRun, mode: str = "append") -> StreamJob:
+    """Publish what a stateful query emits in the output ``mode``, as new records of an output log."""
+    store = Store(run.spark, run.output)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_once(store, with_batch_coordinates(batch, batch_id), batch_id, "topic")
+
+    query = run.start(records.writeStream.outputMode(mode).foreachBatch(publish))
+    return StreamJob((query,), lambda: store.read_all(records.schema).drop(VERSION))
+
+
 def changelog_sink(records: DataFrame, run: StreamRun, keys: Sequence[str]) -> StreamJob:
     """Publish the rows of an aggregate that each batch changes. The job reads as their last state.
 
-    The whole history stays in the output log, in the order of its ``version`` column.
+    The whole history stays in the output log.
     """
     store = Store(run.spark, run.output)
-    writer = records.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_once(store, batch, batch_id, "topic")
-    )
-    return StreamJob(
-        (run.start(writer),),
-        lambda: _current_rows(store, records.schema, store.versions(), keys, [VERSION]),
-    )
+
+    def last_state() -> DataFrame:
+        return _current_rows(store, records.schema, store.versions("topic=*"), keys, [VERSION])
+
+    return replace(results_sink(records, run, "update"), read=last_state)
 
 
 def upsert_sink(aggregate: DataFrame, run: StreamRun, keys: Sequence[str]) -> StreamJob:
@@ -136,11 +149,11 @@ def callback_sink(
     """
 
     def deliver(batch: DataFrame, _batch_id: int) -> None:
-        rows = materialize(batch)
-        on_values(rows.where("usable").drop("usable"))
-        unusable = rows.where(~F.col("usable")).drop("usable")
-        if not unusable.isEmpty():
-            on_error(Failure(records=unusable))
+        with cached(batch) as rows:
+            on_values(rows.where("usable").drop("usable"))
+            unusable = rows.where(~F.col("usable")).drop("usable")
+            if not unusable.isEmpty():
+                on_error(Failure(records=unusable))
 
     try:
         query = run.start(source().writeStream.foreachBatch(deliver))
