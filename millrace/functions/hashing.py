@@ -1,62 +1,69 @@
 """The 32-bit hashes that message producers use to pick a partition.
 
-Spark's own ``hash`` is Murmur3, so both are spelled out. They compute in 64-bit integers and mask
-after every step, which wraps like 32-bit arithmetic without tripping ANSI overflow checks.
+Spark's own ``hash`` is Murmur3, which would put records where their readers do not look.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 _LOW_32_BITS = 0xFFFFFFFF
 _SIGN_BIT = 0x80000000
 
 # The multiplier of MurmurHash2 and the seed that message clients use with it.
-_MURMUR_MULTIPLIER = 0x5BD1E995
-_MURMUR_SEED = 0x9747B28C
+_MURMUR_MULTIPLIER = np.uint32(0x5BD1E995)
+_MURMUR_SEED = np.uint32(0x9747B28C)
 
 
 def string_hash(text: Column) -> Column:
-    """The signed JVM string hash: ``31 * h + unit`` over the UTF-16 code units."""
+    """The signed JVM string hash: ``31 * h + unit`` over the UTF-16 code units.
+
+    It is computed in 64 bits and masked after every step, which wraps without an overflow error.
+    """
+    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("...."), 0)
     unsigned = F.aggregate(
-        _hex_pieces(F.encode(text, "UTF-16BE"), 2),
+        units,
         F.lit(0).cast("bigint"),
-        lambda state, unit: (state * 31 + _number(unit)).bitwiseAND(_LOW_32_BITS),
+        lambda state, unit: (state * 31 + F.conv(unit, 16, 10).cast("bigint")).bitwiseAND(
+            _LOW_32_BITS
+        ),
     )
     return unsigned.bitwiseXOR(_SIGN_BIT) - _SIGN_BIT
 
 
 def murmur2(text: Column) -> Column:
-    """The unsigned 32-bit MurmurHash2 of the UTF-8 bytes of ``text``."""
-
-    def absorb(state: Column, piece: Column) -> Column:
-        word = _little_endian(piece)
-        whole_word = _multiply(state).bitwiseXOR(_multiply(_fold(_multiply(word), 24)))
-        return F.when(F.length(piece) == 8, whole_word).otherwise(_multiply(state.bitwiseXOR(word)))
-
-    return F.aggregate(
-        _hex_pieces(text.cast("binary"), 4),
-        F.octet_length(text).cast("bigint").bitwiseXOR(_MURMUR_SEED),
-        absorb,
-        lambda state: _fold(_multiply(_fold(state, 13)), 15),
-    )
-
-
-def _hex_pieces(data: Column, size: int) -> Column:
-    """``data`` cut into pieces of ``size`` bytes, in hexadecimal; the last may be shorter."""
-    return F.regexp_extract_all(F.hex(data), F.lit(f".{{1,{2 * size}}}"), 0)
-
-
-def _number(digits: Column) -> Column:
-    return F.conv(digits, 16, 10).cast("bigint")
-
-
-def _little_endian(piece: Column) -> Column:
-    return _number(F.concat(*[F.substring(piece, start, 2) for start in (7, 5, 3, 1)]))
-
-
-def _multiply(value: Column) -> Column:
-    return (value * _MURMUR_MULTIPLIER).bitwiseAND(_LOW_32_BITS)
-
-
-def _fold(value: Column, bits: int) -> Column:
-    return value.bitwiseXOR(F.shiftright(value, bits))
+    """The unsigned 32-bit MurmurHash2 of the UTF-8 bytes of ``text``.
+
+    Spark interprets loops over arrays, so hashing whole Arrow batches is about ten times faster.
+    """
+    return F.arrow_udf(_murmur2_batch, LongType())(text.cast("binary"))
+
+
+def _murmur2_batch(texts: pa.Array) -> pa.Array:
+    """Take in the next four bytes of all texts that have any left, until none has."""
+    data = texts.fill_null(b"").cast(pa.large_binary())
+    _, offsets, content = data.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
+    padded = content.to_pybytes() + bytes(4)
+    word_at = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)
+
+    sizes = np.diff(bounds)
+    state = sizes.astype(np.uint32) ^ _MURMUR_SEED
+    rows, done = np.flatnonzero(sizes >= 4), 0
+    while len(rows):
+        word = _fold(word_at[bounds[rows] + done] * _MURMUR_MULTIPLIER, 24) * _MURMUR_MULTIPLIER
+        state[rows] = state[rows] * _MURMUR_MULTIPLIER ^ word
+        done += 4
+        rows = rows[sizes[rows] >= done + 4]
+
+    left = (sizes % 4).astype(np.uint32)
+    tail = word_at[bounds[1:] - left] & ((1 << 8 * left) - 1)
+    state = np.where(left > 0, (state ^ tail) * _MURMUR_MULTIPLIER, state)
+    hashes = _fold(_fold(state, 13) * _MURMUR_MULTIPLIER, 15)
+    return pa.array(hashes.astype(np.int64), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+
+def _fold(values: np.ndarray, bits: int) -> np.ndarray:
+    return values ^ (values >> bits)

@@ -94,10 +94,13 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY_MS)
 
 
-def utc_text(instant: Column, pattern: str) -> Column:
-    """An instant's UTC time, written in English by a ``date_format`` pattern.
+def utc_date_text(instant: Column, pattern: str) -> Column:
+    """An instant's UTC date, written in English by a ``date_format`` pattern."""
+    return F.date_format(utc_clock(instant).date, pattern)
 
-    ``date_format`` itself always uses the session's zone; the CSV writer can be given one.
-    """
-    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
-    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))
+
+def utc_time_text(instant: Column) -> Column:
+    """An instant's UTC time of day as ``HH:mm:ss``."""
+    clock = utc_clock(instant)
+    parts = [F.lpad(part.cast("string"), 2, "0") for part in (clock.hour, clock.minute, clock.second)]
+    return F.when(instant.isNotNull(), F.concat_ws(":", *parts))

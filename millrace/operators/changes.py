@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.codecs import with_members
 from millrace.operators.logs import latest_by_key
 from millrace.operators.ordered import following, running_sum, scan
-from millrace.sources.store import Schema, as_struct
+from millrace.schemas import Schema, as_struct
 
 ROW_KEY = ("row_id", "table_name")
 LOG_POSITION = ("log_file", "log_pos")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize_table
-from millrace.sources.store import run_together
+from millrace.session import run_together
 
 # More seeding steps than usual, so that a few far outliers cannot crowd out other candidates.
 _SEEDING_STEPS = 5

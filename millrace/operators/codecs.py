@@ -17,7 +17,7 @@ from millrace.functions.json_values import (
 )
 from millrace.functions.times import from_epoch_ms, from_time_list
 from millrace.operators.rows import with_computed_once
-from millrace.sources.store import Schema, as_struct
+from millrace.schemas import Schema, as_struct
 
 POLICIES = ("null", "default", "fail")
 
@@ -47,7 +47,7 @@ def with_members(records: DataFrame, schema: Schema) -> DataFrame:
     clean = parsed[UNPARSED].isNull()
     # A flat, well-typed body is settled by the one parse. Only the others get a second look.
     is_object = F.when(clean & ends_at_first_brace(text), True).otherwise(is_json_object(text))
-    with_unparsed = StructType(list(members)).add(UNPARSED, "string")
+    with_unparsed = as_struct(members, f"{UNPARSED} string")
     records = with_computed_once(records, "_parsed", parse_json(text, with_unparsed))
     records = with_computed_once(records, "is_object", is_object)
     body = F.struct(*[parsed[name].alias(name) for name in members.names])

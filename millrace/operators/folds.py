@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from millrace.functions.times import window_start
 from millrace.operators.windows import WINDOW_START
-from millrace.sources.store import Schema, as_struct
+from millrace.schemas import Schema, as_struct
 
 _RESULTS_PER_BATCH = 10_000
 
@@ -41,7 +40,7 @@ def fold_by_key(
         time, size_ms = window
         df = df.withColumn(WINDOW_START, window_start(F.col(time), size_ms))
         keys = [*keys, WINDOW_START]
-    result = StructType([*df.select(*keys).schema, *as_struct(state_schema)])
+    result = as_struct(df.select(*keys).schema, state_schema)
     arrow_result = to_arrow_schema(result)
     key_of, values_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
 

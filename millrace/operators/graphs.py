@@ -20,11 +20,14 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     least = memberships.groupBy(group).agg(F.min(member).alias("low"))
     stars = lookup(memberships, least, group).select(F.col(member).alias("high"), "low")
     edges = materialize_table(stars.where(F.col("high") != F.col("low")).distinct())
-    while True:
+    merged = lifted = True
+    while merged:
         edges, lifted = _settled(_large_star(edges))
         edges, merged = _settled(_small_star(edges))
-        if not lifted and not merged:
-            return edges.select(F.col("high").alias(member), F.col("low").alias("component"))
+    # Each node now has a single lower neighbour, and large stars alone flatten such trees.
+    while lifted:
+        edges, lifted = _settled(_large_star(edges))
+    return edges.select(F.col("high").alias(member), F.col("low").alias("component"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -7,7 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+
+from millrace.schemas import as_struct
+
+SPAN_SCHEMA = "since bigint, until bigint, records bigint"
 
 # local_spans sorts this many Arrow batches at a time, half a million rows by default.
 _BATCHES_PER_SORT = 50
@@ -37,9 +40,6 @@ def local_spans(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
     few rows, which :meth:`Spans.merged` joins with those of other tasks.
     """
     rows = df.select(key, time).dropna()
-    schema = StructType([rows.schema[key]])
-    for name in Spans._fields:
-        schema.add(name, "long")
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_SORT)):
@@ -53,4 +53,4 @@ def local_spans(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
             spans = Spans(times[starts], times[ends - 1], ends - starts)
             yield pa.record_batch({key: keys.dictionary.take(codes[starts]), **spans._asdict()})
 
-    return rows.mapInArrow(shrink, schema)
+    return rows.mapInArrow(shrink, as_struct(rows.select(key).schema, SPAN_SCHEMA))

@@ -19,8 +19,8 @@ from millrace.operators.ordered import assign_ids
 from millrace.operators.rows import fill_defaults, merge_labelled
 from millrace.operators.validation import at_least, length, not_after, required
 from millrace.plans.requests import (
-    REQUEST_ORDER,
     REQUESTS,
+    REQUEST_ORDER,
     Written,
     commit,
     refuse_invalid,

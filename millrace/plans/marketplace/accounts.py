@@ -18,8 +18,8 @@ from millrace.operators.maintenance import (
 from millrace.operators.rows import fill_defaults
 from millrace.plans.marketplace.rules import ACCOUNT_RULES, TRADER_RULES
 from millrace.plans.requests import (
-    REQUEST_ORDER,
     REQUESTS,
+    REQUEST_ORDER,
     Written,
     commit,
     refuse_invalid,

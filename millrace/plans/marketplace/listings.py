@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite, whole_number_text
 from millrace.functions.text import capitalise
-from millrace.functions.times import utc_text
+from millrace.functions.times import utc_date_text
 from millrace.operators.joins import nest_children
 from millrace.operators.ordered import sort_rows
 from millrace.sources.tables import code_list, read_table, read_tables
@@ -47,5 +47,5 @@ def offer_details_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(" ", "build_year", "brand", "name").alias("heading"),
         F.format_string(PRICE_LINE, whole_number_text(F.col("price")), "mileage").alias("price_line"),
         F.format_string(DRIVE_LINE, *drive).alias("drive_line"),
-        utc_text(F.col("created"), CREATED_LINE).alias("created_line"),
+        utc_date_text(F.col("created"), CREATED_LINE).alias("created_line"),
     )

@@ -20,8 +20,8 @@ from millrace.operators.rows import Conversion, parse_columns
 from millrace.operators.validation import confirmed_by, converted, matches, required
 from millrace.plans.marketplace.rules import OFFER_RULES
 from millrace.plans.requests import (
-    REQUEST_ORDER,
     REQUESTS,
+    REQUEST_ORDER,
     Written,
     commit,
     refuse_invalid,

@@ -11,7 +11,7 @@ from millrace.sources.store import Store
 from millrace.sources.tables import read_tables
 
 
-def starting_data(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_starting_data(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The marketplace's tables in a data folder, parents before the tables that refer to them."""
     accounts, code_lists, models, offers = read_tables(
         spark, data_dir, "accounts", "code_lists", "vehicle_models", "offers"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite
-from millrace.functions.times import utc_text
+from millrace.functions.times import utc_date_text, utc_time_text
 from millrace.operators.codecs import json_encode
 from millrace.operators.routing import (
     TARGET,
@@ -13,15 +13,20 @@ from millrace.operators.routing import (
     with_target_partition,
 )
 from millrace.operators.rows import format_report
-from millrace.plans.prices.quotes import PRICES_TOPIC, QUOTE_COLUMNS, decode_quotes, finite_prices
+from millrace.plans.prices.quotes import (
+    PRICES_TOPIC,
+    QUOTE_COLUMNS,
+    decode_quotes,
+    read_finite_prices,
+)
 from millrace.scratch import scratch_folder
 from millrace.sources.tables import code_list, read_tables
 from millrace.sources.text_files import write_lines
 from millrace.sources.topics import atomic_publish
 
-# The layout of a report line and of the time in it.
-REPORT_LINE = "| %10d | %s | %s | %10.2f | %s |"
-REPORT_TIME = "dd.MM.yy HH:mm:ss"
+# The layout of a report line and of the date in it.
+REPORT_LINE = "| %10d | %s | %s | %10.2f | %s %s |"
+REPORT_DATE = "dd.MM.yy"
 SYMBOL_WIDTH, NAME_WIDTH = 5, 20
 
 
@@ -63,7 +68,8 @@ def write_price_report(prices: DataFrame, output: str) -> DataFrame:
         F.lpad("symbol", SYMBOL_WIDTH, " "),
         F.lpad("name", NAME_WIDTH, " "),
         "price",
-        utc_text(F.col("quoted_at"), REPORT_TIME),
+        utc_date_text(F.col("quoted_at"), REPORT_DATE),
+        utc_time_text(F.col("quoted_at")),
     ).select("price_id", "line")
     write_lines(lines, "line", output)
     return lines
@@ -89,4 +95,4 @@ def price_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quotes as the lines of a fixed-width report."""
-    return write_price_report(finite_prices(spark, data_dir), scratch_folder(spark))
+    return write_price_report(read_finite_prices(spark, data_dir), scratch_folder(spark))

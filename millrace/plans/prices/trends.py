@@ -7,7 +7,7 @@ from millrace.functions.times import DAY_MS, HOUR_MS, utc_date
 from millrace.operators.folds import fold_by_key
 from millrace.operators.ordered import time_weighted_sum
 from millrace.operators.windows import EVENT_TIME, WINDOW_START, tumbling, with_watermark
-from millrace.plans.prices.quotes import PRICES_TOPIC, decode_quotes, finite_prices
+from millrace.plans.prices.quotes import PRICES_TOPIC, decode_quotes, read_finite_prices
 from millrace.sources.tables import TOPIC_LOG
 from millrace.sources.topics import POSITION
 from millrace.streaming.run import StreamJob, StreamRun
@@ -59,7 +59,7 @@ def price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_move_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each symbol's price rose and fell by over one percent, per UTC day."""
-    prices = finite_prices(spark, data_dir).withColumn("quoted_ms", F.unix_millis("quoted_at"))
+    prices = read_finite_prices(spark, data_dir).withColumn("quoted_ms", F.unix_millis("quoted_at"))
     moves = fold_by_key(
         prices,
         keys=["symbol"],
@@ -77,7 +77,7 @@ def price_move_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's running time-weighted sum and mean. A price weights the gap before it."""
     now = F.unix_millis("quoted_at").alias("now")
-    quotes = finite_prices(spark, data_dir).select("price_id", "symbol", "price", now)
+    quotes = read_finite_prices(spark, data_dir).select("price_id", "symbol", "price", now)
     summed = time_weighted_sum(quotes, ["symbol"], "price", "now", ties=["price_id"])
     mean = F.try_divide("total", F.col("now") - F.col("first_time"))
     return summed.select("price_id", "symbol", "total", mean.alias("weighted_mean"))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import strictly_between
 from millrace.functions.times import HOUR_MS
 from millrace.operators.codecs import with_members
+from millrace.operators.outliers import clip_outliers
 from millrace.operators.rows import branch
-from millrace.operators.statistics import clip_outliers
 from millrace.operators.windows import WINDOW_START, tumbling
 from millrace.plans.sensors.readings import (
     DEFAULTS,
     MEASUREMENT_SCHEMA,
     SensorSettings,
     decode_readings,
-    stored_records,
+    read_records,
 )
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -65,18 +65,18 @@ def hourly_quantiles(
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each sensor's records are unusable, and how many it sent twice."""
-    return record_quality(stored_records(spark, data_dir))
+    return record_quality(read_records(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated hourly spread of indoor and outdoor temperatures over all sensors."""
-    return hourly_quantiles(decode_readings(stored_records(spark, data_dir)))
+    return hourly_quantiles(decode_readings(read_records(spark, data_dir)))
 
 
 def sensor_outlier_clipping(
     spark: SparkSession, data_dir: str, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Each sensor's own plausible range, once the spikes that the fixed range admits are gone."""
-    readings = decode_readings(stored_records(spark, data_dir))
+    readings = decode_readings(read_records(spark, data_dir))
     clipped = clip_outliers(readings, ["topic", "sensor"], "value", deviations, max_passes)
     return clipped.withColumnRenamed("passes", "rounds")

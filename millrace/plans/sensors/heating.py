@@ -21,8 +21,8 @@ from millrace.plans.sensors.readings import (
     OUTDOOR,
     SensorSettings,
     decode_readings,
+    read_records,
     replay,
-    stored_records,
 )
 from millrace.scratch import materialize_table, scratch_folder
 from millrace.sources.store import Store
@@ -152,7 +152,7 @@ def outdoor_matches(records: DataFrame, settings: SensorSettings = DEFAULTS) ->
 
 def heating_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running heat consumption over the whole stored log."""
-    return heating_bills(stored_records(spark, data_dir)).drop("charge")
+    return heating_bills(read_records(spark, data_dir)).drop("charge")
 
 
 def heating_bill_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +167,12 @@ def heating_bill_signed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heating_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-hours per sensor and day, with the balance carried forward."""
-    return write_daily_statements(stored_records(spark, data_dir), scratch_folder(spark))
+    return write_daily_statements(read_records(spark, data_dir), scratch_folder(spark))
 
 
 def reading_outdoor_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indoor reading with the number and mean of its sensor's outdoor readings within 1 s."""
-    return outdoor_matches(stored_records(spark, data_dir))
+    return outdoor_matches(read_records(spark, data_dir))
 
 
 def _window_means(readings: DataFrame, side: str, settings: SensorSettings) -> DataFrame:

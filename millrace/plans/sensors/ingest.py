@@ -20,13 +20,7 @@ from millrace.plans.sensors.readings import (
 )
 from millrace.sources.store import Store
 from millrace.sources.tables import TEMPERATURE_LOG, table_path
-from millrace.sources.topics import (
-    COORDINATES,
-    POSITION,
-    QUARANTINE,
-    partition_scan,
-    with_source,
-)
+from millrace.sources.topics import COORDINATES, POSITION, QUARANTINE, partition_scan, with_source
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import Failure, callback_sink, results_sink, table_sink, topic_sink
 from millrace.streaming.state import first_occurrences

@@ -12,12 +12,7 @@ from millrace.operators.routing import (
     with_target_partition,
 )
 from millrace.operators.rows import rekey
-from millrace.plans.sensors.readings import (
-    IDENTITY_SCHEMA,
-    INDOOR,
-    replay,
-    stored_records,
-)
+from millrace.plans.sensors.readings import IDENTITY_SCHEMA, INDOOR, read_records, replay
 from millrace.scratch import scratch_folder
 from millrace.sources.tables import code_list, read_table
 from millrace.sources.topics import (
@@ -114,7 +109,7 @@ def readings_publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_publish_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sensor's records lie after both topics were published by sensor."""
     code_lists = read_table(spark, data_dir, "code_lists")
-    published = publish_by_sensor(stored_records(spark, data_dir), code_lists, scratch_folder(spark))
+    published = publish_by_sensor(read_records(spark, data_dir), code_lists, scratch_folder(spark))
     placed = with_target_partition(published).dropna(subset=TARGET)
     by_sensor = placed.groupBy("topic", F.col("msg_key").alias("sensor"), TARGET)
     return by_sensor.agg(F.count("*").alias("records"))
@@ -142,4 +137,4 @@ def publish_relay_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_indoor(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     code_lists = read_table(spark, data_dir, "code_lists")
-    return publish_by_reading_id(stored_records(spark, data_dir, INDOOR), code_lists, log)
+    return publish_by_reading_id(read_records(spark, data_dir, INDOOR), code_lists, log)

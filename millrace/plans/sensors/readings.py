@@ -54,7 +54,7 @@ def decode_readings(records: DataFrame, settings: SensorSettings = DEFAULTS, *ke
     return range_filter(timed, "value", settings.low, settings.high)
 
 
-def stored_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The records of a data folder's temperature log, by default of all its topics."""
     return read_topics(spark, data_dir, TEMPERATURE_LOG, *topics)
 

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.clustering import cluster_points
 from millrace.operators.joins import lookup
-from millrace.operators.statistics import fit_lines
+from millrace.operators.regression import fit_lines
 from millrace.operators.windows import tumbling
-from millrace.plans.sensors.readings import (
-    DEFAULTS,
-    INDOOR,
-    OUTDOOR,
-    decode_readings,
-    stored_records,
-)
+from millrace.plans.sensors.readings import DEFAULTS, INDOOR, OUTDOOR, decode_readings, read_records
 from millrace.scratch import materialize_table, scratch_folder
 from millrace.sources.store import Store
 
@@ -55,13 +49,13 @@ def cluster_rooms(readings: DataFrame, output: str, clusters: int = 4) -> DataFr
 
 def sensor_insulation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each sensor's indoor temperature follows the outdoor one."""
-    readings = decode_readings(stored_records(spark, data_dir, INDOOR, OUTDOOR))
+    readings = decode_readings(read_records(spark, data_dir, INDOOR, OUTDOOR))
     return write_insulation_fits(readings, scratch_folder(spark))
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of similar rooms, within which bills can be compared."""
-    readings = decode_readings(stored_records(spark, data_dir, INDOOR, OUTDOOR))
+    readings = decode_readings(read_records(spark, data_dir, INDOOR, OUTDOOR))
     return cluster_rooms(readings, scratch_folder(spark))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
-from millrace.operators.spans import Spans, local_spans
+from millrace.operators.spans import SPAN_SCHEMA, Spans, local_spans
 from millrace.plans.sensors.readings import replay
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import table_sink
@@ -22,7 +22,7 @@ class SilenceWatch:
     silence_us: int
 
     state_schema = "since array<bigint>, until array<bigint>, records array<bigint>"
-    output_schema = "since bigint, until bigint, records bigint"
+    output_schema = SPAN_SCHEMA
 
     def on_rows(self, state: tuple | None, rows: pd.DataFrame) -> Transition:
         columns = [rows[name].to_numpy() for name in Spans._fields]

@@ -1,7 +1,7 @@
 -- Temperature records with the members of their body; `body` is null unless it is a JSON object.
 SELECT
     *,
-    CASE WHEN json_valid(msg_body) AND ltrim(msg_body) LIKE '{%' THEN msg_body::JSON END AS body,
+    if(json_type(try_cast(msg_body AS JSON)) = 'OBJECT', msg_body::JSON, NULL) AS body,
     body ->> 'id' AS reading_id,
     body ->> 'sensorId' AS sensor_id,
     try_cast((body -> 'value')::VARCHAR AS DOUBLE) AS value,

@@ -18,8 +18,8 @@ from millrace.plans.sensors.readings import (
     DEFAULTS,
     SensorSettings,
     decode_readings,
+    read_records,
     replay,
-    stored_records,
 )
 from millrace.scratch import materialize_table, scratch_folder
 from millrace.sources.store import Store
@@ -89,7 +89,7 @@ def start_event_timing(run: StreamRun) -> StreamJob:
 
 def reading_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's event time: its own, else its partition's so far, else when it was appended."""
-    records = _with_own_time(stored_records(spark, data_dir))
+    records = _with_own_time(read_records(spark, data_dir))
     times = materialize_table(records.select(*COORDINATES, "record_ts", "own_ms"))
     return event_time(times, "own_ms").select(*COORDINATES, "event_ms", "time_source")
 
@@ -102,20 +102,20 @@ def reading_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's timestamp as one instant, whether it was sent as a number or as a list."""
-    timed = normalize_time(stored_records(spark, data_dir), "timestamp")
+    timed = normalize_time(read_records(spark, data_dir), "timestamp")
     event_ms = F.unix_millis("event_ts").alias("event_ms")
     return timed.select(*COORDINATES, "time_form", "event_ts", event_ms)
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arrived after their window had closed."""
-    _, late = split_late_readings(stored_records(spark, data_dir), scratch_folder(spark))
+    _, late = split_late_readings(read_records(spark, data_dir), scratch_folder(spark))
     return late.select(*COORDINATES, "sensor", "ts_ms", "window_end_ms", "stream_time_ms")
 
 
 def grace_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate grace period would lose, to help choose one."""
-    return grace_losses(stored_records(spark, data_dir))
+    return grace_losses(read_records(spark, data_dir))
 
 
 def _with_own_time(records: DataFrame) -> DataFrame:

@@ -6,12 +6,16 @@ It is written for clarity and not for scale. The tests compare each query with i
 import re
 from pathlib import Path
 
-_PLANS = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a file ``name.sql``."""
+    return name in _FILES
+
+
 def equivalent_sql(name: str) -> str:
     """The statement in the file ``name.sql``, with each ``{{other}}`` replaced by that subquery."""
-    (path,) = _PLANS.glob(f"*/sql/{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{equivalent_sql(include[1])})", text)

@@ -14,8 +14,9 @@ from millrace.operators.changes import (
     row_changes,
     row_versions,
 )
+from millrace.schemas import as_struct
 from millrace.scratch import scratch_folder
-from millrace.sources.store import Store, as_struct
+from millrace.sources.store import Store
 from millrace.sources.tables import TOPIC_LOG, read_topics
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import KeyedTable, write_once

@@ -1,4 +1,4 @@
 -- Topic records with their parsed `body`, which is null unless it is a JSON object.
 SELECT
-    *, CASE WHEN json_valid(msg_body) AND ltrim(msg_body) LIKE '{%' THEN msg_body::JSON END AS body
+    *, if(json_type(try_cast(msg_body AS JSON)) = 'OBJECT', msg_body::JSON, NULL) AS body
 FROM topic_log

@@ -1,13 +1,22 @@
-"""Looking after logs: copying and compacting topics, and numbering records."""
+"""Looking after logs: copying, shipping and compacting topics, and numbering records."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.logs import compact
 from millrace.operators.ordered import assign_ids
 from millrace.scratch import scratch_folder
+from millrace.sources.broker import Broker
 from millrace.sources.store import Store
 from millrace.sources.tables import TEMPERATURE_LOG, TOPIC_LOG, read_table, read_topics
-from millrace.sources.topics import ARRIVAL_ORDER, COORDINATES
+from millrace.sources.topics import (
+    ARRIVAL_ORDER,
+    COORDINATES,
+    of_topics,
+    send_to_broker,
+    topic_scan,
+)
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import topic_sink
 
@@ -17,6 +26,17 @@ def start_topic_copy(run: StreamRun, topic: str = "sentences") -> StreamJob:
     return topic_sink(run.records(topic), run)
 
 
+def exchange_securely(records: DataFrame, broker: Broker, topics: Sequence[str]) -> DataFrame:
+    """Send the records of ``topics`` to a live broker and read back those that are committed there.
+
+    Nothing is sent unless the connection is both encrypted and authenticated.
+    """
+    if not (broker.encrypted and broker.username):
+        raise ValueError("A secure exchange needs an encrypted connection and a login.")
+    send_to_broker(of_topics(records, *topics), broker)
+    return topic_scan(records.sparkSession, broker, topics)
+
+
 def write_compacted(records: DataFrame, output: str) -> DataFrame:
     """Store the last record of each key and partition, at its original offset, unless it deletes."""
     return Store(records.sparkSession, output).replace(compact(records), "topic")

@@ -10,7 +10,7 @@ from millrace.operators.words import line_split, periodic_snapshot, running_word
 from millrace.plans.words.streams import SENTENCES, word_stream
 from millrace.scratch import scratch_folder
 from millrace.sources.store import Store
-from millrace.sources.tables import TOPIC_LOG, read_table, read_topics
+from millrace.sources.tables import TOPIC_LOG, read_table, read_topics, spread_if_small
 from millrace.sources.topics import ARRIVAL_ORDER, SOURCE_SCHEMA, with_source
 from millrace.streaming.carry import StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
@@ -79,7 +79,7 @@ def word_count_snapshots(spark: SparkSession, data_dir: str, tick_ms: int = HOUR
 
 def corpus_word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
     """How often each word stands in the documents, and the shard of the output that holds it."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = spread_if_small(read_table(spark, data_dir, "documents"))
     return write_sharded_word_counts(documents, "text", scratch_folder(spark), shards)
 
 

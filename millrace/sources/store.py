@@ -6,58 +6,31 @@ checkpoints, this needs a file system with atomic renames.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-VERSION = "version"
-
-Schema = StructType | str
-
-
-def as_struct(schema: Schema) -> StructType:
-    """A schema given as DDL text or as a ``StructType``, as the latter."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A table without rows, which the optimizer removes from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(0).select(*columns).limit(0)
+from millrace.schemas import Schema, as_struct, empty_table
+from millrace.session import run_together
+from millrace.sources.file_system import FileSystem
 
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
-
-
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+VERSION = "version"
 
 
 class Store:
     """A folder of numbered versions, each holding one table or several named ones.
 
     Versions are never changed. Whether a version replaces the earlier ones or adds to them is up
-    to the reader: see :meth:`read` and :meth:`read_all`.
+    to the reader: see :meth:`read`, :meth:`read_partitions` and :meth:`read_all`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self.root)
 
     def folder(self, version: int | str, table: str = "") -> str:
         """Where a version, or one table of it, lies."""
@@ -65,7 +38,7 @@ class Store:
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is committed."""
-        return self._files.exists(self._path(self.folder(version)))
+        return self._files.exists(self.folder(version))
 
     def versions(self, holding: str = "") -> list[int]:
         """The committed versions, ascending; optionally those ``holding`` a name pattern."""
@@ -82,12 +55,12 @@ class Store:
         The commit fails if another writer has taken that version in the meantime.
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(staging))
+        self._files.make_folder(staging)
         try:
             yield staging
-            self._rename_unless_taken(staging, self.folder(version))
+            self._files.rename_unless_taken(staging, self.folder(version))
         except Exception:
-            self._files.delete(self._path(staging), True)
+            self._files.remove_folder(staging)
             raise
 
     def write(
@@ -118,7 +91,7 @@ class Store:
         return {name: self.read(df.schema, name, version) for name, df in tables.items()}
 
     def replace_partitions(self, df: DataFrame, column: str) -> DataFrame:
-        """Replace the rows of those values of ``column`` that ``df`` has; return the whole table."""
+        """Replace the rows of the values of ``column`` that ``df`` has; return the whole table."""
         self.write(df, partition_by=[column])
         return self.read_partitions(df.schema, column)
 
@@ -129,6 +102,12 @@ class Store:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.folder(version, table))
 
+    def read_partitions(self, schema: Schema, column: str) -> DataFrame:
+        """For each value of the partition ``column``, its rows in the last version that has it."""
+        newest = {name: version for version, name in sorted(self._find(f"{column}=*"))}
+        folders = [self.folder(version, name) for name, version in newest.items()]
+        return self._read_folders(schema, folders).drop(VERSION)
+
     def read_all(
         self, schema: Schema, table: str = "", versions: Sequence[int] | None = None
     ) -> DataFrame:
@@ -136,12 +115,6 @@ class Store:
         versions = self.versions() if versions is None else versions
         return self._read_folders(schema, [self.folder(version, table) for version in versions])
 
-    def read_partitions(self, schema: Schema, column: str) -> DataFrame:
-        """For each value of the partition ``column``, the rows of the newest version that has it."""
-        newest = {name: version for version, name in sorted(self._find(f"{column}=*"))}
-        folders = [self.folder(version, name) for name, version in newest.items()]
-        return self._read_folders(schema, folders).drop(VERSION)
-
     def high_mark(self, column: str, table: str = "") -> int | None:
         """The greatest value of an integer column that grows from version to version.
 
@@ -154,26 +127,18 @@ class Store:
         return None
 
     def _find(self, pattern: str) -> Iterator[tuple[int, str]]:
-        """The version and name of each entry that matches; of the versions themselves for ``""``."""
-        for status in self._files.globStatus(self._path(self.folder("*", pattern))) or []:
-            path = status.getPath().toString()
+        """The version and name of each entry that matches; an empty pattern finds the versions."""
+        for path in self._files.glob(self.folder("*", pattern)):
             version, _, name = path.rpartition(f"/{VERSION}=")[2].partition("/")
             yield int(version), name
 
     def _read_folders(self, schema: Schema, folders: Sequence[str]) -> DataFrame:
-        versioned = StructType(list(as_struct(schema))).add(VERSION, "long")
+        versioned = as_struct(schema, f"{VERSION} bigint")
         if not folders:
             return empty_table(self.spark, versioned)
         reader = self.spark.read.schema(versioned).option("basePath", self.root)
         return reader.parquet(*folders).select(*versioned.names)
 
-    def _rename_unless_taken(self, source: str, target: str) -> None:
-        context = self._hadoop.FileContext.getFileContext(
-            self._files.getUri(), self._files.getConf()
-        )
-        no_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context.rename(self._path(source), self._path(target), no_overwrite)
-
 
 class RollingStore(Store):
     """A store of snapshots that removes the older ones among those it has written itself.
@@ -189,5 +154,5 @@ class RollingStore(Store):
     def write_tables(self, tables: Mapping[str, DataFrame], version: int | None = None) -> int:
         self._written.append(super().write_tables(tables, version))
         if len(self._written) > self._keep:
-            self._files.delete(self._path(self.folder(self._written.pop(0))), True)
+            self._files.remove_folder(self.folder(self._written.pop(0)))
         return self._written[-1]

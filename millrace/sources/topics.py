@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.positions import PLACES_PER_PARTITION, place_in_partition
 from millrace.sources import broker
 from millrace.sources.broker import Broker
-from millrace.sources.store import VERSION, Store, is_file
+from millrace.sources.file_system import FileSystem
+from millrace.sources.store import VERSION, Store
 
 RECORD_SCHEMA = """
     topic string, partition_no bigint, offset_no bigint, record_ts timestamp,
@@ -101,6 +102,12 @@ def with_batch_coordinates(records: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
+def send_to_broker(records: DataFrame, target: Broker) -> None:
+    """Send records to their topics and partitions on a live broker, at least once."""
+    writer = broker.to_broker_rows(records).write.format(broker.FORMAT).mode("append")
+    writer.options(**target.write_options()).save()
+
+
 def atomic_publish(
     records: DataFrame, log: str, order: Sequence[str] = (), batch_no: int | None = None
 ) -> DataFrame:
@@ -127,7 +134,7 @@ def atomic_publish(
 
 def _streamable(spark: SparkSession, path: str) -> str:
     """The file source follows folders and patterns only, so a single file becomes a pattern."""
-    if not is_file(spark, path):
+    if not FileSystem(spark, path).is_file(path):
         return path
     parent, slash, name = path.rpartition("/")
     return f"{parent}{slash}{{{name}}}"

@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from millrace.schemas import Schema
 from millrace.scratch import cached
-from millrace.sources.store import VERSION, RollingStore, Schema, Store, run_together
+from millrace.session import run_together
+from millrace.sources.store import VERSION, RollingStore, Store
 from millrace.sources.topics import with_batch_coordinates
 from millrace.streaming.run import StreamJob, StreamRun
 

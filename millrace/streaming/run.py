@@ -8,16 +8,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.scratch import scratch_folder
 from millrace.session import session_defaults
+from millrace.sources.file_system import FileSystem
 from millrace.sources.tables import table_path
 from millrace.sources.topics import Log, topic_stream
 
-# Keyed state lives in RocksDB, off the heap, and each batch uploads only what it has changed.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Keyed state lives in RocksDB, off the heap. Each batch uploads only what it has changed, and a
+# join needs one store instead of four.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted file system, the default manager starts a shell process for every rename.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -61,7 +71,10 @@ class StreamRun:
         """Start a query at this run's pace, with its checkpoint under ``state``."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.state}/checkpoint")
-        with session_defaults(self.spark, _STATE_SETTINGS):
+        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else _STATE_SETTINGS
+        if FileSystem(self.spark, self.state).is_mounted:
+            settings = settings | _MOUNTED_SETTINGS
+        with session_defaults(self.spark, settings):
             return writer.start()
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.logs import latest_by_key
+from millrace.schemas import Schema
 from millrace.scratch import cached
 from millrace.sources import broker
 from millrace.sources.broker import Broker
-from millrace.sources.store import VERSION, Schema, Store
+from millrace.sources.store import VERSION, Store
 from millrace.sources.topics import with_batch_coordinates
 from millrace.streaming.run import StreamJob, StreamRun
 

@@ -7,10 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from millrace.operators.windows import with_watermark
-from millrace.sources.store import as_struct
+from millrace.schemas import as_struct
 
 # Spark drops rows at or before the watermark. Holding it back by a millisecond keeps the rows
 # that merely tie with the newest time seen so far.
@@ -48,7 +47,7 @@ def process_with_state(
     Stream time is the greatest ``time``, in epoch ms, of earlier batches less ``grace_ms``. Older
     rows are dropped. All rows of a key reach one task, so summarise a hot key's rows beforehand.
     """
-    output = StructType([*stream.select(*keys).schema, *as_struct(processor.output_schema)])
+    output = as_struct(stream.select(*keys).schema, processor.output_schema)
     columns = output.names
 
     def process(
