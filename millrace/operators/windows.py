@@ -102,13 +102,17 @@ def combine_stats(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_mean(merged)
 
 
+def has_ended(size_ms: int, stream_time_ms: int | None) -> Column:
+    """Whether a window ends at or before ``stream_time_ms``; never null."""
+    return (shifted(F.col(WINDOW_START), size_ms) <= F.lit(stream_time_ms)).eqNullSafe(True)
+
+
 def final_windows(
     windows: DataFrame, size_ms: int, stream_time_ms: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Split windows into those that have ended by ``stream_time_ms`` and those still open."""
-    ended = shifted(F.col(WINDOW_START), size_ms) <= F.lit(stream_time_ms)
-    closed = ended.eqNullSafe(True)
-    return windows.where(closed), windows.where(~closed)
+    ended = has_ended(size_ms, stream_time_ms)
+    return windows.where(ended), windows.where(~ended)
 
 
 def _with_mean(windows: DataFrame) -> DataFrame:

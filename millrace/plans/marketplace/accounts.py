@@ -64,10 +64,7 @@ def import_account_batches(log: DataFrame, accounts: DataFrame, output: str) ->
 
 
 def update_accounts(log: DataFrame, accounts: DataFrame, output: str) -> Written:
-    """Let each account's last valid request replace its fields. A username can never change.
-
-    The written table also says how many ``updates`` each account has taken.
-    """
+    """Let each account's last valid request replace its fields. A username can never change."""
     requests = requests_for(log, "account", ["update"], "account_id", "account.*")
     checked = refuse_invalid(requests, ACCOUNT_RULES).withColumn("modified", F.col("received_at"))
     fields = [*log.select("account.*").columns, "modified"]
@@ -119,8 +116,8 @@ def account_batch_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts after the updates, with the number that each has taken."""
     tables = read_tables(spark, data_dir, REQUESTS, "accounts")
-    accounts = update_accounts(*tables, scratch_folder(spark)).tables["accounts"]
-    return accounts.select(
+    written = update_accounts(*tables, scratch_folder(spark))
+    return written.with_update_counts("accounts", "account_id").select(
         "account_id",
         "username",
         "first_name",

@@ -77,10 +77,7 @@ def create_offers(
 
 
 def update_offers(log: DataFrame, offers: DataFrame, models: DataFrame, output: str) -> Written:
-    """Let each offer's last valid form replace its fields. Its seller can never change.
-
-    The written table also says how many ``updates`` each offer has taken.
-    """
+    """Let each offer's last valid form replace its fields. Its seller can never change."""
     seller = F.col("nested_seller_id").alias("seller_id")
     forms = _parsed(requests_for(log, "offer", ["update"], "offer_id", seller, "offer.*"), models)
     checked = refuse_invalid(forms, FORM_RULES).withColumn("modified", F.col("received_at"))
@@ -119,7 +116,7 @@ def offer_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """All offers after the edits, with the number that each has taken."""
     tables = read_tables(spark, data_dir, REQUESTS, "offers", "vehicle_models")
-    offers = update_offers(*tables, scratch_folder(spark)).tables["offers"]
+    offers = update_offers(*tables, scratch_folder(spark)).with_update_counts("offers", "offer_id")
     return offers.drop(*CHOICES, "image_url", "created")
 
 

@@ -6,7 +6,7 @@ Age, wear, drive and make each change a price by a factor, so they add up in its
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +46,7 @@ def with_features(offers: DataFrame, models: DataFrame) -> DataFrame:
 
 def train_price_model(examples: DataFrame, store: Store) -> str:
     """Learn from offers with their features, save the model in ``store`` and return its folder."""
-    count = examples.count()
-    if not count:
-        raise ValueError("There are no offers to learn from.")
-    hasher = FeatureHasher(
-        inputCols=[*_LABELS, *_QUANTITIES],
-        categoricalCols=list(_LABELS),
-        numFeatures=_FEATURES,
-        outputCol="features",
-    )
-    regression = LinearRegression(regParam=_PENALTY_OFFERS / count, standardization=False)
-    model = Pipeline(stages=[hasher, regression]).fit(examples.withColumn("label", F.log("price")))
+    model = _pipeline(examples.count()).fit(examples.withColumn("label", F.log("price")))
     version = store.next_version()
     with store.transaction(version) as staging:
         model.save(f"{staging}/pipeline")
@@ -99,3 +89,17 @@ def offer_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested price for every sound offer, learned from those before November 2023."""
     tables = read_tables(spark, data_dir, "offers", "vehicle_models")
     return price_offers(*tables, scratch_folder(spark))
+
+
+def _pipeline(examples: int) -> Pipeline:
+    if not examples:
+        _log.warning("There are no offers to learn from, so every suggested price is 1.")
+        return Pipeline(stages=[SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+    hasher = FeatureHasher(
+        inputCols=[*_LABELS, *_QUANTITIES],
+        categoricalCols=list(_LABELS),
+        numFeatures=_FEATURES,
+        outputCol="features",
+    )
+    regression = LinearRegression(regParam=_PENALTY_OFFERS / examples, standardization=False)
+    return Pipeline(stages=[hasher, regression])

@@ -20,6 +20,11 @@ class Written(NamedTuple):
     tables: Mapping[str, DataFrame]
     outcomes: DataFrame
 
+    def with_update_counts(self, table: str, key: str) -> DataFrame:
+        """One of the tables with ``updates``, the number of requests accepted for each row."""
+        counts = self.tables["accepted"].groupBy(key).agg(F.count("*").alias("updates"))
+        return self.tables[table].join(counts, key, "left").fillna({"updates": 0})
+
 
 def requests_for(
     log: DataFrame, entity: str, verbs: Sequence[str], *columns: Column | str

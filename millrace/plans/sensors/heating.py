@@ -197,4 +197,5 @@ def _bill_batch(pairs: DataFrame, carried: Tables) -> StepResult:
     return StepResult(
         as_records(lines, BILLS_TOPIC, F.col("sensor"), F.col("line")).drop("line"),
         {"balances": bills.groupBy("sensor").agg(*last)},
+        shared=bills,
     )

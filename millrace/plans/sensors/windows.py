@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import shifted
 from millrace.operators.lateness import CLOCK_SCHEMA, drop_late, partition_clocks
-from millrace.operators.rows import as_records, format_report, merge_labelled, merge_streams
+from millrace.operators.rows import as_records, format_report, merge_labelled
 from millrace.operators.windows import (
     EVENT_TIME,
     STATISTICS,
@@ -18,6 +18,7 @@ from millrace.operators.windows import (
     WINDOW_START,
     combine_stats,
     final_windows,
+    has_ended,
     tumbling_average,
     tumbling_count,
     tumbling_stats,
@@ -31,7 +32,7 @@ from millrace.plans.sensors.readings import (
     decode_readings,
     replay,
 )
-from millrace.sources.topics import QUARANTINE, of_topics, topic_scan
+from millrace.sources.topics import of_topics, topic_or_quarantine, topic_scan
 from millrace.streaming.carry import StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import changelog_sink, results_sink
@@ -53,7 +54,9 @@ STATISTICS_LINE = "Count:%3d, Sum:%10.5f, Avg:%9.5f,  Min:%9.5f,  Max:%9.5f, Tim
 LABELLED_LINE = f"%s -> {STATISTICS_LINE}"
 
 
-def window_records(windows: DataFrame, topic: str, template: str, *cells: str) -> DataFrame:
+def window_records(
+    windows: DataFrame, topic: Column | str, template: str, *cells: str
+) -> DataFrame:
     """Windows as records of ``topic``, keyed ``sensor@start``, whose body is a formatted line."""
     lines = format_report(windows.drop(EVENT_TIME), template, *cells)
     return as_records(lines, topic, F.concat_ws("@", *WINDOW_KEY), F.col("line")).drop("line")
@@ -162,7 +165,8 @@ class _WindowCloser:
         windows = combine_stats(parts.unionByName(carried["open"]), ["sensor"])
         clocks = partition_clocks(readings, "ts_ms", carried["clocks"])
         slowest = F.when(F.count("*") >= self._partitions, F.min("clock_ms"))
-        return self._close({**carried, "clocks": clocks, "open": windows}, slowest)
+        result = self._close({**carried, "clocks": clocks, "open": windows}, slowest)
+        return result._replace(shared=windows)
 
     def end_input(self, carried: Tables) -> StepResult:
         return self._close(carried, F.max("clock_ms"))
@@ -173,9 +177,8 @@ class _WindowCloser:
         reached = F.greatest(shifted(stream_time, -self._grace_ms), F.lit(before).cast("bigint"))
         mark = carried["clocks"].agg(reached.alias("up_to_ms"))
         ended, still_open = final_windows(carried["open"], self._size_ms, mark.first()[0])
-        overdue, due = final_windows(ended, self._size_ms, before)
-        records = merge_streams(
-            window_records(due, FINAL_TOPIC, STATISTICS_LINE, *STATISTICS),
-            window_records(overdue, QUARANTINE, STATISTICS_LINE, *STATISTICS),
+        topic = topic_or_quarantine(~has_ended(self._size_ms, before), FINAL_TOPIC)
+        return StepResult(
+            window_records(ended, topic, STATISTICS_LINE, *STATISTICS),
+            {**carried, "open": still_open, "closed": mark},
         )
-        return StepResult(records, {**carried, "open": still_open, "closed": mark})

@@ -16,6 +16,10 @@ def has_sql(name: str) -> bool:
 
 
 def equivalent_sql(name: str) -> str:
-    """The statement in the file ``name.sql``, with each ``{{other}}`` replaced by that subquery."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"(\n{equivalent_sql(include[1])})", text)
+    """The complete statement in the file ``name.sql``."""
+    return with_includes(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_includes(statement: str) -> str:
+    """``statement`` with each ``{{name}}`` replaced by that file's statement, as a subquery."""
+    return _INCLUDE.sub(lambda include: f"(\n{equivalent_sql(include[1])})", statement)

@@ -16,7 +16,7 @@ LINES_TOPIC = "connect-lines"
 
 
 def start_file_source(
-    run: StreamRun, data_source: str = "test-file-source", topic: str = LINES_TOPIC
+    run: StreamRun, data_source: str = "files", topic: str = LINES_TOPIC
 ) -> StreamJob:
     """Publish each line of the files that arrive in the run's source folder, once.
 

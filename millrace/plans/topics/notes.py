@@ -9,14 +9,19 @@ from millrace.operators.routing import route_by_suffix
 from millrace.sources.tables import TOPIC_LOG, read_topics
 from millrace.sources.topics import POSITION
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import upsert_sink
+from millrace.streaming.sinks import Report, upsert_sink
 
 NOTES_TOPIC = "notes"
 
 
-def start_member_counts(run: StreamRun, member: str = "title", topic: str = NOTES_TOPIC) -> StreamJob:
-    """Count the notes per text of one member. Each batch reports its changed counts to a table."""
-    return upsert_sink(count_by_field(run.records(topic), member), run, [member])
+def start_member_counts(
+    run: StreamRun, member: str = "title", topic: str = NOTES_TOPIC, report: Report | None = None
+) -> StreamJob:
+    """Count the notes per text of one member, whatever else their bodies hold.
+
+    After each batch, the changed counts go to the output table and all counts to ``report``.
+    """
+    return upsert_sink(count_by_field(run.records(topic), member), run, [member], report)
 
 
 def title_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

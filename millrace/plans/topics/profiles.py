@@ -11,7 +11,7 @@ from millrace.operators.logs import count_by_key
 from millrace.sources.tables import TOPIC_LOG, read_logs
 from millrace.sources.topics import PARTITION
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import upsert_sink
+from millrace.streaming.sinks import Report, upsert_sink
 
 # A distinct-count sketch has 2 to this power registers, for a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -20,9 +20,14 @@ _SKETCH_BITS = 16
 _TRACKED_KEYS = 4_000
 
 
-def start_key_counts(run: StreamRun, topics: Sequence[str] = ("customers", "prices")) -> StreamJob:
-    """Count the records per topic and key. Each batch reports its changed counts to a table."""
-    return upsert_sink(count_by_key(run.records(*topics)), run, ["topic", "msg_key"])
+def start_key_counts(
+    run: StreamRun, topics: Sequence[str] = ("customers", "prices"), report: Report | None = None
+) -> StreamJob:
+    """Count the records per topic and key.
+
+    After each batch, the changed counts go to the output table and all counts to ``report``.
+    """
+    return upsert_sink(count_by_key(run.records(*topics)), run, ["topic", "msg_key"], report)
 
 
 def body_sizes(records: DataFrame) -> DataFrame:

@@ -47,12 +47,13 @@ def materialize_table(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of the block; lost parts are computed again.
+def cached(df: DataFrame) -> Iterator[int]:
+    """Keep ``df`` on the executors for the length of the block, and yield its number of rows.
 
-    Micro-batches use this, so that a stream that runs for months leaves no files behind.
+    Parts that are lost are computed again. Micro-batches use this, so that a stream that runs for
+    months leaves no files behind.
     """
     try:
-        yield df.persist()
+        yield df.persist().count()
     finally:
         df.unpersist()

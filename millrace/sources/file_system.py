@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ class FileSystem:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     @property
     def is_mounted(self) -> bool:
@@ -30,16 +33,24 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._path(path))
-
-    def remove_folder(self, path: str) -> None:
-        self._files.delete(self._path(path), True)
+    def new_folder(self, parent: str) -> str:
+        """Make a folder with a name that nothing has used, and return its path."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        self._own_folders.add(folder)
+        return folder
 
-    def rename_unless_taken(self, source: str, target: str) -> None:
-        """Rename a folder in one step, and fail if ``target`` exists."""
+    def rename_own(self, folder: str, target: str) -> None:
+        """Rename a folder from :meth:`new_folder` in one step, and fail if ``target`` exists."""
         context = self._hadoop.FileContext.getFileContext(
             self._files.getUri(), self._files.getConf()
         )
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context.rename(self._path(source), self._path(target), no_overwrite)
+        context.rename(self._path(folder), self._path(target), no_overwrite)
+        self._own_folders.remove(folder)
+        self._own_folders.add(target)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder from :meth:`new_folder`. Any other path is a ``KeyError``."""
+        self._own_folders.remove(folder)
+        self._files.delete(self._path(folder), True)

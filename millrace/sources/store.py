@@ -5,7 +5,6 @@ skips hidden folders, so any plain Parquet reader sees committed versions only.
 checkpoints, this needs a file system with atomic renames.
 """
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -54,13 +53,12 @@ class Store:
 
         The commit fails if another writer has taken that version in the meantime.
         """
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        self._files.make_folder(staging)
+        staging = self._files.new_folder(f"{self.root}/_staging")
         try:
             yield staging
-            self._files.rename_unless_taken(staging, self.folder(version))
+            self._files.rename_own(staging, self.folder(version))
         except Exception:
-            self._files.remove_folder(staging)
+            self._files.remove_own(staging)
             raise
 
     def write(
@@ -154,5 +152,5 @@ class RollingStore(Store):
     def write_tables(self, tables: Mapping[str, DataFrame], version: int | None = None) -> int:
         self._written.append(super().write_tables(tables, version))
         if len(self._written) > self._keep:
-            self._files.remove_folder(self.folder(self._written.pop(0)))
+            self._files.remove_own(self.folder(self._written.pop(0)))
         return self._written[-1]

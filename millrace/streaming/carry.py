@@ -6,6 +6,7 @@ key's total so far, it returns as tables that are stored and given back with the
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -22,10 +23,14 @@ Tables = Mapping[str, DataFrame]
 
 
 class StepResult(NamedTuple):
-    """The records that a step emits, each naming its ``topic``, and the tables it carries on."""
+    """The records that a step emits, each naming its ``topic``, and the tables it carries on.
+
+    If both derive from the same costly rows, naming them as ``shared`` computes those only once.
+    """
 
     records: DataFrame
     carried: Tables
+    shared: DataFrame | None = None
 
 
 def carry_sink(
@@ -49,7 +54,7 @@ def carry_sink(
 
     def advance(version: int, compute: Callable[[Tables], StepResult]) -> None:
         previous = max((number for number in memory.versions() if number < version), default=-1)
-        records, carried = compute(
+        records, carried, shared = compute(
             {name: memory.read(schema, name, previous) for name, schema in carried_schemas.items()}
         )
         records = with_batch_coordinates(records, version)
@@ -57,16 +62,17 @@ def carry_sink(
             output: partial(output.write, records, version, ["topic"]),
             memory: partial(memory.write_tables, carried, version),
         }
-        run_together(run.spark, [write for to, write in writes.items() if not to.has(version)])
+        with nullcontext() if shared is None else cached(shared):
+            run_together(run.spark, [write for to, write in writes.items() if not to.has(version)])
 
     # Batches take the even versions, which leaves the odd one after each for a last step.
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            if rows.count():
-                advance(2 * batch_id, partial(step, rows))
+        with cached(batch) as size:
+            if size:
+                advance(2 * batch_id, partial(step, batch))
 
     def on_finish() -> None:
-        if last_step and (versions := memory.versions()):
+        if last_step and not run.every and (versions := memory.versions()):
             advance(versions[-1] | 1, last_step)
 
     query = run.start(stream.writeStream.foreachBatch(on_batch))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.logs import latest_by_key
-from millrace.schemas import Schema
+from millrace.schemas import Schema, empty_table
 from millrace.scratch import cached
 from millrace.sources import broker
 from millrace.sources.broker import Broker
@@ -18,6 +18,8 @@ from millrace.sources.store import VERSION, Store
 from millrace.sources.topics import with_batch_coordinates
 from millrace.streaming.run import StreamJob, StreamRun
 
+Report = Callable[[DataFrame], None]
+
 
 class KeyedTable:
     """A stored table that takes upserts without being rewritten each time.
@@ -113,19 +115,35 @@ def changelog_sink(records: DataFrame, run: StreamRun, keys: Sequence[str]) -> S
     return replace(results_sink(records, run, "update"), read=last_state)
 
 
-def upsert_sink(aggregate: DataFrame, run: StreamRun, keys: Sequence[str]) -> StreamJob:
-    """Upsert the rows of an aggregate that each batch changes into a :class:`KeyedTable`."""
+def upsert_sink(
+    aggregate: DataFrame, run: StreamRun, keys: Sequence[str], report: Report | None = None
+) -> StreamJob:
+    """Upsert the rows of an aggregate that each batch changes into a :class:`KeyedTable`.
+
+    ``report`` is called with the whole table after each batch.
+    """
     table = KeyedTable(Store(run.spark, run.output), aggregate.schema, keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob((run.start(writer),), table.read)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+        if report:
+            report(table.read())
+
+    query = run.start(aggregate.writeStream.outputMode("update").foreachBatch(merge))
+    return StreamJob((query,), table.read)
 
 
 def file_line_sink(stream: DataFrame, run: StreamRun, *partition_by: str) -> StreamJob:
     """Append the column ``value`` to UTF-8 text files, each followed by a line feed."""
     lines = stream.select("value", *partition_by)
     writer = lines.writeStream.format("text").option("path", run.output)
-    query = run.start(writer.partitionBy(*partition_by))
-    return StreamJob((query,), lambda: run.spark.read.schema(lines.schema).text(run.output))
+
+    def read() -> DataFrame:
+        # The partition columns are only found once there is a file.
+        written = run.spark.read.text(run.output)
+        return empty_table(run.spark, lines.schema).unionByName(written, allowMissingColumns=True)
+
+    return StreamJob((run.start(writer.partitionBy(*partition_by)),), read)
 
 
 def broker_sink(records: DataFrame, run: StreamRun, target: Broker) -> StreamingQuery:
@@ -150,9 +168,9 @@ def callback_sink(
     """
 
     def deliver(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as rows:
-            on_values(rows.where("usable").drop("usable"))
-            unusable = rows.where(~F.col("usable")).drop("usable")
+        with cached(batch):
+            on_values(batch.where("usable").drop("usable"))
+            unusable = batch.where(~F.col("usable")).drop("usable")
             if not unusable.isEmpty():
                 on_error(Failure(records=unusable))
 

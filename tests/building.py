@@ -10,7 +10,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.plans.sensors.readings import INDOOR
@@ -54,6 +55,19 @@ def reading(
     return record(topic, body, sensor, partition, at=max(min(ts_ms, 10**12), 0))
 
 
+def change(op: str, row: object, pos: object, file: str = "log.9", **source: object) -> dict:
+    """The body of a captured change."""
+    origin = {"db": "blog", "table": "odd", "file": file, "pos": pos, **source}
+    side = "before" if op == "d" else "after"
+    return {"payload": {"op": op, side: row, "source": origin, "ts_ms": None if op == "d" else 5}}
+
+
+def failing_at(df: DataFrame, condition: Column) -> DataFrame:
+    """The same rows, but the task that meets one with the ``condition`` fails."""
+    in_a_task = F.spark_partition_id() >= 0
+    return df.where(F.assert_true(~(condition & in_a_task), "A planned failure.").isNull())
+
+
 def in_log_order(records: Iterable[dict], offsets: Iterable[int] | None = None) -> list[dict]:
     """The records at ascending offsets."""
     return [{**row, "offset_no": offset} for row, offset in zip(records, offsets or count())]

@@ -2,6 +2,8 @@
 
 import datetime
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,18 +26,26 @@ def sql_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, in the same order, and the same rows."""
     actual, expected = df.toArrow(), sql_tables(data_dir).sql(sql).to_arrow_table()
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     assert_same_rows(actual, expected)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list):
     """The same rows, with floating-point numbers equal to nine digits."""
     left, right = (sorted(_rows(side), key=_sort_key) for side in (actual, expected))
-    differing = [(a, b) for a, b in zip(left, right) if a != b and not all(map(_close, a, b))]
+    differing = [(a, b) for a, b in zip(left, right) if a != b and not _close_rows(a, b)]
     assert not differing, f"{len(differing)} of {len(left)} rows differ, first {differing[0]}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and describe the plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _rows(table: DataFrame | pa.Table | list) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -54,6 +64,10 @@ def _sort_key(row: tuple) -> tuple:
     return [repr(value) for value in row if not isinstance(value, float)], floats
 
 
+def _close_rows(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(map(_close, a, b))
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.session import build_session
 from tests.building import Inbox, frame
 from tests.odd_rows import with_odd_rows
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.comparing import sql_tables
+from millrace.plans.sql import with_includes
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,12 @@ def data_dir(samples, tmp_path_factory) -> str:
     return with_odd_rows(samples / "sf0.001", tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def sql(data_dir) -> Callable[[str], list[tuple]]:
+    """Runs SQL, which may include the library's statements, over the tables of ``data_dir``."""
+    return lambda statement: sql_tables(data_dir).sql(with_includes(statement)).fetchall()
+
+
 @pytest.fixture
 def table(spark) -> Callable[..., DataFrame]:
     """Makes a DataFrame from a DDL schema and rows."""

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from millrace.plans.sensors.readings import INDOOR, OUTDOOR
 from millrace.sources.tables import SCHEMAS, table_path
-from tests.building import in_log_order, instant, reading, record
+from tests.building import change, in_log_order, instant, reading, record
 
 NOON_MS = 1_705_320_000_000
 NEW = 10**15
@@ -70,12 +70,6 @@ def _temperature_log() -> list[dict]:
     ]
 
 
-def _change(op: str, row: object, pos: object, file: str = "log.9", **source: object) -> dict:
-    origin = {"db": "blog", "table": "odd", "file": file, "pos": pos, **source}
-    side = "before" if op == "d" else "after"
-    return {"payload": {"op": op, side: row, "source": origin, "ts_ms": None if pos == 2 else 5}}
-
-
 def _topic_log() -> list[dict]:
     quote = {"symbol": "ÄÖÜ😀ß", "name": "n", "price": 1, "timestamp": NOON_MS}
     bodies = {
@@ -93,15 +87,15 @@ def _topic_log() -> list[dict]:
             {"schema": [], "payload": "unwrapped"},
         ],
         "db-changes": [
-            _change("u", {"id": 1, "title": "new"}, 1),
-            _change("c", {"id": 1, "title": "old"}, 7, "log.10"),
-            _change("d", {"id": 2}, 2),
-            _change("c", {"id": 2, "likes": 1}, 1),
-            _change("c", {"likes": "many", "id": 3, "title": 4}, 1),
-            _change("c", {"id": "4"}, 1),
-            _change("c", {"id": 5}, 1.5),
-            _change("c", {"id": 6}, 1, db="Blog"),
-            _change("x", {"id": 7}, 1),
+            change("u", {"id": 1, "title": "new"}, 1),
+            change("c", {"id": 1, "title": "old"}, 7, "log.10"),
+            change("d", {"id": 2}, 2),
+            change("c", {"id": 2, "likes": 1}, 1),
+            change("c", {"likes": "many", "id": 3, "title": 4}, 1),
+            change("c", {"id": "4"}, 1),
+            change("c", {"id": 5}, 1.5),
+            change("c", {"id": 6}, 1, db="Blog"),
+            change("x", {"id": 7}, 1),
         ],
         "producer-sends": [{"partition": "3", "event": "acked"}, {"event": "Sent"}],
         "producer-metrics": [{"group": 1, "name": "request-rate", "value": -1}],
