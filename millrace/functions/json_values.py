@@ -34,7 +34,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def ends_at_first_brace(text: Column) -> Column:
-    """Whether the first ``}`` is the last character: a cheap proof that nothing trails an object."""
+    """Whether the first ``}`` is the last character: a cheap proof that nothing trails it."""
     return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
 
 

@@ -102,5 +102,6 @@ def utc_date_text(instant: Column, pattern: str) -> Column:
 def utc_time_text(instant: Column) -> Column:
     """An instant's UTC time of day as ``HH:mm:ss``."""
     clock = utc_clock(instant)
-    parts = [F.lpad(part.cast("string"), 2, "0") for part in (clock.hour, clock.minute, clock.second)]
+    fields = clock.hour, clock.minute, clock.second
+    parts = [F.lpad(field.cast("string"), 2, "0") for field in fields]
     return F.when(instant.isNotNull(), F.concat_ws(":", *parts))

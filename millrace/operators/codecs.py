@@ -86,9 +86,8 @@ def json_decode(
         .alias(field.name)
         for field in members
     ]
-    return parsed.select(
-        *records.columns, decoded.alias("decoded"), *fields, F.when(~decoded, text).alias("raw_body")
-    )
+    raw_body = F.when(~decoded, text).alias("raw_body")
+    return parsed.select(*records.columns, decoded.alias("decoded"), *fields, raw_body)
 
 
 def json_encode(df: DataFrame, members: Mapping[str, Column]) -> DataFrame:

@@ -45,7 +45,9 @@ def clip_outliers(
     limit = deviations * _LIMIT_TOLERANCE
     values = df.select(*keys, F.col(value).cast("double").alias("value")).dropna()
     histograms = materialize_table(values.groupBy(*keys, "value").count())
-    sizes = histograms.groupBy(*keys).agg(F.count("*").alias("size"), F.sum("count").alias("readings"))
+    sizes = histograms.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.sum("count").alias("readings")
+    )
     large = materialize_table(sizes.where(F.col("size") > values_per_task).drop("size"))
     if large.isEmpty():
         return _clip_in_tasks(histograms, keys, limit, max_passes)
@@ -61,7 +63,8 @@ def _clip_in_tasks(
     def clip(batch: pa.Array) -> pa.Array:
         return _clip_batch(batch, limit, max_passes)
 
-    gathered = histograms.groupBy(*keys).agg(F.collect_list(F.struct("value", "count")).alias("bins"))
+    bins = F.collect_list(F.struct("value", "count"))
+    gathered = histograms.groupBy(*keys).agg(bins.alias("bins"))
     result = F.arrow_udf(clip, _RESULT_SCHEMA)("bins").alias("result")
     return gathered.select(*keys, result).select(*keys, "result.*")
 

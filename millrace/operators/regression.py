@@ -9,7 +9,7 @@ from millrace.operators.joins import lookup
 
 
 def fit_lines(points: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """The least-squares line of each key: ``points``, ``x_span``, ``slope``, ``intercept``, ``rmse``.
+    """Each key's least-squares line: ``points``, ``x_span``, ``slope``, ``intercept``, ``rmse``.
 
     The error comes from the residuals in a second pass over ``points``, because deriving it from
     the variances loses all precision for a close fit.

@@ -34,7 +34,10 @@ def required(field: str) -> Rule:
 def not_empty(field: str) -> Rule:
     """The field is a list with at least one element."""
     return Rule(
-        field, "required", "must not be empty", lambda items: items.isNotNull() & (F.size(items) > 0)
+        field,
+        "required",
+        "must not be empty",
+        lambda items: items.isNotNull() & (F.size(items) > 0),
     )
 
 

@@ -79,8 +79,8 @@ def delete_from_catalog(
     ended_links = links.where(F.col("ended").isNotNull())
     per_request = ended_links.groupBy(F.col("ended.request_id").alias("request_id"))
     receipts = {
-        entity: change.outcomes.select(*REQUEST_ORDER, F.col(f"{entity}_id").alias("target_id"), "fault")
-        for entity, change in {"book": book_change, "author": author_change}.items()
+        "book": _receipts(book_change, "book_id"),
+        "author": _receipts(author_change, "author_id"),
     }
     outcomes = merge_labelled(receipts, "entity").join(
         per_request.agg(F.count("*").alias("links_removed")), "request_id", "left"
@@ -126,6 +126,10 @@ def _moment() -> Column:
     return F.struct(*REQUEST_ORDER)
 
 
+def _receipts(change: TableChange, key: str) -> DataFrame:
+    return change.outcomes.select(*REQUEST_ORDER, F.col(key).alias("target_id"), "fault")
+
+
 def _judge_saves(log: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted requests, each with the id of its book, and the refused ones."""
     requests = requests_for(log, "book", ["create", "update"], "verb", "book_id", "book.*")

@@ -38,7 +38,8 @@ def register_accounts(log: DataFrame, accounts: DataFrame, output: str) -> Writt
 
     New accounts get consecutive ids in the order of their requests.
     """
-    singles = requests_for(log.where(F.col("batch_id").isNull()), "account", ["create"], "account.*")
+    unbatched = log.where(F.col("batch_id").isNull())
+    singles = requests_for(unbatched, "account", ["create"], "account.*")
     checked = refuse_invalid(_as_new(singles), ACCOUNT_RULES)
     judged = reject_existing(checked, accounts, "username", REQUEST_ORDER)
     change = insert_batch(accounts, judged, "account_id", REQUEST_ORDER)

@@ -27,8 +27,8 @@ _PROFILE = ("account_id", "username", "first_name", "last_name", "user_role")
 def find_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Answer all find requests at once: by id if they give one, else by exact username."""
     requests = requests_for(log, "account", ["find"], "account_id", "account.username")
-    has_id = F.col("account_id").isNotNull()
-    searches = branch(requests, {"id": has_id, "username": F.col("username").isNotNull()}, "nothing")
+    has_id, has_name = F.col("account_id").isNotNull(), F.col("username").isNotNull()
+    searches = branch(requests, {"id": has_id, "username": has_name}, default="nothing")
     profile = F.struct(*_PROFILE).alias("profile")
     answers = merge_streams(
         key_lookup(searches.where(has_id), accounts.select("account_id", profile), "account_id"),

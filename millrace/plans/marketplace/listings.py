@@ -41,11 +41,12 @@ def offer_details_report(spark: SparkSession, data_dir: str) -> DataFrame:
     offers, models = read_tables(spark, data_dir, "offers", "vehicle_models")
     branded = models.join(read_brands(spark, data_dir), "brand_id")
     priced = offers.where(is_finite(F.col("price")))
+    price = whole_number_text(F.col("price"))
     drive = capitalise(F.col("engine")), capitalise(F.col("transmission"))
     return priced.join(branded.select("model_id", "brand", "name"), "model_id").select(
         "offer_id",
         F.concat_ws(" ", "build_year", "brand", "name").alias("heading"),
-        F.format_string(PRICE_LINE, whole_number_text(F.col("price")), "mileage").alias("price_line"),
+        F.format_string(PRICE_LINE, price, "mileage").alias("price_line"),
         F.format_string(DRIVE_LINE, *drive).alias("drive_line"),
         utc_date_text(F.col("created"), CREATED_LINE).alias("created_line"),
     )

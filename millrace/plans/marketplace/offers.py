@@ -90,9 +90,8 @@ def delete_offers(log: DataFrame, offers: DataFrame, output: str) -> Written:
     """Move the withdrawn offers to the table ``removed``."""
     requests = requests_for(log, "offer", ["delete"], "offer_id")
     change = delete_by_key(offers, requests, "offer_id", REQUEST_ORDER)
-    outcomes = change.outcomes.select(
-        *REQUEST_ORDER, "offer_id", "fault", "removed.model_id", "removed.seller_id", "removed.price"
-    )
+    details = "removed.model_id", "removed.seller_id", "removed.price"
+    outcomes = change.outcomes.select(*REQUEST_ORDER, "offer_id", "fault", *details)
     tables = {"offers": change.table, "removed": removed_rows(change.outcomes)}
     return commit(output, tables, outcomes, "deleted")
 
@@ -100,7 +99,8 @@ def delete_offers(log: DataFrame, offers: DataFrame, output: str) -> Written:
 def offer_form_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of every offer form as typed values, naming those that do not convert."""
     log = read_table(spark, data_dir, REQUESTS)
-    forms = requests_for(log, "offer", ["create", "update"], *map("offer.{}".format, FORM_CONVERSIONS))
+    texts = [f"offer.{field}" for field in FORM_CONVERSIONS]
+    forms = requests_for(log, "offer", ["create", "update"], *texts)
     parsed = parse_columns(forms, FORM_CONVERSIONS)
     return parsed.select("request_id", *CHOICES, "model_id", "created_on", "failed_fields")
 

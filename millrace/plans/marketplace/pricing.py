@@ -94,7 +94,8 @@ def offer_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pipeline(examples: int) -> Pipeline:
     if not examples:
         _log.warning("There are no offers to learn from, so every suggested price is 1.")
-        return Pipeline(stages=[SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+        constant = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+        return Pipeline(stages=[constant])
     hasher = FeatureHasher(
         inputCols=[*_LABELS, *_QUANTITIES],
         categoricalCols=list(_LABELS),

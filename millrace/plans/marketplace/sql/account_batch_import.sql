@@ -14,7 +14,8 @@ WITH judged AS (
     WHERE verb = 'create' AND batch_id IS NOT NULL
 )
 SELECT
-    request_id, batch_id, username, fault, count(fault) OVER (PARTITION BY batch_id) = 0 AS "stored",
+    request_id, batch_id, username, fault,
+    count(fault) OVER (PARTITION BY batch_id) = 0 AS "stored",
     if("stored", if(len(named_roles) > 0, named_roles, ['SELLER']), NULL) AS roles,
     if("stored", received_at, NULL) AS created
 FROM judged

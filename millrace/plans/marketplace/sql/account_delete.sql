@@ -10,5 +10,7 @@ SELECT
     END AS outcome,
     if(outcome = 'deleted', a.username, NULL) AS username,
     if(outcome = 'blocked', listed, 0) AS blocking_offers
-FROM {{account_requests}} LEFT JOIN accounts a USING (account_id) LEFT JOIN sellers USING (account_id)
+FROM {{account_requests}}
+LEFT JOIN accounts a USING (account_id)
+LEFT JOIN sellers USING (account_id)
 WHERE verb = 'delete'

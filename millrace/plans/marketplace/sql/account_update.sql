@@ -2,7 +2,7 @@ WITH last_accepted AS (
     SELECT r.*, a.created, count(*) OVER (PARTITION BY account_id) AS updates
     FROM {{account_requests}} r JOIN accounts a USING (account_id, username)
     WHERE verb = 'update' AND valid
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY received_at DESC, request_id DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY account_id ORDER BY received_at DESC, request_id DESC) = 1
 )
 SELECT
     account_id, username, first_name, last_name, age, phone, user_role, active, created,

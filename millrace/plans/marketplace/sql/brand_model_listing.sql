@@ -1,5 +1,6 @@
-WITH brands AS (SELECT code_id AS brand_id, name AS brand FROM code_lists WHERE list_name = 'brand'),
-models AS (
+WITH brands AS (
+    SELECT code_id AS brand_id, name AS brand FROM code_lists WHERE list_name = 'brand'
+), models AS (
     SELECT
         brand_id,
         list(model_id ORDER BY lower(name) NULLS LAST, model_id) AS ids,

@@ -60,7 +60,7 @@ def publish_prices(
 
 
 def write_price_report(prices: DataFrame, output: str) -> DataFrame:
-    """Write one fixed-width ``line`` per quote to text files, and return the lines with their ids."""
+    """Write one fixed-width ``line`` per quote to text files, and return them with their ids."""
     lines = format_report(
         prices,
         REPORT_LINE,

@@ -54,7 +54,8 @@ def hourly_quantiles(
     Each is a value that occurs, and its rank is off by at most one part in ``accuracy``.
     """
     estimates = F.percentile_approx("value", list(quantiles.values()), accuracy).alias("estimates")
-    hours = tumbling(readings, ["topic"], "ts_ms", HOUR_MS, F.count("*").alias("readings"), estimates)
+    count = F.count("*").alias("readings")
+    hours = tumbling(readings, ["topic"], "ts_ms", HOUR_MS, count, estimates)
     return hours.select(
         "topic",
         F.col(WINDOW_START).alias("hour_start_ms"),

@@ -53,15 +53,17 @@ def start_quarantine(run: StreamRun) -> StreamJob:
     """Copy the records that do not fit the reading schema to the quarantine topic."""
     records = with_source(run.records(INDOOR, OUTDOOR))
     undecodable = with_members(records, MEASUREMENT_SCHEMA).where(~F.col("decoded"))
-    return topic_sink(undecodable.select(*records.columns).withColumn("topic", F.lit(QUARANTINE)), run)
+    rejects = undecodable.withColumn("topic", F.lit(QUARANTINE))
+    return topic_sink(rejects.select(*records.columns), run)
 
 
 def start_plausibility_filter(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
-    """Merge the indoor and outdoor records that hold a plausible value into one topic, unchanged."""
+    """Merge the indoor and outdoor records with a plausible value into one topic, unchanged."""
     records = with_source(run.records(INDOOR, OUTDOOR))
     parsed = with_members(records, MEASUREMENT_SCHEMA)
     plausible = range_filter(parsed, "body.value", settings.low, settings.high)
-    return topic_sink(plausible.select(*records.columns).withColumn("topic", F.lit(VALID_TOPIC)), run)
+    merged = plausible.withColumn("topic", F.lit(VALID_TOPIC))
+    return topic_sink(merged.select(*records.columns), run)
 
 
 def start_dedupe(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
@@ -102,13 +104,14 @@ def reading_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible indoor and outdoor records, merged, with where each came from."""
     merged = start_plausibility_filter(replay(spark, data_dir)).finish()
-    return merged.select(F.col("source.topic").alias("source_topic"), *POSITION, "msg_key", "msg_body")
+    source_topic = F.col("source.topic").alias("source_topic")
+    return merged.select(source_topic, *POSITION, "msg_key", "msg_body")
 
 
 def reading_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading once, with the place of one of its copies."""
-    distinct = start_dedupe(replay(spark, data_dir)).finish()
-    return distinct.select("topic", "msg_key", "msg_body", "source.partition_no", "source.offset_no")
+    kept = start_dedupe(replay(spark, data_dir)).finish()
+    return kept.select("topic", "msg_key", "msg_body", "source.partition_no", "source.offset_no")
 
 
 def reading_callback_stream(spark: SparkSession, data_dir: str) -> DataFrame:

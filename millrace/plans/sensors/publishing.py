@@ -62,7 +62,7 @@ def publish_by_reading_id(
 def publish_by_sensor(
     records: DataFrame, code_lists: DataFrame, log: str, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """Copy topics so that a sensor has the same partition in each, by its place in ``known_sensor``.
+    """Copy topics so that a sensor has the same partition in each, by the list ``known_sensor``.
 
     Unlisted sensors go to partition 0, and records without a key to quarantine.
     """

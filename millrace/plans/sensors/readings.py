@@ -37,7 +37,9 @@ class SensorSettings:
 DEFAULTS = SensorSettings()
 
 
-def decode_readings(records: DataFrame, settings: SensorSettings = DEFAULTS, *keep: str) -> DataFrame:
+def decode_readings(
+    records: DataFrame, settings: SensorSettings = DEFAULTS, *keep: str
+) -> DataFrame:
     """The records that have a key, a plausible value and a time in epoch milliseconds.
 
     Gives their coordinates, ``sensor``, ``value`` and ``ts_ms``, and the columns named in ``keep``.

@@ -17,7 +17,7 @@ from millrace.streaming.state import Transition, process_with_state
 
 @dataclass(frozen=True)
 class SilenceWatch:
-    """Holds a sensor's spans of activity and emits each once ``silence_us`` have passed after it."""
+    """Holds a sensor's spans of activity and emits each once ``silence_us`` have followed it."""
 
     silence_us: int
 

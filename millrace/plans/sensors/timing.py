@@ -88,7 +88,7 @@ def start_event_timing(run: StreamRun) -> StreamJob:
 
 
 def reading_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's event time: its own, else its partition's so far, else when it was appended."""
+    """Every record's event time: its own, else its partition's so far, else its arrival."""
     records = _with_own_time(read_records(spark, data_dir))
     times = materialize_table(records.select(*COORDINATES, "record_ts", "own_ms"))
     return event_time(times, "own_ms").select(*COORDINATES, "event_ms", "time_source")

@@ -7,7 +7,6 @@ publish every step in between, and any job can follow them as a stream while the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.rows import merge_streams
 from millrace.operators.windows import (
     STATISTICS,
     combine_stats,
@@ -25,13 +24,13 @@ from millrace.plans.sensors.readings import (
 from millrace.plans.sensors.windows import STATISTICS_LINE, WINDOW_SCHEMA, window_records
 from millrace.plans.words.counts import start_running_word_count
 from millrace.sources.tables import TOPIC_LOG
-from millrace.sources.topics import POSITION
+from millrace.sources.topics import POSITION, RECORD_SCHEMA
 from millrace.streaming.carry import StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
 
 UPDATES_TOPIC = "window-updates"
 
-_UPDATE_SCHEMA = f"topic string, record_ts timestamp, msg_key string, msg_body string, {WINDOW_SCHEMA}"
+_UPDATE_SCHEMA = f"{RECORD_SCHEMA}, {WINDOW_SCHEMA}"
 
 
 def start_window_updates(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
@@ -46,7 +45,8 @@ def start_window_updates(run: StreamRun, settings: SensorSettings = DEFAULTS) ->
         # Carried windows have no place in the log, so they come first in the order of arrival.
         parts = singles.unionByName(carried["open"], allowMissingColumns=True)
         _, parts = final_windows(parts, settings.window_ms, stream_time_ms)
-        updates = running_stats(parts, ["sensor"], ["record_ts", *POSITION]).dropna(subset="record_ts")
+        so_far = running_stats(parts, ["sensor"], ["record_ts", *POSITION])
+        updates = so_far.dropna(subset="record_ts")
         return StepResult(
             window_records(updates, UPDATES_TOPIC, STATISTICS_LINE, *STATISTICS),
             {"open": combine_stats(parts, ["sensor"])},
@@ -61,7 +61,7 @@ def aggregate_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     words = start_running_word_count(StreamRun.over_table(spark, data_dir, TOPIC_LOG))
     windows = start_window_updates(replay(spark, data_dir))
     words.alongside(windows).finish()
-    return merge_streams(_numbered(words.read(), "count_so_far"), _numbered(windows.read(), "readings"))
+    return _numbered(words.read(), "count_so_far").union(_numbered(windows.read(), "readings"))
 
 
 def _numbered(updates: DataFrame, count: str) -> DataFrame:

@@ -85,11 +85,12 @@ def start_window_stats(run: StreamRun, settings: SensorSettings = DEFAULTS) -> S
 
 
 def start_labelled_window_stats(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
-    """Publish each indoor and outdoor window once, labelled, when either topic has passed its end."""
-    inputs = {label: decode_readings(run.records(topic), settings) for label, topic in LABELS.items()}
-    readings = with_watermark(merge_labelled(inputs, "label"), "ts_ms", settings.grace_ms)
+    """Publish each indoor and outdoor window once, labelled, when either topic has passed it."""
+    sides = {name: decode_readings(run.records(topic), settings) for name, topic in LABELS.items()}
+    readings = with_watermark(merge_labelled(sides, "label"), "ts_ms", settings.grace_ms)
     stats = tumbling_stats(readings, ["label", "sensor"], "value", "ts_ms", settings.window_ms)
-    return results_sink(window_records(stats, FINAL_TOPIC, LABELLED_LINE, "label", *STATISTICS), run)
+    records = window_records(stats, FINAL_TOPIC, LABELLED_LINE, "label", *STATISTICS)
+    return results_sink(records, run)
 
 
 def start_final_window_stats(
@@ -135,7 +136,7 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of every closed indoor and outdoor window, labelled by where it was measured."""
+    """The statistics of every closed window, labelled as indoor or outdoor."""
     closed = start_labelled_window_stats(replay(spark, data_dir)).finish()
     return closed.select("label", *WINDOW_KEY, *STATISTICS)
 

@@ -21,7 +21,7 @@ DEFAULT_CUSTOMER = {"id": 0}
 
 
 def decode_customers(records: DataFrame, policy: str = "null") -> DataFrame:
-    """Typed customers. A bad body gives ``"null"`` fields, a ``"default"`` row or a ``"fail"``ure."""
+    """Typed customers. The ``policy`` for a bad body is ``null``, ``default`` or ``fail``."""
     return json_decode(records, CUSTOMER_SCHEMA, policy, DEFAULT_CUSTOMER).select(
         *POSITION, "decoded", F.col("id").alias("customer_id"), "name", "eik", "address", "raw_body"
     )

@@ -10,5 +10,6 @@ WITH judged AS (
 SELECT
     policy, partition_no, offset_no, fields IS NOT NULL AS decoded,
     if(policy = 'default' AND NOT decoded, 0, id) AS customer_id, fields ->> 'name' AS name,
-    fields ->> 'eik' AS eik, fields ->> 'address' AS address, if(decoded, NULL, msg_body) AS raw_body
+    fields ->> 'eik' AS eik, fields ->> 'address' AS address,
+    if(decoded, NULL, msg_body) AS raw_body
 FROM judged

@@ -2,7 +2,8 @@ WITH events AS (
     SELECT
         msg_key AS client, to_timestamp(floor(epoch(record_ts) / 5) * 5) AS interval_start,
         body ->> 'event' AS event,
-        if(json_type(body, 'partition') LIKE '%BIGINT', (body ->> 'partition')::BIGINT, NULL) AS target
+        if(json_type(body, 'partition') LIKE '%BIGINT', (body ->> 'partition')::BIGINT, NULL)
+            AS target
     FROM {{topic_bodies}}
     WHERE topic = 'producer-sends'
 )

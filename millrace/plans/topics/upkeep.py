@@ -38,7 +38,7 @@ def exchange_securely(records: DataFrame, broker: Broker, topics: Sequence[str])
 
 
 def write_compacted(records: DataFrame, output: str) -> DataFrame:
-    """Store the last record of each key and partition, at its original offset, unless it deletes."""
+    """Store each key's last record per partition, at its original offset, unless it deletes."""
     return Store(records.sparkSession, output).replace(compact(records), "topic")
 
 
@@ -47,9 +47,12 @@ def topic_copy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_topic_copy(StreamRun.over_table(spark, data_dir, TOPIC_LOG)).finish().drop("topic")
 
 
-def topic_compaction(spark: SparkSession, data_dir: str, topic: str = "product-prices") -> DataFrame:
+def topic_compaction(
+    spark: SparkSession, data_dir: str, topic: str = "product-prices"
+) -> DataFrame:
     """The last value of every key that has not been deleted, per partition of a keyed topic."""
-    compacted = write_compacted(read_topics(spark, data_dir, TOPIC_LOG, topic), scratch_folder(spark))
+    records = read_topics(spark, data_dir, TOPIC_LOG, topic)
+    compacted = write_compacted(records, scratch_folder(spark))
     return compacted.select("partition_no", "msg_key", "offset_no", "record_ts", "msg_body")
 
 

@@ -14,7 +14,7 @@ from millrace.sources.tables import TOPIC_LOG, read_table, read_topics, spread_i
 from millrace.sources.topics import ARRIVAL_ORDER, SOURCE_SCHEMA, with_source
 from millrace.streaming.carry import StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import changelog_sink
+from millrace.streaming.sinks import changelog_sink, snapshot_sink
 
 TOTALS_TOPIC = "latest-word-counts"
 RUNNING_TOPIC = "running-word-counts"
@@ -45,6 +45,11 @@ def start_running_word_count(run: StreamRun, topic: str = SENTENCES) -> StreamJo
     return carry_sink(run.records(topic), run, _count_batch, _RUNNING_SCHEMA, carried)
 
 
+def start_word_snapshots(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
+    """Store all word counts, changed or not, at every tick of the run that has brought lines."""
+    return snapshot_sink(word_count(word_stream(run, topic)), run)
+
+
 def write_sharded_word_counts(texts: DataFrame, column: str, output: str, shards: int) -> DataFrame:
     """Count the words of ``column`` and write them to ``shards`` folders, chosen by word alone."""
     counts = repartition_by_key(word_count(line_split(texts, column)), "word", shards)

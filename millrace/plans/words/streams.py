@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup
 from millrace.operators.logs import global_table
 from millrace.operators.rows import as_records, branch
 from millrace.operators.words import length_by_initial, line_split
@@ -71,7 +72,7 @@ def start_word_lookup(
     changelog = topic_scan(run.spark, run.source, [counts_topic])
     changes = changelog.where(body.isNull() | body.rlike(_COUNT))
     counts = global_table(changes, "word", "table_count", "bigint")
-    enriched = word_stream(run, topic).join(counts, "word", "left")
+    enriched = lookup(word_stream(run, topic), counts, "word")
     return table_sink(enriched.select(*POSITION, "pos", "word", "table_count"), run)
 
 

@@ -85,8 +85,8 @@ def session_database(spark: SparkSession) -> AbstractContextManager[Database]:
 def staged(df: DataFrame, database: Database, table: str, identity: Sequence[str]) -> Iterator[str]:
     """Copy rows to a new staging table and yield the statement that appends them to ``table``.
 
-    The integer columns ``identity`` tell the rows apart and are not appended. A task that is retried
-    after its commit stages its rows twice, and the statement takes each of them once.
+    The integer columns ``identity`` tell the rows apart and are not appended. A task that is
+    retried after its commit stages its rows twice, and the statement takes each of them once.
     """
     spark, copy = df.sparkSession, f"staging_{uuid.uuid4().hex}"
     columns = ", ".join(name for name in df.columns if name not in identity)
@@ -96,7 +96,8 @@ def staged(df: DataFrame, database: Database, table: str, identity: Sequence[str
             execute(f"ALTER TABLE {copy} ADD {name} BIGINT")
     try:
         jdbc_append(df, database, copy)
-        yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {copy}) s"
+        once_each = f"SELECT DISTINCT * FROM {copy}"
+        yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM ({once_each}) staged"
     finally:
         with database.transaction(spark) as execute:
             execute(f"DROP TABLE {copy}")

@@ -26,7 +26,8 @@ _STATE_SETTINGS = {
 # On a mounted file system, the default manager starts a shell process for every rename.
 _MOUNTED_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     )
 }
 

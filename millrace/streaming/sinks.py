@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -59,7 +60,7 @@ class KeyedTable:
 
 
 class Failure(NamedTuple):
-    """What an error callback receives: unusable ``records``, or the ``error`` that ended the job."""
+    """What an error callback gets: unusable ``records``, or the ``error`` that ended the job."""
 
     records: DataFrame | None = None
     error: Exception | None = None
@@ -92,7 +93,7 @@ def topic_sink(records: DataFrame, run: StreamRun) -> StreamJob:
 
 
 def results_sink(records: DataFrame, run: StreamRun, mode: str = "append") -> StreamJob:
-    """Publish what a stateful query emits in the output ``mode``, as new records of an output log."""
+    """Publish what a query emits in the output ``mode``, as new records of an output log."""
     store = Store(run.spark, run.output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -115,6 +116,13 @@ def changelog_sink(records: DataFrame, run: StreamRun, keys: Sequence[str]) -> S
     return replace(results_sink(records, run, "update"), read=last_state)
 
 
+def snapshot_sink(aggregate: DataFrame, run: StreamRun) -> StreamJob:
+    """Store all rows of an aggregate after each batch. The job reads as the newest snapshot."""
+    store = Store(run.spark, run.output)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(partial(write_once, store))
+    return StreamJob((run.start(writer),), lambda: store.read(aggregate.schema))
+
+
 def upsert_sink(
     aggregate: DataFrame, run: StreamRun, keys: Sequence[str], report: Report | None = None
 ) -> StreamJob:
@@ -159,7 +167,7 @@ def callback_sink(
     on_error: Callable[[Failure], None],
     on_start: Callable[[StreamingQuery], None] | None = None,
 ) -> None:
-    """Hand each batch of the stream that ``source`` opens to callbacks, until it ends or is stopped.
+    """Hand each batch of the stream that ``source`` opens to callbacks, until the stream ends.
 
     Rows whose column ``usable`` is true go to ``on_values`` and the others to ``on_error``, both as
     DataFrames. Progress is saved only after both return, so delivery is at least once. A failure

@@ -37,7 +37,9 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[tuple | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows), as_struct(schema))
 
 
-def record(topic: str, body: object, key: str | None = None, partition: int = 0, at: int = 0) -> dict:
+def record(
+    topic: str, body: object, key: str | None = None, partition: int = 0, at: int = 0
+) -> dict:
     """A record without its offset. A ``body`` that is a dict is sent as JSON."""
     return {
         "topic": topic,
@@ -92,7 +94,7 @@ class Inbox:
         unfinished.rename(self.folder / f"{second}.parquet")
 
     def lose_last_commit(self) -> None:
-        """Make it as if the job had died after its last batch's output but before its checkpoint."""
+        """As if the job had died after its last batch's output but before its checkpoint."""
         for commits in Path(self.run.state).rglob("commits"):
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
             for name in (str(last), f".{last}.crc"):

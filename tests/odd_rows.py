@@ -109,7 +109,8 @@ def _topic_log() -> list[dict]:
             for topic, own in bodies.items()
             for body in [*BROKEN_BODIES, *own]
         ],
-        *[record(topic, "{}", key, 91, NOON_MS) for topic in ("customers", "notes") for key in keys],
+        *[record("customers", "{}", key, 91, NOON_MS) for key in keys],
+        *[record("notes", "{}", key, 91, NOON_MS) for key in keys],
     ]
 
 
@@ -148,7 +149,7 @@ def _write_requests() -> list[dict]:
         *[("author", "delete", {"author_id": NEW + index}) for index in (0, 0, 1)],
     ]
     return [
-        {"request_id": number, "received_at": instant(NOON_MS), "entity": entity, "verb": verb, **more}
+        dict(request_id=number, received_at=instant(NOON_MS), entity=entity, verb=verb, **more)
         for number, (entity, verb, more) in enumerate(requests, NEW)
     ]
 
@@ -163,8 +164,8 @@ def _odd_rows(code_ids: dict[str, int]) -> dict[str, list[dict]]:
         "topic_log": in_log_order(_topic_log()),
         "write_requests": _write_requests(),
         "offset_ledger": [
-            {"consumer": f"odd-{offset}", "topic": INDOOR, "partition_no": 91, "next_offset": offset}
-            for offset in (None, -1, 65_536, 65_600, 2**62)
+            {"consumer": f"odd-{start}", "topic": INDOOR, "partition_no": 91, "next_offset": start}
+            for start in (None, -1, 65_536, 65_600, 2**62)
         ],
         "stock_prices": [
             {
@@ -178,8 +179,16 @@ def _odd_rows(code_ids: dict[str, int]) -> dict[str, list[dict]]:
         ],
         "accounts": [
             {"account_id": NEW, "username": 'q"\\\t/😀', "age": 0, "active": False},
-            {"account_id": NEW + 1, "username": "", "age": 1, "active": True, "market_roles": [None]}
-            | {"last_name": "BRÖan", "user_role": "admin", "created": instant(0.001)},
+            {
+                "account_id": NEW + 1,
+                "last_name": "BRÖan",
+                "age": 1,
+                "username": "",
+                "user_role": "admin",
+                "market_roles": [None],
+                "active": True,
+                "created": instant(0.001),
+            },
         ],
         "vehicle_models": [
             {"model_id": NEW, "brand_id": code_ids["brand"], "category": "CAR", "start_year": 0}

@@ -17,8 +17,8 @@ from tests.comparing import assert_same_rows, final_plan
 
 
 def timed_rows(seed: int) -> list[tuple]:
-    source = random.Random(seed)
-    return [(n, source.choice("aab"), source.randrange(-400, 400), source.random()) for n in range(200)]
+    choice = random.Random(seed).choice
+    return [(n, choice("aab"), choice(range(-400, 400)), choice(range(99)) / 7) for n in range(200)]
 
 
 def near_pairs(within: int) -> list[tuple[tuple, tuple]]:

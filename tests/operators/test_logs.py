@@ -49,7 +49,8 @@ def test_pending_records_equal_a_count_per_consumer(table):
     expected = []
     for start in starts:
         times = [row["record_ts"] for row in log if row["offset_no"] >= start]
-        expected.append((str(start), "t", 0, start, 2**33 + 6, len(times), min(times, default=None)))
+        oldest = min(times, default=None)
+        expected.append((str(start), "t", 0, start, 2**33 + 6, len(times), oldest))
     assert_same_rows(pending_records(table(RECORD_SCHEMA, *log), ledger), expected)
 
 

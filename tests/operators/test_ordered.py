@@ -32,10 +32,8 @@ def several_slices(spark):
 def series(table):
     """Rows with tied times, null values, a null key and one key that has most of them."""
     choice = random.Random(2).choice
-    rows = [
-        (number, choice(["hot"] * 6 + ["a", "b", None]), choice(range(-20, 40)), choice([None, 1.5, -2.0]))
-        for number in range(300)
-    ]
+    keys, times, values = ["hot"] * 6 + ["a", "b", None], range(-20, 40), [None, 1.5, -2.0]
+    rows = [(number, choice(keys), choice(times), choice(values)) for number in range(300)]
     return table("id bigint, key string, time bigint, value double", *rows)
 
 

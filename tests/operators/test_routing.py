@@ -14,7 +14,8 @@ def targets(routed) -> dict:
 
 def test_a_key_goes_to_its_last_place_in_the_list(table, listed):
     keys, known = table("key string", ("a",), ("b",), ("new",), (None,)), listed(*"abcda")
-    assert targets(route_by_ordinal(keys, "key", known, 3)) == {"a": 1, "b": 1, "new": None, None: None}
+    expected = {"a": 1, "b": 1, "new": None, None: None}
+    assert targets(route_by_ordinal(keys, "key", known, 3)) == expected
     assert targets(route_by_ordinal(keys, "key", known, 3, unknown=0))["new"] == 0
 
 

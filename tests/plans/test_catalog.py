@@ -9,7 +9,8 @@ from tests.comparing import assert_same_rows
 def test_coauthor_groups_equal_those_of_a_plain_search(spark, data_dir, sql):
     links = sql("SELECT author_id, book_id FROM book_authors SEMI JOIN authors USING (author_id)")
     least = brute_force.least_connected(links)
-    group_of = {author: least.get(author, author) for (author,) in sql("SELECT author_id FROM authors")}
+    everyone = sql("SELECT author_id FROM authors")
+    group_of = {author: least.get(author, author) for (author,) in everyone}
     authors = brute_force.grouped((group, author) for author, group in group_of.items())
     books = brute_force.grouped((group_of[author], book) for author, book in links)
     assert_same_rows(

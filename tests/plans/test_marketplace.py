@@ -40,7 +40,8 @@ def test_inserts_add_exactly_the_accepted_rows(spark, data_dir, output, job, inp
 
 
 @pytest.mark.parametrize(
-    ("job", "inputs"), [(update_accounts, ["accounts"]), (update_offers, ["offers", "vehicle_models"])]
+    ("job", "inputs"),
+    [(update_accounts, ["accounts"]), (update_offers, ["offers", "vehicle_models"])],
 )
 def test_applying_updates_again_changes_nothing(spark, data_dir, output, job, inputs):
     log, before, *others = read_tables(spark, data_dir, REQUESTS, *inputs)

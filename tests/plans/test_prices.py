@@ -55,7 +55,8 @@ def test_a_load_starts_at_the_ledger_and_never_stores_a_record_twice(spark, inbo
     rows = start_price_load(without_state, target).finish().collect()
     assert sorted(row.price for row in rows) == [3, 3, 4, 5]
     assert len({row.price_id for row in rows}) == 4
-    assert_same_rows(target.ledger().drop("topic"), [(LOADER, 0, 6), (LOADER, 1, 7), ("other", 1, 99)])
+    offsets = [(LOADER, 0, 6), (LOADER, 1, 7), ("other", 1, 99)]
+    assert_same_rows(target.ledger().drop("topic"), offsets)
     assert topic_scan(spark, f"{inbox.run.output}/rejects", [QUARANTINE]).count() == 1
 
 
@@ -75,15 +76,21 @@ def test_loaded_quotes_get_new_distinct_ids(spark, data_dir, sql):
     loaded = price_load_exactly_once(spark, data_dir)
     assert_matches_sql(loaded.drop("price_id"), equivalent_sql("loaded_quotes"), data_dir)
     ids = [row.price_id for row in loaded.collect()]
-    assert len(set(ids)) == len(ids) and [(min(ids),)] > sql("SELECT max(price_id) FROM stock_prices")
+    [(greatest_before,)] = sql("SELECT max(price_id) FROM stock_prices")
+    assert len(set(ids)) == len(ids) and min(ids) > greatest_before
 
 
 def test_published_quotes_decode_to_the_stored_ones(spark, data_dir):
     published = price_publish(spark, data_dir)
     assert_matches_sql(published.drop("msg_body"), equivalent_sql("published_quotes"), data_dir)
     for row in published.where(F.col("status") == "published").collect():
-        members = [row.price_id, row.msg_key, row.body_name, row.body_price, row.body_ms]
-        assert json.loads(row.msg_body) == dict(zip(["id", *QUOTE_COLUMNS[:3], "timestamp"], members))
+        assert json.loads(row.msg_body) == {
+            "id": row.price_id,
+            "symbol": row.msg_key,
+            "name": row.body_name,
+            "price": row.body_price,
+            "timestamp": row.body_ms,
+        }
 
 
 def test_a_late_quote_changes_its_bar_after_a_restart(inbox):
@@ -96,6 +103,7 @@ def test_a_late_quote_changes_its_bar_after_a_restart(inbox):
 
 
 def test_the_report_is_written_as_text(spark, table, output):
-    write_price_report(table(SCHEMAS["stock_prices"], (7, "ABCDEF", "Abc", 0.125, instant(0))), output)
+    prices = table(SCHEMAS["stock_prices"], (7, "ABCDEF", "Abc", 0.125, instant(0)))
+    write_price_report(prices, output)
     line = "|          7 | ABCDE |                  Abc |       0.13 | 01.01.70 00:00:00 |"
     assert [row.value for row in spark.read.text(output).collect()] == [line]

@@ -30,7 +30,7 @@ def test_clipping_equals_the_plain_loop(spark, data_dir, sql):
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, sql):
     readings = sql("SELECT topic, ts_ms, value FROM {{readings}} ORDER BY value")
-    hours = brute_force.grouped(((topic, ms - ms % HOUR_MS), value) for topic, ms, value in readings)
+    hours = brute_force.grouped(((t, ms - ms % HOUR_MS), value) for t, ms, value in readings)
     for row in approx_temperature_quantiles(spark, data_dir).collect():
         values = hours.pop((row.topic, row.hour_start_ms))
         assert row.readings == len(values)

@@ -28,10 +28,8 @@ PAIR_TIMES = [4500, 9500, 14800, 15500, 24500]
 
 
 def send_period(inbox, start_ms: int, end_ms: int) -> None:
-    sides = {INDOOR: ROOM, OUTDOOR: STREET}
-    inbox.send(
-        *[reading(ms, value, topic) for topic in sides for ms, value in sides[topic] if start_ms <= ms < end_ms]
-    )
+    measured = [(*entry, INDOOR) for entry in ROOM] + [(*entry, OUTDOOR) for entry in STREET]
+    inbox.send(*[reading(ms, *rest) for ms, *rest in measured if start_ms <= ms < end_ms])
 
 
 def test_bills_continue_across_restarts_and_are_published_once(spark, inbox):
@@ -71,16 +69,20 @@ def test_a_reading_for_a_passed_window_counts_only_within_the_grace(inbox, grace
     start_window_stats(inbox.run, settings).finish()
     inbox.send(reading(2_000, -1.0), reading(7_000, 8.0))
     stats = start_window_stats(inbox.run, settings).finish()
-    assert_same_rows(stats.select("window_start_ms", "readings", "highest"), [first_window, (5_000, 2, 8.0)])
+    expected = [first_window, (5_000, 2, 8.0)]
+    assert_same_rows(stats.select("window_start_ms", "readings", "highest"), expected)
 
 
 def test_labelled_windows_are_published_once_when_either_topic_passes_them(inbox):
     inbox.send(reading(1_000, 1.0), reading(2_000, -4.0, OUTDOOR))
     assert start_labelled_window_stats(inbox.run).finish().isEmpty()
     inbox.send(reading(3_000, 2.0), reading(5_000, 0.0, OUTDOOR))
-    assert sorted(row.msg_body for row in start_labelled_window_stats(inbox.run).finish().collect()) == [
-        "EXTERNAL -> Count:  1, Sum:  -4.00000, Avg: -4.00000,  Min: -4.00000,  Max: -4.00000, Time: 2000",
-        "INTERNAL -> Count:  2, Sum:   3.00000, Avg:  1.50000,  Min:  1.00000,  Max:  2.00000, Time: 3000",
+    published = start_labelled_window_stats(inbox.run).finish().collect()
+    assert sorted(row.msg_body for row in published) == [
+        "EXTERNAL -> Count:  1, Sum:  -4.00000, Avg: -4.00000,"
+        "  Min: -4.00000,  Max: -4.00000, Time: 2000",
+        "INTERNAL -> Count:  2, Sum:   3.00000, Avg:  1.50000,"
+        "  Min:  1.00000,  Max:  2.00000, Time: 3000",
     ]
 
 
@@ -90,7 +92,8 @@ def test_final_windows_do_not_depend_on_the_cuts_between_batches(inbox, files_pe
     inbox.send(reading(3_000, partition=1), reading(7_000), reading(8_000, partition=1))
     inbox.send(reading(4_000, partition=1), reading(9_000, partition=1))
     closed = start_final_window_stats(replace(inbox.run, batch_limit=files_per_batch)).finish()
-    assert_same_rows(closed.select("window_start_ms", "readings", "last_ms"), [(0, 2, 3_000), (5_000, 3, 9_000)])
+    expected = [(0, 2, 3_000), (5_000, 3, 9_000)]
+    assert_same_rows(closed.select("window_start_ms", "readings", "last_ms"), expected)
 
 
 def test_a_final_window_is_never_revised_and_an_open_one_survives_a_restart(spark, inbox):
@@ -100,14 +103,16 @@ def test_a_final_window_is_never_revised_and_an_open_one_survives_a_restart(spar
     inbox.send(reading(2_000, partition=1), reading(7_000), reading(10_000))
     closed = start_final_window_stats(inbox.run).finish()
     assert_same_rows(closed.select("window_start_ms", "readings"), [(0, 1), (5_000, 2)])
-    assert_same_rows(topic_scan(spark, inbox.run.output, [QUARANTINE]).select("msg_key"), [("s@0",)])
+    overdue = topic_scan(spark, inbox.run.output, [QUARANTINE])
+    assert_same_rows(overdue.select("msg_key"), [("s@0",)])
 
 
 def test_every_update_of_a_window_is_published_until_it_closes(inbox):
     inbox.send(reading(1_000, 1.0), reading(6_000, 2.0), reading(7_000, 4.0))
     start_window_updates(inbox.run).finish()
     inbox.send(reading(2_000, 9.0), reading(8_000, -9.0))
-    updates = start_window_updates(inbox.run).finish().select("msg_key", "readings", "mean", "highest")
+    output = start_window_updates(inbox.run).finish()
+    updates = output.select("msg_key", "readings", "mean", "highest")
     expected = [("s@5000", 1, 2.0, 2.0), ("s@5000", 2, 3.0, 4.0), ("s@5000", 3, -1.0, 4.0)]
     assert_same_rows(updates, [("s@0", 1, 1.0, 1.0), *expected])
 

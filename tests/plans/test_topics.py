@@ -91,7 +91,7 @@ def test_key_estimates_are_within_their_bounds(spark, data_dir, sql):
         SELECT (topic, record_ts::DATE, count(*)), count(DISTINCT msg_key) {keyed}
         GROUP BY topic, ROLLUP (record_ts::DATE)
     """)
-    estimates = {row[:3]: row.distinct_keys for row in approx_distinct_keys(spark, data_dir).collect()}
+    estimates = {row[:3]: row[3] for row in approx_distinct_keys(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     assert all(abs(estimates[group] - keys) <= max(2, 0.05 * keys) for group, keys in exact)
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.sql import equivalent_sql
@@ -5,6 +6,7 @@ from millrace.plans.words.counts import (
     corpus_word_count_sharded,
     start_running_word_count,
     start_word_count,
+    start_word_snapshots,
 )
 from millrace.plans.words.streams import SENTENCES, start_word_branches
 from tests.building import record
@@ -19,8 +21,9 @@ def across_a_crash(start, inbox):
     return start(inbox.run).finish()
 
 
-def test_totals_are_neither_lost_nor_doubled(inbox):
-    totals = across_a_crash(start_word_count, inbox).select("word", "occurrences")
+@pytest.mark.parametrize("start", [start_word_count, start_word_snapshots])
+def test_totals_are_neither_lost_nor_doubled(inbox, start):
+    totals = across_a_crash(start, inbox).select("word", "occurrences")
     assert_same_rows(totals, [("a", 2), ("big", 3), ("apple", 1), ("cat", 1)])
 
 

@@ -5,7 +5,12 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from millrace.plans.topics.upkeep import exchange_securely
 from millrace.sources.broker import Broker
@@ -53,7 +58,8 @@ def test_records_survive_a_stand_in_connector(spark, table, tmp_path, monkeypatc
 
     class Connector(DataSource):
         def schema(self):
-            return "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+            place = "topic string, partition int, offset long, timestamp timestamp"
+            return f"key string, value string, {place}"
 
         def reader(self, schema):
             assert self.options["kafka.security.protocol"] == "SASL_SSL"
@@ -66,4 +72,5 @@ def test_records_survive_a_stand_in_connector(spark, table, tmp_path, monkeypatc
     monkeypatch.setattr("millrace.sources.broker.FORMAT", Connector.name())
     log = in_log_order([record("t", "é", "k", 2), record("t", None), record("other", "x")])
     received = exchange_securely(table(RECORD_SCHEMA, *log), SECURE, ["t"])
-    assert_same_rows(received.drop("offset_no", "record_ts"), [("t", 2, "k", "é"), ("t", 0, None, None)])
+    expected = [("t", 2, "k", "é"), ("t", 0, None, None)]
+    assert_same_rows(received.drop("offset_no", "record_ts"), expected)

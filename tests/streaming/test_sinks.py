@@ -45,8 +45,9 @@ def test_a_changelog_can_be_followed_from_before_its_first_record(spark, inbox,
 def test_a_keyed_table_stops_reading_versions_that_it_has_merged(spark, table, output):
     schema = "key string, value int"
     keyed = KeyedTable(Store(spark, output), schema, ["key"], span=2)
-    for version, row in [(0, ("a", 0)), (1, ("b", 1)), (2, ("b", 2)), (2, ("replayed", 0)), (3, ("c", 3))]:
-        keyed.upsert(table(schema, row), version)
+    upserts = [(0, "a"), (1, "b"), (2, "b"), (2, "replayed"), (3, "c")]
+    for version, key in upserts:
+        keyed.upsert(table(schema, (key, version)), version)
     assert_same_rows(keyed.read(), [("a", 0), ("b", 2), ("c", 3)])
     assert not any("version=0" in file for file in keyed.read().inputFiles())
 

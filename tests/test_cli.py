@@ -13,7 +13,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_takes_parameters_and_stores_its_result(spark, data_dir, output, capsys):
-    main(["query", "book_title_search", "--data", data_dir, "--output", output, '--set=terms=["%_"]'])
+    locations = ["--data", data_dir, "--output", output]
+    main(["query", "book_title_search", *locations, "--set", 'terms=["%_"]'])
     stored = spark.read.parquet(capsys.readouterr().out.strip())
     assert [row.title for row in stored.collect()] == ["%_é"]
 

@@ -7,7 +7,9 @@ def test_order_and_floating_point_noise_do_not_matter():
     assert_same_rows([("b", None), ("a", 0.1 + 0.2)], [("a", 0.3), ("b", None)])
 
 
-@pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.000001)], [("a", None)], [("b", 1.0)]])
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("a", 1.000001)], [("a", None)], [("b", 1.0)], [("a",)]]
+)
 def test_any_other_difference_does(other):
     with pytest.raises(AssertionError):
         assert_same_rows([("a", 1.0)], other)

@@ -104,4 +104,5 @@ def test_time_lists_leave_out_trailing_zeros_and_convert_back(check):
         instant(-0.5): [1969, 12, 31, 23, 59, 59, 999_500_000],
     }
     check(to_time_list, lists, "timestamp")
-    check(lambda at: from_time_list(to_time_list(at)) == at, dict.fromkeys(lists, True), "timestamp")
+    unchanged = dict.fromkeys(lists, True)
+    check(lambda at: from_time_list(to_time_list(at)) == at, unchanged, "timestamp")
