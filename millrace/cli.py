@@ -5,9 +5,11 @@ import dataclasses
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from millrace.plans import index
 from millrace.session import build_session
+from millrace.sources.broker import Broker
 from millrace.sources.store import Store
 from millrace.streaming.run import StreamRun
 
@@ -41,11 +43,19 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[job], help="run a streaming job")
     stream.add_argument("name", choices=index.streams(), metavar="NAME")
-    stream.add_argument("--source", required=True, help="the log or folder to read")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="the log or folder to read")
+    source.add_argument(
+        "--broker",
+        dest="source",
+        type=_broker,
+        metavar="FILE",
+        help="a JSON file with the settings of a broker to read instead",
+    )
     stream.add_argument("--output", required=True, help="the folder to write to")
     stream.add_argument("--state", required=True, help="the folder for the job's progress")
     stream.add_argument("--every", help="keep running, with a batch every so often: '5 seconds'")
-    stream.add_argument("--batch-limit", type=int, help="the most files to read in one batch")
+    stream.add_argument("--batch-limit", type=int, help="the most files or records in one batch")
     stream.set_defaults(command=_stream)
     return parser
 
@@ -74,6 +84,10 @@ def _stream(options: argparse.Namespace) -> None:
     start(run, **_keywords(start, dict(options.set))).finish()
 
 
+def _broker(file: str) -> Broker:
+    return Broker(**json.loads(Path(file).read_text(encoding="utf-8")))
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """A name and its value, which is read as JSON if it can be and else as text."""
     name, value = text.split("=", 1)

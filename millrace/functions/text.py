@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 # A word, or the empty token that empty text and a leading separator stand for.
-_TOKEN = r"\w++|\A(?=\W++\w|\z)"
+TOKEN = r"\w++|\A(?=\W++\w|\z)"
 
 
-def tokens(text: Column) -> Column:
-    """The lower-cased pieces of ``text`` between runs of anything but ``a-z``, ``0-9`` and ``_``.
+def tokens(text: Column, pattern: str = TOKEN) -> Column:
+    """The matches of ``pattern`` in the lower-cased text.
 
-    A leading empty token stays and trailing ones go, so empty text gives one empty token and
-    text made only of separators gives none.
+    By default they are the pieces between runs of anything but ``a-z``, ``0-9`` and ``_``. A
+    leading empty token stays and trailing ones go, so empty text gives one empty token and text
+    made only of separators gives none.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
 def trim_space(text: Column) -> Column:

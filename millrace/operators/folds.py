@@ -1,10 +1,11 @@
 """A user's ordered fold, for logic that no built-in aggregate can express."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,23 +14,31 @@ from millrace.functions.times import window_start
 from millrace.operators.windows import WINDOW_START
 from millrace.schemas import Schema, as_struct
 
+_EARLIER = "_earlier"
 _RESULTS_PER_BATCH = 10_000
 
 
+class Fold(NamedTuple):
+    """``state = step(state, *values)`` from ``start``, with states laid out as ``state_schema``."""
+
+    values: Sequence[str]
+    start: tuple
+    step: Callable[..., tuple]
+    state_schema: Schema
+
+
 def fold_by_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    values: Sequence[str],
-    start: tuple,
-    step: Callable[..., tuple],
-    state_schema: Schema,
+    fold: Fold,
     window: tuple[str, int] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold each key's rows in ``order`` with ``state = step(state, *values)``, from ``start``.
+    """Fold each key's rows in ``order``, giving the keys and the final state.
 
-    Gives the keys and the final state, a tuple laid out as ``state_schema``. ``window`` is a column
-    of epoch milliseconds and a size; with it, each tumbling window of a key is folded on its own.
+    ``window`` is a column of epoch milliseconds and a size; with it, each tumbling window of a key
+    is folded on its own. The folds continue from an ``earlier`` result, if one is given.
 
     An arbitrary step cannot be merged, so one group is folded by one task. Spark sorts the rows,
     spilling as needed, and they stream past a single state: memory does not grow with the group.
@@ -40,23 +49,45 @@ def fold_by_key(
         time, size_ms = window
         df = df.withColumn(WINDOW_START, window_start(F.col(time), size_ms))
         keys = [*keys, WINDOW_START]
-    result = as_struct(df.select(*keys).schema, state_schema)
+    state = as_struct(fold.state_schema)
+    rows = df.withColumn(_EARLIER, F.lit(None).cast(state))
+    if earlier is not None:
+        states = earlier.select(*keys, F.struct(*state.names).alias(_EARLIER))
+        rows = rows.unionByName(states, allowMissingColumns=True)
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, F.isnull(_EARLIER), *order)
+    result = as_struct(df.select(*keys).schema, state)
     arrow_result = to_arrow_schema(result)
-    key_of, values_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
-
-    def final_states(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
-        for key, group in groupby(rows, key_of):
-            state = start
-            for row in group:
-                state = step(state, *values_of(row))
-            yield (*key, *state)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = final_states(batches)
-        while chunk := list(islice(states, _RESULTS_PER_BATCH)):
+        folded = _final_states(batches, keys, fold)
+        while chunk := list(islice(folded, _RESULTS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_result)
 
-    in_order = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    inputs = [F.col(name).alias(f"_{index}") for index, name in enumerate([*keys, *values])]
-    return in_order.select(*inputs).mapInArrow(fold_partition, result)
+    needed = dict.fromkeys([*keys, *fold.values, _EARLIER])
+    return in_order.select(*needed).mapInArrow(fold_partition, result)
+
+
+def _final_states(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], fold: Fold
+) -> Iterator[tuple]:
+    """Each group's key and final state. A group may go on from one batch into the next."""
+    key = state = None
+    for batch in batches:
+        values = list(zip(*[batch[name].to_pylist() for name in fold.values]))
+        for first, end in pairwise(_group_bounds(batch, keys)):
+            next_key = tuple(batch[name][first].as_py() for name in keys)
+            if next_key != key:
+                if key is not None:
+                    yield (*key, *state)
+                key, state = next_key, fold.start
+            if (earlier := batch[_EARLIER][first]).is_valid:
+                state, first = tuple(earlier.as_py().values()), first + 1
+            for row in values[first:end]:
+                state = fold.step(state, *row)
+    if key is not None:
+        yield (*key, *state)
+
+
+def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    ends = [pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in keys]
+    return sorted({0}.union(*ends))

@@ -19,7 +19,7 @@ from millrace.sources.topics import PARTITION
 CLOCK_SCHEMA = "topic string, partition_no bigint, clock_ms bigint"
 
 # Offsets are unique within a partition, so this bounds the rows that one task must sort.
-OFFSETS_PER_SLICE = 1 << 16
+OFFSETS_PER_SLICE = 1 << 14
 
 
 def with_stream_time(records: DataFrame, time: str, clocks: DataFrame | None = None) -> DataFrame:

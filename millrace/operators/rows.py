@@ -114,17 +114,22 @@ def contains_filter(
 
 
 def with_shared_tags(df: DataFrame, column: str, tags: Sequence[str]) -> DataFrame:
-    """Add ``shared_tags``: the distinct elements of ``column`` that are among ``tags``, sorted."""
+    """Add ``shared_tags``: the distinct elements of ``column`` that are among ``tags``, sorted.
+
+    ``search_mode`` says whether there are ``any`` or ``none``.
+    """
     own = F.coalesce(F.col(column), _text_set([]))
-    return df.withColumn("shared_tags", F.sort_array(F.array_intersect(own, _text_set(tags))))
+    shared = df.withColumn("shared_tags", F.sort_array(F.array_intersect(own, _text_set(tags))))
+    mode = F.when(F.size("shared_tags") > 0, "any").otherwise("none")
+    return shared.withColumn("search_mode", mode)
 
 
 def tag_filter(df: DataFrame, column: str, tags: Sequence[str], mode: str = "any") -> DataFrame:
     """The rows that have ``"any"`` of the tags, or ``"none"`` of them, with ``shared_tags``."""
     if mode not in ("any", "none"):
         raise ValueError(f"mode must be 'any' or 'none', not {mode!r}.")
-    shares_any = F.size("shared_tags") > 0
-    return with_shared_tags(df, column, tags).where(shares_any if mode == "any" else ~shares_any)
+    searched = with_shared_tags(df, column, tags)
+    return searched.where(F.col("search_mode") == mode).drop("search_mode")
 
 
 def _text_set(values: Sequence[str]) -> Column:

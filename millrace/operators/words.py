@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import tokens
+from millrace.functions.text import TOKEN, tokens
 from millrace.functions.times import window_start
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import assign_ids, running_count, scan, with_slices
 
 
-def line_split(df: DataFrame, column: str, drop_empty: bool = False) -> DataFrame:
+def line_split(df: DataFrame, column: str, pattern: str = TOKEN) -> DataFrame:
     """One row per token of ``column``, which gives way to the ``word`` and its ``pos`` from 0."""
-    words = df.select("*", F.posexplode(tokens(F.col(column))).alias("pos", "word")).drop(column)
-    return words.where(F.col("word") != "") if drop_empty else words
+    words = F.posexplode(tokens(F.col(column), pattern)).alias("pos", "word")
+    return df.select("*", words).drop(column)
 
 
 def word_count(words: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def periodic_snapshot(lines: DataFrame, column: str, time: str, tick_ms: int) ->
     """Every word's ``count_so_far`` at each ``tick_end``. Periods without a line have no tick.
 
     Words are counted per period, and each running count is repeated up to the word's next change,
-    so the work follows the size of the result.
+    so the work follows the size of the result. Even the most frequent word has one row per tick.
     """
     tick_end = F.timestamp_millis(window_start(F.unix_millis(time), tick_ms) + tick_ms)
     lines = lines.select(tick_end.alias("tick_end"), column)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.rows import contains_filter, merge_labelled, tag_filter
+from millrace.operators.rows import contains_filter, with_shared_tags
 from millrace.sources.tables import read_table
 
 
@@ -20,7 +20,5 @@ def book_tag_search(
     spark: SparkSession, data_dir: str, tags: Sequence[str] = ("beginner", "cooking")
 ) -> DataFrame:
     """All books, split into those with ``any`` of the tags and those with ``none``."""
-    books = read_table(spark, data_dir, "books")
-    found = {mode: tag_filter(books, "tags", tags, mode) for mode in ("any", "none")}
-    merged = merge_labelled(found, "search_mode")
-    return merged.select("book_id", "search_mode", "title", "shared_tags")
+    books = with_shared_tags(read_table(spark, data_dir, "books"), "tags", tags)
+    return books.select("book_id", "search_mode", "title", "shared_tags")

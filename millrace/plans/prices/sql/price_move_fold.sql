@@ -1,21 +1,9 @@
 WITH days AS (
     SELECT
-        symbol, (quoted_at AT TIME ZONE 'UTC')::DATE AS quote_day, count(*) AS quotes,
-        list({rises: 0::BIGINT, falls: 0::BIGINT, anchor: price} ORDER BY quoted_at, price_id)
-            AS steps
+        symbol, (quoted_at AT TIME ZONE 'UTC')::DATE AS quote_day,
+        list(price ORDER BY quoted_at, price_id) AS prices
     FROM stock_prices
     WHERE isfinite(price)
     GROUP BY ALL
 )
-SELECT
-    symbol, quote_day, quotes,
-    unnest(list_reduce(steps, lambda state, step: if(
-        abs(step.anchor - state.anchor) > 0.01::DOUBLE * abs(state.anchor),
-        {
-            rises: state.rises + (step.anchor > state.anchor)::INT,
-            falls: state.falls + (step.anchor < state.anchor)::INT,
-            anchor: step.anchor
-        },
-        state
-    )))
-FROM days
+FROM {{moves_of_days}}

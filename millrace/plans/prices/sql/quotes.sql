@@ -1,6 +1,6 @@
 -- The records of the quote topic, with their members and the loader's place in their partition.
 SELECT
-    partition_no, offset_no, next_offset,
+    partition_no, offset_no, record_ts, next_offset,
     body ->> 'symbol' AS symbol,
     body ->> 'name' AS name,
     try_cast((body -> 'price')::VARCHAR AS DOUBLE) AS price,

@@ -1,22 +1,17 @@
-"""How prices develop: hourly bars, time-weighted means and counts of sizeable moves."""
+"""How prices develop: hourly bars and time-weighted means."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY_MS, HOUR_MS, utc_date
-from millrace.operators.folds import fold_by_key
+from millrace.functions.times import HOUR_MS
 from millrace.operators.ordered import time_weighted_sum
 from millrace.operators.windows import EVENT_TIME, WINDOW_START, tumbling, with_watermark
-from millrace.plans.prices.quotes import PRICES_TOPIC, decode_quotes, read_finite_prices
+from millrace.plans.prices.quotes import PRICES_TOPIC, priced_quotes, read_finite_prices
 from millrace.sources.tables import TOPIC_LOG
 from millrace.sources.topics import POSITION
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import upsert_sink
 
-MOVES_SCHEMA = "quotes bigint, rises bigint, falls bigint, anchor double"
-NO_MOVES = (0, 0, 0, None)
-MOVE_SHARE = 0.01
-
 
 def start_price_bars(
     run: StreamRun, bar_ms: int = HOUR_MS, grace_ms: int | None = None, topic: str = PRICES_TOPIC
@@ -25,10 +20,9 @@ def start_price_bars(
 
     A quote counts however late it is, unless ``grace_ms`` closes bars to bound the job's state.
     """
-    quotes = decode_quotes(run.records(topic)).dropna(subset=["symbol", "price", "quoted_ms"])
     order = F.struct("quoted_ms", *POSITION)
     bars = tumbling(
-        with_watermark(quotes, "quoted_ms", grace_ms),
+        with_watermark(priced_quotes(run.records(topic)), "quoted_ms", grace_ms),
         ["symbol"],
         "quoted_ms",
         bar_ms,
@@ -41,39 +35,12 @@ def start_price_bars(
     return upsert_sink(bars.drop(EVENT_TIME), run, ["symbol", WINDOW_START])
 
 
-def count_move(state: tuple, price: float) -> tuple:
-    """A fold step: a price over one percent from the anchor is a move and the new anchor."""
-    quotes, rises, falls, anchor = state
-    if anchor is None:
-        return quotes + 1, rises, falls, price
-    if abs(price - anchor) <= MOVE_SHARE * abs(anchor):
-        return quotes + 1, rises, falls, anchor
-    return quotes + 1, rises + (price > anchor), falls + (price < anchor), price
-
-
 def price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly open, high, low and close of every symbol on the quote topic."""
     bars = start_price_bars(StreamRun.over_table(spark, data_dir, TOPIC_LOG)).finish()
     return bars.withColumnRenamed(WINDOW_START, "hour_start_ms")
 
 
-def price_move_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each symbol's price rose and fell by over one percent, per UTC day."""
-    prices = read_finite_prices(spark, data_dir).withColumn("quoted_ms", F.unix_millis("quoted_at"))
-    moves = fold_by_key(
-        prices,
-        keys=["symbol"],
-        order=["quoted_at", "price_id"],
-        values=["price"],
-        start=NO_MOVES,
-        step=count_move,
-        state_schema=MOVES_SCHEMA,
-        window=("quoted_ms", DAY_MS),
-    )
-    day = utc_date(F.col(WINDOW_START)).alias("quote_day")
-    return moves.select("symbol", day, "quotes", "rises", "falls", "anchor")
-
-
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's running time-weighted sum and mean. A price weights the gap before it."""
     now = F.unix_millis("quoted_at").alias("now")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import shifted
 from millrace.operators.lateness import CLOCK_SCHEMA, drop_late, partition_clocks
-from millrace.operators.rows import as_records, format_report, merge_labelled
+from millrace.operators.rows import as_records, format_report
 from millrace.operators.windows import (
     EVENT_TIME,
     STATISTICS,
@@ -39,7 +39,6 @@ from millrace.streaming.sinks import changelog_sink, results_sink
 
 WINDOW_KEY = ("sensor", WINDOW_START)
 WINDOW_SCHEMA = f"sensor string, {WINDOW_START} bigint, {STATISTICS_SCHEMA}"
-LABELS = {"INTERNAL": INDOOR, "EXTERNAL": OUTDOOR}
 AVERAGE_SETTINGS = replace(DEFAULTS, high=50.0)
 
 COUNTS_TOPIC = "window-counts"
@@ -86,8 +85,9 @@ def start_window_stats(run: StreamRun, settings: SensorSettings = DEFAULTS) -> S
 
 def start_labelled_window_stats(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
     """Publish each indoor and outdoor window once, labelled, when either topic has passed it."""
-    sides = {name: decode_readings(run.records(topic), settings) for name, topic in LABELS.items()}
-    readings = with_watermark(merge_labelled(sides, "label"), "ts_ms", settings.grace_ms)
+    label = F.when(F.col("topic") == INDOOR, "INTERNAL").otherwise("EXTERNAL")
+    labelled = decode_readings(run.records(INDOOR, OUTDOOR), settings).withColumn("label", label)
+    readings = with_watermark(labelled, "ts_ms", settings.grace_ms)
     stats = tumbling_stats(readings, ["label", "sensor"], "value", "ts_ms", settings.window_ms)
     records = window_records(stats, FINAL_TOPIC, LABELLED_LINE, "label", *STATISTICS)
     return results_sink(records, run)

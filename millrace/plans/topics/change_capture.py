@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.changes import (
     CHANGE_ORDER,
     ROW_KEY,
+    cdc_apply,
     decode_changes,
     last_changes,
     living_rows,
@@ -74,6 +75,12 @@ def change_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_change_capture(StreamRun.over_table(spark, data_dir, TOPIC_LOG)).finish()
 
 
+def change_capture_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the blog database, rebuilt from all its changes in one pass and without state."""
+    records = read_topics(spark, data_dir, TOPIC_LOG, CHANGES_TOPIC)
+    return cdc_apply(row_changes(decode_changes(records, ROW_FIELDS, DATABASES)))
+
+
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each row of the blog database has had."""
     records = read_topics(spark, data_dir, TOPIC_LOG, CHANGES_TOPIC)

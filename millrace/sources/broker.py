@@ -17,7 +17,10 @@ _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 @dataclass(frozen=True)
 class Broker:
-    """Where a broker is and how to connect: optionally encrypted, optionally with a login."""
+    """Where a broker is and how to connect: optionally encrypted, optionally with a login.
+
+    ``topics`` is what a job gets that asks for all topics of its log.
+    """
 
     servers: str
     encrypted: bool = False
@@ -26,15 +29,16 @@ class Broker:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+    topics: Sequence[str] = ()
 
     def read_options(self, topics: Sequence[str], partition: int | None = None) -> dict[str, str]:
         """Options that read the committed records of ``topics``, or of one partition of them."""
         if partition is not None:
             selection = {"assign": json.dumps({topic: [partition] for topic in topics})}
-        elif topics:
-            selection = {"subscribe": ",".join(topics)}
+        elif topics or self.topics:
+            selection = {"subscribe": ",".join(topics or self.topics)}
         else:
-            raise ValueError("Name the topics to read from a broker.")
+            raise ValueError("This job reads all topics, so the broker settings must name them.")
         committed = {"kafka.isolation.level": "read_committed", "startingOffsets": "earliest"}
         return {**committed, **selection, **self._connection_options()}
 
@@ -71,16 +75,17 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_broker_rows(records: DataFrame) -> DataFrame:
-    """Topic records as the connector's rows.
+def to_broker_rows(records: DataFrame, keep_partitions: bool) -> DataFrame:
+    """Topic records as the connector's rows. Without ``keep_partitions`` they are placed by key.
 
     The connector delivers at least once, so a ``source`` header names each record's topic,
     partition and offset, by which readers can drop repeats.
     """
     source = F.concat_ws(":", "topic", "partition_no", "offset_no").cast("binary")
+    partition = F.col("partition_no") if keep_partitions else F.lit(None)
     return records.select(
         "topic",
-        F.col("partition_no").cast("int").alias("partition"),
+        partition.cast("int").alias("partition"),
         F.col("msg_key").alias("key"),
         F.col("msg_body").alias("value"),
         F.array(F.struct(F.lit("source").alias("key"), source.alias("value"))).alias("headers"),

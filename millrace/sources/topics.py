@@ -102,10 +102,10 @@ def with_batch_coordinates(records: DataFrame, batch_no: int) -> DataFrame:
     )
 
 
-def send_to_broker(records: DataFrame, target: Broker) -> None:
-    """Send records to their topics and partitions on a live broker, at least once."""
-    writer = broker.to_broker_rows(records).write.format(broker.FORMAT).mode("append")
-    writer.options(**target.write_options()).save()
+def send_to_broker(records: DataFrame, target: Broker, keep_partitions: bool = False) -> None:
+    """Send records to their topics on a live broker, at least once."""
+    writer = broker.to_broker_rows(records, keep_partitions).write.format(broker.FORMAT)
+    writer.options(**target.write_options()).mode("append").save()
 
 
 def atomic_publish(

@@ -3,6 +3,7 @@
 Spark's keyed state operators hand all of a key's rows to one task, unordered. A step written with
 batch operators can sort by range and split hot keys instead. What it must remember, such as each
 key's total so far, it returns as tables that are stored and given back with the next batch.
+They are written anew each time, so pace a job such that a batch touches a fair share of its keys.
 """
 
 from collections.abc import Callable, Mapping

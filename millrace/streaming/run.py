@@ -1,5 +1,6 @@
 """Where and how a streaming job runs, and the handle that a started job returns."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -31,6 +32,9 @@ _MOUNTED_SETTINGS = {
     )
 }
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -72,12 +76,14 @@ class StreamRun:
         """Start a query at this run's pace, with its checkpoint under ``state``."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.state}/checkpoint")
-        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else _STATE_SETTINGS
-        if FileSystem(self.spark, self.state).is_mounted:
-            settings = settings | _MOUNTED_SETTINGS
-        with session_defaults(self.spark, settings):
+        with _STARTING, session_defaults(self.spark, self._query_settings()):
             return writer.start()
 
+    def _query_settings(self) -> dict[str, str]:
+        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else _STATE_SETTINGS
+        is_mounted = FileSystem(self.spark, self.state).is_mounted
+        return settings | _MOUNTED_SETTINGS if is_mounted else settings
+
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -154,9 +154,11 @@ def file_line_sink(stream: DataFrame, run: StreamRun, *partition_by: str) -> Str
     return StreamJob((run.start(writer.partitionBy(*partition_by)),), read)
 
 
-def broker_sink(records: DataFrame, run: StreamRun, target: Broker) -> StreamingQuery:
-    """Send records to their topics and partitions on a live broker, at least once."""
-    writer = broker.to_broker_rows(records).writeStream.format(broker.FORMAT)
+def broker_sink(
+    records: DataFrame, run: StreamRun, target: Broker, keep_partitions: bool = False
+) -> StreamingQuery:
+    """Send records, such as another job's output log, to a live broker, at least once."""
+    writer = broker.to_broker_rows(records, keep_partitions).writeStream.format(broker.FORMAT)
     return run.start(writer.options(**target.write_options()))
 
 

@@ -87,9 +87,12 @@ class Inbox:
         self._offsets, self._seconds = count(), count(int(time.time()))
 
     def send(self, *records: dict) -> None:
+        self.add_file(arrow_table(RECORD_SCHEMA, in_log_order(records, self._offsets)))
+
+    def add_file(self, records: pa.Table) -> None:
         second = next(self._seconds)
         unfinished = self.folder / f"_{second}"
-        pq.write_table(arrow_table(RECORD_SCHEMA, in_log_order(records, self._offsets)), unfinished)
+        pq.write_table(records, unfinished)
         os.utime(unfinished, (second, second))
         unfinished.rename(self.folder / f"{second}.parquet")
 

@@ -42,8 +42,11 @@ def final_plan(df: DataFrame) -> str:
     """Run ``df`` and describe the plan that adaptive execution settled on."""
     df.collect()
     with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+        df.explain("formatted")
+    trees, *nodes = text.getvalue().split("\n\n")
+    tree = trees.partition("== Initial Plan ==")[0]
+    executed = [node for node in nodes if node.strip() and node.split()[0] in tree]
+    return "\n\n".join([tree, *executed])
 
 
 def _rows(table: DataFrame | pa.Table | list) -> list[tuple]:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from millrace.operators.clustering import cluster_points
-from millrace.operators.folds import fold_by_key
+from millrace.operators.folds import Fold, fold_by_key
 from millrace.operators.graphs import connected_members
 from millrace.operators.outliers import clip_outliers
 from millrace.session import session_defaults
@@ -59,15 +59,8 @@ def test_far_outliers_leave_no_cluster_empty(table):
 )
 def test_a_fold_sees_each_group_in_order_across_batches(spark, table, window, expected):
     rows = [("k", 2, "c"), ("k", -1, "a"), (None, 0, "z"), ("k", 3, "d"), ("k", 1, "b")]
-    folded = fold_by_key(
-        table("key string, ms bigint, letter string", *rows),
-        keys=["key"],
-        order=["ms"],
-        values=["letter"],
-        start=(">",),
-        step=lambda state, letter: (state[0] + letter,),
-        state_schema="word string",
-        window=window,
-    )
+    letters = table("key string, ms bigint, letter string", *rows)
+    spelling = Fold(["letter"], (">",), lambda state, letter: (state[0] + letter,), "word string")
+    folded = fold_by_key(letters, ["key"], ["ms"], spelling, window)
     with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_same_rows(folded, expected)

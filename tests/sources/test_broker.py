@@ -1,20 +1,21 @@
 """The broker's address and the credentials here are made up for the tests."""
 
 import pickle
-from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
     WriterCommitMessage,
 )
 
 from millrace.plans.topics.upkeep import exchange_securely
 from millrace.sources.broker import Broker
-from millrace.sources.topics import RECORD_SCHEMA
+from millrace.sources.topics import RECORD_SCHEMA, topic_scan
+from millrace.streaming.sinks import broker_sink
 from tests.building import in_log_order, record
 from tests.comparing import assert_same_rows
 
@@ -45,15 +46,22 @@ def test_nothing_is_sent_over_an_open_connection(table):
         exchange_securely(table(RECORD_SCHEMA), Broker("broker.invalid:9092"), ["t"])
 
 
-def test_records_survive_a_stand_in_connector(spark, table, tmp_path, monkeypatch):
-    class Files(DataSourceReader, DataSourceWriter):
+@pytest.fixture
+def stand_in(spark, tmp_path_factory, monkeypatch):
+    """Replaces the connector by one that keeps what it is sent in files."""
+    folder = tmp_path_factory.mktemp("broker")
+
+    class Files(DataSourceReader, DataSourceStreamWriter, DataSourceWriter):
         def write(self, rows):
             sent = [(row.key, row.value, row.topic, row.partition, 0, None) for row in rows]
-            Path(tmp_path, uuid4().hex).write_bytes(pickle.dumps(sent))
+            (folder / uuid4().hex).write_bytes(pickle.dumps(sent))
             return WriterCommitMessage()
 
+        def commit(self, *messages_and_batch):
+            pass
+
         def read(self, partition):
-            for file in tmp_path.iterdir():
+            for file in folder.iterdir():
                 yield from pickle.loads(file.read_bytes())
 
     class Connector(DataSource):
@@ -61,16 +69,24 @@ def test_records_survive_a_stand_in_connector(spark, table, tmp_path, monkeypatc
             place = "topic string, partition int, offset long, timestamp timestamp"
             return f"key string, value string, {place}"
 
-        def reader(self, schema):
+        def reader(self, schema, overwrite=False):
             assert self.options["kafka.security.protocol"] == "SASL_SSL"
             return Files()
 
-        def writer(self, schema, overwrite):
-            return self.reader(schema)
+        writer = streamWriter = reader
 
     spark.dataSource.register(Connector)
     monkeypatch.setattr("millrace.sources.broker.FORMAT", Connector.name())
+
+
+def test_an_exchange_returns_the_records_that_it_sent(table, stand_in):
     log = in_log_order([record("t", "é", "k", 2), record("t", None), record("other", "x")])
     received = exchange_securely(table(RECORD_SCHEMA, *log), SECURE, ["t"])
-    expected = [("t", 2, "k", "é"), ("t", 0, None, None)]
-    assert_same_rows(received.drop("offset_no", "record_ts"), expected)
+    assert_same_rows(received.select("msg_key", "msg_body"), [("k", "é"), (None, None)])
+
+
+def test_a_stream_can_keep_the_partitions_of_its_records(spark, inbox, stand_in):
+    inbox.send(record("t", "é", "k", partition=2))
+    broker_sink(inbox.run.records(), inbox.run, SECURE, keep_partitions=True).awaitTermination()
+    received = topic_scan(spark, SECURE, ["t"]).drop("offset_no", "record_ts")
+    assert_same_rows(received, [("t", 2, "k", "é")])
