@@ -1,6 +1,6 @@
 """Spans of activity: runs of a key's times in which no pause is longer than a gap."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,28 +16,30 @@ SPAN_SCHEMA = "since bigint, until bigint, records bigint"
 _BATCHES_PER_SORT = 50
 
 
-class Spans(NamedTuple):
-    """Parallel arrays with the first time, the last time and the number of records of each span."""
+class Span(NamedTuple):
+    """The first time, the last time and the number of records of a span."""
 
-    since: np.ndarray
-    until: np.ndarray
-    records: np.ndarray
+    since: int
+    until: int
+    records: int
 
-    def merged(self, gap: int) -> "Spans":
-        """The spans in time order, with those that overlap or lie within ``gap`` joined."""
-        since, until, records = (column[np.argsort(self.since)] for column in self)
-        reach = np.maximum.accumulate(until)
-        starts = np.flatnonzero(np.r_[True, since[1:] - reach[:-1] > gap])
-        return Spans(
-            since[starts], np.maximum.reduceat(until, starts), np.add.reduceat(records, starts)
-        )
+
+def merge_spans(spans: Iterable[Span], gap: int) -> list[Span]:
+    """The spans in time order, with those that overlap or lie within ``gap`` joined."""
+    merged: list[Span] = []
+    for span in sorted(spans):
+        if merged and span.since - merged[-1].until <= gap:
+            last = merged.pop()
+            span = Span(last.since, max(last.until, span.until), last.records + span.records)
+        merged.append(span)
+    return merged
 
 
 def local_spans(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
-    """Shrink each task's rows to the columns of :class:`Spans` per non-null key, without a shuffle.
+    """Shrink each task's rows to the columns of :class:`Span` per non-null key, without a shuffle.
 
     This is the map-side half of finding spans, and works on streams. A hot key leaves a task as a
-    few rows, which :meth:`Spans.merged` joins with those of other tasks.
+    few rows, which :func:`merge_spans` joins with those of other tasks.
     """
     rows = df.select(key, time).dropna()
 
@@ -50,7 +52,7 @@ def local_spans(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
             codes, times = codes[in_order], times[in_order]
             starts = np.flatnonzero(np.r_[True, (np.diff(codes) != 0) | (np.diff(times) > gap)])
             ends = np.r_[starts[1:], len(times)]
-            spans = Spans(times[starts], times[ends - 1], ends - starts)
-            yield pa.record_batch({key: keys.dictionary.take(codes[starts]), **spans._asdict()})
+            columns = keys.dictionary.take(codes[starts]), times[starts], times[ends - 1]
+            yield pa.record_batch([*columns, ends - starts], [key, *Span._fields])
 
     return rows.mapInArrow(shrink, as_struct(rows.select(key).schema, SPAN_SCHEMA))

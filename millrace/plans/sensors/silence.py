@@ -1,14 +1,13 @@
 """Alerts for sensors that have stopped sending, from a keyed processor with state and timers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
-from millrace.operators.spans import SPAN_SCHEMA, Spans, local_spans
+from millrace.operators.spans import SPAN_SCHEMA, Span, local_spans, merge_spans
 from millrace.plans.sensors.readings import replay
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import table_sink
@@ -21,21 +20,20 @@ class SilenceWatch:
 
     silence_us: int
 
-    state_schema = "since array<bigint>, until array<bigint>, records array<bigint>"
+    state_schema = "spans array<array<bigint>>"
     output_schema = SPAN_SCHEMA
 
-    def on_rows(self, state: tuple | None, rows: pd.DataFrame) -> Transition:
-        columns = [rows[name].to_numpy() for name in Spans._fields]
-        spans = Spans(*(np.hstack([state, columns]) if state else columns))
-        return Transition(tuple(column.tolist() for column in spans.merged(self.silence_us)))
+    def on_rows(self, state: tuple | None, rows: Sequence[Row]) -> Transition:
+        arrived = [Span(row.since, row.until, row.records) for row in rows]
+        return Transition(_state_of(merge_spans(_spans_of(state) + arrived, self.silence_us)))
 
     def on_time(self, state: tuple, now_ms: int) -> Transition:
-        ended = int(np.searchsorted(Spans(*state).until, now_ms * 1000 - self.silence_us))
-        pending = tuple(column[ended:] for column in state)
-        return Transition(pending if pending[0] else None, list(zip(*state))[:ended])
+        spans = _spans_of(state)
+        ended = [span for span in spans if span.until + self.silence_us < now_ms * 1000]
+        return Transition(_state_of(spans[len(ended) :]), ended)
 
     def timer_ms(self, state: tuple) -> int:
-        return (Spans(*state).until[0] + self.silence_us) // 1000
+        return (_spans_of(state)[0].until + self.silence_us) // 1000
 
 
 def start_silence_alerts(run: StreamRun, silence_ms: int = 60_000, grace_ms: int = 0) -> StreamJob:
@@ -62,3 +60,11 @@ def start_silence_alerts(run: StreamRun, silence_ms: int = 60_000, grace_ms: int
 def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a sensor fell silent for over a minute."""
     return start_silence_alerts(replay(spark, data_dir)).finish()
+
+
+def _state_of(spans: Sequence[Span]) -> tuple | None:
+    return ([list(span) for span in spans],) if spans else None
+
+
+def _spans_of(state: tuple | None) -> list[Span]:
+    return [Span(*numbers) for numbers in state[0]] if state else []

@@ -1,12 +1,17 @@
 """Operators on Spark's keyed state, which is checkpointed and survives restarts."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple, Protocol
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 
 from millrace.operators.windows import with_watermark
 from millrace.schemas import as_struct
@@ -15,6 +20,8 @@ from millrace.schemas import as_struct
 # that merely tie with the newest time seen so far.
 _TIE_MS = 1
 
+_ROWS_PER_CHUNK = 10_000
+
 
 class Transition(NamedTuple):
     """A key's new ``state`` (None forgets the key) and the ``rows`` to emit for it."""
@@ -29,7 +36,7 @@ class Processor(Protocol):
     state_schema: str
     output_schema: str
 
-    def on_rows(self, state: tuple | None, rows: pd.DataFrame) -> Transition:
+    def on_rows(self, state: tuple | None, rows: Sequence[Row]) -> Transition:
         """Take in a bounded chunk of the key's new rows. Chunks come in no particular order."""
 
     def on_time(self, state: tuple, now_ms: int) -> Transition:
@@ -48,33 +55,9 @@ def process_with_state(
     rows are dropped. All rows of a key reach one task, so summarise a hot key's rows beforehand.
     """
     output = as_struct(stream.select(*keys).schema, processor.output_schema)
-    columns = output.names
-
-    def process(
-        key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        state, emitted = stored.getOption, []
-        if not stored.hasTimedOut:
-            for chunk in chunks:
-                state, rows = processor.on_rows(state, chunk)
-                emitted.extend(rows)
-        watermark = stored.getCurrentWatermarkMs()
-        if state is not None:
-            state, rows = processor.on_time(state, watermark + _TIE_MS)
-            emitted.extend(rows)
-        if state is None:
-            stored.remove()
-        else:
-            stored.update(state)
-            if (timer := processor.timer_ms(state)) is not None:
-                stored.setTimeoutTimestamp(max(timer - _TIE_MS, watermark, 1))
-        if emitted:
-            yield pd.DataFrame([(*key, *row) for row in emitted], columns=columns)
-
     by_key = with_watermark(stream, time, grace_ms + _TIE_MS).groupBy(*keys)
-    return by_key.applyInPandasWithState(
-        process, output, processor.state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    stateful = _StoredProcessor(processor, output.names)
+    return by_key.transformWithState(stateful, output, outputMode="Append", timeMode="EventTime")
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,3 +77,46 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     return seen.where("_new").select(*stream.columns)
+
+
+class _StoredProcessor(StatefulProcessor):
+    """Keeps the state and the one timer of each key for a :class:`Processor`."""
+
+    def __init__(self, processor: Processor, columns: Sequence[str]):
+        self._processor, self._columns = processor, columns
+        self._state_schema = as_struct(processor.state_schema)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._stored = handle.getValueState("state", self._state_schema)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        state = self._stored.get()
+        if state is not None and (timer := self._processor.timer_ms(state)) is not None:
+            self._handle.deleteTimer(timer)
+        while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
+            state, emitted = self._processor.on_rows(state, chunk)
+            yield from self._output(key, emitted)
+        yield from self._store_at(key, state, timerValues)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        return self._store_at(key, self._stored.get(), timerValues)
+
+    def _store_at(self, key: tuple, state: tuple | None, times: TimerValues) -> Iterator[Row]:
+        if state is not None:
+            now_ms = times.getCurrentWatermarkInMs() + _TIE_MS
+            state, emitted = self._processor.on_time(state, now_ms)
+            yield from self._output(key, emitted)
+        if state is None:
+            self._stored.clear()
+            return
+        self._stored.update(state)
+        if (timer := self._processor.timer_ms(state)) is not None:
+            self._handle.registerTimer(timer)
+
+    def _output(self, key: tuple, emitted: Sequence[tuple]) -> list[Row]:
+        return [Row(*self._columns)(*key, *values) for values in emitted]
