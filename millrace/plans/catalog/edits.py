@@ -47,7 +47,7 @@ def save_books(log: DataFrame, books: DataFrame, output: str) -> Written:
     New books get consecutive ids in the order of their requests. An accepted request's outcome
     has the ``description`` that it gave its book, and whether it ``is_final`` for that book.
     """
-    accepted, refused = _judge_saves(log, books)
+    accepted, refused = _decide_saves(log, books)
     described = F.format_string(DESCRIPTION, *[F.col(f).cast("string") for f in DESCRIBED_FIELDS])
     accepted = fill_defaults(accepted, {"description": described})
     fields = ["book_id", *log.select("book.*").columns]
@@ -130,17 +130,17 @@ def _receipts(change: TableChange, key: str) -> DataFrame:
     return change.outcomes.select(*REQUEST_ORDER, F.col(key).alias("target_id"), "fault")
 
 
-def _judge_saves(log: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decide_saves(log: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted requests, each with the id of its book, and the refused ones."""
     requests = requests_for(log, "book", ["create", "update"], "verb", "book_id", "book.*")
     dated = requests.withColumn("request_year", F.year(utc_clock(F.col("received_at")).date))
     checked = key_lookup(refuse_invalid(dated, BOOK_RULES), books.select("book_id"), "book_id")
     is_update, faultless = F.col("verb") == "update", F.col("fault").isNull()
-    judged = materialize(with_faults(checked, {"not_found": is_update & ~F.col("found")}))
-    creations = judged.where(faultless & ~is_update)
+    decided = materialize(with_faults(checked, {"not_found": is_update & ~F.col("found")}))
+    creations = decided.where(faultless & ~is_update)
     created = assign_ids(creations, "book_id", REQUEST_ORDER, start=next_id(books, "book_id"))
-    refused = judged.where(~faultless).select(*REQUEST_ORDER, "verb", "fault", "violations")
-    return created.unionByName(judged.where(faultless & is_update)), refused
+    refused = decided.where(~faultless).select(*REQUEST_ORDER, "verb", "fault", "violations")
+    return created.unionByName(decided.where(faultless & is_update)), refused
 
 
 def _delete_authors(log: DataFrame, authors: DataFrame, links: DataFrame) -> TableChange:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         CASE
@@ -18,7 +18,7 @@ WITH judged AS (
         (SELECT coalesce(max(book_id), 0) FROM books)
             + row_number() OVER (PARTITION BY outcome ORDER BY received_at, request_id)
     ) AS book_id)
-    FROM judged
+    FROM decided
     WHERE outcome IN ('created', 'updated')
 ), saved AS (
     SELECT
@@ -32,4 +32,4 @@ WITH judged AS (
             AS is_final
     FROM accepted
 )
-FROM (SELECT request_id, outcome FROM judged) LEFT JOIN saved USING (request_id)
+FROM (SELECT request_id, outcome FROM decided) LEFT JOIN saved USING (request_id)

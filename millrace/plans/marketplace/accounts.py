@@ -41,8 +41,8 @@ def register_accounts(log: DataFrame, accounts: DataFrame, output: str) -> Writt
     unbatched = log.where(F.col("batch_id").isNull())
     singles = requests_for(unbatched, "account", ["create"], "account.*")
     checked = refuse_invalid(_as_new(singles), ACCOUNT_RULES)
-    judged = reject_existing(checked, accounts, "username", REQUEST_ORDER)
-    change = insert_batch(accounts, judged, "account_id", REQUEST_ORDER)
+    decided = reject_existing(checked, accounts, "username", REQUEST_ORDER)
+    change = insert_batch(accounts, decided, "account_id", REQUEST_ORDER)
     return commit(output, {"accounts": change.table}, change.outcomes.select(*_RECEIPT), "created")
 
 
@@ -58,8 +58,8 @@ def import_account_batches(log: DataFrame, accounts: DataFrame, output: str) ->
     )
     defaults = {"market_roles": F.lit([DEFAULT_MARKET_ROLE]), "age": F.lit(0)}
     checked = refuse_invalid(_as_new(fill_defaults(traders, defaults)), TRADER_RULES)
-    judged = reject_existing(checked, accounts, "username", REQUEST_ORDER, faulty_claim=True)
-    change = insert_batch(accounts, judged, "account_id", REQUEST_ORDER, batch="batch_id")
+    decided = reject_existing(checked, accounts, "username", REQUEST_ORDER, faulty_claim=True)
+    change = insert_batch(accounts, decided, "account_id", REQUEST_ORDER, batch="batch_id")
     outcomes = change.outcomes.select(*_RECEIPT, "batch_id", "market_roles")
     return commit(output, {"accounts": change.table}, outcomes, "created")
 

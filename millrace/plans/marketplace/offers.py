@@ -70,8 +70,8 @@ def create_offers(
     resolved = resolve_reference(checked, sellers, "seller_id", "seller_known")
     created = F.coalesce(utc_midnight(F.col("created_on")), "received_at")
     dated = resolved.withColumns({"created": created, "modified": created})
-    judged = with_faults(dated, {"unknown_seller": ~F.col("seller_known")})
-    change = insert_batch(offers, judged, "offer_id", REQUEST_ORDER)
+    decided = with_faults(dated, {"unknown_seller": ~F.col("seller_known")})
+    change = insert_batch(offers, decided, "offer_id", REQUEST_ORDER)
     outcomes = change.outcomes.select(*_RECEIPT, *_NEW_OFFER)
     return commit(output, {"offers": change.table}, outcomes, "created")
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         list_sort(list_distinct(market_roles)) AS named_roles,
@@ -18,4 +18,4 @@ SELECT
     count(fault) OVER (PARTITION BY batch_id) = 0 AS "stored",
     if("stored", if(len(named_roles) > 0, named_roles, ['SELLER']), NULL) AS roles,
     if("stored", received_at, NULL) AS created
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY valid, username ORDER BY received_at, request_id) AS claim,
@@ -16,4 +16,4 @@ SELECT
         (SELECT coalesce(max(account_id), 0) FROM accounts)
         + row_number() OVER (PARTITION BY outcome ORDER BY received_at, request_id)
     END AS account_id
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         CASE
@@ -17,7 +17,7 @@ WITH judged AS (
         model_id, seller_id, offer.price AS price,
         coalesce(created_on::TIMESTAMP AT TIME ZONE 'UTC', received_at) AS created,
         created AS modified
-    FROM judged
+    FROM decided
     WHERE outcome = 'created'
 )
-FROM (SELECT request_id, outcome FROM judged) LEFT JOIN new_offers USING (request_id)
+FROM (SELECT request_id, outcome FROM decided) LEFT JOIN new_offers USING (request_id)

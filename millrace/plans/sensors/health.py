@@ -35,13 +35,13 @@ def record_quality(records: DataFrame, settings: SensorSettings = DEFAULTS) -> D
         "out_of_range": ~strictly_between(value, settings.low, settings.high),
         "no_time": F.col("body.timestamp").isNull(),
     }
-    judged = branch(with_members(bodies, MEASUREMENT_SCHEMA), checks, default="usable")
+    decided = branch(with_members(bodies, MEASUREMENT_SCHEMA), checks, default="usable")
     verdicts = [
         F.sum(F.when(F.col("branch") == verdict, copies).otherwise(0)).alias(verdict)
         for verdict in [*checks, "usable"]
     ]
     resent = F.when(F.col("msg_body").isNotNull(), copies - 1).otherwise(0)
-    return judged.groupBy("topic", "sensor").agg(
+    return decided.groupBy("topic", "sensor").agg(
         F.sum(copies).alias("records"), *verdicts, F.sum(resent).alias("resent")
     )
 

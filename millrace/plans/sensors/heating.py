@@ -8,7 +8,7 @@ milliseconds since the sensor's previous pair.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY_MS, HOUR_MS, floor_div, utc_date
+from millrace.functions.times import HOUR_MS, floor_div, utc_date
 from millrace.operators.joins import interval_join, interval_summary, lookup
 from millrace.operators.lateness import drop_late
 from millrace.operators.ordered import time_weighted_sum
@@ -73,10 +73,10 @@ def window_pairs(
 def running_bills(pairs: DataFrame) -> DataFrame:
     """Add each pair's ``charge`` and the sensor's ``bill`` so far, in degree-milliseconds.
 
-    However much a sensor sends, it has only so many windows a day, so days make even slices.
+    However much a sensor sends, it has only so many windows an hour, so hours make small slices.
     """
-    day = floor_div(F.col("ts_ms"), DAY_MS)
-    summed = time_weighted_sum(pairs, ["sensor"], "difference", "ts_ms", _WINDOW_STARTS, day)
+    hour = floor_div(F.col("ts_ms"), HOUR_MS)
+    summed = time_weighted_sum(pairs, ["sensor"], "difference", "ts_ms", _WINDOW_STARTS, hour)
     return summed.withColumnsRenamed({"amount": "charge", "total": "bill"}).drop("first_time")
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT *, unnest([0, 1000, 5000, 60000, 3600000]::BIGINT[]) AS grace_ms FROM {{timed_readings}}
 )
 SELECT
@@ -7,5 +7,5 @@ SELECT
     late / readings AS late_share,
     count(DISTINCT (sensor, window_end_ms)) FILTER (window_end_ms + grace_ms <= stream_time_ms)
         AS windows_hit
-FROM judged
+FROM decided
 GROUP BY topic, grace_ms

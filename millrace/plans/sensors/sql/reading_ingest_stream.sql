@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         body IS NOT NULL
@@ -10,11 +10,11 @@ WITH judged AS (
 SELECT
     topic, partition_no, offset_no, record_ts, msg_key, 'stored' AS status, reading_id, sensor_id,
     value, ts_ms, NULL AS raw_body
-FROM judged
+FROM decided
 WHERE decodes
 UNION ALL
 SELECT
     topic, partition_no, offset_no, record_ts, msg_key, 'quarantined', NULL, NULL, NULL, NULL,
     msg_body
-FROM judged
+FROM decided
 WHERE NOT decodes

@@ -39,8 +39,8 @@ def split_late_readings(
     plus the grace. The two outputs are the folders ``arrival=kept`` and ``arrival=late``.
     """
     arrival = F.when(is_late(settings.grace_ms), "late").otherwise("kept")
-    judged = _timed_readings(records, settings).withColumn("arrival", arrival)
-    written = Store(records.sparkSession, output).replace(judged, "arrival")
+    decided = _timed_readings(records, settings).withColumn("arrival", arrival)
+    written = Store(records.sparkSession, output).replace(decided, "arrival")
     kept, late = (written.where(F.col("arrival") == name) for name in ("kept", "late"))
     return kept.drop("arrival"), late.drop("arrival")
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT
         *,
         unnest(['null', 'default']) AS policy,
@@ -12,4 +12,4 @@ SELECT
     if(policy = 'default' AND NOT decoded, 0, id) AS customer_id, fields ->> 'name' AS name,
     fields ->> 'eik' AS eik, fields ->> 'address' AS address,
     if(decoded, NULL, msg_body) AS raw_body
-FROM judged
+FROM decided

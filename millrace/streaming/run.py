@@ -1,6 +1,5 @@
 """Where and how a streaming job runs, and the handle that a started job returns."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -8,32 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.scratch import scratch_folder
-from millrace.session import session_defaults
-from millrace.sources.file_system import FileSystem
 from millrace.sources.tables import table_path
 from millrace.sources.topics import Log, topic_stream
-
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# Keyed state lives in RocksDB, off the heap. Each batch uploads only what it has changed, and a
-# join needs one store instead of four.
-_STATE_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
-# On a mounted file system, the default manager starts a shell process for every rename.
-_MOUNTED_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
-
-# A query copies the session's settings as it starts, so queries start one at a time.
-_STARTING = threading.Lock()
+from millrace.streaming.settings import query_settings
 
 
 @dataclass(frozen=True)
@@ -76,14 +52,9 @@ class StreamRun:
         """Start a query at this run's pace, with its checkpoint under ``state``."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**pace).option("checkpointLocation", f"{self.state}/checkpoint")
-        with _STARTING, session_defaults(self.spark, self._query_settings()):
+        with query_settings(self.spark, self.state):
             return writer.start()
 
-    def _query_settings(self) -> dict[str, str]:
-        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else _STATE_SETTINGS
-        is_mounted = FileSystem(self.spark, self.state).is_mounted
-        return settings | _MOUNTED_SETTINGS if is_mounted else settings
-
 
 @dataclass(frozen=True)
 class StreamJob:
