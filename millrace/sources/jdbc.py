@@ -104,12 +104,21 @@ def staged(df: DataFrame, database: Database, table: str, identity: Sequence[str
 
 
 def jdbc_append(df: DataFrame, database: Database, table: str) -> None:
-    """Insert all rows in batches. Columns that ``df`` lacks, such as an id, get their defaults."""
+    """Insert all rows at least once. Columns that ``df`` lacks, such as an id, get defaults."""
     writer = df.write.option("batchsize", _ROWS_PER_CALL)
     writer = writer.option("numPartitions", database.connections)
     writer.jdbc(database.url, table, "append", dict(database.properties))
 
 
+def jdbc_append_once(df: DataFrame, database: Database, table: str, identity: str) -> None:
+    """Insert all rows or none, each exactly once, without their integer column ``identity``."""
+    with (
+        staged(df, database, table, [identity]) as append,
+        database.transaction(df.sparkSession) as execute,
+    ):
+        execute(append)
+
+
 def jdbc_scan(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
