@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[job], help="run a ready-made query")
     query.add_argument("name", choices=index.queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
-    query.add_argument("--output", help="a folder to store the result in, instead of showing it")
+    query.add_argument("--output", help="the folder to write to; without it, rows are shown")
     query.set_defaults(command=_query)
 
     stream = commands.add_parser("stream", parents=[job], help="run a streaming job")
@@ -68,12 +68,13 @@ def _list(_options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query, spark = index.queries()[options.name], build_session(options.name, options.master)
-    result = query(spark, options.data, **_keywords(query, dict(options.set)))
-    if options.output:
-        store = Store(spark, options.output)
-        print(store.folder(store.write(result)))
+    keywords = dict(options.set)
+    if not options.output:
+        query(spark, options.data, **keywords).show(truncate=False)
+    elif "output" in inspect.signature(query).parameters:
+        query(spark, options.data, output=options.output, **keywords)
     else:
-        result.show(truncate=False)
+        Store(spark, options.output).write(query(spark, options.data, **keywords))
 
 
 def _stream(options: argparse.Namespace) -> None:

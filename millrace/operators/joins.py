@@ -83,7 +83,8 @@ def interval_join(
     right = right.withColumn("_bucket", F.explode(_buckets_near(right_time, within_ms, width)))
     renamed = {name: f"_right_{name}" for name in [*shared, EVENT_TIME]}
     conditions = [F.col(name) == F.col(renamed[name]) for name in shared]
-    conditions.append(F.abs(F.col(left_time) - F.col(right_time)) <= within_ms)
+    # As a bare comparison, streams would try to read a watermark from this and warn in each batch.
+    conditions.append((F.abs(F.col(left_time) - F.col(right_time)) <= within_ms).eqNullSafe(True))
     if left.isStreaming and right.isStreaming:
         reach = F.expr(f"INTERVAL {within_ms + event_time_slack_ms} MILLISECONDS")
         event_time = F.col(EVENT_TIME)

@@ -96,17 +96,17 @@ def delete_from_catalog(
     return commit(output, tables, outcomes.fillna({"links_removed": 0}), "deleted")
 
 
-def book_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_save(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each request to create or update a book."""
     tables = read_tables(spark, data_dir, REQUESTS, "books")
-    outcomes = save_books(*tables, scratch_folder(spark)).outcomes
+    outcomes = save_books(*tables, output or scratch_folder(spark)).outcomes
     return outcomes.select("request_id", "outcome", "book_id", "description", "is_final")
 
 
-def catalog_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each request to delete a book or an author, and the links that it removed."""
     tables = read_tables(spark, data_dir, REQUESTS, "books", "authors", "book_authors")
-    outcomes = delete_from_catalog(*tables, scratch_folder(spark)).outcomes
+    outcomes = delete_from_catalog(*tables, output or scratch_folder(spark)).outcomes
     return outcomes.select("request_id", "entity", "target_id", "outcome", "links_removed")
 
 

@@ -91,19 +91,23 @@ def delete_accounts(log: DataFrame, accounts: DataFrame, offers: DataFrame, outp
     return commit(output, tables, outcomes, "deleted")
 
 
-def account_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_registration(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What became of each single request to create an account, with the new id."""
     tables = read_tables(spark, data_dir, REQUESTS, "accounts")
-    outcomes = register_accounts(*tables, scratch_folder(spark)).outcomes
+    outcomes = register_accounts(*tables, output or scratch_folder(spark)).outcomes
     return outcomes.select("request_id", "username", "outcome", "account_id")
 
 
-def account_batch_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_batch_import(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each imported account's own fault, whether its batch was stored, and what it was given."""
     tables = read_tables(spark, data_dir, REQUESTS, "accounts")
     outcome = F.col("outcome")
     stored = outcome == "created"
-    return import_account_batches(*tables, scratch_folder(spark)).outcomes.select(
+    return import_account_batches(*tables, output or scratch_folder(spark)).outcomes.select(
         "request_id",
         "batch_id",
         "username",
@@ -114,10 +118,10 @@ def account_batch_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All accounts after the updates, with the number that each has taken."""
     tables = read_tables(spark, data_dir, REQUESTS, "accounts")
-    written = update_accounts(*tables, scratch_folder(spark))
+    written = update_accounts(*tables, output or scratch_folder(spark))
     return written.with_update_counts("accounts", "account_id").select(
         "account_id",
         "username",
@@ -133,10 +137,10 @@ def account_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each request to delete an account."""
     tables = read_tables(spark, data_dir, REQUESTS, "accounts", "offers")
-    outcomes = delete_accounts(*tables, scratch_folder(spark)).outcomes
+    outcomes = delete_accounts(*tables, output or scratch_folder(spark)).outcomes
     return outcomes.select("request_id", "account_id", "outcome", "username", "blocking_offers")
 
 

@@ -82,8 +82,9 @@ def accounts_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_enum(listed, "user_role", USER_ROLES, then=by_name)
 
 
-def accounts_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The key and the JSON body under which each account was published."""
-    published = publish_accounts(read_table(spark, data_dir, "accounts"), scratch_folder(spark))
+    accounts = read_table(spark, data_dir, "accounts")
+    published = publish_accounts(accounts, output or scratch_folder(spark))
     account_id = F.col("msg_key").cast("bigint").alias("account_id")
     return published.select(account_id, "msg_key", "msg_body")

@@ -105,25 +105,25 @@ def offer_form_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("request_id", *CHOICES, "model_id", "created_on", "failed_fields")
 
 
-def offer_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_create(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each form for a new offer, with the values that a created offer was given."""
     tables = read_tables(spark, data_dir, REQUESTS, "offers", "vehicle_models", "accounts")
-    outcomes = create_offers(*tables, scratch_folder(spark)).outcomes
+    outcomes = create_offers(*tables, output or scratch_folder(spark)).outcomes
     given = [F.when(F.col("outcome") == "created", F.col(name)).alias(name) for name in _NEW_OFFER]
     return outcomes.select("request_id", "outcome", "offer_id", *given)
 
 
-def offer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All offers after the edits, with the number that each has taken."""
     tables = read_tables(spark, data_dir, REQUESTS, "offers", "vehicle_models")
-    offers = update_offers(*tables, scratch_folder(spark)).with_update_counts("offers", "offer_id")
-    return offers.drop(*CHOICES, "image_url", "created")
+    written = update_offers(*tables, output or scratch_folder(spark))
+    return written.with_update_counts("offers", "offer_id").drop(*CHOICES, "image_url", "created")
 
 
-def offer_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each request to withdraw an offer, with the offer that it removed."""
     tables = read_tables(spark, data_dir, REQUESTS, "offers")
-    outcomes = delete_offers(*tables, scratch_folder(spark)).outcomes
+    outcomes = delete_offers(*tables, output or scratch_folder(spark)).outcomes
     return outcomes.select("request_id", "offer_id", "outcome", "model_id", "seller_id", "price")
 
 

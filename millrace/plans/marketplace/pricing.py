@@ -85,10 +85,10 @@ def price_offers(
     return prices
 
 
-def offer_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A suggested price for every sound offer, learned from those before November 2023."""
     tables = read_tables(spark, data_dir, "offers", "vehicle_models")
-    return price_offers(*tables, scratch_folder(spark))
+    return price_offers(*tables, output or scratch_folder(spark))
 
 
 def _pipeline(examples: int) -> Pipeline:

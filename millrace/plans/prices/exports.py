@@ -75,10 +75,11 @@ def write_price_report(prices: DataFrame, output: str) -> DataFrame:
     return lines
 
 
-def price_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each stored quote as it was published and decoded again, or the fact that it was refused."""
     prices, code_lists = read_tables(spark, data_dir, "stock_prices", "code_lists")
-    written = with_target_partition(publish_prices(prices, code_lists, scratch_folder(spark)))
+    log = output or scratch_folder(spark)
+    written = with_target_partition(publish_prices(prices, code_lists, log))
     published = F.col(TARGET).isNotNull()
     bodies = written.withColumn("msg_body", F.when(published, F.col("msg_body")))
     return decode_quotes(bodies).select(
@@ -93,6 +94,6 @@ def price_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_table_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored quotes as the lines of a fixed-width report."""
-    return write_price_report(read_finite_prices(spark, data_dir), scratch_folder(spark))
+    return write_price_report(read_finite_prices(spark, data_dir), output or scratch_folder(spark))

@@ -160,14 +160,17 @@ def heating_bill_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_heating_bills(replay(spark, data_dir)).finish()
 
 
-def heating_bill_signed(spark: SparkSession, data_dir: str) -> DataFrame:
+def heating_bill_signed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each sensor's signed running heat total, with no grace for late readings."""
-    return replay_signed_bills(spark, table_path(data_dir, TEMPERATURE_LOG), scratch_folder(spark))
+    log = table_path(data_dir, TEMPERATURE_LOG)
+    return replay_signed_bills(spark, log, output or scratch_folder(spark))
 
 
-def heating_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def heating_daily_statement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Degree-hours per sensor and day, with the balance carried forward."""
-    return write_daily_statements(read_records(spark, data_dir), scratch_folder(spark))
+    return write_daily_statements(read_records(spark, data_dir), output or scratch_folder(spark))
 
 
 def reading_outdoor_match(spark: SparkSession, data_dir: str) -> DataFrame:

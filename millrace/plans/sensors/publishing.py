@@ -35,7 +35,7 @@ def publish_by_reading_id(
     records: DataFrame,
     code_lists: DataFrame,
     log: str,
-    batch_no: int | None = None,
+    batch_no: int,
     partitions: int = PARTITIONS,
     hot_sensors: int = HOT_SENSORS,
 ) -> DataFrame:
@@ -94,9 +94,11 @@ def start_consumer(run: StreamRun, topic: str = RELAYED_TOPIC) -> StreamJob:
     return table_sink(received, run)
 
 
-def readings_publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_publish_atomic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The key and partition that each indoor reading has after an all-or-nothing publish."""
-    published = _publish_indoor(spark, data_dir, scratch_folder(spark))
+    published = _publish_indoor(spark, data_dir, output or scratch_folder(spark))
     return with_target_partition(published).select(
         "source.partition_no",
         "source.offset_no",
@@ -106,10 +108,12 @@ def readings_publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_publish_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_publish_by_sensor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Where each sensor's records lie after both topics were published by sensor."""
-    code_lists = read_table(spark, data_dir, "code_lists")
-    published = publish_by_sensor(read_records(spark, data_dir), code_lists, scratch_folder(spark))
+    records, code_lists = read_records(spark, data_dir), read_table(spark, data_dir, "code_lists")
+    published = publish_by_sensor(records, code_lists, output or scratch_folder(spark))
     placed = with_target_partition(published).dropna(subset=TARGET)
     by_sensor = placed.groupBy("topic", F.col("msg_key").alias("sensor"), TARGET)
     return by_sensor.agg(F.count("*").alias("records"))
@@ -137,4 +141,4 @@ def publish_relay_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_indoor(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     code_lists = read_table(spark, data_dir, "code_lists")
-    return publish_by_reading_id(read_records(spark, data_dir, INDOOR), code_lists, log)
+    return publish_by_reading_id(read_records(spark, data_dir, INDOOR), code_lists, log, batch_no=0)

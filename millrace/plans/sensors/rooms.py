@@ -47,16 +47,20 @@ def cluster_rooms(readings: DataFrame, output: str, clusters: int = 4) -> DataFr
     return lookup(assigned, Store(readings.sparkSession, output).replace(centres), "cluster_no")
 
 
-def sensor_insulation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_insulation_fit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How strongly each sensor's indoor temperature follows the outdoor one."""
     readings = decode_readings(read_records(spark, data_dir, INDOOR, OUTDOOR))
-    return write_insulation_fits(readings, scratch_folder(spark))
+    return write_insulation_fits(readings, output or scratch_folder(spark))
 
 
-def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_profile_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Four groups of similar rooms, within which bills can be compared."""
     readings = decode_readings(read_records(spark, data_dir, INDOOR, OUTDOOR))
-    return cluster_rooms(readings, scratch_folder(spark))
+    return cluster_rooms(readings, output or scratch_folder(spark))
 
 
 def _side_means() -> list[Column]:

@@ -90,7 +90,9 @@ def start_event_timing(run: StreamRun) -> StreamJob:
 def reading_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's event time: its own, else its partition's so far, else its arrival."""
     records = _with_own_time(read_records(spark, data_dir))
-    times = materialize_table(records.select(*COORDINATES, "record_ts", "own_ms"))
+    # Only a record without a time of its own can need its arrival, so the others travel lighter.
+    arrival = F.when(F.col("own_ms").isNull(), F.col("record_ts")).alias("record_ts")
+    times = materialize_table(records.select(*COORDINATES, arrival, "own_ms"))
     return event_time(times, "own_ms").select(*COORDINATES, "event_ms", "time_source")
 
 
@@ -107,9 +109,9 @@ def reading_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.select(*COORDINATES, "time_form", "event_ts", event_ms)
 
 
-def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings that arrived after their window had closed."""
-    _, late = split_late_readings(read_records(spark, data_dir), scratch_folder(spark))
+    _, late = split_late_readings(read_records(spark, data_dir), output or scratch_folder(spark))
     return late.select(*COORDINATES, "sensor", "ts_ms", "window_end_ms", "stream_time_ms")
 
 

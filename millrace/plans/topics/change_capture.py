@@ -81,7 +81,7 @@ def change_capture_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc_apply(row_changes(decode_changes(records, ROW_FIELDS, DATABASES)))
 
 
-def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every version that each row of the blog database has had."""
     records = read_topics(spark, data_dir, TOPIC_LOG, CHANGES_TOPIC)
-    return write_change_history(records, scratch_folder(spark))
+    return write_change_history(records, output or scratch_folder(spark))

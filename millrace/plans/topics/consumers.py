@@ -28,10 +28,12 @@ def resume_from_ledger(spark: SparkSession, data_dir: str, consumer: str = ARCHI
     return resume_from_offsets(records.drop("msg_body"), ledger, consumer)
 
 
-def ledger_commit(spark: SparkSession, data_dir: str, consumer: str = ARCHIVER) -> DataFrame:
+def ledger_commit(
+    spark: SparkSession, data_dir: str, consumer: str = ARCHIVER, output: str | None = None
+) -> DataFrame:
     """The ledger after a consumer has read both logs to their end."""
-    ledger = read_table(spark, data_dir, "offset_ledger")
-    return commit_offsets(ledger, read_logs(spark, data_dir), consumer, scratch_folder(spark))
+    ledger, records = read_table(spark, data_dir, "offset_ledger"), read_logs(spark, data_dir)
+    return commit_offsets(ledger, records, consumer, output or scratch_folder(spark))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,10 @@ def customers_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_labelled(decoded, "policy")
 
 
-def customers_publish_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_publish_by_key(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The partition that each customer record was published to; null if it was refused."""
     records = read_topics(spark, data_dir, TOPIC_LOG, CUSTOMERS_TOPIC)
-    published = with_target_partition(publish_by_key(records, scratch_folder(spark)))
+    published = with_target_partition(publish_by_key(records, output or scratch_folder(spark)))
     return published.select("source.partition_no", "source.offset_no", "msg_key", TARGET)

@@ -48,11 +48,11 @@ def topic_copy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_compaction(
-    spark: SparkSession, data_dir: str, topic: str = "product-prices"
+    spark: SparkSession, data_dir: str, topic: str = "product-prices", output: str | None = None
 ) -> DataFrame:
     """The last value of every key that has not been deleted, per partition of a keyed topic."""
     records = read_topics(spark, data_dir, TOPIC_LOG, topic)
-    compacted = write_compacted(records, scratch_folder(spark))
+    compacted = write_compacted(records, output or scratch_folder(spark))
     return compacted.select("partition_no", "msg_key", "offset_no", "record_ts", "msg_body")
 
 

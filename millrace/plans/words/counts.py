@@ -82,10 +82,12 @@ def word_count_snapshots(spark: SparkSession, data_dir: str, tick_ms: int = HOUR
     return periodic_snapshot(lines, "msg_body", "record_ts", tick_ms)
 
 
-def corpus_word_count_sharded(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+def corpus_word_count_sharded(
+    spark: SparkSession, data_dir: str, shards: int = 4, output: str | None = None
+) -> DataFrame:
     """How often each word stands in the documents, and the shard of the output that holds it."""
     documents = spread_if_small(read_table(spark, data_dir, "documents"))
-    return write_sharded_word_counts(documents, "text", scratch_folder(spark), shards)
+    return write_sharded_word_counts(documents, "text", output or scratch_folder(spark), shards)
 
 
 def _count_batch(lines: DataFrame, carried: Tables) -> StepResult:

@@ -1,9 +1,13 @@
 """The settings that streaming queries start with, wherever the user has not chosen others."""
 
+import atexit
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 
+from py4j.java_gateway import JVMView
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from millrace.session import session_defaults
@@ -42,5 +46,16 @@ def query_settings(spark: SparkSession, state_folder: str) -> Iterator[None]:
         if spark.sparkContext.master.startswith("local"):
             # Spark's 200 state stores would only slow a single machine down.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            _close_stores_at_exit(spark._jvm)
         with session_defaults(spark, settings):
             yield
+
+
+@cache
+def _close_stores_at_exit(jvm: JVMView) -> None:
+    """Spark leaves state stores open, and one that is still compacting can hang the JVM's exit."""
+
+    @atexit.register
+    def close() -> None:
+        with suppress(Py4JError, ConnectionError):
+            getattr(jvm, f"{_STREAMING}.state.StateStore").stop()

@@ -16,6 +16,7 @@ from millrace.plans.sensors.windows import (
     start_labelled_window_stats,
     start_window_stats,
 )
+from millrace.session import session_defaults
 from millrace.sources.topics import QUARANTINE, topic_scan
 from millrace.streaming.run import StreamRun
 from tests.building import instant, reading, record
@@ -54,6 +55,16 @@ def test_signed_bills_give_credit_for_a_cold_room(spark, inbox):
     assert_same_rows(bills.select("ts_ms", "bill"), list(expected))
 
 
+def test_windows_that_can_no_longer_find_a_partner_leave_the_state(spark, inbox):
+    send_period(inbox, 0, 99_000)
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_defaults(spark, counting):
+        job = start_heating_bills(inbox.run)
+    job.finish()
+    held = [operator.numRowsTotal for operator in job.queries[0].lastProgress.stateOperators]
+    assert sorted(held) == [0, 1, 1]
+
+
 def test_a_pairing_distance_of_several_windows_gives_the_batch_bills(spark, inbox):
     settings = SensorSettings(window_ms=2_000, within_ms=5_500)
     for start_ms, end_ms in [(0, 10_000), (10_000, 20_000), (20_000, 99_000)]:

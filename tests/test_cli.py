@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from millrace.cli import main
@@ -12,11 +14,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert any(line.startswith("stream heating_bills: Publish") for line in lines)
 
 
-def test_a_query_takes_parameters_and_stores_its_result(spark, data_dir, output, capsys):
+def test_a_query_takes_parameters_and_stores_its_result(spark, data_dir, output):
     locations = ["--data", data_dir, "--output", output]
     main(["query", "book_title_search", *locations, "--set", 'terms=["%_"]'])
-    stored = spark.read.parquet(capsys.readouterr().out.strip())
-    assert [row.title for row in stored.collect()] == ["%_é"]
+    assert [row.title for row in spark.read.parquet(output).collect()] == ["%_é"]
+
+
+def test_a_query_that_writes_tables_puts_them_in_the_output(data_dir, output):
+    main(["query", "offer_delete", "--data", data_dir, "--output", output])
+    tables = {folder.name for folder in Path(output).glob("version=0/*")}
+    assert tables == {"offers", "removed", "accepted", "refused"}
 
 
 def test_a_stream_takes_its_locations_and_settings(spark, inbox):
