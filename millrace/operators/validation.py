@@ -53,9 +53,7 @@ def length(field: str, shortest: int, longest: int, trimmed: bool = False) -> Ru
 
 def at_least(field: str, lowest: float) -> Rule:
     """The number is ``lowest`` or more, and not NaN."""
-    return Rule(
-        field, "range", f"must be at least {lowest}", lambda n: (n >= lowest) & ~F.isnan(n)
-    )
+    return Rule(field, "range", f"must be at least {lowest}", lambda n: (n >= lowest) & ~F.isnan(n))
 
 
 def positive(field: str) -> Rule:

@@ -4,5 +4,5 @@ A ``start_*`` function starts a streaming job from a :class:`millrace.streaming.
 which names its input, output and state. Batch jobs take DataFrames and, if they write, an output
 folder. A function of ``(spark, data_dir)`` is a ready-made query: it runs one job with its usual
 settings over the tables of a data folder and returns the result. What the job writes goes to a
-scratch folder, unless the query is given an ``output``.
+scratch folder, unless the query is given an ``output``. Functions named ``read_*`` only load input.
 """

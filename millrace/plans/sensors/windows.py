@@ -103,10 +103,7 @@ def start_final_window_stats(
     its end. When the input ends, one partition is enough. Should a lagging partition bring more
     for such a window in a later run, that part goes to quarantine instead of revising the window.
     """
-    if partitions is None:
-        stored = topic_scan(run.spark, run.source, [INDOOR])
-        partitions = stored.select("partition_no").distinct().count()
-    closer = _WindowCloser(settings, partitions)
+    closer = _WindowCloser(settings, partitions or _partitions_to_await(run))
     job = carry_sink(
         decode_readings(run.records(INDOOR), settings),
         run,
@@ -151,6 +148,13 @@ def _indoor(run: StreamRun, settings: SensorSettings) -> DataFrame:
     return with_watermark(readings, "ts_ms", settings.grace_ms)
 
 
+def _partitions_to_await(run: StreamRun) -> int:
+    """The indoor topic's partitions, or 0 if the run takes its whole input in one batch."""
+    if not (run.every or run.batch_limit):
+        return 0
+    return topic_scan(run.spark, run.source, [INDOOR]).select("partition_no").distinct().count()
+
+
 class _WindowCloser:
     """The steps of :func:`start_final_window_stats`."""
 

@@ -29,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own JVM instead of on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has not chosen."""

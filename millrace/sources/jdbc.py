@@ -9,6 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import is_one_process
+
 URL_SETTING = "spark.millrace.jdbc.url"
 
 _ROWS_PER_CALL = 10_000
@@ -60,6 +62,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Executors in other processes cannot see it, so it serves single-machine sessions only.
     """
+    if not is_one_process(spark):
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Concurrent inserts time out on the identity column unless ids are reserved in bulk.

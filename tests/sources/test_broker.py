@@ -1,6 +1,8 @@
 """The broker's address and the credentials here are made up for the tests."""
 
+import json
 import pickle
+from dataclasses import asdict
 from uuid import uuid4
 
 import pytest
@@ -9,9 +11,11 @@ from pyspark.sql.datasource import (
     DataSourceReader,
     DataSourceStreamWriter,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
+from millrace.cli import main
 from millrace.plans.topics.upkeep import exchange_securely
 from millrace.sources.broker import Broker
 from millrace.sources.topics import RECORD_SCHEMA, topic_scan
@@ -64,6 +68,14 @@ def stand_in(spark, tmp_path_factory, monkeypatch):
             for file in folder.iterdir():
                 yield from pickle.loads(file.read_bytes())
 
+    class Stream(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"read": 0}
+
+        def read(self, start):
+            rows = list(Files().read(None))
+            return iter(rows[start["read"] :]), {"read": len(rows)}
+
     class Connector(DataSource):
         def schema(self):
             place = "topic string, partition int, offset long, timestamp timestamp"
@@ -75,6 +87,9 @@ def stand_in(spark, tmp_path_factory, monkeypatch):
 
         writer = streamWriter = reader
 
+        def simpleStreamReader(self, schema):
+            return Stream()
+
     spark.dataSource.register(Connector)
     monkeypatch.setattr("millrace.sources.broker.FORMAT", Connector.name())
 
@@ -85,8 +100,12 @@ def test_an_exchange_returns_the_records_that_it_sent(table, stand_in):
     assert_same_rows(received.select("msg_key", "msg_body"), [("k", "é"), (None, None)])
 
 
-def test_a_stream_can_keep_the_partitions_of_its_records(spark, inbox, stand_in):
+def test_records_stream_to_a_broker_and_back(spark, inbox, stand_in, tmp_path, output):
     inbox.send(record("t", "é", "k", partition=2))
     broker_sink(inbox.run.records(), inbox.run, SECURE, keep_partitions=True).awaitTermination()
-    received = topic_scan(spark, SECURE, ["t"]).drop("offset_no", "record_ts")
+    settings = tmp_path / "broker.json"
+    settings.write_text(json.dumps(asdict(SECURE)))
+    locations = ["--broker", str(settings), "--output", output, "--state", f"{output}-state"]
+    main(["stream", "topic_copy", *locations, "--set", "topic=t"])
+    received = topic_scan(spark, output).drop("offset_no", "record_ts")
     assert_same_rows(received, [("t", 2, "k", "é")])
