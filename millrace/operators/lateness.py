@@ -13,24 +13,18 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div, shifted, window_start
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import max_before, scan
+from millrace.operators.ordered import ROWS_PER_SLICE, max_before, scan
 from millrace.sources.topics import PARTITION
 
 CLOCK_SCHEMA = "topic string, partition_no bigint, clock_ms bigint"
 
-# Offsets are unique within a partition, so this bounds the rows that one task must sort.
-OFFSETS_PER_SLICE = 1 << 14
-
 
 def with_stream_time(records: DataFrame, time: str, clocks: DataFrame | None = None) -> DataFrame:
     """Add ``stream_time_ms``; it is null until the partition has had a record with a ``time``."""
-    timed = scan(
-        records,
-        PARTITION,
-        ["offset_no"],
-        {"stream_time_ms": max_before(F.col(time))},
-        slice_by=floor_div(F.col("offset_no"), OFFSETS_PER_SLICE),
-    )
+    # Offsets are unique within a partition, so a range of them bounds the rows of a slice.
+    offset_range = floor_div(F.col("offset_no"), ROWS_PER_SLICE)
+    so_far = {"stream_time_ms": max_before(F.col(time))}
+    timed = scan(records, PARTITION, ["offset_no"], so_far, slice_by=offset_range)
     if clocks is None:
         return timed
     resumed = lookup(timed, clocks, *PARTITION)

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.positions import place_in_partition
+from millrace.functions.times import floor_div
 from millrace.scratch import materialize
 
 Order = Sequence[Column | str]
 
+ROWS_PER_SLICE = 1 << 14
+
 _KEY, _SLICE, _PLACE = "_key", "_slice", "_place"
 
 
@@ -62,11 +65,12 @@ def following(value: Column) -> Running:
 
 
 def with_slices(df: DataFrame, name: str, order: Order) -> DataFrame:
-    """Add ``name``, a number that never falls in ``order`` and cuts the rows into even slices.
+    """Add ``name``, a number that never falls in ``order`` and that only so many rows share.
 
-    The cuts come from a sample, so the result is materialized to keep them fixed.
+    The sort cuts its partitions by a sample, so the result is materialized to keep it fixed.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    number = floor_div(F.monotonically_increasing_id(), ROWS_PER_SLICE)
+    return materialize(_range_sorted(df, order).withColumn(name, number))
 
 
 def scan(
@@ -94,8 +98,8 @@ def scan(
         name: running.combine(running.within_slice(within), F.col("_other_slices")[name])
         for name, running in columns.items()
     }
-    joined = rows.join(other_slices, [_SLICE, _KEY])
-    return joined.withColumns(results).drop(_SLICE, _KEY, "_other_slices")
+    scanned = _joined(rows, other_slices).withColumns(results)
+    return scanned.select(*dict.fromkeys([*df.columns, *columns]))
 
 
 def time_weighted_sum(
@@ -135,7 +139,7 @@ def time_weighted_sum(
         F.sum("_advance").over(_up_to(across, 0)).alias("_opening"),
         F.min("_start").over(_up_to(across, 0)).alias("first_time"),
     )
-    return rows.join(openings, [_SLICE, _KEY]).select(
+    return _joined(rows, openings).select(
         *df.columns,
         F.coalesce(step, "_bridge").alias("amount"),
         (F.col("_opening") + F.col("_so_far")).alias("total"),
@@ -149,7 +153,7 @@ def assign_ids(df: DataFrame, name: str, order: Order = (), start: int = 1) -> D
     Each row's partition and place in it are materialized, so that a retried task cannot change
     them. Only one count per partition is collected.
     """
-    rows = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    rows = _range_sorted(df, order) if order else df
     rows = rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()})
     rows = materialize(rows)
     sizes = dict(rows.groupBy(_SLICE).count().collect())
@@ -170,13 +174,24 @@ def sort_by_enum(df: DataFrame, column: str, levels: Sequence[str], then: Order)
     return sort_rows(df, [rank.desc(), *then])
 
 
+def _range_sorted(df: DataFrame, order: Order) -> DataFrame:
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _sliced(df: DataFrame, keys: Sequence[str], order: Order, slice_by: Column | None) -> DataFrame:
-    """Add each row's slice, and its keys as one struct so that null keys join like any other."""
+    """Add each row's slice, and pack its keys in a struct so that null keys join like any other."""
     if slice_by is None:
         rows = with_slices(df, _SLICE, [*keys, *order])
     else:
-        rows = df.withColumn(_SLICE, slice_by)
-    return rows.withColumn(_KEY, F.struct(*keys))
+        # A slice that may be null gets a filter on one side of the join, which prevents the two
+        # sides from sharing their shuffle.
+        rows = df.withColumn(_SLICE, F.coalesce(slice_by, F.lit(0)))
+    return rows.withColumn(_KEY, F.struct(*keys)).drop(*keys)
+
+
+def _joined(rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+    """The rows with what is known about their slice, and with their keys unpacked again."""
+    return rows.join(per_slice, [_SLICE, _KEY]).select("*", f"{_KEY}.*")
 
 
 def _windows(order: Order) -> tuple[WindowSpec, WindowSpec]:

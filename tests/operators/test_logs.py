@@ -1,7 +1,8 @@
 import random
 
-from millrace.operators.lateness import CLOCK_SCHEMA, OFFSETS_PER_SLICE, drop_late
+from millrace.operators.lateness import CLOCK_SCHEMA, drop_late
 from millrace.operators.logs import compact, pending_records, split_keyed_lines
+from millrace.operators.ordered import ROWS_PER_SLICE
 from millrace.sources.tables import SCHEMAS
 from millrace.sources.topics import RECORD_SCHEMA
 from tests.building import in_log_order, record
@@ -24,7 +25,7 @@ def test_lateness_is_judged_per_partition_across_slices_of_offsets(table):
     arrivals = [1_000, 6_000, 2_000, 4_999, 5_000, 11_000]
     log = table(
         "topic string, partition_no bigint, offset_no bigint, ms bigint",
-        *[("t", 0, place * OFFSETS_PER_SLICE // 2, ms) for place, ms in enumerate(arrivals)],
+        *[("t", 0, place * ROWS_PER_SLICE // 2, ms) for place, ms in enumerate(arrivals)],
         ("t", 1, 2**40, 3_000),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
 from millrace.operators.ordered import (
+    ROWS_PER_SLICE,
     assign_ids,
     following,
     max_before,
@@ -76,6 +77,11 @@ def test_slices_split_a_hot_key_evenly(series):
     assert max(size for _, size in sizes) < 0.3 * 300
 
 
+def test_no_slice_exceeds_its_size(spark):
+    sliced = with_slices(spark.range(10 * ROWS_PER_SLICE), "slice", ["id"])
+    assert max(size for _, size in sliced.groupBy("slice").count().collect()) == ROWS_PER_SLICE
+
+
 def test_ids_are_consecutive_in_order(series):
     numbered = assign_ids(series, "place", [F.desc("id")], start=2**40)
     assert_same_rows(numbered.select("id", "place"), [(299 - n, 2**40 + n) for n in range(300)])

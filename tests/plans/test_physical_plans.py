@@ -25,9 +25,10 @@ def test_bodies_are_not_read_unless_they_are_needed(plan, name):
     assert "msg_body" not in plan(name)
 
 
-def test_the_bills_read_each_topic_once(plan):
+def test_the_bills_read_each_topic_once_and_pair_the_windows_once(plan):
     tree = plan("heating_bill").partition("\n\n")[0]
     assert tree.count("Scan parquet") == 2
+    assert tree.count("Generate") == 1
 
 
 @pytest.mark.parametrize(
