@@ -26,7 +26,7 @@ from millrace.plans.requests import (
     refuse_invalid,
     requests_for,
 )
-from millrace.scratch import materialize, scratch_folder
+from millrace.scratch import materialize, materialize_table, scratch_folder
 from millrace.sources.tables import read_table, read_tables
 
 BOOK_RULES = (
@@ -48,10 +48,11 @@ def save_books(log: DataFrame, books: DataFrame, output: str) -> Written:
     has the ``description`` that it gave its book, and whether it ``is_final`` for that book.
     """
     accepted, refused = _decide_saves(log, books)
-    described = F.format_string(DESCRIPTION, *[F.col(f).cast("string") for f in DESCRIBED_FIELDS])
-    accepted = fill_defaults(accepted, {"description": described})
+    texts = [F.col(field).cast("string") for field in DESCRIBED_FIELDS]
+    accepted = fill_defaults(accepted, {"description": F.format_string(DESCRIPTION, *texts)})
     fields = ["book_id", *log.select("book.*").columns]
-    last = latest_by_key(accepted.select(*REQUEST_ORDER, *fields), ["book_id"], REQUEST_ORDER)
+    versions = accepted.select(*REQUEST_ORDER, *fields)
+    last = materialize_table(latest_by_key(versions, ["book_id"], REQUEST_ORDER))
     receipts = accepted.select(*refused.columns, "book_id", "description")
     outcomes = key_lookup(receipts, last.select("request_id"), "request_id", flag="is_final")
     return commit(
@@ -73,7 +74,8 @@ def delete_from_catalog(
     book_requests = requests_for(log, "book", ["delete"], "book_id")
     book_change = delete_by_key(books, book_requests, "book_id", REQUEST_ORDER)
     removals = book_change.outcomes.where(F.col("fault").isNull())
-    links = lookup(book_authors, removals.select("book_id", _moment().alias("ended")), "book_id")
+    endings = removals.select("book_id", _moment().alias("ended"))
+    links = materialize_table(lookup(book_authors, endings, "book_id"))
     author_change = _delete_authors(log, authors, links)
 
     ended_links = links.where(F.col("ended").isNotNull())
