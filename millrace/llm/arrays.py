@@ -70,7 +70,7 @@ def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Lis
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Each byte position is stored apart, which suits small ones."""
+    """Compress non-negative integers. Storing each byte position apart suits small ones."""
     width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
     planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width]
     return bytes([width]) + zstandard.compress(planes.T.tobytes(), 1)

@@ -5,28 +5,34 @@ of the states and steps of one that reads letters. Each match is then checked ag
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import merged_ranges, struct_lists
-from millrace.llm.frames import SPANS, from_texts, text_bytes
+from millrace.llm.arrays import merged_ranges, offsets_of, struct_lists
+from millrace.llm.frames import SPANS, from_texts, settle, text_bytes
 from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
 
 Windows = dict[bytes, set[str | None]]
 
+_RESULT = f"""
+    n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, contaminated boolean
+"""
+
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 13,
     min_percent: int = 5,
-    max_benchmark_bytes: int = 8 << 20,
+    max_benchmark_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add to each document what it shares with ``benchmark`` (``item_id``, ``text``).
 
@@ -36,9 +42,9 @@ def find_contamination(
     original text, in code points; ``item_ids``, the items that occur, as sorted strings; and
     ``contaminated``, whether some and at least ``min_percent`` of the words are hit.
 
-    Documents are scanned once and never shuffled. The benchmark is measured before it is
-    broadcast, as the automaton takes about 150 times its size in each worker. One of more than
-    ``max_benchmark_bytes`` is refused: raise the bound or screen against it in parts.
+    Documents are scanned once and never shuffled. The automaton is broadcast and is many times the
+    size of its items, so it takes only ``max_benchmark_bytes`` of them. A larger benchmark needs
+    one scan for each such part, with the same result.
 
     A null or empty text has no words and is clean, long texts are scanned whole, and repeated rows
     get equal results. An item without words matches nothing; one without an id hits words but is
@@ -46,19 +52,28 @@ def find_contamination(
     pass through, unless they have the name of a new one, which replaces them.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"The benchmark has {size} bytes; the bound is {max_benchmark_bytes}.")
-    matcher = docs.sparkSession.sparkContext.broadcast(_matcher(items.collect(), window_words))
-    found = from_texts(
-        partial(_scan, matcher, min_percent),
-        f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, "
-        "contaminated boolean",
-    )
-    return docs.withColumns(found)
-
-
-def _matcher(items: list, window_words: int) -> tuple[ahocorasick.Automaton, Windows]:
+    earlier = F.array().cast(SPANS), F.array().cast("array<string>")
+    for number, part in enumerate(_parts(items, max_benchmark_bytes)):
+        if number:
+            docs, earlier = settle(docs), (F.col("hit_spans"), F.col("item_ids"))
+        matcher = docs.sparkSession.sparkContext.broadcast(_matcher(part, window_words))
+        docs = docs.withColumns(from_texts(partial(_scan, matcher, min_percent), _RESULT, *earlier))
+    return docs
+
+
+def _parts(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
+    """At least one list of items, each within ``max_bytes`` unless it has just one."""
+    part, size = [], 0
+    for item in items.toLocalIterator():
+        size += len(item.text) + 1
+        if part and size > max_bytes:
+            yield part
+            part, size = [], len(item.text) + 1
+        part.append(item)
+    yield part
+
+
+def _matcher(items: list[Row], window_words: int) -> tuple[ahocorasick.Automaton, Windows]:
     """The automaton, which reports the lengths of matches, and the items of each window."""
     words = split_words([item.text for item in items], SPACES_AND_MARKS)
     symbols = _symbols(words)
@@ -81,25 +96,38 @@ def _phrase(words: Words, first: int, end: int) -> bytes:
     return b" ".join([words.data[start:stop] for start, stop in places]).lower()
 
 
-def _scan(matcher: Broadcast, min_percent: int, texts: list[bytes]) -> tuple:
+def _scan(
+    matcher: Broadcast, min_percent: int, texts: list[bytes], spans: pa.Array, item_ids: pa.Array
+) -> tuple:
+    """Run the automaton over each text, adding to the ``spans`` and ``item_ids`` so far."""
     automaton, windows = matcher.value
     words = split_words(texts, SPACES_AND_MARKS)
-    symbols = _symbols(words)
-    matches, item_ids = [], [set() for _ in texts]
-    for own_items, (first, end) in zip(item_ids, pairwise(words.offsets.tolist())):
+    symbols, found = _symbols(words), [set(own) for own in item_ids.to_pylist()]
+    hits = _in_bytes(words, spans)
+    for own_items, (first, end) in zip(found, pairwise(words.offsets.tolist())):
         for last, width in automaton.iter(symbols[first:end]) if windows else ():
             stop = first + last + 1
             if items := windows.get(_phrase(words, stop - width, stop)):
-                matches.append((words.starts[stop - width], words.ends[stop - 1]))
+                hits.append((words.starts[stop - width], words.ends[stop - 1]))
                 own_items.update(items)
-    starts, ends = merged_ranges(*np.array(matches, np.int64).reshape(-1, 2).T)
-    span_offsets = np.searchsorted(starts, words.text_starts)
+    starts, ends = merged_ranges(*np.array(hits, np.int64).reshape(-1, 2).T)
+    offsets = np.searchsorted(starts, words.text_starts)
     covered = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
-    n_words, n_hit = np.diff(words.offsets), np.diff(np.append(0, covered.cumsum())[span_offsets])
+    n_words, n_hit = np.diff(words.offsets), np.diff(offsets_of(covered)[offsets])
     return (
         n_words,
         n_hit,
-        struct_lists(span_offsets, start=words.code_points(starts), end=words.code_points(ends)),
-        [sorted(own_items - {None}) for own_items in item_ids],
+        struct_lists(offsets, start=words.code_points(starts), end=words.code_points(ends)),
+        [sorted(own_items - {None}) for own_items in found],
         (n_hit > 0) & (100 * n_hit >= min_percent * n_words),
     )
+
+
+def _in_bytes(words: Words, spans: pa.Array) -> list[tuple[int, int]]:
+    """Spans of whole words, given in code points per text, as places in the batch."""
+    places = []
+    for text in np.flatnonzero(spans.value_lengths()):
+        own = slice(*words.offsets[text : text + 2])
+        sides = zip((words.starts[own], words.ends[own]), spans[text].values.flatten())
+        places += zip(*[at[np.searchsorted(words.code_points(at), wanted)] for at, wanted in sides])
+    return places

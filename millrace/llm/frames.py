@@ -91,13 +91,15 @@ def join_back(
     """Add to ``docs`` what was worked out on narrow rows, moving their texts at most once.
 
     ``facts`` has one row per ``key``, by default :func:`row_key`. ``columns`` makes the new columns
-    from a document's facts, as a struct, and from its number among the rows with that key.
+    from a document's facts, as a struct, and from its number among the rows with that key. Only
+    rows that agree in id and text share a key, so copies of a text are spread over the cluster.
     """
     own, found = unused_name(docs, "_key"), unused_name(docs, "_facts")
     keyed = docs.withColumn(own, row_key() if key is None else key)
     packed = facts.select(F.col("key").alias(own), F.struct("*").alias(found))
     repeat_no = F.row_number().over(Window.partitionBy(own).orderBy(own)) - 1
-    return keyed.join(packed, own, how).withColumns(columns(F.col(found), repeat_no)).drop(own, found)
+    joined = keyed.join(packed, own, how)
+    return joined.withColumns(columns(F.col(found), repeat_no)).drop(own, found)
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

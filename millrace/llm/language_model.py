@@ -41,10 +41,14 @@ _MAX_ITERATIONS, _TOLERANCE = 200, 1e-5
 
 
 class Scores(NamedTuple):
-    """The scored documents, and each bucket's mixture weights from uniform to the highest order."""
+    """The scored documents, and the mixture weights from uniform to the highest order.
+
+    ``weights[n, bits]`` hold where order ``n`` is the highest whose context was seen, and that
+    context's count has so many binary digits.
+    """
 
     documents: DataFrame
-    weights: dict[int, list[float]]
+    weights: np.ndarray
 
 
 class _Corpus(NamedTuple):
@@ -97,16 +101,15 @@ def score_documents(
         lambda block, counts: _held_out_events(block, counts, order, retained),
         "cell bigint, count bigint",
     )
-    weights = _learn_weights(events, order, vocabulary)
-    table = _weight_table(weights, order)
+    weights = _weight_table(_learn_weights(events, order, vocabulary), order)
 
     whole = _Corpus(sum(n_docs[_RETAINED:]), sum(n_tokens[_RETAINED:]), vocabulary)
     scored = counted.applyInArrow(
-        lambda block, counts: _scores(block, counts, order, whole, table),
+        lambda block, counts: _scores(block, counts, order, whole, weights),
         "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double, score double",
     )
-    return Scores(scored, weights)
+    return Scores(scored, weights.reshape(order + 1, _BUCKETS_PER_ORDER, order + 1))
 
 
 def fit_mixture(estimates: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -227,7 +230,8 @@ def _learn_weights(events: DataFrame, order: int, vocabulary: int) -> dict[int,
 
     cells = events.groupBy("cell").agg(F.sum("count").alias("count"))
     by_bucket = cells.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
-    return dict(settle(by_bucket.applyInArrow(fit, "bucket bigint, weights array<double>")).collect())
+    learnt = by_bucket.applyInArrow(fit, "bucket bigint, weights array<double>")
+    return dict(settle(learnt).collect())
 
 
 def _even_weights(bucket: int, order: int) -> np.ndarray:
@@ -240,7 +244,8 @@ def _weight_table(weights: dict[int, list[float]], order: int) -> np.ndarray:
     """A row per bucket. One without held-out events borrows from the nearest of its order."""
     table = []
     for bucket in range((order + 1) * _BUCKETS_PER_ORDER):
-        alike = [own for own in weights if own // _BUCKETS_PER_ORDER == bucket // _BUCKETS_PER_ORDER]
+        n = bucket // _BUCKETS_PER_ORDER
+        alike = [own for own in weights if own // _BUCKETS_PER_ORDER == n]
         nearest = min(alike, key=lambda own: (abs(own - bucket), own), default=None)
         table.append(_even_weights(bucket, order) if nearest is None else weights[nearest])
     return np.array(table)

@@ -23,6 +23,7 @@ from millrace.llm.frames import from_texts, join_back, row_key, settle
 from millrace.llm.perfect_hash import PerfectHash
 from millrace.operators.joins import lookup
 
+MIN_SHARDS = 16
 PROBES_PER_TASK = 1 << 20
 
 _SHARD = (
@@ -57,8 +58,7 @@ def build_line_index(
         F.count("*").alias("count"), F.max("owner").alias("owner")
     )
     repeated = settle(counted.where(F.col("count") > 1))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(-(-repeated.count() // lines_per_shard), tasks)
+    shards = max(-(-repeated.count() // lines_per_shard), MIN_SHARDS)
     by_shard = repeated.withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
     table = settle(by_shard.applyInArrow(_build_shard, _SHARD))
     size = table.agg(F.sum(sum(F.length(name) for name in _ARRAYS))).first()[0] or 0
@@ -174,12 +174,10 @@ def _routed_probes(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFram
     )
     probes = settle(lines.withColumn("shard", F.pmod("high", F.lit(index.shards))))
     loads = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("parts"))
-    dealt = lookup(probes, loads, "shard").withColumn(
-        "part", F.pmod(F.xxhash64("key", "line_no"), "parts")
-    )
-    copies = index.table.join(loads, "shard").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
+    one_part = F.pmod(F.xxhash64("key", "line_no"), "parts")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = lookup(probes, loads, "shard").withColumn("part", one_part).drop("parts")
+    copies = index.table.join(loads, "shard").withColumn("part", each_part).drop("parts")
 
     def probe(asked: pa.Table, held: pa.Table) -> pa.Table:
         dropped = np.zeros(len(asked), bool)

@@ -35,7 +35,9 @@ def neighbourhoods(buckets: DataFrame) -> DataFrame:
     return settle(lookup(buckets, hubs, "bucket", how="inner").select("hub", "node").distinct())
 
 
-def verified_components(neighbours: DataFrame, payloads: DataFrame, are_near: NearTest) -> DataFrame:
+def verified_components(
+    neighbours: DataFrame, payloads: DataFrame, are_near: NearTest
+) -> DataFrame:
     """Map each linked ``node`` to ``component``, the least node of its class, which has no row.
 
     ``payloads`` is a stored table with one row per node: its ``payload`` and that one's ``bytes``.

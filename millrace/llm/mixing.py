@@ -42,7 +42,7 @@ class Mix(NamedTuple):
 
 def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """The given weight for each named source, and ``others`` for the rest."""
-    table = F.create_map(*[F.lit(part) for name in weights for part in (name, float(weights[name]))])
+    table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
     return lambda source: F.coalesce(F.try_element_at(table, source), F.lit(others))
 
 

@@ -21,7 +21,7 @@ BAND_ROWS = 5
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.9999
 ) -> DataFrame:
-    """Add ``class_id``, the least id among a document's near copies, ``class_size`` and ``is_kept``.
+    """Add ``class_id``, the least id among a text's near copies, ``class_size`` and ``is_kept``.
 
     A text is the multiset of its runs of ``shingle_words`` words, split at white space and with A
     to Z lower-cased; a shorter text is one shingle. Two texts are linked if the sum of their lesser

@@ -92,7 +92,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, from sources weighted 5, 2 and 1 in turn, two epochs at most."""
+    """150% of the corpus, from sources weighted 5, 2 and 1 in turn, in two epochs at most."""
     return plan_mix(docs, weights_in_turn([5, 2, 1]), total_share=1.5, max_epochs=2)
 
 

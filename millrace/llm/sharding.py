@@ -56,7 +56,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one new subfolder per shard, whose files hold the rows by slot in the order of names."""
+    """Write a new folder with a subfolder per shard, whose files, by name, are in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
 

@@ -66,7 +66,8 @@ def hamming_classes(rows: DataFrame, radius: int = 3, blocks: int = 6) -> DataFr
     classes = lookup(members, members.groupBy("component").agg(summary.alias(own)), "component")
     classes = classes.select(F.col(own).withField("node", F.col("node")).alias(own))
     found = rows.join(classes, F.col("fingerprint") == F.col(own)["node"], "left")
-    return found.withColumns({name: F.col(own)[name] for name in ("class_id", "class_size")}).drop(own)
+    columns = {name: F.col(own)[name] for name in ("class_id", "class_size")}
+    return found.withColumns(columns).drop(own)
 
 
 def table_masks(radius: int, blocks: int) -> list[int]:

@@ -156,7 +156,7 @@ def _stretches(words: Words, run_words: int) -> pa.ListArray:
     width = max(run_words // 3, 1)
     places = np.arange(max(len(words.hashes) - width + 1, 0))
     terms = hash_phrases(words.hashes, places, places + width)
-    # Each shingle carries its place in the low bits through a sliding minimum that doubles its reach.
+    # A sliding minimum that doubles its reach, with the place of each shingle in the low bits.
     least, reach, per_run = terms >> 32 << 32 | places.astype(np.uint64), 1, run_words - width + 1
     while reach < per_run:
         step = min(reach, per_run - reach)
@@ -169,7 +169,11 @@ def _stretches(words: Words, run_words: int) -> pa.ListArray:
 
 
 def _evidence(
-    run_words: int, shingle_words: int, texts: list[bytes], paragraphs: pa.Array, stretches: pa.Array
+    run_words: int,
+    shingle_words: int,
+    texts: list[bytes],
+    paragraphs: pa.Array,
+    stretches: pa.Array,
 ) -> tuple[pa.ListArray, pa.ListArray]:
     """The shingle sets of the colliding paragraphs, and the hash of every colliding run."""
     words = split_words(texts)

@@ -101,11 +101,12 @@ def _pass_answers_on(pieces: pa.Table, inner: pa.Table) -> pa.Table:
 def _answers(
     pieces: pa.Table, offsets: np.ndarray, totals: list[np.ndarray], n_counted: int
 ) -> pa.Table:
+    counts = [[pack(own[start:end]) for own in totals] for start, end in pairwise(offsets)]
     return pa.table(
         {
             "tally": pieces["tally"],
             "part": pieces["part"],
-            "counts": [[pack(own[start:end]) for own in totals] for start, end in pairwise(offsets)],
+            "counts": counts,
             "n_counted": [int(n_counted)] + [0] * (len(pieces) - 1),
         }
     )

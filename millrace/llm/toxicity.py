@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning with a noisy-or.
 
 A document is a bag of sentences and is toxic if any of them is. A sentence's probability is a
-logistic function of its words. Only documents have labels, so training maximises the likelihood of
+logistic function of its terms: its words, and their beginnings, which carry over to forms that the
+training never saw. Only documents have labels, so training maximises the likelihood of
 ``1 - (1 - leak) * product(1 - p)``, where the leak absorbs labels that no sentence explains. The
 same probabilities then say which sentences offend.
 """
@@ -18,20 +19,21 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import offsets_of, owners_of, runs_of, struct_lists
 from millrace.llm.frames import from_texts, pieces
 from millrace.llm.training import Adam, labelled_sample, sigmoid
-from millrace.llm.words import SPACES_AND_MARKS, split_words
+from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
 
 SENTENCE_ENDS = b".!?"
+STEM_BYTES = (4, 5, 6, 7)
 
 _STEPS, _RATE = 300, 0.3
-# What a unit of weight costs in log-likelihood, and the evidence that a word needs to get one.
-_PENALTY, _MIN_EVIDENCE = 0.25, 3.0
+# The log-likelihood ratio that a term needs to become a cue.
+_MIN_EVIDENCE = 3.0
 # The logit of a sentence without any cue: so low that no length makes a clean text toxic.
 _BIAS = -7.0
 _FILTER_BITS = 18
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the words that matter, their weights, and the noisy-or's leak."""
+    """The sorted hashes of the terms that matter, their weights, and the noisy-or's leak."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -48,13 +50,13 @@ def fit_toxicity_model(
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0 for clean).
 
     The sample has at most ``max_documents`` whole texts and ``max_bytes``. Spark picks the up to
-    ``max_cues`` words that lean most clearly towards toxic documents, and only their places are
+    ``max_cues`` terms that lean most clearly towards toxic documents, and only their places are
     collected. Without any labelled text, the model scores everything 0.5.
     """
     sample = labelled_sample(docs, labels, max_documents, max_bytes)
     n_docs, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     base_rate = (n_toxic + 0.5) / (n_docs + 1)
-    cues = _select_cues(sample, base_rate, max_cues)
+    cues, rates = _select_cues(sample, base_rate, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), base_rate)
     found = from_texts(partial(_cue_places, cues), "places array<struct<sentence: int, cue: int>>")
@@ -64,7 +66,7 @@ def fit_toxicity_model(
     bag = owners_of(places.value_lengths().to_numpy())
     sentences = runs_of(bag << 32 | sentence_nos)
     weights, leak = _fit_noisy_or(
-        cue, owners_of(np.diff(sentences)), bag[sentences[:-1]], bags["label"].to_numpy(), len(cues)
+        cue, owners_of(np.diff(sentences)), bag[sentences[:-1]], bags["label"].to_numpy(), rates
     )
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -84,38 +86,52 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence: float =
     return docs.withColumns(from_texts(partial(_score, model, min_sentence), schema))
 
 
-def _select_cues(sample: DataFrame, base_rate: float, max_cues: int) -> np.ndarray:
-    """The words whose documents are toxic most surely above the base rate, by likelihood ratio."""
-    counts = sample.mapInArrow(_count_words, "word bigint, docs bigint, toxic double")
-    totals = counts.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+def _select_cues(sample: DataFrame, base_rate: float, max_cues: int) -> tuple[np.ndarray, ...]:
+    """The terms whose documents are most surely toxic above the base rate, and at what rate."""
+    counts = sample.mapInArrow(_count_terms, "term bigint, docs bigint, toxic double")
+    totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     docs, toxic = F.col("docs"), F.col("toxic")
     rate = (toxic + base_rate) / (docs + 1)
-    evidence = toxic * F.log(rate / base_rate) + (docs - toxic) * F.log((1 - rate) / (1 - base_rate))
-    doubles_the_odds = rate / (1 - rate) > 2 * base_rate / (1 - base_rate)
+    if_toxic, if_clean = rate / base_rate, (1 - rate) / (1 - base_rate)
+    evidence = toxic * F.log(if_toxic) + (docs - toxic) * F.log(if_clean)
+    doubles_the_odds = if_toxic > 2 * if_clean
     leaning = totals.where(doubles_the_odds & (evidence > _MIN_EVIDENCE))
-    best = leaning.orderBy(F.round(evidence, 6).desc(), "word").limit(max_cues).select("word")
-    return np.sort(best.toArrow()["word"].to_numpy().view(np.uint64))
+    best = leaning.orderBy(F.round(evidence, 6).desc(), "term").limit(max_cues)
+    terms, rates = (column.to_numpy() for column in best.select("term", rate).toArrow().columns)
+    order = np.argsort(terms.view(np.uint64))
+    return terms.view(np.uint64)[order], rates[order]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word that each term comes from, and the term's hash."""
+    whole = np.arange(len(words.hashes)), words.hashes
+    places, terms = zip(whole, *map(words.stems, STEM_BYTES))
+    return np.concatenate(places), np.concatenate(terms)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"], 1 << 22):
             words = split_words(batch["text"][piece].to_pylist(), SPACES_AND_MARKS)
-            distinct, word = np.unique(words.hashes, return_inverse=True)
-            pairs = np.sort(word << 32 | owners_of(np.diff(words.offsets)))
-            word, text = np.divmod(pairs[runs_of(pairs)[:-1]], 1 << 32)
-            toxic = np.bincount(word, batch["label"][piece].to_numpy()[text]).astype(float)
-            columns = [distinct.view(np.int64), np.bincount(word), toxic]
-            yield pa.record_batch(columns, ["word", "docs", "toxic"])
+            places, hashes = _terms(words)
+            distinct, term = np.unique(hashes, return_inverse=True)
+            pairs = np.sort(term << 32 | owners_of(np.diff(words.offsets))[places])
+            term, text = np.divmod(pairs[runs_of(pairs)[:-1]], 1 << 32)
+            toxic = np.bincount(term, batch["label"][piece].to_numpy()[text]).astype(float)
+            columns = [distinct.view(np.int64), np.bincount(term), toxic]
+            yield pa.record_batch(columns, ["term", "docs", "toxic"])
 
 
 def _fit_noisy_or(
-    cue: np.ndarray, sentence: np.ndarray, bag: np.ndarray, labels: np.ndarray, n_cues: int
+    cue: np.ndarray, sentence: np.ndarray, bag: np.ndarray, labels: np.ndarray, rates: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Non-negative sparse weights and the leak, given each cue's sentence and each one's bag.
 
     A bag's hazard is minus the logarithm of the probability that it is clean; hazards add up.
+    Weight costs more the more often a cue is in clean documents, so of two that explain the same
+    sentences the more telling one gets it.
     """
+    n_cues, penalties = len(rates), 4 * (1 - rates) ** 2 + 0.01
     weights, leak_logit = np.full(n_cues, -_BIAS / 2), np.array([-3.0])
     optimiser = Adam([weights, leak_logit])
     for step in range(_STEPS):
@@ -124,7 +140,7 @@ def _fit_noisy_or(
         by_hazard = 1 + labels / np.expm1(-hazards)
         by_weight = np.bincount(cue, (by_hazard[bag] * sigmoid(logits))[sentence], n_cues)
         by_leak = (by_hazard.sum() + 1) * sigmoid(leak_logit) - 0.5
-        optimiser.step([by_weight + _PENALTY, by_leak], _RATE * (1 - step / _STEPS))
+        optimiser.step([by_weight + penalties, by_leak], _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(sigmoid(leak_logit)[0])
 
@@ -141,13 +157,14 @@ class _Sentences:
         self.words = words = split_words(texts, SPACES_AND_MARKS)
         self.edges = words.runs_between(SENTENCE_ENDS)
         self.offsets = np.searchsorted(self.edges, words.offsets)
-        # A table of the cues' leading bits spares most words the binary search.
+        # A table of the cues' leading bits spares most terms the binary search.
         possible = np.zeros(1 << _FILTER_BITS, bool)
         possible[cues >> 64 - _FILTER_BITS] = True
-        places = np.flatnonzero(possible[words.hashes >> 64 - _FILTER_BITS])
-        cue = np.searchsorted(cues, words.hashes[places], "right") - 1
-        sentence = np.searchsorted(self.edges, places, "right") - 1
-        pairs = np.unique((sentence << 32 | cue)[cues[cue] == words.hashes[places]])
+        places, terms = _terms(words)
+        likely = np.flatnonzero(possible[terms >> 64 - _FILTER_BITS])
+        cue = np.searchsorted(cues, terms[likely], "right") - 1
+        sentence = np.searchsorted(self.edges, places[likely], "right") - 1
+        pairs = np.unique((sentence << 32 | cue)[cues[cue] == terms[likely]])
         self.sentence, self.cue = np.divmod(pairs, 1 << 32)
 
 

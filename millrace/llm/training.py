@@ -15,7 +15,8 @@ def labelled_sample(
     """Whole texts with their ``label`` and a ``draw`` that orders them, within both bounds.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1; rows with a null are ignored. Documents are
-    drawn by a hash of their id, so reruns agree. Copies of a text count once, with their mean label.
+    drawn by a hash of their id, so reruns agree. Copies of a text count once, with their mean
+    label.
     """
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
     drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")

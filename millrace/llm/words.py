@@ -30,6 +30,12 @@ class Words(NamedTuple):
         places = np.flatnonzero(_is_any(self.data, marks + b"\n"))
         return np.unique(np.append(np.searchsorted(self.starts, places), 0))
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have more than ``length`` bytes, and hashes of just those first bytes."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = self.starts[longer]
+        return longer, salted(_hash_bytes(self.data.lower(), starts, starts + length), length)
+
     def code_points(self, places: np.ndarray) -> np.ndarray:
         """Places in ``data`` as numbers of code points from the start of their own text."""
         origins = self.text_starts[np.searchsorted(self.text_starts, places, "right") - 1]
