@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, with their ids unchanged, until each source has its weight.
 
-    Null is a source of its own, repeated rows count separately, and texts without words are left out.
+    Null is a source of its own, repeated rows count separately, and texts without words go.
     """
     return mixed_documents(_documents(docs), training_mix(docs))
 
