@@ -20,6 +20,14 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     least = memberships.groupBy(group).agg(F.min(member).alias("low"))
     stars = lookup(memberships, least, group).select(F.col(member).alias("high"), "low")
     edges = materialize_table(stars.where(F.col("high") != F.col("low")).distinct())
+    return connected_nodes(edges).withColumnRenamed("node", member)
+
+
+def connected_nodes(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to its ``component``, given stored edges from a ``high`` to a ``low`` node.
+
+    A component is named after its least node, which has no row.
+    """
     merged = lifted = True
     while merged:
         edges, lifted = _settled(_large_star(edges))
@@ -27,7 +35,7 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     # Each node now has a single lower neighbour, and large stars alone flatten such trees.
     while lifted:
         edges, lifted = _settled(_large_star(edges))
-    return edges.select(F.col("high").alias(member), F.col("low").alias("component"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
