@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import settle
-from millrace.operators.graphs import connected_members
+from millrace.operators.graphs import connected_nodes
 from millrace.operators.joins import lookup
 
 # Says, as a symmetric matrix, which of some payloads are near each other.
@@ -48,7 +48,7 @@ def verified_components(
     visits = F.when(F.col("node") == F.col("hub"), _all_of("blocks")).otherwise(F.array("block"))
     tiles = members.withColumns({"label": F.col("node"), "party": F.lit(0)})
     links = _links(tiles.withColumn("block", F.explode(visits)), payloads, are_near)
-    components = connected_members(links, "node", "least")
+    components = connected_nodes(links)
 
     divided = members.where(F.col("blocks") > 1)
     if divided.isEmpty():
@@ -56,7 +56,7 @@ def verified_components(
     bridges = _links(_stray_tiles(divided, components), payloads, are_near)
     if bridges.isEmpty():
         return components
-    merged = connected_members(bridges, "node", "least")
+    merged = connected_nodes(bridges)
     moved = lookup(components, merged.toDF("component", "merged"), "component")
     return moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged)
 
@@ -98,7 +98,7 @@ def _links(tiles: DataFrame, payloads: DataFrame, are_near: NearTest) -> DataFra
     placed = tiles.select(F.xxhash64("hub", "block", "party").alias("tile"), "node", "label")
     loaded = lookup(placed, payloads, "node").select("tile", "label", "payload")
     in_order = loaded.repartition("tile").sortWithinPartitions("tile")
-    return settle(in_order.mapInArrow(partial(_check_tiles, are_near), "node bigint, least bigint"))
+    return settle(in_order.mapInArrow(partial(_check_tiles, are_near), "high bigint, low bigint"))
 
 
 def _check_tiles(are_near: NearTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def _check_tiles(are_near: NearTest, batches: Iterator[pa.RecordBatch]) -> Itera
     tiles = groupby(rows, itemgetter(0))
     links = (link for _, tile in tiles for link in _tile_links(are_near, list(tile)))
     while chunk := list(islice(links, 1 << 14)):
-        yield pa.record_batch(list(zip(*chunk)), ["node", "least"])
+        yield pa.record_batch(list(zip(*chunk)), ["high", "low"])
 
 
 def _tile_links(are_near: NearTest, tile: list[tuple]) -> set[tuple[int, int]]:
@@ -117,5 +117,4 @@ def _tile_links(are_near: NearTest, tile: list[tuple]) -> set[tuple[int, int]]:
         if (lower == least).all():
             break
         least = lower
-    links = {(label, low) for label, low in zip(labels, least.tolist()) if label != low}
-    return links | {(low, low) for _, low in links}
+    return {(label, low) for label, low in zip(labels, least.tolist()) if label != low}
