@@ -20,7 +20,12 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # Texts are worked on in pieces whose arrays stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A written step needs its shuffle files no more. Arrow batches of texts are kept small, as each is
+# held several times over, outside the heap, on its way to Python and back.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def text_bytes() -> Column:
@@ -35,7 +40,7 @@ def row_key(*more: str) -> Column:
 
 def settle(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
-    with session_defaults(df.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_defaults(df.sparkSession, _STEP_SETTINGS):
         return materialize_table(df)
 
 

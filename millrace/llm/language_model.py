@@ -86,7 +86,7 @@ def score_documents(
     )
     blocks = settle(rows.mapInArrow(_tokenize, _Block.SCHEMA))
     sums = [F.sum(F.col(name)[role]) for name in ("role_docs", "role_tokens") for role in range(3)]
-    sizes = [size or 0 for size in blocks.agg(*sums).first()]
+    n_blocks, *sizes = (size or 0 for size in blocks.agg(F.count("*"), *sums).first())
     n_docs, n_tokens = sizes[:3], sizes[3:]
     totals = [
         corpus_totals(blocks.mapInArrow(partial(_tallies, n), TALLY), sum(n_tokens))
@@ -94,7 +94,9 @@ def score_documents(
     ]
     vocabulary = totals[0].agg(F.sum("n_counted")).first()[0] or 0
     by_order = [own.withColumn("n", F.lit(n)) for n, own in enumerate(totals, 1)]
-    counted = blocks.groupBy("block").cogroup(reduce(DataFrame.union, by_order).groupBy("tally"))
+    tasks = max(n_blocks, 1)
+    answers = reduce(DataFrame.union, by_order).repartition(tasks, "tally").groupBy("tally")
+    counted = blocks.repartition(tasks, "block").groupBy("block").cogroup(answers)
 
     retained = _Corpus(n_docs[_RETAINED], n_tokens[_RETAINED], vocabulary)
     events = counted.applyInArrow(
@@ -109,7 +111,7 @@ def score_documents(
         "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double, score double",
     )
-    return Scores(scored, weights.reshape(order + 1, _BUCKETS_PER_ORDER, order + 1))
+    return Scores(settle(scored), weights.reshape(order + 1, _BUCKETS_PER_ORDER, order + 1))
 
 
 def fit_mixture(estimates: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
