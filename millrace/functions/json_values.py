@@ -16,6 +16,9 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": UNPARSED,
 }
 
+# All that precedes the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
+
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
     """Parse standard JSON. A member of the wrong type is null and leaves the others intact."""
@@ -25,12 +28,16 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object; never null.
 
-    The text is parsed inside a wrapper whose last member is only reached if nothing trails it.
+    The text is parsed as the first of two items of a list. The second holds a hash of the text, so
+    no text can pose as it and leave the rest unread.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = parse_json(wrapped, f"items array<struct<>>, complete boolean, {UNPARSED} string")
-    one_object = F.struct(F.array(F.struct()), F.lit(True), F.lit(None).cast("string"))
-    return parsed.eqNullSafe(one_object)
+    seal = _seal(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    items = parse_json(wrapped, "array<struct<_seal: string>>")
+    in_place = F.transform(
+        items, lambda item, no: F.when(no == 0, item.isNotNull()).otherwise(item["_seal"] == seal)
+    )
+    return in_place.eqNullSafe(F.lit([True, True]))
 
 
 def ends_at_first_brace(text: Column) -> Column:
@@ -47,10 +54,25 @@ def json_map(text: Column) -> Column:
     """The members of a JSON object as ``map<string,string>``; empty for any other text.
 
     Values that are not strings read as their compact JSON text. Of equal names the last counts.
+    Numbers stay as they are written: the parser would round them, so they pass it as sealed
+    strings.
     """
-    entries = F.when(is_json_object(text), F.map_entries(parse_json(text, "map<string,string>")))
-    distinct = F.transform(F.array(entries), _last_entry_per_name)[0]
-    return F.coalesce(F.map_from_entries(distinct), F.create_map().cast("map<string,string>"))
+    seal = F.concat(F.lit("#"), _seal(text), F.lit("#"))
+    sealing = F.concat(F.lit('$1"'), seal, F.lit('$2"'))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), sealing)
+    unsealing = F.concat(F.lit(r'\A'), seal, F.lit('(.*)|"'), seal, F.lit('([^"]*)"'))
+    members = F.map_entries(parse_json(quoted, "map<string,string>"))
+    distinct = F.transform(F.array(F.when(is_json_object(text), members)), _last_entry_per_name)[0]
+    restored = F.transform_values(
+        F.map_from_entries(distinct),
+        lambda _, value: F.regexp_replace(value, unsealing, F.lit("$1$2")),
+    )
+    return F.coalesce(restored, F.create_map().cast("map<string,string>"))
+
+
+def _seal(text: Column) -> Column:
+    """Digits that ``text`` cannot be made to contain."""
+    return F.xxhash64(text).cast("string")
 
 
 def _last_entry_per_name(entries: Column) -> Column:

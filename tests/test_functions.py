@@ -106,3 +106,20 @@ def test_time_lists_leave_out_trailing_zeros_and_convert_back(check):
     check(to_time_list, lists, "timestamp")
     unchanged = dict.fromkeys(lists, True)
     check(lambda at: from_time_list(to_time_list(at)) == at, unchanged, "timestamp")
+
+
+def test_no_text_can_break_out_of_the_object_check(check):
+    # Deliberately malformed bodies, made up to look like the end of a list.
+    crafted = ['{"a":1}],"x":[1', '{"a":1},{"_seal":1}]', '{"a":1},{}', '{"a":[{}', "null", "[{}]"]
+    check(is_json_object, {**dict.fromkeys(crafted, False), '{"_seal":[1]}': True})
+
+
+def test_numbers_in_a_map_stay_as_they_are_written(check):
+    digits = "0.12345678901234567890123"
+    cases = {
+        f'{{"a": {digits}, "b": 1e400, "c": -0}}': {"a": digits, "b": "1e400", "c": "-0"},
+        f'{{"a": [1.50, {{"7": {digits}}}, "8"]}}': {"a": f'[1.50,{{"7":{digits}}},"8"]'},
+        r'{"a": "1 \" 2 \\", "3": 4}': {"a": '1 " 2 \\', "3": "4"},
+        '{"a": "' + r"\n" * 50_000 + '", "b": 1}': {"a": "\n" * 50_000, "b": "1"},
+    }
+    check(json_map, cases)
