@@ -33,15 +33,41 @@ DEFAULT_MARKET_ROLE = "SELLER"
 _RECEIPT = (*REQUEST_ORDER, "account_id", "username", "fault", "violations")
 
 
+def checked_registrations(log: DataFrame) -> DataFrame:
+    """The single requests for a new account, validated and with their dates."""
+    unbatched = log.where(F.col("batch_id").isNull())
+    singles = requests_for(unbatched, "account", ["create"], "account.*")
+    return refuse_invalid(_as_new(singles), ACCOUNT_RULES)
+
+
+def checked_imports(log: DataFrame) -> DataFrame:
+    """The requests for a new account that come in batches, validated and with their defaults."""
+    batched = log.where(F.col("batch_id").isNotNull())
+    roles = F.sort_array(F.array_distinct(F.array_compact("market_roles")))
+    traders = requests_for(batched, "account", ["create"], "batch_id", "account.*").withColumns(
+        {"market_roles": roles, "active": F.lit(True)}
+    )
+    defaults = {"market_roles": F.lit([DEFAULT_MARKET_ROLE]), "age": F.lit(0)}
+    return refuse_invalid(_as_new(fill_defaults(traders, defaults)), TRADER_RULES)
+
+
+def checked_updates(log: DataFrame) -> DataFrame:
+    """The requests to update an account, validated and with the time of the change."""
+    requests = requests_for(log, "account", ["update"], "account_id", "account.*")
+    return refuse_invalid(requests, ACCOUNT_RULES).withColumn("modified", F.col("received_at"))
+
+
+def updated_fields(log: DataFrame) -> list[str]:
+    """The columns of an account that an update replaces."""
+    return [*log.select("account.*").columns, "modified"]
+
+
 def register_accounts(log: DataFrame, accounts: DataFrame, output: str) -> Written:
     """Create an account for each valid single request whose username is still free.
 
     New accounts get consecutive ids in the order of their requests.
     """
-    unbatched = log.where(F.col("batch_id").isNull())
-    singles = requests_for(unbatched, "account", ["create"], "account.*")
-    checked = refuse_invalid(_as_new(singles), ACCOUNT_RULES)
-    decided = reject_existing(checked, accounts, "username", REQUEST_ORDER)
+    decided = reject_existing(checked_registrations(log), accounts, "username", REQUEST_ORDER)
     change = insert_batch(accounts, decided, "account_id", REQUEST_ORDER)
     return commit(output, {"accounts": change.table}, change.outcomes.select(*_RECEIPT), "created")
 
@@ -51,13 +77,7 @@ def import_account_batches(log: DataFrame, accounts: DataFrame, output: str) ->
 
     Imported accounts are active, and sellers unless they name other roles.
     """
-    batched = log.where(F.col("batch_id").isNotNull())
-    roles = F.sort_array(F.array_distinct(F.array_compact("market_roles")))
-    traders = requests_for(batched, "account", ["create"], "batch_id", "account.*").withColumns(
-        {"market_roles": roles, "active": F.lit(True)}
-    )
-    defaults = {"market_roles": F.lit([DEFAULT_MARKET_ROLE]), "age": F.lit(0)}
-    checked = refuse_invalid(_as_new(fill_defaults(traders, defaults)), TRADER_RULES)
+    checked = checked_imports(log)
     decided = reject_existing(checked, accounts, "username", REQUEST_ORDER, faulty_claim=True)
     change = insert_batch(accounts, decided, "account_id", REQUEST_ORDER, batch="batch_id")
     outcomes = change.outcomes.select(*_RECEIPT, "batch_id", "market_roles")
@@ -66,9 +86,7 @@ def import_account_batches(log: DataFrame, accounts: DataFrame, output: str) ->
 
 def update_accounts(log: DataFrame, accounts: DataFrame, output: str) -> Written:
     """Let each account's last valid request replace its fields. A username can never change."""
-    requests = requests_for(log, "account", ["update"], "account_id", "account.*")
-    checked = refuse_invalid(requests, ACCOUNT_RULES).withColumn("modified", F.col("received_at"))
-    fields = [*log.select("account.*").columns, "modified"]
+    checked, fields = checked_updates(log), updated_fields(log)
     change = guarded_update(accounts, checked, "account_id", REQUEST_ORDER, fields, "username")
     return commit(output, {"accounts": change.table}, change.outcomes.select(*_RECEIPT), "updated")
 

@@ -47,15 +47,35 @@ _REQUIRED_FIELDS = (*CHOICES, "model_id", "build_year", "mileage", "price")
 
 FORM_RULES = (
     *map(required, _REQUIRED_FIELDS),
-    matches("model", r"\s*[0-9]+\s*", "must be a model id in digits"),
     confirmed_by("model_id", "model_known", "must be the id of a model"),
     *OFFER_RULES,
 )
+CREATION_RULES = (*FORM_RULES, converted("created_on"))
+EDIT_RULES = (*FORM_RULES, matches("model", r"\s*[0-9]+\s*", "must be a model id without a sign"))
+
+# The columns of an offer that an edit replaces.
+EDITED = (*_REQUIRED_FIELDS, "description", "modified")
 
 _RECEIPT = (*REQUEST_ORDER, "offer_id", "fault", "violations")
 _NEW_OFFER = ("model_id", "seller_id", "price", "created", "modified")
 
 
+def checked_new_offers(log: DataFrame, models: DataFrame) -> DataFrame:
+    """The forms for a new offer: parsed, validated, and with their seller and dates."""
+    seller = F.coalesce("nested_seller_id", "flat_seller_id").alias("seller_id")
+    forms = _parsed(requests_for(log, "offer", ["create"], seller, "offer.*"), models)
+    created = F.coalesce(utc_midnight(F.col("created_on")), "received_at")
+    dates = {"created": created, "modified": created}
+    return refuse_invalid(forms, CREATION_RULES).withColumns(dates)
+
+
+def checked_edits(log: DataFrame, models: DataFrame) -> DataFrame:
+    """The forms that edit an offer: parsed, validated, and with the time of the change."""
+    seller = F.col("nested_seller_id").alias("seller_id")
+    forms = _parsed(requests_for(log, "offer", ["update"], "offer_id", seller, "offer.*"), models)
+    return refuse_invalid(forms, EDIT_RULES).withColumn("modified", F.col("received_at"))
+
+
 def create_offers(
     log: DataFrame, offers: DataFrame, models: DataFrame, accounts: DataFrame, output: str
 ) -> Written:
@@ -63,14 +83,10 @@ def create_offers(
 
     A nested seller wins over a flat one. An offer is dated by its form, or else by its request.
     """
-    seller = F.coalesce("nested_seller_id", "flat_seller_id").alias("seller_id")
-    forms = _parsed(requests_for(log, "offer", ["create"], seller, "offer.*"), models)
-    checked = refuse_invalid(forms, [*FORM_RULES, converted("created_on")])
+    checked = checked_new_offers(log, models)
     sellers = accounts.select(F.col("account_id").alias("seller_id"))
     resolved = resolve_reference(checked, sellers, "seller_id", "seller_known")
-    created = F.coalesce(utc_midnight(F.col("created_on")), "received_at")
-    dated = resolved.withColumns({"created": created, "modified": created})
-    decided = with_faults(dated, {"unknown_seller": ~F.col("seller_known")})
+    decided = with_faults(resolved, {"unknown_seller": ~F.col("seller_known")})
     change = insert_batch(offers, decided, "offer_id", REQUEST_ORDER)
     outcomes = change.outcomes.select(*_RECEIPT, *_NEW_OFFER)
     return commit(output, {"offers": change.table}, outcomes, "created")
@@ -78,11 +94,8 @@ def create_offers(
 
 def update_offers(log: DataFrame, offers: DataFrame, models: DataFrame, output: str) -> Written:
     """Let each offer's last valid form replace its fields. Its seller can never change."""
-    seller = F.col("nested_seller_id").alias("seller_id")
-    forms = _parsed(requests_for(log, "offer", ["update"], "offer_id", seller, "offer.*"), models)
-    checked = refuse_invalid(forms, FORM_RULES).withColumn("modified", F.col("received_at"))
-    fields = [*_REQUIRED_FIELDS, "description", "modified"]
-    change = guarded_update(offers, checked, "offer_id", REQUEST_ORDER, fields, "seller_id")
+    checked = checked_edits(log, models)
+    change = guarded_update(offers, checked, "offer_id", REQUEST_ORDER, EDITED, "seller_id")
     return commit(output, {"offers": change.table}, change.outcomes.select(*_RECEIPT), "updated")
 
 

@@ -21,7 +21,7 @@ SELECT
     ) AS created_on,
     coalesce(
         category || engine || transmission IS NOT NULL
-        AND regexp_full_match(model, '[0-9]+')
+        AND regexp_full_match(model, '[+-]?[0-9]+')
         AND try_cast(model AS BIGINT) IN (SELECT m.model_id FROM vehicle_models m)
         AND offer.build_year >= 1900 AND offer.mileage > 0
         AND offer.price > 0 AND NOT isnan(offer.price)

@@ -1,7 +1,8 @@
 WITH last_accepted AS (
     SELECT f.*, o.seller_id, count(*) OVER (PARTITION BY offer_id) AS updates
     FROM {{offer_forms}} f JOIN offers o USING (offer_id)
-    WHERE verb = 'update' AND valid AND (nested_seller_id IS NULL OR nested_seller_id = o.seller_id)
+    WHERE verb = 'update' AND valid AND regexp_full_match(model, '[0-9]+')
+        AND (nested_seller_id IS NULL OR nested_seller_id = o.seller_id)
     QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY received_at DESC, request_id DESC) = 1
 )
 SELECT
