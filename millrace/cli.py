@@ -53,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
         help="a JSON file with the settings of a broker to read instead",
     )
     stream.add_argument("--output", required=True, help="the folder to write to")
+    stream.add_argument(
+        "--to-broker",
+        type=_broker,
+        metavar="FILE",
+        help="a JSON file with the settings of a broker that also gets all published records",
+    )
     stream.add_argument("--state", required=True, help="the folder for the job's progress")
     stream.add_argument("--every", help="keep running, with a batch every so often: '5 seconds'")
     stream.add_argument("--batch-limit", type=int, help="the most files or records in one batch")
@@ -74,14 +80,13 @@ def _query(options: argparse.Namespace) -> None:
     elif "output" in inspect.signature(query).parameters:
         query(spark, options.data, output=options.output, **keywords)
     else:
-        Store(spark, options.output).write(query(spark, options.data, **keywords))
+        Store(spark, options.output).replace(query(spark, options.data, **keywords))
 
 
 def _stream(options: argparse.Namespace) -> None:
     start, spark = index.streams()[options.name], build_session(options.name, options.master)
-    run = StreamRun(
-        spark, options.source, options.output, options.state, options.every, options.batch_limit
-    )
+    locations = options.source, options.output, options.state
+    run = StreamRun(spark, *locations, options.every, options.batch_limit, broker=options.to_broker)
     start(run, **_keywords(start, dict(options.set))).finish()
 
 

@@ -1,9 +1,11 @@
 """Change events captured from a database log: creates, snapshots, updates and deletes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.codecs import with_members
 from millrace.operators.logs import latest_by_key
@@ -18,6 +20,60 @@ CHANGE_ORDER = (*LOG_POSITION, "partition_no", "offset_no")
 _OPERATIONS = ("c", "r", "u", "d")
 _DELETE = "d"
 
+_SOURCE = "struct<db: string, `table`: string, file: string, pos: bigint>"
+
+
+class CapturedTable(NamedTuple):
+    """The ``keys`` that identify a row of a table, and the ``schema`` of all its columns."""
+
+    keys: Sequence[str]
+    schema: Schema
+
+
+def addressed_events(records: DataFrame, databases: Sequence[str]) -> DataFrame:
+    """Add ``table_name``, ``op`` and the log position to the records of a change topic.
+
+    Events of other databases, schema events and the null bodies that follow deletes are dropped.
+    What a body does not say is null.
+    """
+    parsed = with_members(
+        records.where(F.col("msg_body").isNotNull()),
+        f"payload struct<op: string, ddl: string, source: {_SOURCE}>",
+    )
+    payload, source = F.col("body.payload"), F.col("body.payload.source")
+    allowed = source["db"].isNull() | source["db"].isin(*databases)
+    return parsed.where(allowed & (payload["op"].isNotNull() | payload["ddl"].isNull())).select(
+        *records.columns,
+        F.when(source["db"].isNotNull(), source["table"]).alias("table_name"),
+        payload["op"].alias("op"),
+        source["file"].alias("log_file"),
+        source["pos"].alias("log_pos"),
+    )
+
+
+def decode_table_changes(events: DataFrame, table: CapturedTable) -> DataFrame:
+    """Decode one table's :func:`addressed_events` by its own schema.
+
+    Adds the structs ``key`` and ``row``, ``deleted``, and ``usable``: whether the event names its
+    operation, log position and whole key, and every column is null or of its type.
+    """
+    row = as_struct(table.schema)
+    sides = StructType().add("before", row).add("after", row)
+    parsed = with_members(events, StructType().add("payload", sides))
+    deleted = F.col("op") == _DELETE
+    values = F.when(deleted, F.col("body.payload.before")).otherwise(F.col("body.payload.after"))
+    key = [values[name].alias(name) for name in table.keys]
+    usable = F.col("decoded") & F.col("op").isin(*_OPERATIONS)
+    for part in (*key, *map(F.col, LOG_POSITION)):
+        usable &= part.isNotNull()
+    return parsed.select(
+        *events.columns,
+        F.struct(*key).alias("key"),
+        values.alias("row"),
+        deleted.alias("deleted"),
+        usable.eqNullSafe(True).alias("usable"),
+    )
+
 
 def decode_changes(records: DataFrame, fields: Schema, databases: Sequence[str]) -> DataFrame:
     """Sort the records of a change topic by ``kind``, dropping those that mean nothing.
@@ -33,7 +89,7 @@ def decode_changes(records: DataFrame, fields: Schema, databases: Sequence[str])
         f"""payload struct<
             op: string, ddl: string, ts_ms: bigint,
             before: struct<id: bigint>, after: struct<id: bigint, {after}>,
-            source: struct<db: string, `table`: string, file: string, pos: bigint>>""",
+            source: {_SOURCE}>""",
     )
     payload = F.col("body.payload")
     deleted = payload["op"] == _DELETE

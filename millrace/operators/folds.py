@@ -19,7 +19,10 @@ _RESULTS_PER_BATCH = 10_000
 
 
 class Fold(NamedTuple):
-    """``state = step(state, *values)`` from ``start``, with states laid out as ``state_schema``."""
+    """``state = step(state, *values)`` from ``start``, with states laid out as ``state_schema``.
+
+    A step gets the next stretch of a group's rows, as one Arrow array per column of ``values``.
+    """
 
     values: Sequence[str]
     start: tuple
@@ -27,6 +30,17 @@ class Fold(NamedTuple):
     state_schema: Schema
 
 
+def row_by_row(step: Callable[..., tuple]) -> Callable[..., tuple]:
+    """A step for a :class:`Fold` from one that takes the values of a single row."""
+
+    def over_arrays(state: tuple, *columns: pa.Array) -> tuple:
+        for row in zip(*[column.to_pylist() for column in columns]):
+            state = step(state, *row)
+        return state
+
+    return over_arrays
+
+
 def fold_by_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -73,7 +87,6 @@ def _final_states(
     """Each group's key and final state. A group may go on from one batch into the next."""
     key = state = None
     for batch in batches:
-        values = list(zip(*[batch[name].to_pylist() for name in fold.values]))
         for first, end in pairwise(_group_bounds(batch, keys)):
             next_key = tuple(batch[name][first].as_py() for name in keys)
             if next_key != key:
@@ -82,8 +95,8 @@ def _final_states(
                 key, state = next_key, fold.start
             if (earlier := batch[_EARLIER][first]).is_valid:
                 state, first = tuple(earlier.as_py().values()), first + 1
-            for row in values[first:end]:
-                state = fold.step(state, *row)
+            if first < end:
+                state = fold.step(state, *[batch[name][first:end] for name in fold.values])
     if key is not None:
         yield (*key, *state)
 

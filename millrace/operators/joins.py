@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div, shifted
+from millrace.operators.ordered import running_max, scan
 from millrace.operators.windows import EVENT_TIME
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -62,6 +63,27 @@ def nest_children(
     return lookup(parents, lists, key).withColumn(name, F.coalesce(name, F.array()))
 
 
+def as_of_lookup(
+    rows: DataFrame, updates: DataFrame, key: str, time: str, ties: Sequence[str], table: DataFrame
+) -> DataFrame:
+    """Attach the values of ``table`` as they stood at each row's ``time``.
+
+    ``updates`` have the table's columns, a ``time`` and ``ties`` that order equal times. A row gets
+    its key's last update at or before its own time, nulls included, or else the table's entry. Rows
+    and updates are merged by one sliced scan, so no pairs are formed and a hot key is split.
+    """
+    values = [name for name in table.columns if name != key]
+    changes = updates.select(key, time, F.struct(time, *ties, *values).alias("_update"))
+    asking = rows.withColumn("_turn", F.xxhash64(*rows.columns))
+    merged = asking.unionByName(changes, allowMissingColumns=True)
+    # Updates have no turn and so come first; the turn also lets equal times fall in several slices.
+    seen = scan(merged, [key], [time, "_turn"], {"_last": running_max(F.col("_update"))})
+    found = lookup(seen.where(F.col("_turn").isNotNull()), table, key)
+    last = F.col("_last")
+    current = [F.when(last.isNull(), F.col(name)).otherwise(last[name]) for name in values]
+    return found.select(*rows.columns, *[value.alias(name) for value, name in zip(current, values)])
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

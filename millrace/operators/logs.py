@@ -1,21 +1,30 @@
 """Compaction, counts and consumer positions over topic records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from heapq import nlargest
+from operator import and_, ge, itemgetter, lt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.functions.times import floor_div
 from millrace.operators.codecs import with_members
-from millrace.operators.joins import broadcast_if_small, key_lookup, lookup
+from millrace.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, key_lookup, lookup
 from millrace.operators.ordered import running_min, running_sum, scan
+from millrace.schemas import as_struct
 from millrace.scratch import materialize
+from millrace.sources.broker import Offsets
 from millrace.sources.topics import PARTITION
 
 # pending_records sums up blocks of this many offsets, and scans this many blocks per task.
 _OFFSETS_PER_BLOCK = 1 << 10
 _BLOCKS_PER_SLICE = 1 << 12
 
+_PARTITIONS_SOUGHT = 200
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``. Each task keeps one row per key before the shuffle."""
@@ -76,19 +85,34 @@ def next_offsets(records: DataFrame, consumer: str, *more: Column) -> DataFrame:
     return partitions.agg((F.max("offset_no") + 1).alias("next_offset"), *more)
 
 
+def stored_offsets(ledger: DataFrame, consumer: str) -> Offsets:
+    """Where ``consumer`` stands in each partition for which the ledger has an offset."""
+    own = ledger.where(F.col("consumer") == consumer).dropna(subset="next_offset")
+    return {(row.topic, row.partition_no): row.next_offset for row in own.collect()}
+
+
 def resume_from_offsets(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
     """The records that ``consumer`` has not read, with their partition's ``start_offset``.
 
     A partition without a stored offset starts at 0.
     """
-    placed = _with_stored_offsets(records, ledger, consumer).fillna({"start_offset": 0})
-    return placed.where(F.col("offset_no") >= F.col("start_offset"))
+    return offset_ranges(records, stored_offsets(ledger, consumer))
+
+
+def offset_ranges(records: DataFrame, starts: Offsets, ends: Offsets | None = None) -> DataFrame:
+    """The records from their partition's ``start_offset`` on, which is added and is 0 by default.
+
+    With ``ends``, only those partitions are kept, up to before that offset. The bounds reach the
+    scan as a filter, so that it skips the files and row groups that lie outside them.
+    """
+    wanted = records if ends is None else _below(records, ends)
+    placed = _with_offsets(wanted.where(_seek_filter(starts, ge)), starts, "start_offset")
+    return placed.fillna({"start_offset": 0}).where(F.col("offset_no") >= F.col("start_offset"))
 
 
 def consumed_records(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
     """The records that lie below a stored offset of ``consumer``."""
-    placed = _with_stored_offsets(records, ledger, consumer)
-    return placed.where(F.col("offset_no") < F.col("start_offset")).drop("start_offset")
+    return _below(records, stored_offsets(ledger, consumer))
 
 
 def pending_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -116,10 +140,32 @@ def pending_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return lags.select(*ledger.columns, "end_offset", "pending", "oldest_pending_ts")
 
 
-def _with_stored_offsets(records: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame:
-    own = ledger.where(F.col("consumer") == consumer)
-    starts = own.select(*PARTITION, F.col("next_offset").alias("start_offset"))
-    return lookup(records, broadcast_if_small(starts), *PARTITION)
+def _below(records: DataFrame, ends: Offsets) -> DataFrame:
+    bounded = _with_offsets(records.where(_seek_filter(ends, lt)), ends, "_end")
+    return bounded.where(F.col("offset_no") < F.col("_end")).drop("_end")
+
+
+def _seek_filter(bounds: Offsets, within: Callable[[Column, int], Column]) -> Column:
+    """A filter that a scan understands, for the partitions with the most to skip.
+
+    It only saves work, so it is kept short: an exact comparison for all partitions follows it.
+    """
+    furthest = nlargest(_PARTITIONS_SOUGHT, bounds.items(), key=itemgetter(1))
+    topic, number, offset = F.col("topic"), F.col("partition_no"), F.col("offset_no")
+    tests = [(topic != t) | (number != n) | within(offset, bound) for (t, n), bound in furthest]
+    # Pairing the tests keeps their tree shallow.
+    while len(tests) > 1:
+        tests = [reduce(and_, tests[first : first + 2]) for first in range(0, len(tests), 2)]
+    return tests[0] if tests else F.lit(True)
+
+
+def _with_offsets(records: DataFrame, offsets: Offsets, name: str) -> DataFrame:
+    schema = as_struct(f"topic string, partition_no bigint, {name} bigint")
+    rows = [dict(zip(schema.names, (*partition, offset))) for partition, offset in offsets.items()]
+    table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    entries = records.sparkSession.createDataFrame(table)
+    is_small = table.nbytes <= BROADCAST_LIMIT_BYTES
+    return lookup(records, F.broadcast(entries) if is_small else entries, *PARTITION)
 
 
 def _offset_blocks(records: DataFrame, readers: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """Sigma clipping: discarding, again and again, the values that lie far from the mean of the rest.
 
-Values shrink to a histogram per key. A histogram of bounded size is clipped inside one task. The
-keys with more distinct values than that stay spread out, and take one aggregation per pass.
+Values shrink to a histogram per key, which stays spread over the cluster. What remains of a key is
+always an interval, so a pass only aggregates the keys that have not settled and narrows their
+bounds.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +14,12 @@ from millrace.operators.joins import lookup
 from millrace.operators.rows import merge_streams
 from millrace.scratch import materialize_table
 
-VALUES_PER_TASK = 20_000
-
-_RESULT_SCHEMA = """
-    readings bigint, kept bigint, passes int, mean double, lowest double, highest double
-"""
-
 # A value exactly at the limit stays, even if floating-point error puts it a hair beyond.
 _LIMIT_TOLERANCE = 1 + 1e-12
 
 
 def clip_outliers(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    deviations: float,
-    max_passes: int,
-    values_per_task: int = VALUES_PER_TASK,
+    df: DataFrame, keys: Sequence[str], value: str, deviations: float, max_passes: int
 ) -> DataFrame:
     """Clip each key's values at ``deviations``, at least 1, population standard deviations.
 
@@ -42,64 +29,10 @@ def clip_outliers(
     """
     if deviations < 1:
         raise ValueError("Under one standard deviation, a pass could discard all values.")
-    limit = deviations * _LIMIT_TOLERANCE
     values = df.select(*keys, F.col(value).cast("double").alias("value")).dropna()
     histograms = materialize_table(values.groupBy(*keys, "value").count())
-    sizes = histograms.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.sum("count").alias("readings")
-    )
-    large = materialize_table(sizes.where(F.col("size") > values_per_task).drop("size"))
-    if large.isEmpty():
-        return _clip_in_tasks(histograms, keys, limit, max_passes)
-    return merge_streams(
-        _clip_in_tasks(lookup(histograms, large, *keys, how="anti"), keys, limit, max_passes),
-        _clip_spread_out(lookup(histograms, large, *keys, how="inner"), keys, limit, max_passes),
-    )
-
-
-def _clip_in_tasks(
-    histograms: DataFrame, keys: Sequence[str], limit: float, max_passes: int
-) -> DataFrame:
-    def clip(batch: pa.Array) -> pa.Array:
-        return _clip_batch(batch, limit, max_passes)
-
-    bins = F.collect_list(F.struct("value", "count"))
-    gathered = histograms.groupBy(*keys).agg(bins.alias("bins"))
-    result = F.arrow_udf(clip, _RESULT_SCHEMA)("bins").alias("result")
-    return gathered.select(*keys, result).select(*keys, "result.*")
-
-
-def _clip_batch(histograms: pa.ListArray, limit: float, max_passes: int) -> pa.StructArray:
-    """Clip all histograms of an Arrow batch at once. A discarded value's count becomes 0."""
-    values, counts = (column.to_numpy() for column in histograms.flatten().flatten())
-    sizes = histograms.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    per_key = partial(np.add.reduceat, indices=starts)
-    readings, passes = per_key(counts), np.zeros(len(sizes), np.int32)
-    for done in range(max_passes + 1):
-        kept = per_key(counts)
-        mean = per_key(counts * values) / kept
-        distance = np.abs(values - mean.repeat(sizes))
-        deviation = np.sqrt(per_key(counts * distance**2) / kept)
-        outlying = (counts > 0) & (distance > limit * deviation.repeat(sizes))
-        if done == max_passes or not outlying.any():
-            break
-        passes += np.logical_or.reduceat(outlying, starts)
-        counts = np.where(outlying, 0, counts)
-    rest = np.where(counts > 0, values, np.nan)
-    extremes = np.fmin.reduceat(rest, starts), np.fmax.reduceat(rest, starts)
-    return pa.StructArray.from_arrays(
-        [readings, kept, passes, mean, *extremes],
-        ["readings", "kept", "passes", "mean", "lowest", "highest"],
-    )
-
-
-def _clip_spread_out(
-    histograms: DataFrame, keys: Sequence[str], limit: float, max_passes: int
-) -> DataFrame:
-    """What remains of a key is always an interval, so a pass only has to narrow its bounds."""
-    remaining = histograms = materialize_table(histograms)
-    reach = limit * F.col("deviation")
+    remaining = histograms.withColumn("readings", F.lit(None).cast("bigint"))
+    reach = deviations * _LIMIT_TOLERANCE * F.col("deviation")
     low, high = F.col("mean") - reach, F.col("mean") + reach
     has_outliers = (F.col("lowest") < low) | (F.col("highest") > high)
     settled = []
@@ -130,4 +63,5 @@ def _summary(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max(value).alias("highest"),
             F.sqrt(variance).alias("deviation"),
         )
+        .withColumn("readings", F.coalesce("readings", "kept"))
     )

@@ -24,6 +24,14 @@ def route_by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return _routed(df, F.pmod(number, F.lit(partitions)))
 
 
+def route_by_key_hash(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Route as message clients do by default, by the low 31 bits of the key's MurmurHash2.
+
+    A null key is refused.
+    """
+    return _routed(df, murmur2(F.col(key)).bitwiseAND(0x7FFFFFFF) % partitions)
+
+
 def route_by_suffix(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Route by the integer after the key's last dot; to 0 if no dot follows its first character.
 

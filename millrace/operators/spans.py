@@ -1,58 +1,33 @@
 """Spans of activity: runs of a key's times in which no pause is longer than a gap."""
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import NamedTuple
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from millrace.schemas import as_struct
+from millrace.functions.times import floor_div
 
 SPAN_SCHEMA = "since bigint, until bigint, records bigint"
 
-# local_spans sorts this many Arrow batches at a time, half a million rows by default.
-_BATCHES_PER_SORT = 50
-
-
-class Span(NamedTuple):
-    """The first time, the last time and the number of records of a span."""
-
-    since: int
-    until: int
-    records: int
-
 
-def merge_spans(spans: Iterable[Span], gap: int) -> list[Span]:
-    """The spans in time order, with those that overlap or lie within ``gap`` joined."""
-    merged: list[Span] = []
-    for span in sorted(spans):
-        if merged and span.since - merged[-1].until <= gap:
-            last = merged.pop()
-            span = Span(last.since, max(last.until, span.until), last.records + span.records)
-        merged.append(span)
-    return merged
+def activity_spans(
+    df: DataFrame, key: str, time: str, gap: int, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each key's spans, with their first and last ``time``, joined with any ``earlier`` spans.
 
-
-def local_spans(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
-    """Shrink each task's rows to the columns of :class:`Span` per non-null key, without a shuffle.
-
-    This is the map-side half of finding spans, and works on streams. A hot key leaves a task as a
-    few rows, which :func:`merge_spans` joins with those of other tasks.
+    No pause inside a period as long as the gap can end a span. Rows therefore shrink to one per key
+    and period before the shuffle, which bounds what even the busiest key brings to its task.
     """
-    rows = df.select(key, time).dropna()
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_SORT)):
-            table = pa.Table.from_batches(chunk)
-            keys = table[key].combine_chunks().dictionary_encode()
-            codes, times = keys.indices.to_numpy(), table[time].to_numpy()
-            in_order = np.lexsort((times, codes))
-            codes, times = codes[in_order], times[in_order]
-            starts = np.flatnonzero(np.r_[True, (np.diff(codes) != 0) | (np.diff(times) > gap)])
-            ends = np.r_[starts[1:], len(times)]
-            columns = keys.dictionary.take(codes[starts]), times[starts], times[ends - 1]
-            yield pa.record_batch([*columns, ends - starts], [key, *Span._fields])
-
-    return rows.mapInArrow(shrink, as_struct(rows.select(key).schema, SPAN_SCHEMA))
+    periods = df.groupBy(key, floor_div(F.col(time), gap + 1).alias("_period")).agg(
+        F.min(time).alias("since"), F.max(time).alias("until"), F.count("*").alias("records")
+    )
+    parts = periods.drop("_period")
+    parts = parts if earlier is None else parts.unionByName(earlier)
+    history = Window.partitionBy(key).orderBy("since")
+    reached = F.max("until").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("_starts", F.col("since") - reached > gap)
+    numbered = marked.withColumn("_span", F.count_if("_starts").over(history))
+    spans = numbered.groupBy(key, "_span").agg(
+        F.min("since").alias("since"),
+        F.max("until").alias("until"),
+        F.sum("records").alias("records"),
+    )
+    return spans.drop("_span")

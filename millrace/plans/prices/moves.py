@@ -1,10 +1,12 @@
 """Counts of sizeable price moves per symbol and day: an example of a user's ordered fold."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_text
-from millrace.functions.times import DAY_MS, FIRST_MS, LAST_MS, utc_date
+from millrace.functions.times import DAY_MS, FIRST_MS, LAST_MS, utc_date, window_start
 from millrace.operators.folds import Fold, fold_by_key
 from millrace.operators.logs import latest_by_key
 from millrace.operators.rows import as_records
@@ -12,29 +14,43 @@ from millrace.operators.windows import WINDOW_START
 from millrace.plans.prices.quotes import PRICES_TOPIC, priced_quotes, read_finite_prices
 from millrace.sources.tables import TOPIC_LOG
 from millrace.sources.topics import ARRIVAL_ORDER
-from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.streaming.carry import Keyed, StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
 
 MOVES_TOPIC = "price-moves"
 MOVE_SHARE = 0.01
 
 _DAY_KEY = ("symbol", WINDOW_START)
+_STRETCH = 64
 
 
-def count_move(state: tuple, price: float) -> tuple:
-    """The first price is the anchor. One over a percent from it is a move and the new anchor."""
+def count_moves(state: tuple, prices: pa.Array) -> tuple:
+    """The first price is the anchor. One over a percent from it is a move and the new anchor.
+
+    A stretch whose extremes are both near the anchor holds no move and is skipped whole.
+    """
     quotes, rises, falls, anchor = state
-    if anchor is None:
-        return quotes + 1, rises, falls, price
-    if abs(price - anchor) <= MOVE_SHARE * abs(anchor):
-        return quotes + 1, rises, falls, anchor
-    return quotes + 1, rises + (price > anchor), falls + (price < anchor), price
+    values = prices.to_numpy()
+    anchor = float(values[0]) if anchor is None else anchor
+    starts = np.arange(0, len(values), _STRETCH)
+    lows, highs = (pick.reduceat(values, starts).tolist() for pick in (np.minimum, np.maximum))
+    for start, low, high in zip(starts.tolist(), lows, highs):
+        if _is_near(low, anchor) and _is_near(high, anchor):
+            continue
+        for price in values[start : start + _STRETCH].tolist():
+            if not _is_near(price, anchor):
+                rises, falls, anchor = rises + (price > anchor), falls + (price < anchor), price
+    return quotes + len(values), rises, falls, anchor
+
+
+def _is_near(price: float, anchor: float) -> bool:
+    return abs(price - anchor) <= MOVE_SHARE * abs(anchor)
 
 
 MOVES = Fold(
     values=["price"],
     start=(0, 0, 0, None),
-    step=count_move,
+    step=count_moves,
     state_schema="quotes bigint, rises bigint, falls bigint, anchor double",
 )
 
@@ -46,16 +62,17 @@ def start_price_moves(run: StreamRun, topic: str = PRICES_TOPIC) -> StreamJob:
     """
 
     def step(quotes: DataFrame, carried: Tables) -> StepResult:
-        window, before = ("quoted_ms", DAY_MS), carried["days"]
-        days = fold_by_key(quotes, ["symbol"], ARRIVAL_ORDER, MOVES, window, earlier=before)
-        changed = days.join(before, [*_DAY_KEY, "quotes"], "left_anti")
+        day = window_start(F.col("quoted_ms"), DAY_MS).alias(WINDOW_START)
+        touched = quotes.select("symbol", day).distinct()
+        before = carried["days"].join(touched, list(_DAY_KEY), "left_semi")
+        days = fold_by_key(quotes, ["symbol"], ARRIVAL_ORDER, MOVES, ("quoted_ms", DAY_MS), before)
         key, body = F.concat_ws("@", *_DAY_KEY), json_text(F.struct(*days.columns))
-        return StepResult(as_records(changed, MOVES_TOPIC, key, body), {"days": days}, shared=days)
+        return StepResult(as_records(days, MOVES_TOPIC, key, body), {"days": days}, shared=[days])
 
     dated = priced_quotes(run.records(topic)).where(F.col("quoted_ms").between(FIRST_MS, LAST_MS))
     quotes = dated.select(*ARRIVAL_ORDER, "symbol", "price", "quoted_ms")
     schema = f"symbol string, {WINDOW_START} bigint, {MOVES.state_schema}"
-    job = carry_sink(quotes, run, step, schema, {"days": schema})
+    job = carry_sink(quotes, run, step, schema, {"days": Keyed(schema, _DAY_KEY)})
     return job.viewed(lambda updates: _by_day(latest_by_key(updates, _DAY_KEY, ["quotes"])))
 
 

@@ -5,30 +5,36 @@ last readings are close in time, and each pair is charged its difference in degr
 milliseconds since the sensor's previous pair.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import HOUR_MS, floor_div, utc_date
+from millrace.functions.times import HOUR_MS, floor_div, utc_date, window_start
 from millrace.operators.joins import interval_join, interval_summary, lookup
 from millrace.operators.lateness import drop_late
 from millrace.operators.ordered import time_weighted_sum
 from millrace.operators.rows import as_records, format_report
-from millrace.operators.windows import WINDOW_START, tumbling, with_watermark
-from millrace.plans.sensors.ingest import start_quarantine
+from millrace.operators.windows import WINDOW_START, combine_stats, final_windows, tumbling_stats
 from millrace.plans.sensors.readings import (
     DEFAULTS,
     INDOOR,
     OUTDOOR,
     SensorSettings,
     decode_readings,
+    decode_with_rejects,
+    late_records,
     read_records,
     replay,
 )
+from millrace.plans.sensors.windows import WINDOW_SCHEMA
 from millrace.scratch import materialize_table, scratch_folder
 from millrace.sources.store import Store
 from millrace.sources.tables import TEMPERATURE_LOG, table_path
-from millrace.sources.topics import POSITION, Log, of_topics, topic_scan
-from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.sources.topics import POSITION, QUARANTINE, Log, of_topics, topic_scan, with_source
+from millrace.streaming.carry import Keyed, StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 
 BILLS_TOPIC = "heating-bills"
@@ -41,49 +47,40 @@ BILL_SCHEMA = """
 BILL_LINE = "SENSOR-ID: %12s -> CONSUMED HEATING POWER:%9.5f, Time: %d"
 
 _WINDOW_STARTS = ("indoor_start_ms", "outdoor_start_ms")
+_WINDOWS_SCHEMA = f"topic string, {WINDOW_SCHEMA}"
 _BALANCE_SCHEMA = "sensor string, ts_ms bigint, bill double"
 
 
 def window_pairs(
     indoor: DataFrame, outdoor: DataFrame, settings: SensorSettings = DEFAULTS, signed: bool = False
 ) -> DataFrame:
-    """Pair each sensor's indoor and outdoor windows, from tables or streams of readings.
+    """Pair each sensor's indoor and outdoor windows, from two tables of readings.
 
     A pair has the later of its two times and the ``difference`` of its means. Unless ``signed``,
     a room that is colder than the outdoors has a difference of 0.
     """
-    pairs = interval_join(
-        _window_means(indoor, "indoor", settings),
-        _window_means(outdoor, "outdoor", settings),
-        ["sensor"],
-        "indoor_ms",
-        "outdoor_ms",
-        settings.within_ms,
-        event_time_slack_ms=settings.window_ms,
-    )
-    difference = F.col("indoor_mean") - F.col("outdoor_mean")
-    return pairs.select(
-        "sensor",
-        *_WINDOW_STARTS,
-        F.greatest("indoor_ms", "outdoor_ms").alias("ts_ms"),
-        (difference if signed else F.greatest(difference, F.lit(0.0))).alias("difference"),
-    )
+    return _paired(_windows(indoor, settings), _windows(outdoor, settings), settings, signed)
 
 
-def running_bills(pairs: DataFrame) -> DataFrame:
-    """Add each pair's ``charge`` and the sensor's ``bill`` so far, in degree-milliseconds.
+def running_bills(pairs: DataFrame, keys: Sequence[str] = ("sensor",)) -> DataFrame:
+    """Add each pair's ``charge`` and the ``bill`` so far of its ``keys``, in degree-milliseconds.
 
     However much a sensor sends, it has only so many windows an hour, so hours make small slices.
     """
     hour = floor_div(F.col("ts_ms"), HOUR_MS)
-    summed = time_weighted_sum(pairs, ["sensor"], "difference", "ts_ms", _WINDOW_STARTS, hour)
+    summed = time_weighted_sum(pairs, keys, "difference", "ts_ms", _WINDOW_STARTS, hour)
     return summed.withColumnsRenamed({"amount": "charge", "total": "bill"}).drop("first_time")
 
 
-def heating_bills(records: DataFrame, settings: SensorSettings = DEFAULTS) -> DataFrame:
-    """The running bills of stored records, counting all windows and late readings too."""
+def heating_pairs(records: DataFrame, settings: SensorSettings = DEFAULTS) -> DataFrame:
+    """The pairs of stored records, counting all windows and late readings too."""
     sides = [decode_readings(of_topics(records, topic), settings) for topic in (INDOOR, OUTDOOR)]
-    return running_bills(window_pairs(*sides, settings))
+    return window_pairs(*sides, settings)
+
+
+def heating_bills(records: DataFrame, settings: SensorSettings = DEFAULTS) -> DataFrame:
+    """The running bills of all :func:`heating_pairs`."""
+    return running_bills(heating_pairs(records, settings))
 
 
 def start_heating_bills(
@@ -91,16 +88,20 @@ def start_heating_bills(
 ) -> StreamJob:
     """Publish a sensor's bill, exactly once, for each pair of windows that both topics have passed.
 
-    Open windows and those waiting for a partner lie in Spark's state, and each sensor's last bill
-    is carried from batch to batch. Bills go to the log ``bills`` under the output, and records that
-    cannot be decoded to the log ``rejects``.
+    Open windows and those that may still find a partner are carried from batch to batch, and a
+    sensor's last bill is stored when it changes. Each body is parsed once. The output log also
+    takes the records that cannot be decoded, and the readings that came for a closed window, each
+    in a topic of their own.
     """
-    sides = [decode_readings(run.records(topic), settings) for topic in (INDOOR, OUTDOOR)]
-    sides = [with_watermark(side, "ts_ms", settings.grace_ms) for side in sides]
-    pairs = window_pairs(*sides, settings, signed)
-    carried = {"balances": _BALANCE_SCHEMA}
-    bills = carry_sink(pairs, run.part("bills"), _bill_batch, BILL_SCHEMA, carried)
-    return bills.alongside(start_quarantine(run.part("rejects")))
+    job = carry_sink(
+        decode_with_rejects(run.records(INDOOR, OUTDOOR), settings),
+        run,
+        partial(_bill_batch, settings, signed),
+        f"topic string, {BILL_SCHEMA}",
+        {"windows": _WINDOWS_SCHEMA, "balances": Keyed(_BALANCE_SCHEMA, ["sensor"])},
+        output=OutputLog(run, ["ts_ms", *_WINDOW_STARTS, "source"]),
+    )
+    return job.viewed(lambda output: of_topics(output, BILLS_TOPIC).drop("topic"))
 
 
 def replay_signed_bills(
@@ -125,18 +126,25 @@ def write_daily_statements(
 ) -> DataFrame:
     """Write each sensor's degree-hours and balance per UTC day, and return all stored days.
 
-    The days that ``records`` cover replace the same days of earlier runs; other days stay.
+    The days that ``records`` cover replace the same days of earlier runs. A stored day remembers
+    its first and last pair, so the time between two days is charged and the balance carried on
+    whichever runs wrote them. Days after a replaced one are brought up to date; earlier ones stay.
     """
-    statements = (
-        heating_bills(records, settings)
-        .groupBy("sensor", utc_date(F.col("ts_ms")).alias("bill_day"))
-        .agg(
-            F.count("*").alias("pairs"),
-            (F.sum("charge") / HOUR_MS).alias("degree_hours"),
-            (F.max("bill") / HOUR_MS).alias("balance"),
-        )
-    )
-    return Store(records.sparkSession, output).replace_partitions(statements, "bill_day")
+    store = Store(records.sparkSession, output)
+    covered = materialize_table(_days(heating_pairs(records, settings)))
+    dates = [date for (date,) in covered.select(F.unix_date("bill_day")).distinct().collect()]
+    stored = store.read_partitions(covered.schema, "bill_day")
+    days = covered.unionByName(stored.where(~F.unix_date("bill_day").isin(dates)))
+
+    history = Window.partitionBy("sensor").orderBy("first_ms")
+    pause = F.col("first_ms").cast("double") - F.lag("last_ms").over(history)
+    overnight = F.coalesce(F.col("first_difference") * pause, F.lit(0.0))
+    days = days.withColumn("degree_hours", (overnight + F.col("later_charges")) / HOUR_MS)
+    days = days.withColumn("balance", F.sum("degree_hours").over(history))
+    first_date = F.lit(min((date for date in dates if date is not None), default=None))
+    unchanged = F.coalesce(F.unix_date("bill_day") < first_date, F.lit(not dates))
+    written = store.replace_partitions(days.where(~unchanged), "bill_day")
+    return written.select("sensor", "bill_day", "pairs", "degree_hours", "balance")
 
 
 def outdoor_matches(records: DataFrame, settings: SensorSettings = DEFAULTS) -> DataFrame:
@@ -178,27 +186,93 @@ def reading_outdoor_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return outdoor_matches(read_records(spark, data_dir))
 
 
-def _window_means(readings: DataFrame, side: str, settings: SensorSettings) -> DataFrame:
-    summary = F.avg("value").alias(f"{side}_mean"), F.max("ts_ms").alias(f"{side}_ms")
-    means = tumbling(readings, ["sensor"], "ts_ms", settings.window_ms, *summary)
-    return means.withColumnRenamed(WINDOW_START, f"{side}_start_ms")
+def _windows(readings: DataFrame, settings: SensorSettings, *more_keys: str) -> DataFrame:
+    return tumbling_stats(readings, ["sensor", *more_keys], "value", "ts_ms", settings.window_ms)
 
 
-def _bill_batch(pairs: DataFrame, carried: Tables) -> StepResult:
-    """Continue the bills. Windows close in time order, so no pair precedes an earlier batch's.
+def _paired(
+    indoor: DataFrame, outdoor: DataFrame, settings: SensorSettings, signed: bool
+) -> DataFrame:
+    sides = [
+        windows.select("sensor", WINDOW_START, "mean", "last_ms").toDF(
+            "sensor", f"{side}_start_ms", f"{side}_mean", f"{side}_ms"
+        )
+        for side, windows in {"indoor": indoor, "outdoor": outdoor}.items()
+    ]
+    pairs = interval_join(*sides, ["sensor"], "indoor_ms", "outdoor_ms", settings.within_ms)
+    difference = F.col("indoor_mean") - F.col("outdoor_mean")
+    return pairs.select(
+        "sensor",
+        *_WINDOW_STARTS,
+        F.greatest("indoor_ms", "outdoor_ms").alias("ts_ms"),
+        (difference if signed else F.greatest(difference, F.lit(0.0))).alias("difference"),
+    )
 
-    A sensor's last bill joins its new pairs as a row without a difference, which sets the clock.
-    """
-    balances = carried["balances"]
-    rows = pairs.unionByName(balances.drop("bill"), allowMissingColumns=True)
-    opening = balances.select("sensor", F.col("bill").alias("_opening"))
-    bills = lookup(running_bills(rows), opening, "sensor").select(
-        *pairs.columns, (F.coalesce("_opening", F.lit(0.0)) + F.col("bill")).alias("bill")
+
+def _days(pairs: DataFrame) -> DataFrame:
+    """What a sensor's day amounts to on its own: its first and last pair, and the later charges."""
+    key = ["sensor", "bill_day"]
+    bills = running_bills(pairs.withColumn("bill_day", utc_date(F.col("ts_ms"))), key)
+    return bills.groupBy(*key).agg(
+        F.count("*").alias("pairs"),
+        F.min("ts_ms").alias("first_ms"),
+        F.min_by("difference", F.struct("ts_ms", *_WINDOW_STARTS)).alias("first_difference"),
+        F.max("ts_ms").alias("last_ms"),
+        F.sum("charge").alias("later_charges"),
     )
-    lines = format_report(bills.dropna(subset="difference"), BILL_LINE, "sensor", "bill", "ts_ms")
+
+
+def _bill_batch(
+    settings: SensorSettings, signed: bool, batch: DataFrame, carried: Tables
+) -> StepResult:
+    """Bill the pairs whose later window this batch closes, which follow all earlier pairs."""
+    size_ms, readings = settings.window_ms, batch.where(F.col("reject").isNull())
+    before, now = _closing_times(readings, carried["windows"], settings.grace_ms)
+    readings = readings.withColumn(WINDOW_START, window_start(F.col("ts_ms"), size_ms))
+    late, timely = final_windows(readings, size_ms, before)
+    parts = _windows(timely, settings, "topic").unionByName(carried["windows"])
+    windows = combine_stats(parts, ["sensor", "topic"])
+
+    closed, _ = final_windows(windows, size_ms, now)
+    pairs = _paired(of_topics(closed, INDOOR), of_topics(closed, OUTDOOR), settings, signed)
+    pairs = pairs.withColumn(WINDOW_START, F.greatest(*_WINDOW_STARTS))
+    _, due = final_windows(pairs, size_ms, before)
+    balances = carried["balances"].join(closed.select("sensor").distinct(), "sensor", "left_semi")
+    bills = _continued(due.drop(WINDOW_START), balances)
+    lines = format_report(bills, BILL_LINE, "sensor", "bill", "ts_ms")
+    updates = as_records(lines, BILLS_TOPIC, F.col("sensor"), F.col("line")).drop("line")
+
+    rejects = with_source(batch.where(F.col("reject").isNotNull()))
+    rejects = as_records(rejects, QUARANTINE, F.col("sensor"), F.col("reject.msg_body"))
+    aside = late_records(late)
+    aside = aside.unionByName(rejects.select(*aside.columns))
     last = F.max("ts_ms").alias("ts_ms"), F.max_by("bill", "ts_ms").alias("bill")
+    _, needed = final_windows(windows, 2 * size_ms + settings.within_ms, now)
     return StepResult(
-        as_records(lines, BILLS_TOPIC, F.col("sensor"), F.col("line")).drop("line"),
-        {"balances": bills.groupBy("sensor").agg(*last)},
-        shared=bills,
+        updates.unionByName(aside, allowMissingColumns=True),
+        {"windows": needed, "balances": bills.groupBy("sensor").agg(*last)},
+        shared=[windows, bills],
     )
+
+
+def _closing_times(readings: DataFrame, windows: DataFrame, grace_ms: int) -> list[int | None]:
+    """The time that both topics had passed by the grace, before and after these ``readings``.
+
+    A topic's newest window is always still open, so the carried windows know how far it had come.
+    """
+    times = readings.unionByName(windows, allowMissingColumns=True).groupBy("topic")
+    reached = times.agg(F.max("last_ms"), F.greatest(F.max("last_ms"), F.max("ts_ms"))).collect()
+    by_moment = [[row[moment] for row in reached if row[moment] is not None] for moment in (1, 2)]
+    return [min(times) - grace_ms if len(times) == 2 else None for times in by_moment]
+
+
+def _continued(pairs: DataFrame, balances: DataFrame) -> DataFrame:
+    """The bills of new pairs, going on from their sensors' last ones.
+
+    A last bill joins the pairs as a row without a difference, which sets the clock.
+    """
+    rows = pairs.unionByName(balances.drop("bill"), allowMissingColumns=True)
+    opening = balances.select("sensor", F.col("bill").alias("_opening"))
+    bills = lookup(running_bills(rows), opening, "sensor").dropna(subset="difference")
+    bill = F.coalesce("_opening", F.lit(0.0)) + F.col("bill")
+    return bills.select(*pairs.columns, bill.alias("bill"))

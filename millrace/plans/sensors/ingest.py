@@ -20,9 +20,15 @@ from millrace.plans.sensors.readings import (
 )
 from millrace.sources.store import Store
 from millrace.sources.tables import TEMPERATURE_LOG, table_path
-from millrace.sources.topics import COORDINATES, POSITION, QUARANTINE, partition_scan, with_source
+from millrace.sources.topics import (
+    COORDINATES,
+    POSITION,
+    SENDING_ORDER,
+    partition_scan,
+    with_source,
+)
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import Failure, callback_sink, results_sink, table_sink, topic_sink
+from millrace.streaming.sinks import Failure, callback_sink, results_sink, table_sink
 from millrace.streaming.state import first_occurrences
 
 VALID_TOPIC = "valid-temperature"
@@ -49,32 +55,28 @@ def start_ingest(run: StreamRun) -> StreamJob:
     return table_sink(rows, run, "status")
 
 
-def start_quarantine(run: StreamRun) -> StreamJob:
-    """Copy the records that do not fit the reading schema to the quarantine topic."""
-    records = with_source(run.records(INDOOR, OUTDOOR))
-    undecodable = with_members(records, MEASUREMENT_SCHEMA).where(~F.col("decoded"))
-    rejects = undecodable.withColumn("topic", F.lit(QUARANTINE))
-    return topic_sink(rejects.select(*records.columns), run)
-
-
 def start_plausibility_filter(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
-    """Merge the indoor and outdoor records with a plausible value into one topic, unchanged."""
+    """Merge the indoor and outdoor records with a plausible value into one topic.
+
+    Keys and bodies are unchanged. Each record gets a new place and names its old one as ``source``.
+    """
     records = with_source(run.records(INDOOR, OUTDOOR))
     parsed = with_members(records, MEASUREMENT_SCHEMA)
     plausible = range_filter(parsed, "body.value", settings.low, settings.high)
     merged = plausible.withColumn("topic", F.lit(VALID_TOPIC))
-    return topic_sink(merged.select(*records.columns), run)
+    return results_sink(merged.select(*records.columns), run, order=SENDING_ORDER)
 
 
 def start_dedupe(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
     """Pass on one of all the readings that are equal in topic, key and body.
 
-    Producers that retry leave such copies, at any distance, so the job never forgets a reading.
+    Producers that retry leave such copies, at any distance, so the job keeps a digest of
+    every reading for ever.
     """
     readings = decode_readings(run.records(), settings, "msg_key", "msg_body", "record_ts")
     identity = ["topic", "msg_key", "msg_body"]
     firsts = first_occurrences(readings.select(*identity, *POSITION, "record_ts"), identity)
-    return results_sink(with_source(firsts), run, "update")
+    return results_sink(with_source(firsts), run, order=SENDING_ORDER)
 
 
 def deliver_readings(
@@ -105,7 +107,8 @@ def valid_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible indoor and outdoor records, merged, with where each came from."""
     merged = start_plausibility_filter(replay(spark, data_dir)).finish()
     source_topic = F.col("source.topic").alias("source_topic")
-    return merged.select(source_topic, *POSITION, "msg_key", "msg_body")
+    place = "source.partition_no", "source.offset_no"
+    return merged.select(source_topic, *place, "msg_key", "msg_body")
 
 
 def reading_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:

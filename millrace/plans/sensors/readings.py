@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.json_values import json_text
+from millrace.functions.numbers import strictly_between
 from millrace.operators.codecs import with_members
-from millrace.operators.rows import range_filter
 from millrace.sources.tables import TEMPERATURE_LOG, read_topics
-from millrace.sources.topics import COORDINATES
+from millrace.sources.topics import COORDINATES, LATE
 from millrace.streaming.run import StreamRun
 
 INDOOR, OUTDOOR = "temperature", "external-temperature"
@@ -45,15 +46,28 @@ def decode_readings(
     Gives their coordinates, ``sensor``, ``value`` and ``ts_ms``, and the columns named in ``keep``.
     """
     parsed = with_members(records.where(F.col("msg_key").isNotNull()), MEASUREMENT_SCHEMA)
-    readings = parsed.select(
-        *COORDINATES,
-        F.col("msg_key").alias("sensor"),
-        F.col("body.value").alias("value"),
-        F.col("body.timestamp").alias("ts_ms"),
+    return _measured(parsed, *keep).where(_is_reading(settings))
+
+
+def decode_with_rejects(records: DataFrame, settings: SensorSettings = DEFAULTS) -> DataFrame:
+    """:func:`decode_readings` and, from the same parse, the records that do not fit the schema.
+
+    Only those have a ``reject``, a struct of their ``msg_body``.
+    """
+    reject = F.when(~F.col("decoded"), F.struct("msg_body")).alias("reject")
+    rows = _measured(with_members(records, MEASUREMENT_SCHEMA), reject)
+    return rows.where(_is_reading(settings) | F.col("reject").isNotNull())
+
+
+def late_records(readings: DataFrame, *keep: Column | str) -> DataFrame:
+    """Readings as records of the topic for late ones, each with its ``source``."""
+    return readings.select(
+        F.lit(LATE).alias("topic"),
+        F.col("sensor").alias("msg_key"),
+        json_text(F.struct("value", F.col("ts_ms").alias("timestamp"))).alias("msg_body"),
+        F.struct(*COORDINATES).alias("source"),
         *keep,
     )
-    timed = readings.where(F.col("ts_ms").isNotNull())
-    return range_filter(timed, "value", settings.low, settings.high)
 
 
 def read_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
@@ -64,3 +78,18 @@ def read_records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 def replay(spark: SparkSession, data_dir: str) -> StreamRun:
     """A one-off run that reads a data folder's temperature log as a stream."""
     return StreamRun.over_table(spark, data_dir, TEMPERATURE_LOG)
+
+
+def _measured(parsed: DataFrame, *more: Column | str) -> DataFrame:
+    return parsed.select(
+        *COORDINATES,
+        F.col("msg_key").alias("sensor"),
+        F.col("body.value").alias("value"),
+        F.col("body.timestamp").alias("ts_ms"),
+        *more,
+    )
+
+
+def _is_reading(settings: SensorSettings) -> Column:
+    plausible = strictly_between(F.col("value"), settings.low, settings.high)
+    return F.col("sensor").isNotNull() & F.col("ts_ms").isNotNull() & plausible

@@ -1,60 +1,46 @@
-"""Alerts for sensors that have stopped sending, from a keyed processor with state and timers."""
+"""Alerts for sensors that have stopped sending."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import floor_div
-from millrace.operators.spans import SPAN_SCHEMA, Span, local_spans, merge_spans
+from millrace.functions.json_values import json_text
+from millrace.operators.rows import as_records
+from millrace.operators.spans import SPAN_SCHEMA, activity_spans
 from millrace.plans.sensors.readings import replay
+from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import table_sink
-from millrace.streaming.state import Transition, process_with_state
-
-
-@dataclass(frozen=True)
-class SilenceWatch:
-    """Holds a sensor's spans of activity and emits each once ``silence_us`` have followed it."""
-
-    silence_us: int
-
-    state_schema = "spans array<array<bigint>>"
-    output_schema = SPAN_SCHEMA
 
-    def on_rows(self, state: tuple | None, rows: Sequence[Row]) -> Transition:
-        arrived = [Span(row.since, row.until, row.records) for row in rows]
-        return Transition(_state_of(merge_spans(_spans_of(state) + arrived, self.silence_us)))
-
-    def on_time(self, state: tuple, now_ms: int) -> Transition:
-        spans = _spans_of(state)
-        ended = [span for span in spans if span.until + self.silence_us < now_ms * 1000]
-        return Transition(_state_of(spans[len(ended) :]), ended)
-
-    def timer_ms(self, state: tuple) -> int:
-        return (_spans_of(state)[0].until + self.silence_us) // 1000
+ALERTS_TOPIC = "silent-sensors"
+ALERT_SCHEMA = "sensor string, last_seen timestamp, active_since timestamp, records bigint"
 
 
 def start_silence_alerts(run: StreamRun, silence_ms: int = 60_000, grace_ms: int = 0) -> StreamJob:
-    """Write one alert whenever a sensor has sent nothing for longer than ``silence_ms``.
+    """Publish one alert whenever a sensor has sent nothing for longer than ``silence_ms``.
 
-    Time is when records were appended, and it moves on with the records of all sensors. An alert
-    says when the sensor was last seen, since when it had been active and how much it sent.
+    Time is when records were appended, to the microsecond. It moves on with the records of all
+    sensors, less ``grace_ms``, and records from before it are ignored. An alert says when the
+    sensor was last seen, since when it had been active and how much it sent. Only the spans of
+    sensors that are still active are carried.
     """
-    watch = SilenceWatch(silence_ms * 1000)
-    activity = run.records().select(
+    silence_us = silence_ms * 1000
+
+    def step(activity: DataFrame, carried: Tables) -> StepResult:
+        times = activity.unionByName(carried["active"], allowMissingColumns=True)
+        newest = F.max("until"), F.greatest(F.max("until"), F.max("time_us"))
+        before, now = times.agg(*[time - grace_ms * 1000 for time in newest]).first()
+        timely = activity if before is None else activity.where(F.col("time_us") >= before)
+        spans = activity_spans(timely, "sensor", "time_us", silence_us, carried["active"])
+        silent = F.col("until") + silence_us < now
+        return StepResult(_alerts(spans.where(silent)), {"active": spans.where(~silent)}, [spans])
+
+    keyed = run.records().dropna(subset="msg_key")
+    activity = keyed.select(
         F.col("msg_key").alias("sensor"), F.unix_micros("record_ts").alias("time_us")
     )
-    spans = local_spans(activity, "sensor", "time_us", watch.silence_us)
-    spans = spans.withColumn("until_ms", floor_div(F.col("until"), 1000))
-    alerts = process_with_state(spans, ["sensor"], "until_ms", watch, grace_ms).select(
-        "sensor",
-        F.timestamp_micros("until").alias("last_seen"),
-        F.timestamp_micros("since").alias("active_since"),
-        "records",
-    )
-    return table_sink(alerts, run)
+    carried = {"active": f"sensor string, {SPAN_SCHEMA}"}
+    output = OutputLog(run, ["last_seen", "sensor"])
+    return carry_sink(activity, run, step, ALERT_SCHEMA, carried, output=output)
 
 
 def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +48,11 @@ def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_silence_alerts(replay(spark, data_dir)).finish()
 
 
-def _state_of(spans: Sequence[Span]) -> tuple | None:
-    return ([list(span) for span in spans],) if spans else None
-
-
-def _spans_of(state: tuple | None) -> list[Span]:
-    return [Span(*numbers) for numbers in state[0]] if state else []
+def _alerts(spans: DataFrame) -> DataFrame:
+    alerts = spans.select(
+        "sensor",
+        F.timestamp_micros("until").alias("last_seen"),
+        F.timestamp_micros("since").alias("active_since"),
+        "records",
+    )
+    return as_records(alerts, ALERTS_TOPIC, F.col("sensor"), json_text(F.struct(*alerts.columns)))

@@ -23,8 +23,9 @@ from millrace.plans.sensors.readings import (
 )
 from millrace.scratch import materialize_table, scratch_folder
 from millrace.sources.store import Store
-from millrace.sources.topics import COORDINATES, SOURCE_SCHEMA, with_source
+from millrace.sources.topics import COORDINATES, SENDING_ORDER, SOURCE_SCHEMA, with_source
 from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 
 CANDIDATE_GRACES_MS = (0, 1_000, 5_000, 60_000, 3_600_000)
@@ -84,7 +85,8 @@ def start_event_timing(run: StreamRun) -> StreamJob:
 
     records = _with_own_time(with_source(run.records()))
     schema = f"{SOURCE_SCHEMA}, event_ms bigint, time_source string"
-    return carry_sink(records, run, step, schema, {"clocks": CLOCK_SCHEMA})
+    output = OutputLog(run, SENDING_ORDER)
+    return carry_sink(records, run, step, schema, {"clocks": CLOCK_SCHEMA}, output=output)
 
 
 def reading_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

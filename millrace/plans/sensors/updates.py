@@ -26,6 +26,7 @@ from millrace.plans.words.counts import start_running_word_count
 from millrace.sources.tables import TOPIC_LOG
 from millrace.sources.topics import POSITION, RECORD_SCHEMA
 from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 
 UPDATES_TOPIC = "window-updates"
@@ -53,7 +54,8 @@ def start_window_updates(run: StreamRun, settings: SensorSettings = DEFAULTS) ->
         )
 
     readings = decode_readings(run.records(INDOOR), settings, "record_ts")
-    return carry_sink(readings, run, step, _UPDATE_SCHEMA, {"open": WINDOW_SCHEMA})
+    output = OutputLog(run, ["record_ts", "readings"])
+    return carry_sink(readings, run, step, _UPDATE_SCHEMA, {"open": WINDOW_SCHEMA}, output=output)
 
 
 def aggregate_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:

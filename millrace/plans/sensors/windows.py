@@ -32,7 +32,7 @@ from millrace.plans.sensors.readings import (
     decode_readings,
     replay,
 )
-from millrace.sources.topics import of_topics, topic_or_quarantine, topic_scan
+from millrace.sources.topics import of_topics, topic_or_quarantine
 from millrace.streaming.carry import StepResult, Tables, carry_sink
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import changelog_sink, results_sink
@@ -93,24 +93,23 @@ def start_labelled_window_stats(run: StreamRun, settings: SensorSettings = DEFAU
     return results_sink(records, run)
 
 
-def start_final_window_stats(
-    run: StreamRun, settings: SensorSettings = DEFAULTS, partitions: int | None = None
-) -> StreamJob:
+def start_final_window_stats(run: StreamRun, settings: SensorSettings = DEFAULTS) -> StreamJob:
     """Publish each indoor window once, without the readings that were late in their partition.
 
-    Lateness is judged record by record, so the cuts between batches do not matter. A window is
-    held until all of the topic's ``partitions``, by default those the source has now, have passed
-    its end. When the input ends, one partition is enough. Should a lagging partition bring more
-    for such a window in a later run, that part goes to quarantine instead of revising the window.
+    Lateness is judged record by record. Windows are published whenever the job has worked off what
+    its source held, so the cuts between batches do not matter. A window is then closed if any
+    reading has passed its end by the grace: no partition is waited for, and an idle one holds
+    nothing back. Should a lagging partition later bring more for a published window, that part goes
+    to quarantine instead of revising the window.
     """
-    closer = _WindowCloser(settings, partitions or _partitions_to_await(run))
+    closer = _WindowCloser(settings)
     job = carry_sink(
         decode_readings(run.records(INDOOR), settings),
         run,
         closer.take_batch,
         f"topic string, {WINDOW_SCHEMA}",
         closer.carried_schemas,
-        closer.end_input,
+        closer.close,
     )
     return job.viewed(lambda output: of_topics(output, FINAL_TOPIC).drop("topic"))
 
@@ -148,42 +147,28 @@ def _indoor(run: StreamRun, settings: SensorSettings) -> DataFrame:
     return with_watermark(readings, "ts_ms", settings.grace_ms)
 
 
-def _partitions_to_await(run: StreamRun) -> int:
-    """The indoor topic's partitions, or 0 if the run takes its whole input in one batch."""
-    if not (run.every or run.batch_limit):
-        return 0
-    return topic_scan(run.spark, run.source, [INDOOR]).select("partition_no").distinct().count()
-
-
 class _WindowCloser:
     """The steps of :func:`start_final_window_stats`."""
 
     carried_schemas = {"clocks": CLOCK_SCHEMA, "open": WINDOW_SCHEMA, "closed": "up_to_ms bigint"}
 
-    def __init__(self, settings: SensorSettings, partitions: int):
+    def __init__(self, settings: SensorSettings):
         self._size_ms, self._grace_ms = settings.window_ms, settings.grace_ms
-        self._partitions = partitions
 
     def take_batch(self, readings: DataFrame, carried: Tables) -> StepResult:
         kept = drop_late(readings, "ts_ms", self._size_ms, self._grace_ms, carried["clocks"])
         parts = tumbling_stats(kept, ["sensor"], "value", "ts_ms", self._size_ms)
         windows = combine_stats(parts.unionByName(carried["open"]), ["sensor"])
         clocks = partition_clocks(readings, "ts_ms", carried["clocks"])
-        slowest = F.when(F.count("*") >= self._partitions, F.min("clock_ms"))
-        result = self._close({**carried, "clocks": clocks, "open": windows}, slowest)
-        return result._replace(shared=windows)
-
-    def end_input(self, carried: Tables) -> StepResult:
-        return self._close(carried, F.max("clock_ms"))
-
-    def _close(self, carried: Tables, stream_time: Column) -> StepResult:
-        """Publish the open windows that ``stream_time``, an aggregate of the clocks, has passed."""
-        before = carried["closed"].agg(F.max("up_to_ms")).first()[0]
-        reached = F.greatest(shifted(stream_time, -self._grace_ms), F.lit(before).cast("bigint"))
-        mark = carried["clocks"].agg(reached.alias("up_to_ms"))
-        ended, still_open = final_windows(carried["open"], self._size_ms, mark.first()[0])
+        return StepResult(None, {**carried, "clocks": clocks, "open": windows})
+
+    def close(self, carried: Tables) -> StepResult:
+        marks = carried["clocks"].unionByName(carried["closed"], allowMissingColumns=True)
+        reached = F.greatest(shifted(F.max("clock_ms"), -self._grace_ms), F.max("up_to_ms"))
+        before, now = marks.agg(F.max("up_to_ms"), reached).first()
+        ended, still_open = final_windows(carried["open"], self._size_ms, now)
         topic = topic_or_quarantine(~has_ended(self._size_ms, before), FINAL_TOPIC)
         return StepResult(
             window_records(ended, topic, STATISTICS_LINE, *STATISTICS),
-            {**carried, "open": still_open, "closed": mark},
+            {**carried, "open": still_open, "closed": marks.agg(reached.alias("up_to_ms"))},
         )

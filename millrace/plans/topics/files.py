@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_text
 from millrace.operators.codecs import unwrap_payload, wrap_with_schema
-from millrace.operators.rows import hoist_field, insert_field
+from millrace.operators.rows import as_records, hoist_field, insert_field
 from millrace.sources.tables import TOPIC_LOG
 from millrace.sources.text_files import file_line_source
 from millrace.sources.topics import RECORD_COLUMNS, of_topics, topic_or_quarantine
@@ -24,8 +24,8 @@ def start_file_source(
     """
     lines = file_line_source(run.spark, run.source, run.batch_limit)
     tagged = insert_field(hoist_field(lines, "value", "line"), "value", "data_source", data_source)
-    records = wrap_with_schema(tagged, "value").select(F.lit(topic).alias("topic"), "msg_body")
-    return results_sink(records, run)
+    bodies = wrap_with_schema(tagged, "value").select("msg_body")
+    return results_sink(as_records(bodies, topic, F.lit(None), F.col("msg_body")), run)
 
 
 def start_file_sink(run: StreamRun, topic: str = LINES_TOPIC) -> StreamJob:

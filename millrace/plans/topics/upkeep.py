@@ -1,11 +1,14 @@
-"""Looking after logs: copying, shipping and compacting topics, and numbering records."""
+"""Looking after logs: copying, repartitioning and compacting topics, and numbering records."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup
 from millrace.operators.logs import compact
-from millrace.operators.ordered import assign_ids
+from millrace.operators.ordered import assign_ids, running_count, scan
+from millrace.operators.routing import route_by_key_hash, to_target_partitions
 from millrace.scratch import scratch_folder
 from millrace.sources.broker import Broker
 from millrace.sources.store import Store
@@ -13,10 +16,17 @@ from millrace.sources.tables import TEMPERATURE_LOG, TOPIC_LOG, read_table, read
 from millrace.sources.topics import (
     ARRIVAL_ORDER,
     COORDINATES,
+    PARTITION,
+    RECORD_SCHEMA,
+    SENDING_ORDER,
+    SOURCE_SCHEMA,
     of_topics,
     send_to_broker,
     topic_scan,
+    with_source,
 )
+from millrace.streaming.carry import Keyed, StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import topic_sink
 
@@ -26,6 +36,36 @@ def start_topic_copy(run: StreamRun, topic: str = "sentences") -> StreamJob:
     return topic_sink(run.records(topic), run)
 
 
+def start_repartition(
+    run: StreamRun, topic: str = "product-prices", partitions: int = 4
+) -> StreamJob:
+    """Rewrite a topic of keyed updates so that readers can follow it by key.
+
+    Each key goes to the one partition that a message client would choose. A partition's offsets
+    count up from 0 in the order of arrival, across batches and restarts, and ``source`` names each
+    record's old place. Records without a key go to quarantine.
+    """
+
+    def step(records: DataFrame, carried: Tables) -> StepResult:
+        ranked = scan(records, PARTITION, SENDING_ORDER, {"rank": running_count()})
+        offset = F.coalesce("last_offset", F.lit(-1)) + F.col("rank")
+        placed = lookup(ranked, carried["ends"], *PARTITION).withColumn("offset_no", offset)
+        placed = placed.select(*records.columns)
+        ends = placed.groupBy(*PARTITION).agg(F.max("offset_no").alias("last_offset"))
+        return StepResult(placed, {"ends": ends}, shared=[placed])
+
+    routed = route_by_key_hash(with_source(run.records(topic)), "msg_key", partitions)
+    job = carry_sink(
+        to_target_partitions(routed),
+        run,
+        step,
+        f"{RECORD_SCHEMA}, {SOURCE_SCHEMA}",
+        {"ends": Keyed("topic string, partition_no bigint, last_offset bigint", PARTITION)},
+        output=OutputLog(run, keep_places=True),
+    )
+    return job.viewed(lambda output: of_topics(output, topic))
+
+
 def exchange_securely(records: DataFrame, broker: Broker, topics: Sequence[str]) -> DataFrame:
     """Send the records of ``topics`` to a live broker and read back those that are committed there.
 

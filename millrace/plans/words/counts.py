@@ -9,10 +9,11 @@ from millrace.operators.rows import as_records
 from millrace.operators.words import line_split, periodic_snapshot, running_word_count, word_count
 from millrace.plans.words.streams import SENTENCES, word_stream
 from millrace.scratch import scratch_folder
-from millrace.sources.store import Store
-from millrace.sources.tables import TOPIC_LOG, read_table, read_topics, spread_if_small
-from millrace.sources.topics import ARRIVAL_ORDER, SOURCE_SCHEMA, with_source
-from millrace.streaming.carry import StepResult, Tables, carry_sink
+from millrace.sources.store import VERSION, Store
+from millrace.sources.tables import TOPIC_LOG, read_table, read_topics
+from millrace.sources.topics import ARRIVAL_ORDER, SENDING_ORDER, SOURCE_SCHEMA, with_source
+from millrace.streaming.carry import Keyed, StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import changelog_sink, snapshot_sink
 
@@ -23,6 +24,7 @@ RUNNING_TOPIC = "running-word-counts"
 TOTAL_LINE = "%-15s->%4d"
 RUNNING_LINE = "%-15s -> %4d"
 
+_TOTALS_SCHEMA = "word string, occurrences bigint"
 _RUNNING_SCHEMA = f"""
     topic string, msg_key string, msg_body string, record_ts timestamp,
     {SOURCE_SCHEMA}, pos int, count_so_far bigint
@@ -39,10 +41,11 @@ def start_word_count(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
 def start_running_word_count(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
     """Publish a record for every occurrence of a word, with its count so far and its line's time.
 
-    Lines count in the order of their arrival. Each word's total is carried from batch to batch.
+    Lines count in the order of their arrival. A batch stores the totals of its own words only.
     """
-    carried = {"totals": "word string, occurrences bigint"}
-    return carry_sink(run.records(topic), run, _count_batch, _RUNNING_SCHEMA, carried)
+    lines, carried = run.records(topic), {"totals": Keyed(_TOTALS_SCHEMA, ["word"])}
+    output = OutputLog(run, [*SENDING_ORDER, "pos"])
+    return carry_sink(lines, run, _count_batch, _RUNNING_SCHEMA, carried, output=output)
 
 
 def start_word_snapshots(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
@@ -50,6 +53,12 @@ def start_word_snapshots(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
     return snapshot_sink(word_count(word_stream(run, topic)), run)
 
 
+def stored_snapshots(run: StreamRun) -> DataFrame:
+    """All that :func:`start_word_snapshots` has stored, with each ``snapshot_no`` from 1."""
+    snapshots = Store(run.spark, run.output).read_all(_TOTALS_SCHEMA)
+    return snapshots.select((F.col(VERSION) + 1).alias("snapshot_no"), "word", "occurrences")
+
+
 def write_sharded_word_counts(texts: DataFrame, column: str, output: str, shards: int) -> DataFrame:
     """Count the words of ``column`` and write them to ``shards`` folders, chosen by word alone."""
     counts = repartition_by_key(word_count(line_split(texts, column)), "word", shards)
@@ -86,7 +95,7 @@ def corpus_word_count_sharded(
     spark: SparkSession, data_dir: str, shards: int = 4, output: str | None = None
 ) -> DataFrame:
     """How often each word stands in the documents, and the shard of the output that holds it."""
-    documents = spread_if_small(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents")
     return write_sharded_word_counts(documents, "text", output or scratch_folder(spark), shards)
 
 
@@ -95,5 +104,6 @@ def _count_batch(lines: DataFrame, carried: Tables) -> StepResult:
     line = F.format_string(RUNNING_LINE, "word", "count_so_far")
     return StepResult(
         as_records(with_source(counted), RUNNING_TOPIC, F.col("word"), line).drop("word"),
-        {"totals": word_count(line_split(lines, "msg_body"), carried["totals"])},
+        {"totals": counted.groupBy("word").agg(F.max("count_so_far").alias("occurrences"))},
+        shared=[counted],
     )

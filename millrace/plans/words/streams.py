@@ -3,22 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
-from millrace.operators.logs import global_table
+from millrace.operators.joins import as_of_lookup, lookup
+from millrace.operators.logs import global_table, latest_by_key
 from millrace.operators.rows import as_records, branch
 from millrace.operators.words import length_by_initial, line_split
 from millrace.sources.tables import TOPIC_LOG
-from millrace.sources.topics import POSITION, topic_scan
+from millrace.sources.topics import (
+    POSITION,
+    SENDING_ORDER,
+    SOURCE_SCHEMA,
+    of_topics,
+    topic_scan,
+    with_source,
+)
+from millrace.streaming.carry import Keyed, StepResult, Tables, carry_sink
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
-from millrace.streaming.sinks import changelog_sink, table_sink, topic_sink
+from millrace.streaming.sinks import changelog_sink, results_sink, table_sink
 
 SENTENCES = "sentences"
 WORDS_TOPIC = "words"
+COUNTS_TOPIC = "word-counts"
+ENRICHED_TOPIC = "enriched-words"
 BRANCH_TOPICS = {"A": "words-a", "B": "words-b", "C": "words-c"}
 
 # The layout of a published sum of word lengths, which its readers rely on.
 SUM_LINE = "%-15s-> Sum:%4d"
 
+_WORD_ORDER = (*SENDING_ORDER, "pos")
 _COUNT = r"\A[0-9]{1,18}\z"
 
 
@@ -28,9 +40,10 @@ def word_stream(run: StreamRun, topic: str = SENTENCES) -> DataFrame:
 
 
 def start_line_split(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
-    """Publish one record per word, with the key of the line that it stood in."""
-    records = as_records(word_stream(run, topic), WORDS_TOPIC, F.col("msg_key"), F.col("word"))
-    return topic_sink(records.drop("word"), run)
+    """Publish one record per word, in order, with the key and the ``source`` place of its line."""
+    words = with_source(word_stream(run, topic))
+    records = as_records(words, WORDS_TOPIC, F.col("msg_key"), F.col("word"))
+    return results_sink(records.drop("word"), run, order=_WORD_ORDER)
 
 
 def start_word_branches(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
@@ -50,8 +63,8 @@ def start_word_branches(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
     sums = as_records(lengths, BRANCH_TOPICS["A"], F.col("initial"), line)
     summing = changelog_sink(sums, run.part("sums"), ["msg_key"])
 
-    singles = as_records(words.where(~is_summed), F.col("branch"), word, word)
-    passing = topic_sink(singles.drop("word", "branch"), run.part("words"))
+    singles = as_records(with_source(words.where(~is_summed)), F.col("branch"), word, word)
+    passing = results_sink(singles.drop("word", "branch"), run.part("words"), order=_WORD_ORDER)
 
     def amounts(last_sums: DataFrame) -> DataFrame:
         passed = passing.read().select("topic", "msg_key", F.lit(1).alias("amount"))
@@ -61,25 +74,57 @@ def start_word_branches(run: StreamRun, topic: str = SENTENCES) -> StreamJob:
 
 
 def start_word_lookup(
-    run: StreamRun, topic: str = SENTENCES, counts_topic: str = "word-counts"
+    run: StreamRun, topic: str = SENTENCES, counts_topic: str = COUNTS_TOPIC
 ) -> StreamJob:
     """Write each word with the ``table_count`` that a changelog topic holds for it, if any.
 
     The changelog is read to its end before the first word is looked up. Its bodies are counts in
     plain digits or null for a deletion; anything else is skipped.
     """
-    body = F.col("msg_body")
-    changelog = topic_scan(run.spark, run.source, [counts_topic])
-    changes = changelog.where(body.isNull() | body.rlike(_COUNT))
+    changes = _count_updates(topic_scan(run.spark, run.source, [counts_topic]))
     counts = global_table(changes, "word", "table_count", "bigint")
     enriched = lookup(word_stream(run, topic), counts, "word")
     return table_sink(enriched.select(*POSITION, "pos", "word", "table_count"), run)
 
 
+def start_word_follow(
+    run: StreamRun, topic: str = SENTENCES, counts_topic: str = COUNTS_TOPIC
+) -> StreamJob:
+    """Publish each word once, with the ``table_count`` that a changelog held when it arrived.
+
+    Unlike in :func:`start_word_lookup`, the table follows its changelog while the job runs. An
+    update counts for lines appended at the same time or later, and never revises a published word.
+    """
+
+    def step(records: DataFrame, carried: Tables) -> StepResult:
+        updates = _count_updates(of_topics(records, counts_topic)).select(
+            F.col("msg_key").alias("word"),
+            F.col("msg_body").cast("bigint").alias("table_count"),
+            "record_ts",
+            *POSITION,
+        )
+        words = line_split(with_source(of_topics(records, topic)), "msg_body")
+        found = as_of_lookup(words, updates, "word", "record_ts", POSITION, carried["table"])
+        enriched = as_records(found, ENRICHED_TOPIC, F.col("word"), F.col("table_count"))
+        last = latest_by_key(updates, ["word"], ["record_ts", *POSITION])
+        return StepResult(enriched, {"table": last.select("word", "table_count")})
+
+    entry = "word string, table_count bigint"
+    return carry_sink(
+        run.records(topic, counts_topic),
+        run,
+        step,
+        f"{SOURCE_SCHEMA}, pos int, {entry}",
+        {"table": Keyed(entry, ["word"])},
+        output=OutputLog(run, _WORD_ORDER),
+    )
+
+
 def line_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lower-cased word of the sentences, with its record and its place in it."""
     words = start_line_split(StreamRun.over_table(spark, data_dir, TOPIC_LOG)).finish()
-    return words.select(*POSITION, "pos", F.col("msg_body").alias("word"), "msg_key")
+    place = "source.partition_no", "source.offset_no", "pos"
+    return words.select(*place, F.col("msg_body").alias("word"), "msg_key")
 
 
 def word_branches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +138,8 @@ def word_branches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_table_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the sentences with the count that another system has published for it."""
     return start_word_lookup(StreamRun.over_table(spark, data_dir, TOPIC_LOG)).finish()
+
+
+def _count_updates(changelog: DataFrame) -> DataFrame:
+    body = F.col("msg_body")
+    return changelog.where(F.col("msg_key").isNotNull() & (body.isNull() | body.rlike(_COUNT)))

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 FORMAT = "kafka"
 
+# An offset for each topic and partition.
+Offsets = Mapping[tuple[str, int], int]
+
+_EARLIEST = -2
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -19,7 +23,9 @@ _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 class Broker:
     """Where a broker is and how to connect: optionally encrypted, optionally with a login.
 
-    ``topics`` is what a job gets that asks for all topics of its log.
+    ``topics`` is what a job gets that asks for all topics of its log. ``partitions`` says how many
+    a topic has. Seeking must name them all, and otherwise assumes that the last has a stored
+    offset.
     """
 
     servers: str
@@ -30,16 +36,24 @@ class Broker:
     password: str | None = field(default=None, repr=False)
     client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
     topics: Sequence[str] = ()
+    partitions: Mapping[str, int] = field(default_factory=dict)
+
+    def read_options(
+        self, topics: Sequence[str], partition: int | None = None, starts: Offsets | None = None
+    ) -> dict[str, str]:
+        """Options that read the committed records of ``topics``, or of one partition of them.
 
-    def read_options(self, topics: Sequence[str], partition: int | None = None) -> dict[str, str]:
-        """Options that read the committed records of ``topics``, or of one partition of them."""
+        A partition is read from its offset in ``starts``, or else from its earliest record.
+        """
+        topics = topics or self.topics
         if partition is not None:
             selection = {"assign": json.dumps({topic: [partition] for topic in topics})}
-        elif topics or self.topics:
-            selection = {"subscribe": ",".join(topics or self.topics)}
+        elif topics:
+            selection = {"subscribe": ",".join(topics)}
         else:
             raise ValueError("This job reads all topics, so the broker settings must name them.")
-        committed = {"kafka.isolation.level": "read_committed", "startingOffsets": "earliest"}
+        first = json.dumps(self._all_starts(topics, starts)) if starts else "earliest"
+        committed = {"kafka.isolation.level": "read_committed", "startingOffsets": first}
         return {**committed, **selection, **self._connection_options()}
 
     def write_options(self) -> dict[str, str]:
@@ -47,6 +61,13 @@ class Broker:
         durable = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         return {**durable, **self._connection_options()}
 
+    def _all_starts(self, topics: Sequence[str], starts: Offsets) -> dict[str, dict[int, int]]:
+        known = {topic: number + 1 for topic, number in sorted(starts)} | dict(self.partitions)
+        return {
+            topic: {no: starts.get((topic, no), _EARLIEST) for no in range(known.get(topic, 1))}
+            for topic in topics
+        }
+
     def _connection_options(self) -> dict[str, str]:
         protocol = "SSL" if self.encrypted else "PLAINTEXT"
         settings = {

@@ -26,9 +26,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def size(self, file: str) -> int:
-        return self._files.getFileStatus(self._path(file)).getLen()
-
     def glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
@@ -40,13 +37,18 @@ class FileSystem:
         self._own_folders.add(folder)
         return folder
 
-    def rename_own(self, folder: str, target: str) -> None:
-        """Rename a folder from :meth:`new_folder` in one step, and fail if ``target`` exists."""
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder a new path in one step, and fail if ``target`` exists."""
+        self._files.mkdirs(self._path(target).getParent())
         context = self._hadoop.FileContext.getFileContext(
             self._files.getUri(), self._files.getConf()
         )
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         context.rename(self._path(folder), self._path(target), no_overwrite)
+
+    def rename_own(self, folder: str, target: str) -> None:
+        """:meth:`move` a folder from :meth:`new_folder`, which then still counts as such."""
+        self.move(folder, target)
         self._own_folders.remove(folder)
         self._own_folders.add(target)
 

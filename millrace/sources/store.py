@@ -1,8 +1,9 @@
 """Output folders whose writes appear whole or not at all.
 
 A write goes to a hidden staging folder, which one rename then turns into ``version=N``. Spark
-skips hidden folders, so any plain Parquet reader sees committed versions only. Like streaming
-checkpoints, this needs a file system with atomic renames.
+skips hidden folders, so any plain Parquet reader sees committed versions only. What a write
+replaces is kept, in the hidden folder ``_history``. Like streaming checkpoints, this needs a file
+system with atomic renames.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,8 +23,9 @@ VERSION = "version"
 class Store:
     """A folder of numbered versions, each holding one table or several named ones.
 
-    Versions are never changed. Whether a version replaces the earlier ones or adds to them is up
-    to the reader: see :meth:`read`, :meth:`read_partitions` and :meth:`read_all`.
+    The ``write`` methods add a version to the earlier ones. The ``replace`` methods then also put
+    those away, so that a plain read of the folder gives each row once. Should a job die between the
+    two steps, :meth:`read` and :meth:`read_partitions` are still right, and the next run tidies up.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,16 +83,23 @@ class Store:
     def replace(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``df`` the store's current table and return it as read back."""
         version = self.write(df, partition_by=partition_by)
+        self._put_away_before(version)
         return self.read(df.schema, version=version).select(*df.columns)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make ``tables`` the store's current ones, all or none, and return them as read back."""
         version = self.write_tables(tables)
+        self._put_away_before(version)
         return {name: self.read(df.schema, name, version) for name, df in tables.items()}
 
     def replace_partitions(self, df: DataFrame, column: str) -> DataFrame:
         """Replace the rows of the values of ``column`` that ``df`` has; return the whole table."""
         self.write(df, partition_by=[column])
+        entries = sorted(self._find(f"{column}=*"))
+        newest = {name: version for version, name in entries}
+        for version, name in entries:
+            if version < newest[name]:
+                self._put_away(version, name)
         return self.read_partitions(df.schema, column)
 
     def read(self, schema: Schema, table: str = "", version: int | None = None) -> DataFrame:
@@ -113,17 +122,26 @@ class Store:
         versions = self.versions() if versions is None else versions
         return self._read_folders(schema, [self.folder(version, table) for version in versions])
 
-    def high_mark(self, column: str, table: str = "") -> int | None:
+    def high_mark(self, column: str, table: str = "", since: int = 0) -> int | None:
         """The greatest value of an integer column that grows from version to version.
 
-        Only the newest version that has rows is read.
+        Of the versions from ``since`` on, only the newest that has rows is read.
         """
-        for version in reversed(self.versions()):
+        for version in reversed([number for number in self.versions() if number >= since]):
             highest = self.read(f"{column} bigint", table, version).agg(F.max(column)).first()[0]
             if highest is not None:
                 return highest
         return None
 
+    def _put_away_before(self, version: int) -> None:
+        for earlier in self.versions():
+            if earlier < version:
+                self._put_away(earlier)
+
+    def _put_away(self, version: int, name: str = "") -> None:
+        history = Store(self.spark, f"{self.root}/_history")
+        self._files.move(self.folder(version, name), history.folder(version, name))
+
     def _find(self, pattern: str) -> Iterator[tuple[int, str]]:
         """The version and name of each entry that matches; an empty pattern finds the versions."""
         for path in self._files.glob(self.folder("*", pattern)):

@@ -1,11 +1,8 @@
 """The tables of a data folder, one Parquet file or directory each, and their schemas."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.file_system import FileSystem
 from millrace.sources.topics import RECORD_SCHEMA, of_topics
 
 TEMPERATURE_LOG, TOPIC_LOG = "temperature_log", "topic_log"
@@ -54,8 +51,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
@@ -83,19 +78,6 @@ def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return temperatures.unionByName(others)
 
 
-def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give each core a row group, before heavy work on it.
-
-    A table of any real size is left alone, since its scan is parallel already.
-    """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return table
-    size = sum(FileSystem(spark, file).size(file) for file in map(unquote, files))
-    return table.repartition(cores) if size < cores * _ROW_GROUP_BYTES else table
-
-
 def code_list(code_lists: DataFrame, list_name: str) -> DataFrame:
     """The entries of one list: ``code_id``, ``list_pos`` and ``name``."""
     return code_lists.where(F.col("list_name") == list_name).select("code_id", "list_pos", "name")

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.positions import PLACES_PER_PARTITION, place_in_partition
 from millrace.sources import broker
-from millrace.sources.broker import Broker
+from millrace.sources.broker import Broker, Offsets
 from millrace.sources.file_system import FileSystem
 from millrace.sources.store import VERSION, Store
 
@@ -23,8 +22,8 @@ ARRIVAL_ORDER = ("record_ts", "topic", "partition_no", "offset_no")
 SENDING_ORDER = ("record_ts", "source")
 SOURCE_SCHEMA = "source struct<topic: string, partition_no: bigint, offset_no: bigint>"
 
-# The topic, in any output log, that takes the records a job cannot use.
-QUARANTINE = "quarantine"
+# The topics, in any output log, that take the records a job cannot use and those that came late.
+QUARANTINE, LATE = SET_ASIDE = "quarantine", "late"
 
 # A file stream matches columns by position, and those that name folders come last in each batch.
 # With this order it can follow another stream's output from before the first record is written.
@@ -58,15 +57,20 @@ def partition_scan(spark: SparkSession, log: Log, topic: str, partition: int) ->
 
 
 def topic_stream(
-    spark: SparkSession, log: Log, topics: Sequence[str] = (), batch_limit: int | None = None
+    spark: SparkSession,
+    log: Log,
+    topics: Sequence[str] = (),
+    batch_limit: int | None = None,
+    starts: Offsets | None = None,
 ) -> DataFrame:
     """The committed records of ``topics``, by default all, as a stream.
 
-    ``batch_limit`` sizes the micro-batches: in files for a folder, in records for a broker.
+    ``batch_limit`` sizes the micro-batches: in files for a folder, in records for a broker. A new
+    stream from a broker seeks to ``starts``.
     """
     reader = spark.readStream
     if isinstance(log, Broker):
-        reader = reader.format(broker.FORMAT).options(**log.read_options(topics))
+        reader = reader.format(broker.FORMAT).options(**log.read_options(topics, starts=starts))
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return broker.from_broker_rows(reader.load())
@@ -86,22 +90,6 @@ def with_source(records: DataFrame) -> DataFrame:
     return records.withColumn("source", F.struct(*COORDINATES))
 
 
-def with_batch_coordinates(records: DataFrame, batch_no: int) -> DataFrame:
-    """Place new records in one partition per task, at offsets past those of earlier batches.
-
-    Records that bring no ``record_ts`` are stamped with the current time.
-    """
-    first_offset = F.lit(batch_no * PLACES_PER_PARTITION)
-    stamped = "record_ts" in records.columns
-    return records.withColumns(
-        {
-            "partition_no": F.spark_partition_id().cast("bigint"),
-            "offset_no": first_offset + place_in_partition(),
-            "record_ts": F.col("record_ts") if stamped else F.current_timestamp(),
-        }
-    )
-
-
 def send_to_broker(records: DataFrame, target: Broker, keep_partitions: bool = False) -> None:
     """Send records to their topics on a live broker, at least once."""
     writer = broker.to_broker_rows(records, keep_partitions).write.format(broker.FORMAT)

@@ -3,11 +3,11 @@
 Spark's keyed state operators hand all of a key's rows to one task, unordered. A step written with
 batch operators can sort by range and split hot keys instead. What it must remember, such as each
 key's total so far, it returns as tables that are stored and given back with the next batch.
-They are written anew each time, so pace a job such that a batch touches a fair share of its keys.
 """
 
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -16,22 +16,31 @@ from pyspark.sql import DataFrame
 from millrace.schemas import Schema
 from millrace.scratch import cached
 from millrace.session import run_together
-from millrace.sources.store import VERSION, RollingStore, Store
-from millrace.sources.topics import with_batch_coordinates
+from millrace.sources.store import RollingStore, Store
+from millrace.streaming.publishing import OutputLog
+from millrace.streaming.rounds import Rounds
 from millrace.streaming.run import StreamJob, StreamRun
+from millrace.streaming.sinks import KeyedTable
 
 Tables = Mapping[str, DataFrame]
 
 
+class Keyed(NamedTuple):
+    """A carried table of which a step returns only the rows that it changes, one per key."""
+
+    schema: Schema
+    keys: Sequence[str]
+
+
 class StepResult(NamedTuple):
-    """The records that a step emits, each naming its ``topic``, and the tables it carries on.
+    """The records that a step emits, if any, each naming its ``topic``, and what it carries on.
 
     If both derive from the same costly rows, naming them as ``shared`` computes those only once.
     """
 
-    records: DataFrame
+    records: DataFrame | None
     carried: Tables
-    shared: DataFrame | None = None
+    shared: Sequence[DataFrame] = ()
 
 
 def carry_sink(
@@ -39,42 +48,62 @@ def carry_sink(
     run: StreamRun,
     step: Callable[[DataFrame, Tables], StepResult],
     output_schema: Schema,
-    carried_schemas: Mapping[str, Schema],
-    last_step: Callable[[Tables], StepResult] | None = None,
+    carried_schemas: Mapping[str, Schema | Keyed],
+    caught_up_step: Callable[[Tables], StepResult] | None = None,
+    output: OutputLog | None = None,
 ) -> StreamJob:
     """Run ``step(batch, carried)`` on every micro-batch and publish its records exactly once.
 
-    The carried tables start empty, and batches without rows are skipped. ``last_step`` runs when
-    the job has reached the end of its input, to release what the steps have held back.
+    The carried tables start empty and, unless :class:`Keyed`, are replaced by each step. Batches
+    without rows are skipped. ``caught_up_step`` runs whenever the job has worked off what its
+    source held, to release what the steps have held back.
 
     Records and tables are committed under the batch's number, and a step only sees the tables of
     earlier batches. A replay therefore computes the same again and fills in what is missing.
     """
-    output = Store(run.spark, run.output)
+    output = output or OutputLog(run)
     memory = RollingStore(run.spark, f"{run.state}/carried")
+    keyed = {
+        name: KeyedTable(Store(run.spark, f"{run.state}/keyed/{name}"), *table, span=64)
+        for name, table in carried_schemas.items()
+        if isinstance(table, Keyed)
+    }
+    whole = {name: schema for name, schema in carried_schemas.items() if name not in keyed}
 
     def advance(version: int, compute: Callable[[Tables], StepResult]) -> None:
         previous = max((number for number in memory.versions() if number < version), default=-1)
         records, carried, shared = compute(
-            {name: memory.read(schema, name, previous) for name, schema in carried_schemas.items()}
+            {name: memory.read(schema, name, previous) for name, schema in whole.items()}
+            | {name: table.read(before=version) for name, table in keyed.items()}
         )
-        records = with_batch_coordinates(records, version)
-        writes = {
-            output: partial(output.write, records, version, ["topic"]),
-            memory: partial(memory.write_tables, carried, version),
-        }
-        with nullcontext() if shared is None else cached(shared):
-            run_together(run.spark, [write for to, write in writes.items() if not to.has(version)])
-
-    # Batches take the even versions, which leaves the odd one after each for a last step.
+        writes = [partial(table.upsert, carried[name], version) for name, table in keyed.items()]
+        if not memory.has(version):
+            writes.append(partial(memory.write_tables, {n: carried[n] for n in whole}, version))
+        if records is not None:
+            writes.append(partial(output.commit, records, version))
+        with ExitStack() as caches:
+            for rows in shared:
+                caches.enter_context(cached(rows))
+            run_together(run.spark, writes)
+        output.forward(version)
+
+    # Batches take the even versions, which leaves the odd one after each for catching up.
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as size:
             if size:
                 advance(2 * batch_id, partial(step, batch))
 
-    def on_finish() -> None:
-        if last_step and not run.every and (versions := memory.versions()):
-            advance(versions[-1] | 1, last_step)
+    writer, read = stream.writeStream.foreachBatch(on_batch), partial(output.read, output_schema)
+    if caught_up_step is None:
+        return StreamJob((run.start(writer),), read)
+
+    def caught_up() -> None:
+        if (version := memory.next_version()) % 2:
+            advance(version, caught_up_step)
 
-    query = run.start(stream.writeStream.foreachBatch(on_batch))
-    return StreamJob((query,), lambda: output.read_all(output_schema).drop(VERSION), on_finish)
+    # Spark replays an interrupted batch, but knows nothing of an interrupted catching up.
+    newest = max(memory.next_version(), output.store.next_version()) - 1
+    if newest > 0 and newest % 2:
+        advance(newest, caught_up_step)
+    start = partial(replace(run, every=None).start, writer)
+    return StreamJob((Rounds(run.spark, start, caught_up, run.every),), read)

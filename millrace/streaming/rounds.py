@@ -1,0 +1,61 @@
+"""Running a query in rounds, for jobs that must know when they have caught up with their source."""
+
+import threading
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+
+class Rounds:
+    """Lets a query take in all that its source holds, calls ``caught_up``, and repeats ``every``.
+
+    Spark's timed trigger cannot tell a backlog from a pause. Without ``every`` there is one round.
+    This can be awaited and stopped like a query.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        start: Callable[[], StreamingQuery],
+        caught_up: Callable[[], None],
+        every: str | None,
+    ):
+        self._start, self._caught_up = start, caught_up
+        self._period = spark.sql(f"SELECT INTERVAL '{every}'").first()[0] if every else None
+        self._stopping, self._switching = threading.Event(), threading.Lock()
+        self._query = start()
+        pool = ThreadPoolExecutor(1)
+        self._outcome = pool.submit(inheritable_thread_target(spark)(self._repeat))
+        pool.shutdown(wait=False)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether the last round has ended within ``timeout`` seconds. A failure is raised."""
+        if ended := bool(wait([self._outcome], timeout).done):
+            self._outcome.result()
+        return ended
+
+    def stop(self) -> None:
+        """Break off the current round and start no other."""
+        with self._switching:
+            self._stopping.set()
+            self._query.stop()
+        wait([self._outcome])
+
+    def _repeat(self) -> None:
+        while True:
+            began = time.monotonic()
+            self._query.awaitTermination()
+            if self._stopping.is_set():
+                return
+            self._caught_up()
+            if self._period is None:
+                return
+            self._stopping.wait(began + self._period.total_seconds() - time.monotonic())
+            with self._switching:
+                if self._stopping.is_set():
+                    return
+                self._query = self._start()

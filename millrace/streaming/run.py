@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.scratch import scratch_folder
+from millrace.sources.broker import Broker, Offsets
 from millrace.sources.tables import table_path
 from millrace.sources.topics import Log, topic_stream
+from millrace.streaming.rounds import Rounds
 from millrace.streaming.settings import query_settings
 
 
@@ -20,6 +22,9 @@ class StreamRun:
     job carries on where it stopped. Without ``every``, a trigger interval such as ``"5 seconds"``,
     it processes what the source holds and ends. ``batch_limit`` sizes the micro-batches, in files
     for a folder and in records for a broker.
+
+    A job that publishes new records spreads their keys over ``partitions``, which must then stay
+    the same. With a ``broker``, all that it publishes is also sent to the topics there.
     """
 
     spark: SparkSession
@@ -28,6 +33,8 @@ class StreamRun:
     state: str
     every: str | None = None
     batch_limit: int | None = None
+    partitions: int = 12
+    broker: Broker | None = None
 
     @classmethod
     def once(cls, spark: SparkSession, source: Log) -> "StreamRun":
@@ -44,9 +51,9 @@ class StreamRun:
         """The run of one of a job's several queries, in subfolders of its own."""
         return replace(self, output=f"{self.output}/{name}", state=f"{self.state}/{name}")
 
-    def records(self, *topics: str) -> DataFrame:
+    def records(self, *topics: str, starts: Offsets | None = None) -> DataFrame:
         """The stream of the source's records in ``topics``, by default all."""
-        return topic_stream(self.spark, self.source, topics, self.batch_limit)
+        return topic_stream(self.spark, self.source, topics, self.batch_limit, starts)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query at this run's pace, with its checkpoint under ``state``."""
@@ -60,9 +67,8 @@ class StreamRun:
 class StreamJob:
     """A started job. ``read`` gives its committed output at any time."""
 
-    queries: tuple[StreamingQuery, ...]
+    queries: tuple[StreamingQuery | Rounds, ...]
     read: Callable[[], DataFrame]
-    on_finish: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
         """Wait for the job to end and return its output. If a query fails, all are stopped."""
@@ -71,8 +77,6 @@ class StreamJob:
                 continue
         finally:
             self.stop()
-        if self.on_finish:
-            self.on_finish()
         return self.read()
 
     def stop(self) -> None:

@@ -16,7 +16,7 @@ from millrace.scratch import cached
 from millrace.sources import broker
 from millrace.sources.broker import Broker
 from millrace.sources.store import VERSION, Store
-from millrace.sources.topics import with_batch_coordinates
+from millrace.streaming.publishing import OutputLog
 from millrace.streaming.run import StreamJob, StreamRun
 
 Report = Callable[[DataFrame], None]
@@ -41,9 +41,9 @@ class KeyedTable:
         self._store, self._schema, self._span = store, schema, span
         self._keys, self._order = keys, order
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return _current_rows(self._store, self._schema, self._live(), self._keys, self._order)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current row of each key, or the one it had ``before`` a version."""
+        return _current_rows(self._store, self._schema, self._live(before), self._keys, self._order)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Commit ``changes``, at most one per key, unless ``version`` is committed already."""
@@ -54,8 +54,8 @@ class KeyedTable:
             changes = latest_by_key(rows, self._keys, self._order).drop(VERSION)
         write_once(self._store, changes, version)
 
-    def _live(self) -> list[int]:
-        versions = self._store.versions()
+    def _live(self, before: int | None = None) -> list[int]:
+        versions = [own for own in self._store.versions() if before is None or own < before]
         return [number for number in versions if number // self._span == versions[-1] // self._span]
 
 
@@ -69,8 +69,7 @@ class Failure(NamedTuple):
 def write_once(store: Store, batch: DataFrame, batch_id: int, *partition_by: str) -> None:
     """Commit a micro-batch under its id. A replayed batch adds nothing."""
     if store.has(batch_id):
-        # Stateful operators commit their state only if the batch is consumed.
-        batch.write.format("noop").mode("append").save()
+        _consume(batch)
     else:
         store.write(batch, batch_id, partition_by)
 
@@ -89,18 +88,16 @@ def topic_sink(records: DataFrame, run: StreamRun) -> StreamJob:
     They keep their partition, offset and time. One pass feeds all topics, the quarantine included,
     and they commit together.
     """
+    if run.broker:
+        return _log_sink(records, run, OutputLog(run, keep_places=True), "append")
     return table_sink(records, run, "topic")
 
 
-def results_sink(records: DataFrame, run: StreamRun, mode: str = "append") -> StreamJob:
+def results_sink(
+    records: DataFrame, run: StreamRun, mode: str = "append", order: Sequence[str] = ()
+) -> StreamJob:
     """Publish what a query emits in the output ``mode``, as new records of an output log."""
-    store = Store(run.spark, run.output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(store, with_batch_coordinates(batch, batch_id), batch_id, "topic")
-
-    query = run.start(records.writeStream.outputMode(mode).foreachBatch(publish))
-    return StreamJob((query,), lambda: store.read_all(records.schema).drop(VERSION))
+    return _log_sink(records, run, OutputLog(run, order), mode)
 
 
 def changelog_sink(records: DataFrame, run: StreamRun, keys: Sequence[str]) -> StreamJob:
@@ -193,6 +190,22 @@ def callback_sink(
         on_error(Failure(error=error))
 
 
+def _log_sink(records: DataFrame, run: StreamRun, log: OutputLog, mode: str) -> StreamJob:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if log.store.has(batch_id):
+            _consume(batch)
+        log.commit(batch, batch_id)
+        log.forward(batch_id)
+
+    query = run.start(records.writeStream.outputMode(mode).foreachBatch(publish))
+    return StreamJob((query,), partial(log.read, records.schema))
+
+
+def _consume(batch: DataFrame) -> None:
+    """Stateful operators commit their state only if the batch is consumed, also in a replay."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _current_rows(
     store: Store, schema: Schema, versions: Sequence[int], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple, Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
@@ -13,6 +15,7 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
+from millrace.functions.json_values import json_text
 from millrace.operators.windows import with_watermark
 from millrace.schemas import as_struct
 
@@ -21,6 +24,7 @@ from millrace.schemas import as_struct
 _TIE_MS = 1
 
 _ROWS_PER_CHUNK = 10_000
+_DIGEST = "_digest"
 
 
 class Transition(NamedTuple):
@@ -61,22 +65,21 @@ def process_with_state(
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of each key, in the batch that first holds it. Write the result in update mode.
+    """One row of each key, in the batch that first holds it.
 
-    ``dropDuplicates`` would shuffle every copy of a key to one task. This is an aggregate, so the
-    copies collapse before the shuffle. Keys are remembered for ever.
+    Keys are remembered for ever, but only as SHA-256 digests. ``dropDuplicates`` alone would
+    shuffle every copy of a key to one task, so each task first drops the copies within an Arrow
+    batch.
     """
-    others = [name for name in stream.columns if name not in keys]
-    batch_time = F.col("_batch_time")
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            (F.min(batch_time) == F.max(batch_time)).alias("_new"),
-            *[F.first(name).alias(name) for name in others],
-        )
-    )
-    return seen.where("_new").select(*stream.columns)
+    digested = stream.withColumn(_DIGEST, F.unhex(F.sha2(json_text(F.struct(*keys)), 256)))
+    thinned = digested.mapInArrow(_without_copies, digested.schema)
+    return thinned.dropDuplicates([_DIGEST]).drop(_DIGEST)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = batch[_DIGEST].dictionary_encode().indices.to_numpy()
+        yield batch.take(np.unique(codes, return_index=True)[1])
 
 
 class _StoredProcessor(StatefulProcessor):

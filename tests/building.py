@@ -4,7 +4,7 @@ import datetime
 import json
 import os
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import count
 from pathlib import Path
 
@@ -70,6 +70,14 @@ def failing_at(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(F.assert_true(~(condition & in_a_task), "A planned failure.").isNull())
 
 
+def eventually(holds: Callable[[], bool], seconds: float = 120) -> None:
+    """Wait until a running job has made a condition true."""
+    deadline = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < deadline, "The job did not get there in time."
+        time.sleep(0.2)
+
+
 def in_log_order(records: Iterable[dict], offsets: Iterable[int] | None = None) -> list[dict]:
     """The records at ascending offsets."""
     return [{**row, "offset_no": offset} for row, offset in zip(records, offsets or count())]

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.sql import with_includes
 from millrace.session import build_session
 from tests.building import Inbox, frame
-from tests.odd_rows import with_odd_rows
 from tests.comparing import sql_tables
-from millrace.plans.sql import with_includes
+from tests.odd_rows import with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from millrace.operators.clustering import cluster_points
-from millrace.operators.folds import Fold, fold_by_key
+from millrace.operators.folds import Fold, fold_by_key, row_by_row
 from millrace.operators.graphs import connected_members
 from millrace.operators.outliers import clip_outliers
 from millrace.session import session_defaults
@@ -15,8 +15,7 @@ from tests.comparing import assert_same_rows
 CLIPPED = ("readings", "kept", "passes", "mean", "lowest", "highest")
 
 
-@pytest.mark.parametrize("values_per_task", [0, 10, 1_000])
-def test_clipping_is_the_same_in_one_task_and_spread_out(table, values_per_task):
+def test_clipping_equals_the_plain_loop(table):
     noise = random.Random(4).gauss
     groups = {
         "never settles": [noise() for _ in range(100)] + [10.0**power for power in range(2, 9)],
@@ -26,7 +25,7 @@ def test_clipping_is_the_same_in_one_task_and_spread_out(table, values_per_task)
         "alone": [3.0],
     }
     rows = table("key string, x double", *[(key, x) for key in groups for x in groups[key]])
-    clipped = clip_outliers(rows, ["key"], "x", 3, 3, values_per_task).select("key", *CLIPPED)
+    clipped = clip_outliers(rows, ["key"], "x", 3, 3).select("key", *CLIPPED)
     assert_same_rows(clipped, [(key, *brute_force.clipped(groups[key], 3, 3)) for key in groups])
 
 
@@ -60,7 +59,8 @@ def test_far_outliers_leave_no_cluster_empty(table):
 def test_a_fold_sees_each_group_in_order_across_batches(spark, table, window, expected):
     rows = [("k", 2, "c"), ("k", -1, "a"), (None, 0, "z"), ("k", 3, "d"), ("k", 1, "b")]
     letters = table("key string, ms bigint, letter string", *rows)
-    spelling = Fold(["letter"], (">",), lambda state, letter: (state[0] + letter,), "word string")
+    append = row_by_row(lambda state, letter: (state[0] + letter,))
+    spelling = Fold(["letter"], (">",), append, "word string")
     folded = fold_by_key(letters, ["key"], ["ms"], spelling, window)
     with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_same_rows(folded, expected)

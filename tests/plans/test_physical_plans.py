@@ -1,8 +1,11 @@
 """Properties of the executed plans that decide how the queries scale."""
 
+import re
+
 import pytest
 
 from millrace.plans import index
+from millrace.session import session_defaults
 from tests.comparing import final_plan
 
 
@@ -20,6 +23,12 @@ def test_a_partition_scan_is_filtered_in_the_reader(plan):
     assert "EqualTo(topic,temperature)" in text and "EqualTo(partition_no,0)" in text
 
 
+def test_a_consumer_seeks_to_its_offsets_in_the_reader(spark, plan):
+    with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        pushed = [line for line in plan("resume_from_ledger").splitlines() if "Pushed" in line]
+    assert re.search(r"partition_no,\d+\)+,GreaterThanOrEqual\(offset_no,[1-9]", "".join(pushed))
+
+
 @pytest.mark.parametrize("name", ["partition_skew_report", "resume_from_ledger", "approx_hot_keys"])
 def test_bodies_are_not_read_unless_they_are_needed(plan, name):
     assert "msg_body" not in plan(name)

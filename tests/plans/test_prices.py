@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,6 +10,7 @@ from millrace.plans.prices.exports import price_publish, write_price_report
 from millrace.plans.prices.loading import (
     create_price_table,
     price_load_exactly_once,
+    price_load_to_database,
     start_price_load,
     stored_prices,
 )
@@ -17,9 +19,9 @@ from millrace.plans.prices.trends import start_price_bars
 from millrace.plans.sql import equivalent_sql
 from millrace.sources.jdbc import embedded_database, jdbc_append
 from millrace.sources.tables import SCHEMAS
-from millrace.sources.topics import QUARANTINE, topic_scan
+from millrace.sources.topics import QUARANTINE, RECORD_SCHEMA, topic_scan
 from millrace.streaming.ledger import LEDGER_SCHEMA, DatabaseTarget
-from tests.building import instant, record
+from tests.building import arrow_table, in_log_order, instant, record
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -60,6 +62,44 @@ def test_a_load_starts_at_the_ledger_and_never_stores_a_record_twice(spark, inbo
     assert topic_scan(spark, f"{inbox.run.output}/rejects", [QUARANTINE]).count() == 1
 
 
+def quarantined(spark, inbox) -> list[int]:
+    rejects = topic_scan(spark, f"{inbox.run.output}/rejects", [QUARANTINE])
+    return sorted(row.offset_no for row in rejects.collect())
+
+
+def test_files_out_of_offset_order_lose_nothing(spark, inbox, target):
+    log = in_log_order([quote(price, partition=1) for price in (1, "halted", 3, 4)])
+    for part in (log[2:], log[:2]):
+        inbox.add_file(arrow_table(RECORD_SCHEMA, part))
+    rows = start_price_load(inbox.run, target).finish().collect()
+    assert sorted(row.price for row in rows) == [1, 3, 4] and quarantined(spark, inbox) == [1]
+
+
+def test_rejects_are_kept_once_after_a_failed_commit_and_lost_state(
+    spark, inbox, target, monkeypatch
+):
+    def fail(*_arguments):
+        raise OSError("A planned failure.")
+
+    inbox.send(quote("halted", partition=1), quote(1, partition=1))
+    start_price_load(inbox.run, target).finish()
+    inbox.send(quote("halted", partition=1), quote(2, partition=1))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="planned"):
+        patch.setattr(type(target), "commit", fail)
+        start_price_load(inbox.run, target).finish()
+    inbox.send(quote("halted", partition=1))
+    afresh = replace(inbox.run, state=f"{inbox.run.state}-new", batch_limit=None)
+    rows = start_price_load(afresh, target).finish().collect()
+    assert sorted(row.price for row in rows) == [1, 2] and quarantined(spark, inbox) == [0, 2, 4]
+
+
+def test_a_database_gets_the_quotes_and_the_moved_ledger(spark, data_dir):
+    rows = price_load_to_database(spark, data_dir)
+    assert_matches_sql(rows.drop("price_id"), equivalent_sql("database_after_load"), data_dir)
+    prices = rows.where("table_name = 'prices'")
+    assert prices.select("price_id").dropna().distinct().count() == prices.count() > 0
+
+
 def test_no_row_is_stored_if_the_ledger_cannot_follow(table, target):
     rows = table(
         f"{SCHEMAS['stock_prices']}, topic string, partition_no bigint, offset_no bigint",

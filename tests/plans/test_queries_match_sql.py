@@ -16,8 +16,10 @@ WITHOUT_SQL = {
     "approx_temperature_quantiles",
     "coauthor_groups",
     "corpus_word_count_sharded",
+    "marketplace_request_replay",
     "offer_price_model",
     "price_load_exactly_once",
+    "price_load_to_database",
     "price_publish",
     "reading_dedupe_stream",
     "readings_publish_atomic",

@@ -94,10 +94,16 @@ def heated(start_ms: int, degrees: float) -> list[dict]:
     return [row for ms in times for row in (reading(ms, degrees), reading(ms, 0.0, OUTDOOR))]
 
 
-def test_a_rerun_replaces_only_the_days_it_covers(table, output):
-    for records in (heated(0, 1.0) + heated(DAY_MS, 2.0), heated(DAY_MS, 3.0)):
+def test_a_rerun_replaces_the_days_it_covers_and_carries_the_balance_on(spark, table, output):
+    def write(records: list[dict]) -> list[tuple]:
         statements = write_daily_statements(table(RECORD_SCHEMA, *in_log_order(records)), output)
-    assert [row.degree_hours for row in statements.orderBy("bill_day").collect()] == [1.0, 3.0]
+        assert_same_rows(spark.read.parquet(output).select(*statements.columns), statements)
+        return [row[-2:] for row in statements.orderBy("bill_day").collect()]
+
+    three_days = write(heated(0, 1.0) + heated(DAY_MS, 2.0) + heated(2 * DAY_MS, 1.0))
+    assert three_days == [(1.0, 1.0), (48.0, 49.0), (24.0, 73.0)]
+    assert write(heated(DAY_MS, 2.0)) == write([]) == three_days
+    assert write(heated(DAY_MS + HOUR_MS, 3.0)) == [(1.0, 1.0), (75.0, 76.0), (23.0, 99.0)]
 
 
 def test_a_rerun_replaces_the_signed_bills(spark, inbox, output):
@@ -105,4 +111,5 @@ def test_a_rerun_replaces_the_signed_bills(spark, inbox, output):
         inbox.send(*heated(start_ms, -1.0))
         replay_signed_bills(spark, inbox.run.source, output)
     hours = [(-1.0 * HOUR_MS * hours,) for hours in (0, 1, 24, 25)]
-    assert_same_rows(Store(spark, output).read("bill double"), hours)
+    assert_same_rows(spark.read.parquet(output).select("bill"), hours)
+    assert_same_rows(Store(spark, f"{output}/_history").read("bill double"), hours[:2])

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from millrace.plans.sensors.audit import start_audited_windows
 from millrace.plans.sensors.heating import heating_bills, start_heating_bills
 from millrace.plans.sensors.ingest import start_dedupe
 from millrace.plans.sensors.publishing import start_relay
@@ -16,10 +17,10 @@ from millrace.plans.sensors.windows import (
     start_labelled_window_stats,
     start_window_stats,
 )
-from millrace.session import session_defaults
-from millrace.sources.topics import QUARANTINE, topic_scan
+from millrace.sources.store import Store
+from millrace.sources.topics import LATE, QUARANTINE, topic_scan
 from millrace.streaming.run import StreamRun
-from tests.building import instant, reading, record
+from tests.building import eventually, instant, reading, record
 from tests.comparing import assert_same_rows
 
 ROOM = [(0, -20), (1000, 22), (4500, 20), (6000, 24), (9500, 26), (14500, 10), (15500, 30)]
@@ -42,10 +43,11 @@ def test_bills_continue_across_restarts_and_are_published_once(spark, inbox):
     bills = start_heating_bills(inbox.run).finish()
     expected = zip(PAIR_TIMES, [0.0, 50_000.0, 50_000.0, 61_200.0, 133_200.0])
     assert_same_rows(bills.select("ts_ms", "bill"), list(expected))
-    lines = [row.msg_body for row in topic_scan(spark, f"{inbox.run.output}/bills").collect()]
+    lines = [row.msg_body for row in topic_scan(spark, inbox.run.output).collect()]
     assert f"SENSOR-ID: {'s':>12} -> CONSUMED HEATING POWER:50000.00000, Time: 9500" in lines
-    rejects = topic_scan(spark, f"{inbox.run.output}/rejects", [QUARANTINE])
-    assert_same_rows(rejects.select("msg_body"), [("[]",)])
+    rejects = topic_scan(spark, inbox.run.output, [QUARANTINE, LATE])
+    aside = [(QUARANTINE, "[]"), (LATE, '{"value":59.0,"timestamp":2000}')]
+    assert_same_rows(rejects.select("topic", "msg_body"), aside)
 
 
 def test_signed_bills_give_credit_for_a_cold_room(spark, inbox):
@@ -57,12 +59,9 @@ def test_signed_bills_give_credit_for_a_cold_room(spark, inbox):
 
 def test_windows_that_can_no_longer_find_a_partner_leave_the_state(spark, inbox):
     send_period(inbox, 0, 99_000)
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with session_defaults(spark, counting):
-        job = start_heating_bills(inbox.run)
-    job.finish()
-    held = [operator.numRowsTotal for operator in job.queries[0].lastProgress.stateOperators]
-    assert sorted(held) == [0, 1, 1]
+    start_heating_bills(inbox.run).finish()
+    held = Store(spark, f"{inbox.run.state}/carried").read("window_start_ms bigint", "windows")
+    assert_same_rows(held, [(60_000,), (70_000,)])
 
 
 def test_a_pairing_distance_of_several_windows_gives_the_batch_bills(spark, inbox):
@@ -118,6 +117,50 @@ def test_a_final_window_is_never_revised_and_an_open_one_survives_a_restart(spar
     assert_same_rows(overdue.select("msg_key"), [("s@0",)])
 
 
+def test_a_live_run_publishes_final_windows_despite_idle_and_junk_partitions(spark, inbox):
+    inbox.send(record(INDOOR, "junk", partition=1), reading(500, partition=2), reading(6_000))
+    job = start_final_window_stats(replace(inbox.run, every="200 milliseconds"))
+    try:
+        eventually(lambda: job.read().count() == 1)
+        inbox.send(reading(11_000))
+        eventually(lambda: job.read().count() == 2)
+    finally:
+        job.stop()
+    assert_same_rows(job.finish().select("window_start_ms", "readings"), [(0, 1), (5_000, 1)])
+
+
+def test_final_windows_are_published_once_if_the_job_died_while_closing_them(inbox, monkeypatch):
+    def refuse_the_closing(store, tables, version):
+        if version % 2:
+            raise OSError("A planned failure.")
+        return Store.write_tables(store, tables, version)
+
+    inbox.send(reading(1_000), reading(6_000))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned"):
+        patch.setattr("millrace.sources.store.RollingStore.write_tables", refuse_the_closing)
+        start_final_window_stats(inbox.run).finish()
+    inbox.send(reading(10_000))
+    closed = start_final_window_stats(inbox.run).finish()
+    assert_same_rows(closed.select("window_start_ms"), [(0,), (5_000,)])
+
+
+def test_audited_windows_keep_a_lagging_partition_and_record_what_they_drop(spark, inbox):
+    inbox.send(reading(1_000, 1.0), reading(10**15), reading(2_000, 9.0))
+    start_audited_windows(inbox.run).finish()
+    inbox.lose_last_commit()
+    inbox.send(reading(3_000, 3.0, partition=1), reading(6_000), reading(4_000, 5.0, OUTDOOR))
+    audit = start_audited_windows(inbox.run).finish().drop("sensor")
+    expected = [
+        (INDOOR, 0, 2, 1, 2.0, 3_000),
+        (INDOOR, 5_000, 0, 1, None, None),
+        (INDOOR, 10**15, 1, 0, 20.0, 10**15),
+        (OUTDOOR, 0, 1, 0, 5.0, 4_000),
+    ]
+    assert_same_rows(audit, expected)
+    late = spark.read.parquet(inbox.run.output).where(f"topic = '{LATE}'")
+    assert_same_rows(late.select("source.offset_no"), [(2,), (4,)])
+
+
 def test_every_update_of_a_window_is_published_until_it_closes(inbox):
     inbox.send(reading(1_000, 1.0), reading(6_000, 2.0), reading(7_000, 4.0))
     start_window_updates(inbox.run).finish()
@@ -160,6 +203,12 @@ def test_a_pending_silence_alert_survives_a_restart_and_fires_once(inbox):
     assert_same_rows(start_silence_alerts(inbox.run).finish(), [first, second])
 
 
+def test_a_silence_is_proven_by_half_a_millisecond(inbox):
+    inbox.send(record(INDOOR, None, "s", at=1_000), record(INDOOR, None, "other", at=61_000.5))
+    alert = ("s", instant(1_000), instant(1_000), 1)
+    assert_same_rows(start_silence_alerts(inbox.run).finish(), [alert])
+
+
 def test_a_relay_neither_loses_nor_doubles_records_after_a_crash(spark, inbox):
     inbox.send(reading(1), record(INDOOR, "17", "s"))
     start_relay(inbox.run).finish()

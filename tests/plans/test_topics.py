@@ -1,7 +1,9 @@
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from millrace.operators.changes import CapturedTable
 from millrace.plans.topics.change_capture import CHANGES_TOPIC, start_change_capture
 from millrace.plans.topics.consumers import commit_offsets
 from millrace.plans.topics.customers import publish_by_key
@@ -14,6 +16,8 @@ from millrace.plans.topics.profiles import (
     hot_key_estimates,
     start_key_counts,
 )
+from millrace.plans.topics.replica import start_replica
+from millrace.plans.topics.upkeep import start_repartition
 from millrace.sources.topics import QUARANTINE, RECORD_SCHEMA, partition_scan, topic_scan
 from millrace.streaming.ledger import LEDGER_SCHEMA
 from millrace.streaming.run import StreamRun
@@ -52,6 +56,49 @@ def test_a_resent_older_change_neither_overwrites_nor_revives(spark, inbox):
     assert_same_rows(events.select("kind", "ddl", "raw_body"), expected)
 
 
+def test_a_replica_gives_each_table_its_own_key_and_types(spark, inbox):
+    tables = {
+        "stock": CapturedTable(["shop", "item"], "shop string, item int, cost decimal(4,2)"),
+        "shops": CapturedTable(["shop"], "shop string, tags array<string>"),
+    }
+    older = [
+        change("r", {"shop": "a", "item": 1, "cost": 1.5}, 1, table="stock"),
+        change("c", {"shop": "a", "item": 2, "cost": 2.5}, 2, table="stock"),
+        change("c", {"shop": "a", "tags": ["x", None]}, 3, table="shops"),
+    ]
+    newer = [
+        change("u", {"shop": "a", "item": 1, "cost": 9.99}, 4, table="stock"),
+        change("d", {"shop": "a", "item": 2}, 5, table="stock"),
+        change("c", {"shop": "elsewhere"}, 6, table="shops", db="scratch"),
+        None,
+    ]
+    unusable = [
+        change("u", {"shop": "a", "item": 1, "cost": "free"}, 7, table="stock"),
+        change("c", {"shop": "a"}, 8, table="stock"),
+        change("c", {"id": 1}, 9, table="undeclared"),
+        "{",
+    ]
+    for bodies in (newer, unusable + older):
+        inbox.send(*[record(CHANGES_TOPIC, body) for body in bodies])
+        rows = start_replica(inbox.run, tables, ["blog"]).finish()
+        inbox.lose_last_commit()
+    expected = [("stock", "a", 1, Decimal("9.99"), None), ("shops", "a", None, None, ["x", None])]
+    assert_same_rows(rows, expected)
+    rejects = topic_scan(spark, f"{inbox.run.output}/rejects", [QUARANTINE])
+    assert sorted(row.offset_no for row in rejects.collect()) == [4, 5, 6, 7]
+
+
+def test_repartitioned_offsets_count_on_after_a_crash(spark, inbox):
+    inbox.send(record("t", "2nd", "abc", at=2), record("t", "1st", "abc", 1), record("t", "bare"))
+    start_repartition(inbox.run, "t").finish()
+    inbox.lose_last_commit()
+    inbox.send(record("t", None, "abc", 5, at=3), record("t", "other", "21", at=3))
+    moved = start_repartition(inbox.run, "t").finish()
+    expected = [(3, 0, "1st"), (3, 1, "2nd"), (3, 2, None), (0, 0, "other")]
+    assert_same_rows(moved.select("partition_no", "offset_no", "msg_body"), expected)
+    assert topic_scan(spark, inbox.run.output, [QUARANTINE]).first().msg_body == "bare"
+
+
 def test_all_counts_are_reported_after_each_batch(inbox):
     reports = []
     inbox.send(record("t", None, "a"), record("t", None))
@@ -81,8 +128,9 @@ def test_records_of_a_key_keep_their_order_and_keyless_ones_are_set_aside(spark,
 def test_committing_again_changes_no_offset(table, output):
     records = table(RECORD_SCHEMA, *in_log_order([record("t", None)] * 3))
     once = commit_offsets(table(LEDGER_SCHEMA), records, "c", output)
+    assert_same_rows(once, [("c", "t", 0, 3, "inserted")])
     twice = commit_offsets(once.drop("effect"), records, "c", output)
-    assert_same_rows(once.union(twice), [("c", "t", 0, 3, "inserted"), ("c", "t", 0, 3, "updated")])
+    assert_same_rows(twice, [("c", "t", 0, 3, "updated")])
 
 
 def test_key_estimates_are_within_their_bounds(spark, data_dir, sql):

@@ -7,8 +7,14 @@ from millrace.plans.words.counts import (
     start_running_word_count,
     start_word_count,
     start_word_snapshots,
+    stored_snapshots,
+)
+from millrace.plans.words.streams import (
+    COUNTS_TOPIC,
+    SENTENCES,
+    start_word_branches,
+    start_word_follow,
 )
-from millrace.plans.words.streams import SENTENCES, start_word_branches
 from tests.building import record
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -27,6 +33,26 @@ def test_totals_are_neither_lost_nor_doubled(inbox, start):
     assert_same_rows(totals, [("a", 2), ("big", 3), ("apple", 1), ("cat", 1)])
 
 
+def test_earlier_snapshots_stay_and_later_ones_repeat_unchanged_counts(inbox):
+    across_a_crash(start_word_snapshots, inbox)
+    first = [(1, word, 1) for word in ("a", "big", "apple")]
+    second = [(2, "a", 2), (2, "big", 3), (2, "apple", 1), (2, "cat", 1)]
+    assert_same_rows(stored_snapshots(inbox.run), first + second)
+
+
+def test_a_word_gets_the_count_that_held_when_it_arrived(inbox):
+    def update(word: str, count: str | None, at: int) -> dict:
+        return record(COUNTS_TOPIC, count, word, at=at)
+
+    lines = [record(SENTENCES, "a b", at=at) for at in range(4)]
+    inbox.send(*lines[:2], update("a", "1", 1), update("a", "2", 1), update("b", "3", 1))
+    start_word_follow(inbox.run).finish()
+    inbox.lose_last_commit()
+    inbox.send(*lines[2:], update("a", None, 3), update("b", "junk", 3), update("b", "4", 4))
+    words = start_word_follow(inbox.run).finish().orderBy("source", "pos").collect()
+    assert [row.table_count for row in words] == [None, None, 2, 3, 2, 3, None, 3]
+
+
 def test_running_counts_continue(inbox):
     counts = across_a_crash(start_running_word_count, inbox).orderBy("record_ts", "pos").collect()
     assert [row.count_so_far for row in counts] == [1, 1, 1, 2, 2, 3, 1]

@@ -2,7 +2,7 @@
 
 import json
 import pickle
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from uuid import uuid4
 
 import pytest
@@ -16,11 +16,13 @@ from pyspark.sql.datasource import (
 )
 
 from millrace.cli import main
-from millrace.plans.topics.upkeep import exchange_securely
+from millrace.plans.sensors.heating import BILLS_TOPIC
+from millrace.plans.sensors.readings import INDOOR, OUTDOOR
+from millrace.plans.topics.upkeep import exchange_securely, start_topic_copy
 from millrace.sources.broker import Broker
 from millrace.sources.topics import RECORD_SCHEMA, topic_scan
 from millrace.streaming.sinks import broker_sink
-from tests.building import in_log_order, record
+from tests.building import in_log_order, reading, record
 from tests.comparing import assert_same_rows
 
 SECURE = Broker("broker.invalid:9093", True, "trust.jks", "store-word", "user", 'pass"word')
@@ -38,6 +40,14 @@ def test_one_partition_is_assigned_instead_of_subscribed():
     assert options["assign"] == '{"a": [0]}' and "subscribe" not in options
 
 
+def test_a_reader_seeks_to_stored_offsets_and_starts_other_partitions_at_their_first():
+    starts = {("a", 2): 70, ("a", 0): 5}
+    options = SECURE.read_options(["a"], starts=starts)
+    assert json.loads(options["startingOffsets"]) == {"a": {"0": 5, "1": -2, "2": 70}}
+    options = replace(SECURE, partitions={"a": 4}).read_options(["a"], starts=starts)
+    assert json.loads(options["startingOffsets"])["a"]["3"] == -2
+
+
 def test_a_login_is_quoted_and_never_printed():
     options = SECURE.write_options()
     assert options["kafka.security.protocol"] == "SASL_SSL"
@@ -109,3 +119,21 @@ def test_records_stream_to_a_broker_and_back(spark, inbox, stand_in, tmp_path, o
     main(["stream", "topic_copy", *locations, "--set", "topic=t"])
     received = topic_scan(spark, output).drop("offset_no", "record_ts")
     assert_same_rows(received, [("t", 2, "k", "é")])
+
+
+def test_a_copy_to_a_broker_keeps_keys_and_resumes(spark, inbox, stand_in):
+    for key in ("first", "second"):
+        inbox.send(record("t", "body", key))
+        start_topic_copy(replace(inbox.run, broker=SECURE), "t").finish()
+    assert_same_rows(topic_scan(spark, SECURE, ["t"]).select("msg_key"), [("first",), ("second",)])
+
+
+def test_bills_reach_a_broker_but_rejects_do_not(spark, inbox, stand_in, tmp_path):
+    readings = [reading(ms, topic=topic) for ms in (0, 5_000) for topic in (INDOOR, OUTDOOR)]
+    inbox.send(*readings, record(INDOOR, "junk"))
+    settings, run = tmp_path / "broker.json", inbox.run
+    settings.write_text(json.dumps(asdict(SECURE)))
+    locations = ["--source", run.source, "--output", run.output, "--state", run.state]
+    main(["stream", "heating_bills", *locations, "--to-broker", str(settings)])
+    received = topic_scan(spark, SECURE, [BILLS_TOPIC])
+    assert_same_rows(received.select("topic", "msg_key"), [(BILLS_TOPIC, "s")])
