@@ -3,8 +3,10 @@
 All buckets with the same least member, their hub, form one neighbourhood, so a node travels once
 per hub instead of once per band. Neighbourhoods are cut into blocks of bounded size. A task checks
 a block exactly and emits just one link per node. In a large group of near copies that already
-connects nearly everything; only the strays then still have to meet the other blocks. Every two
-nodes that share a bucket and pass the check so end in one class, and nothing is capped.
+connects nearly everything; only the strays then still have to meet the other blocks. Where they are
+many, as among texts that merely share a template, an exact bound first rules out those that cannot
+be near any other. Every two nodes that share a bucket and pass the check so end in one class, and
+nothing is capped.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +26,10 @@ from millrace.operators.joins import lookup
 # Says, as a symmetric matrix, which of some payloads are near each other.
 NearTest = Callable[[list], np.ndarray]
 
+# Takes a table of payloads and gives the ``slack`` of each ``node`` that could be near one with
+# another ``label``. Two such nodes can only be near if their slacks add up to zero or more.
+Bound = Callable[[DataFrame], DataFrame]
+
 BLOCK_NODES = 96
 BLOCK_BYTES = 8 << 20
 
@@ -36,7 +42,7 @@ def neighbourhoods(buckets: DataFrame) -> DataFrame:
 
 
 def verified_components(
-    neighbours: DataFrame, payloads: DataFrame, are_near: NearTest
+    neighbours: DataFrame, payloads: DataFrame, are_near: NearTest, bound: Bound | None = None
 ) -> DataFrame:
     """Map each linked ``node`` to ``component``, the least node of its class, which has no row.
 
@@ -53,7 +59,10 @@ def verified_components(
     divided = members.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return components
-    bridges = _links(_stray_tiles(divided, components), payloads, are_near)
+    undecided = _with_strays_marked(with_component(divided, components))
+    if bound and not _parties(undecided).where(F.col("parties") > 1).isEmpty():
+        undecided = _within_bound(undecided, payloads, bound)
+    bridges = _links(_stray_tiles(undecided), payloads, are_near)
     if bridges.isEmpty():
         return components
     merged = connected_nodes(bridges)
@@ -79,15 +88,31 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Send the nodes outside a neighbourhood's largest class, in parties, to each of its blocks."""
-    members = settle(with_component(members, components).withColumnRenamed("component", "label"))
+def _with_strays_marked(members: DataFrame) -> DataFrame:
+    """Label nodes by their component, and mark those outside their neighbourhood's largest."""
+    members = members.withColumnRenamed("component", "label")
     classes = members.groupBy("hub", "label").count()
     largest = classes.groupBy("hub").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    strays = lookup(members, largest, "hub").where(F.col("label") != F.col("main")).drop("main")
-    parties = strays.groupBy("hub").agg(_blocks_needed().alias("parties"))
-    hosts = lookup(members, parties, "hub", how="inner")
-    guests = lookup(strays, parties, "hub", how="inner").withColumn("party", _one_of("parties"))
+    return settle(lookup(members, largest, "hub").withColumn("stray", F.expr("label != main")))
+
+
+def _parties(members: DataFrame) -> DataFrame:
+    """Into how many ``parties`` of a block's size the strays of each neighbourhood fall."""
+    return members.where("stray").groupBy("hub").agg(_blocks_needed().alias("parties"))
+
+
+def _within_bound(members: DataFrame, payloads: DataFrame, bound: Bound) -> DataFrame:
+    """The members that could be near the most promising one of their neighbourhood."""
+    slacks = bound(payloads.join(members.select("node", "label").distinct(), "node"))
+    possible = settle(lookup(members, slacks, "node", how="inner"))
+    best = possible.groupBy("hub").agg(F.max("slack").alias("best"))
+    return settle(lookup(possible, best, "hub").where(F.col("slack") + F.col("best") >= 0))
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Send each party of strays to each block of its neighbourhood."""
+    hosts = lookup(members, _parties(members), "hub", how="inner")
+    guests = hosts.where("stray").withColumn("party", _one_of("parties"))
     return hosts.withColumn("party", F.explode(_all_of("parties"))).unionByName(
         guests.withColumn("block", F.explode(_all_of("blocks")))
     )

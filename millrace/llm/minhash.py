@@ -1,4 +1,4 @@
-"""MinHash signatures of sets and of multisets, their bands, and the exact Jaccard check."""
+"""MinHash signatures of sets and of multisets, and their bands."""
 
 import math
 from typing import NamedTuple
@@ -10,7 +10,6 @@ from millrace.llm.arrays import lists, mix, offsets_of, owners_of, ranges, salte
 
 # Times of Poisson points are integers, so that equal points are equal in every document.
 _TICKS_PER_UNIT = 1 << 40
-_COLUMNS_AT_ONCE = 1 << 13
 
 
 class Banding(NamedTuple):
@@ -81,20 +80,3 @@ def bag_signatures(
         bag, seed, width, reach, clock = (own[live] for own in (bag, seed, width, reach, times[-1]))
         drawn += stride
     return signatures
-
-
-def jaccard_at_least(threshold: float, sets: list[bytes]) -> np.ndarray:
-    """Which of these non-empty sets of 64-bit terms have that Jaccard similarity, exactly."""
-    sizes = np.array([len(own) // 8 for own in sets])
-    terms = np.frombuffer(b"".join(sets), np.uint64)
-    _, columns, holders = np.unique(terms, return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    n_shared, entries = is_shared.sum(), is_shared[columns]
-    rows, columns = owners_of(sizes)[entries], (is_shared.cumsum() - 1)[columns[entries]]
-    overlap = np.diag(sizes - np.bincount(rows, minlength=len(sets))).astype(float)
-    for first in range(0, n_shared, _COLUMNS_AT_ONCE):
-        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        holds = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, n_shared - first)), np.float32)
-        holds[rows[here], columns[here] - first] = 1
-        overlap += holds @ holds.T
-    return overlap / (sizes[:, None] + sizes - overlap) >= threshold

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, ranges, salted
 from millrace.llm.frames import from_texts, join_back, row_key, settle, texts_of, unused_name
-from millrace.llm.linking import neighbourhoods, verified_components, with_component
-from millrace.llm.minhash import Banding, bag_signatures, jaccard_at_least
+from millrace.llm.jaccard import jaccard_components
+from millrace.llm.linking import neighbourhoods, with_component
+from millrace.llm.minhash import Banding, bag_signatures
 from millrace.llm.words import shingle_bags
 from millrace.operators.joins import lookup
 
@@ -71,7 +72,7 @@ def _members(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
     candidates = texts_of(docs, texts.join(neighbours.select("node").distinct(), "node"))
     bags = from_texts(partial(_occurrences, shingle_words), "payload binary, bytes bigint")
     payloads = settle(candidates.withColumns(bags).select("node", *bags))
-    components = verified_components(neighbours, payloads, partial(jaccard_at_least, threshold))
+    components = jaccard_components(neighbours, payloads, threshold)
     return with_component(signed.select("key", "node"), components).drop("node")
 
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merged_ranges, offsets_of, ranges, runs_of, struct_lists
 from millrace.llm.frames import SPANS, from_texts, join_back, row_key, settle, texts_of
-from millrace.llm.linking import neighbourhoods, verified_components, with_component
-from millrace.llm.minhash import Banding, jaccard_at_least, set_signatures
+from millrace.llm.jaccard import jaccard_components
+from millrace.llm.linking import neighbourhoods, with_component
+from millrace.llm.minhash import Banding, set_signatures
 from millrace.llm.words import Words, hash_phrases, shingles, split_words
 from millrace.operators.joins import lookup
 
@@ -32,7 +33,7 @@ _SKETCH = """
     stretches array<struct<first: int, end: int, bucket: bigint>>
 """
 _EVIDENCE = """
-    shingle_sets array<struct<node: bigint, payload: binary, bytes: bigint>>,
+    sets array<struct<node: bigint, payload: binary, bytes: bigint>>,
     runs array<struct<first: int, hash: bigint>>
 """
 _RESULT = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
@@ -79,9 +80,7 @@ def remove_repeated_passages(
         F.col("stretches"),
     )
     evidence = settle(texts_of(docs, settle(suspects)).withColumns(details).select("key", *details))
-    components = verified_components(
-        neighbours, evidence.select(F.inline("shingle_sets")), partial(jaccard_at_least, threshold)
-    )
+    components = jaccard_components(neighbours, evidence.select(F.inline("sets")), threshold)
 
     runs = evidence.select("key", F.inline("runs")).withColumn("end", F.col("first") + min_words)
     whole_texts = sketches.where(F.col("n_words") >= min_words).select(

@@ -70,6 +70,23 @@ def test_no_link_is_lost_when_a_large_loose_group_is_cut_into_blocks(documents,
     assert_same_rows(near_duplicate_classes(documents(*texts)).drop("text"), expected)
 
 
+def test_texts_that_only_share_a_template_are_not_all_compared(documents, monkeypatch):
+    checked, links = [], linking._links
+
+    def counted(tiles, *rest):
+        checked.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(linking, "BLOCK_NODES", 4)
+    monkeypatch.setattr(linking, "_links", counted)
+    texts = [f"{prose('template', 100)} {prose(no, 14 + no % 30)}" for no in range(200)]
+    texts.append(f"{texts[7]} and more")
+    classes = near_duplicate_classes(documents(*texts))
+    assert_same_rows(classes.drop("text"), expected_classes(texts))
+    within_blocks, across_blocks = checked
+    assert within_blocks > len(texts) and across_blocks == 0
+
+
 def test_repeats_count_and_the_threshold_is_included(documents):
     refrain, words = prose("refrain", 10) + " ", prose("edge", 14).split()
     texts = [refrain * 10, refrain * 20, refrain * 21, *[" ".join(words[:n]) for n in (14, 12, 10)]]
