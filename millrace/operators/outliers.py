@@ -42,12 +42,12 @@ def clip_outliers(
         if passes == max_passes or unsettled.isEmpty():
             break
         settled.append(summary.where(~has_outliers))
-        bounds = unsettled.select(
-            *keys, F.greatest("lowest", low).alias("low"), F.least("highest", high).alias("high")
-        )
+        narrowed = F.greatest("lowest", low).alias("low"), F.least("highest", high).alias("high")
+        bounds = unsettled.select(*keys, "readings", *narrowed)
         within = F.col("value").between(F.col("low"), F.col("high"))
         remaining = lookup(histograms, bounds, *keys, how="inner").where(within)
-    return merge_streams(*settled, summary).drop("deviation")
+    results = "readings", "kept", "passes", "mean", "lowest", "highest"
+    return merge_streams(*settled, summary).select(*keys, *results)
 
 
 def _summary(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:

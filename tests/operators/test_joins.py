@@ -11,8 +11,11 @@ from millrace.operators.joins import (
     lookup,
     resolve_reference,
 )
+from millrace.operators.windows import with_watermark
 from millrace.session import session_defaults
+from millrace.streaming.sinks import table_sink
 from tests.brute_force import grouped
+from tests.building import record
 from tests.comparing import assert_same_rows, final_plan
 
 
@@ -43,6 +46,22 @@ def test_an_interval_summary_equals_summing_the_pairs(table, within):
     assert_same_rows(summary, [(*row, len(values), sum(values)) for row, values in matches.items()])
 
 
+def test_an_interval_join_of_streams_finds_a_partner_from_before_a_restart(inbox):
+    def run():
+        sides = [
+            inbox.run.records(side).select("msg_key", F.unix_millis("record_ts").alias(side))
+            for side in ("left", "right")
+        ]
+        left, right = (with_watermark(side, side.columns[1]) for side in sides)
+        pairs = interval_join(left, right, ["msg_key"], "left", "right", 5)
+        return table_sink(pairs.select("left", "right"), inbox.run).finish()
+
+    inbox.send(record("left", None, "k", at=100), record("right", None, "k", at=94))
+    assert run().isEmpty()
+    inbox.send(record("right", None, "k", at=105), record("right", None, "other", at=100))
+    assert_same_rows(run(), [(100, 105)])
+
+
 def test_a_null_key_is_not_found_but_does_not_dangle(table):
     rows = table("key int", (1,), (0,), (None,))
     parents = table("key int, name string", (1, "one"), (None, "none"))
