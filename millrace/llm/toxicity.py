@@ -24,7 +24,7 @@ from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
 SENTENCE_ENDS = b".!?"
 STEM_BYTES = (4, 5, 6, 7)
 
-_STEPS, _RATE = 300, 0.3
+_STEPS, _RATE, _DROPOUT = 300, 0.3, 0.25
 # The log-likelihood ratio that a term needs to become a cue.
 _MIN_EVIDENCE = 3.0
 # The logit of a sentence without any cue: so low that no length makes a clean text toxic.
@@ -133,12 +133,14 @@ def _fit_noisy_or(
     """
     n_cues, penalties = len(rates), 4 * (1 - rates) ** 2 + 0.01
     weights, leak_logit = np.full(n_cues, -_BIAS / 2), np.array([-3.0])
-    optimiser = Adam([weights, leak_logit])
+    optimiser, random = Adam([weights, leak_logit]), np.random.default_rng(0)
     for step in range(_STEPS):
-        logits = _BIAS + np.bincount(sentence, weights[cue])
+        # Hiding some cues makes each earn a weight, also one that seldom stands alone.
+        shown = random.random(len(cue)) >= _DROPOUT
+        logits = _BIAS + np.bincount(sentence, weights[cue] * shown)
         hazards = np.bincount(bag, _hazards(logits), len(labels)) + np.logaddexp(0, leak_logit)
         by_hazard = 1 + labels / np.expm1(-hazards)
-        by_weight = np.bincount(cue, (by_hazard[bag] * sigmoid(logits))[sentence], n_cues)
+        by_weight = np.bincount(cue, (by_hazard[bag] * sigmoid(logits))[sentence] * shown, n_cues)
         by_leak = (by_hazard.sum() + 1) * sigmoid(leak_logit) - 0.5
         optimiser.step([by_weight + penalties, by_leak], _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
