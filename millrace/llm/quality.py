@@ -90,7 +90,7 @@ def fit_quality_model(
     model = QualityModel(network, features.mean(axis=0), features.std(axis=0) + 0.02)
     firsts, optimiser = offsets_of(sizes), Adam(network)
     # The prior on the weights counts for more when there are few documents.
-    decay = 0.001 + 1 / len(bags)
+    decay = 1e-4 + (8 / len(bags)) ** 2
     for step in range(_STEPS):
         batch = random.integers(len(bags), size=_BATCH)
         inputs = (features[ranges(firsts[batch], sizes[batch])] - model.mean) / model.spread
