@@ -100,8 +100,10 @@ def join_back(
     rows that agree in id and text share a key, so copies of a text are spread over the cluster.
     """
     own, found = unused_name(docs, "_key"), unused_name(docs, "_facts")
-    keyed = docs.withColumn(own, row_key() if key is None else key)
-    packed = facts.select(F.col("key").alias(own), F.struct("*").alias(found))
+    # Keys that differ in nullability would be cast by the join, and shuffled again for the window.
+    key_type = facts.schema["key"].dataType.simpleString()
+    keyed = docs.withColumn(own, (row_key() if key is None else key).cast(key_type))
+    packed = facts.select(F.col("key").cast(key_type).alias(own), F.struct("*").alias(found))
     repeat_no = F.row_number().over(Window.partitionBy(own).orderBy(own)) - 1
     joined = keyed.join(packed, own, how)
     return joined.withColumns(columns(F.col(found), repeat_no)).drop(own, found)

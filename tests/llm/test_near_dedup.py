@@ -8,7 +8,8 @@ from millrace.llm.arrays import mix
 from millrace.llm.minhash import Banding, bag_signatures, set_signatures
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from millrace.llm.queries import near_duplicates, read_corpus_table
-from tests.comparing import assert_same_rows
+from millrace.session import session_defaults
+from tests.comparing import assert_same_rows, final_plan
 from tests.llm.corpus import edited, least_linked, overlap, prose, shingle_bag
 
 
@@ -92,3 +93,10 @@ def test_repeats_count_and_the_threshold_is_included(documents):
     texts = [refrain * 10, refrain * 20, refrain * 21, *[" ".join(words[:n]) for n in (14, 12, 10)]]
     kept = drop_near_duplicates(documents(*texts))
     assert_same_rows(kept, [(doc_id, texts[doc_id]) for doc_id in (0, 1, 3, 5)])
+
+
+def test_texts_meet_their_verdict_in_a_single_shuffle(spark, samples):
+    docs = read_corpus_table(spark, str(samples / "sf0.001"))
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nodes = final_plan(drop_near_duplicates(docs)).split("\n\n")[1:]
+    assert sum(") Exchange" in node and "text#" in node for node in nodes) == 1
