@@ -26,6 +26,7 @@ class Store:
     The ``write`` methods add a version to the earlier ones. The ``replace`` methods then also put
     those away, so that a plain read of the folder gives each row once. Should a job die between the
     two steps, :meth:`read` and :meth:`read_partitions` are still right, and the next run tidies up.
+    As after Spark's own overwrite, a DataFrame over what was replaced can no longer be read.
     """
 
     def __init__(self, spark: SparkSession, root: str):

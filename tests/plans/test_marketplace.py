@@ -46,7 +46,8 @@ def test_inserts_add_exactly_the_accepted_rows(spark, data_dir, output, job, inp
 def test_applying_updates_again_changes_nothing(spark, data_dir, output, job, inputs):
     log, before, *others = read_tables(spark, data_dir, REQUESTS, *inputs)
     once = job(log, before, *others, output).tables[inputs[0]]
-    assert_same_rows(job(log, once, *others, output).tables[inputs[0]], once)
+    replaced = once.toArrow()
+    assert_same_rows(job(log, once, *others, output).tables[inputs[0]], replaced)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,7 @@ def test_held_out_prices_do_not_affect_the_suggestions(spark, data_dir, output):
     offers, models = read_tables(spark, data_dir, "offers", "vehicle_models")
     factor = F.when(F.col("created") >= TEST_FROM, 100).otherwise(1)
     plain, inflated = (
-        price_offers(rows, models, output).select("offer_id", "predicted_price")
+        price_offers(rows, models, output).select("offer_id", "predicted_price").toArrow()
         for rows in (offers, offers.withColumn("price", F.col("price") * factor))
     )
     assert_same_rows(inflated, plain)
