@@ -18,9 +18,9 @@ from millrace.scratch import cached
 from millrace.session import run_together
 from millrace.sources.store import RollingStore, Store
 from millrace.streaming.publishing import OutputLog
-from millrace.streaming.rounds import Rounds
 from millrace.streaming.run import StreamJob, StreamRun
 from millrace.streaming.sinks import KeyedTable
+from millrace.streaming.sweeps import Sweeps
 
 Tables = Mapping[str, DataFrame]
 
@@ -106,4 +106,4 @@ def carry_sink(
     if newest > 0 and newest % 2:
         advance(newest, caught_up_step)
     start = partial(replace(run, every=None).start, writer)
-    return StreamJob((Rounds(run.spark, start, caught_up, run.every),), read)
+    return StreamJob((Sweeps(run.spark, start, caught_up, run.every),), read)

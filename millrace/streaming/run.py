@@ -10,8 +10,8 @@ from millrace.scratch import scratch_folder
 from millrace.sources.broker import Broker, Offsets
 from millrace.sources.tables import table_path
 from millrace.sources.topics import Log, topic_stream
-from millrace.streaming.rounds import Rounds
 from millrace.streaming.settings import query_settings
+from millrace.streaming.sweeps import Sweeps
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class StreamRun:
 class StreamJob:
     """A started job. ``read`` gives its committed output at any time."""
 
-    queries: tuple[StreamingQuery | Rounds, ...]
+    queries: tuple[StreamingQuery | Sweeps, ...]
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:

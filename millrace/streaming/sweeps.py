@@ -1,4 +1,4 @@
-"""Running a query in rounds, for jobs that must know when they have caught up with their source."""
+"""Running a query in sweeps, for jobs that must know when they have caught up with their source."""
 
 import threading
 import time
@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-class Rounds:
+class Sweeps:
     """Lets a query take in all that its source holds, calls ``caught_up``, and repeats ``every``.
 
-    Spark's timed trigger cannot tell a backlog from a pause. Without ``every`` there is one round.
+    Spark's timed trigger cannot tell a backlog from a pause. Without ``every`` there is one sweep.
     This can be awaited and stopped like a query.
     """
 
@@ -33,13 +33,13 @@ class Rounds:
         pool.shutdown(wait=False)
 
     def awaitTermination(self, timeout: float | None = None) -> bool:
-        """Whether the last round has ended within ``timeout`` seconds. A failure is raised."""
+        """Whether the last sweep has ended within ``timeout`` seconds. A failure is raised."""
         if ended := bool(wait([self._outcome], timeout).done):
             self._outcome.result()
         return ended
 
     def stop(self) -> None:
-        """Break off the current round and start no other."""
+        """Break off the current sweep and start no other."""
         with self._switching:
             self._stopping.set()
             self._query.stop()
