@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merged_ranges, offsets_of, struct_lists
-from millrace.llm.frames import SPANS, from_texts, settle, text_bytes
+from millrace.llm.batches import SPANS, from_texts
+from millrace.llm.frames import settle, text_bytes
 from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
 
 Windows = dict[bytes, set[str | None]]

@@ -1,25 +1,13 @@
-"""DataFrame plumbing that the corpus operators share."""
+"""DataFrame plumbing that the corpus operators share. None of it runs Python on the executors."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from millrace.llm.arrays import offsets_of
-from millrace.llm.words import MAX_TEXTS
 from millrace.scratch import materialize_table
 from millrace.session import session_defaults
 
-SPANS = "array<struct<start: bigint, end: bigint>>"
-
-# Texts are worked on in pieces whose arrays stay in the processor's cache.
-PIECE_BYTES = 1 << 19
-
 # A written step needs its shuffle files no more. Arrow batches of texts are kept small, as each is
 # held several times over, outside the heap, on its way to Python and back.
 _STEP_SETTINGS = {
@@ -44,40 +32,6 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize_table(df)
 
 
-def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into pieces of about ``piece_bytes``; longer texts stay whole."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + piece_bytes))
-        end = min(end, start + MAX_TEXTS, len(texts))
-        yield slice(start, end)
-        start = end
-
-
-def from_texts(function: Callable[..., Sequence], schema: str, *more: Column) -> dict[str, Column]:
-    """The columns of ``schema``, all computed by one call of ``function`` per piece of texts.
-
-    It gets the texts as a list of bytes, then one Arrow array for each of ``more``, and returns
-    one sequence of values per column.
-    """
-    struct = StructType.fromDDL(schema)
-    fields = list(to_arrow_type(struct))
-
-    @F.arrow_udf(struct)
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        results = []
-        for piece in pieces(columns[0]):
-            texts, *others = (column[piece] for column in columns)
-            values = function(texts.to_pylist(), *others)
-            arrays = [pa.array(value, field.type) for value, field in zip(values, fields)]
-            results.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(results)
-
-    result = on_batch(text_bytes(), *more)
-    return {name: result[name] for name in struct.names}
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until it clashes with no column of ``df``."""
     taken = {column.lower() for column in df.columns}

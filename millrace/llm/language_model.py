@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import GOLDEN, mix, offsets_of, pack, unpack
-from millrace.llm.frames import pieces, settle, text_bytes
+from millrace.llm.batches import pieces
+from millrace.llm.frames import settle, text_bytes
 from millrace.llm.tallies import TALLY, corpus_totals, tally_row, unpack_totals
 from millrace.llm.words import split_words
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, runs_of, struct_lists
-from millrace.llm.frames import from_texts, join_back, row_key, settle
+from millrace.llm.batches import from_texts
+from millrace.llm.frames import join_back, row_key, settle
 from millrace.llm.perfect_hash import PerfectHash
 from millrace.operators.joins import lookup
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, ranges, salted
-from millrace.llm.frames import from_texts, join_back, row_key, settle, texts_of, unused_name
+from millrace.llm.batches import from_texts
+from millrace.llm.frames import join_back, row_key, settle, texts_of, unused_name
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.linking import neighbourhoods, with_component
 from millrace.llm.minhash import Banding, bag_signatures

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from millrace.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs_of
-from millrace.llm.frames import from_texts
+from millrace.llm.batches import from_texts
 from millrace.llm.training import Adam, labelled_sample, sigmoid
 from millrace.llm.words import split_words
 

@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
     model = fit_quality_model(docs, _labels(spark, data_dir, "quality").where(~held_out))
     return score_quality(docs, model).select(
-        *_verdict(held_out, GOOD_FROM), "focus_start", "focus_end", "focus_weight"
+        *_prediction(held_out, GOOD_FROM), "focus_start", "focus_end", "focus_weight"
     )
 
 
@@ -57,7 +57,7 @@ def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity and locate its offending sentences."""
     scored = with_toxicity(spark, read_corpus_table(spark, data_dir), data_dir)
-    return scored.select(*_verdict(_toxicity_held_out(), TOXIC_FROM), "offending")
+    return scored.select(*_prediction(_toxicity_held_out(), TOXIC_FROM), "offending")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,6 @@ def _toxicity_held_out() -> Column:
     return in_fold(3, 1)
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]

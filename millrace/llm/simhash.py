@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import from_texts, settle, unused_name
+from millrace.llm.batches import from_texts
+from millrace.llm.frames import settle, unused_name
 from millrace.llm.linking import neighbourhoods, verified_components, with_component
 from millrace.llm.words import shingle_bags
 from millrace.operators.joins import lookup

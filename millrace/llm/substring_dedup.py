@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merged_ranges, offsets_of, ranges, runs_of, struct_lists
-from millrace.llm.frames import SPANS, from_texts, join_back, row_key, settle, texts_of
+from millrace.llm.batches import SPANS, from_texts
+from millrace.llm.frames import join_back, row_key, settle, texts_of
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.linking import neighbourhoods, with_component
 from millrace.llm.minhash import Banding, set_signatures

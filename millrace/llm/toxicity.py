@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, owners_of, runs_of, struct_lists
-from millrace.llm.frames import from_texts, pieces
+from millrace.llm.batches import from_texts, pieces
 from millrace.llm.training import Adam, labelled_sample, sigmoid
 from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
 

@@ -95,7 +95,7 @@ def test_repeats_count_and_the_threshold_is_included(documents):
     assert_same_rows(kept, [(doc_id, texts[doc_id]) for doc_id in (0, 1, 3, 5)])
 
 
-def test_texts_meet_their_verdict_in_a_single_shuffle(spark, samples):
+def test_texts_are_filtered_in_a_single_shuffle(spark, samples):
     docs = read_corpus_table(spark, str(samples / "sf0.001"))
     with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         nodes = final_plan(drop_near_duplicates(docs)).split("\n\n")[1:]
