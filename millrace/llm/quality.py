@@ -41,7 +41,7 @@ _LENGTH_CLASS = np.searchsorted(_WORD_LENGTH_STEPS, np.arange(_WORD_LENGTH_STEPS
 N_FEATURES = 3 * _N_KINDS + len(_WORD_LENGTH_STEPS) + 1 + 4
 
 _HIDDEN, _ATTENTION = 24, 12
-_STEPS, _BATCH, _RATE = 1200, 64, 0.01
+_MAX_STEPS, _MAX_EPOCHS, _BATCH, _RATE = 1200, 300, 64, 0.01
 
 
 class Network(NamedTuple):
@@ -68,7 +68,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 10_000,
-    max_bytes: int = 32 << 20,
+    max_bytes: int = 64 << 20,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good or 0 for bad).
@@ -77,7 +77,7 @@ def fit_quality_model(
     passages, and only those statistics are collected. Without any labelled text, the model scores
     everything 0.5.
     """
-    sample = labelled_sample(docs, labels, max_documents, max_bytes)
+    sample = labelled_sample(docs, labels, max_documents, max_bytes, line_bytes=4 * N_FEATURES)
     described = sample.withColumns(from_texts(_packed_features, "features binary"))
     bags = described.select("draw", "label", "features").toArrow().sort_by("draw")
     random = np.random.default_rng(seed)
@@ -91,12 +91,13 @@ def fit_quality_model(
     firsts, optimiser = offsets_of(sizes), Adam(network)
     # The prior on the weights counts for more when there are few documents.
     decay = 1e-4 + (8 / len(bags)) ** 2
-    for step in range(_STEPS):
-        batch = random.integers(len(bags), size=_BATCH)
+    steps = min(_MAX_STEPS, _MAX_EPOCHS * -(-len(bags) // _BATCH))
+    for step in range(steps):
+        batch = random.choice(len(bags), min(_BATCH, len(bags)), replace=False)
         inputs = (features[ranges(firsts[batch], sizes[batch])] - model.mean) / model.spread
         slopes = gradients(network, inputs, sizes[batch], targets[batch])
         pulls = [slope + decay * value for slope, value in zip(slopes[:-1], network)]
-        optimiser.step([*pulls, slopes.output_bias], _RATE * (1 - step / _STEPS))
+        optimiser.step([*pulls, slopes.output_bias], _RATE * (1 - step / steps))
     return model
 
 

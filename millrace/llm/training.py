@@ -10,21 +10,23 @@ from millrace.llm.frames import settle, text_bytes
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, line_bytes: int = 0
 ) -> DataFrame:
     """Whole texts with their ``label`` and a ``draw`` that orders them, within both bounds.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1; rows with a null are ignored. Documents are
     drawn by a hash of their id, so reruns agree. Copies of a text count once, with their mean
-    label.
+    label. For a learner that keeps something per line, each line break counts ``line_bytes`` more.
     """
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
     drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")
     texts = docs.select("doc_id", text_bytes().alias("text"))
     rows = texts.join(F.broadcast(drawn.limit(max_documents)), "doc_id")
-    rows = rows.where(F.length("text") <= max_bytes)
     distinct = rows.groupBy("text").agg(F.avg("label").alias("label"))
-    sample = settle(distinct.withColumns({"draw": F.xxhash64("text"), "size": F.length("text")}))
+    line_breaks = F.regexp_count(F.col("text").cast("string"), F.lit("\n")).cast("bigint")
+    size = F.length("text") + line_bytes * line_breaks
+    sample = settle(distinct.withColumns({"draw": F.xxhash64("text"), "size": size}))
+    sample = sample.where(F.col("size") <= max_bytes)
     sizes = sample.select("draw", "size").orderBy("draw").limit(max_documents).toArrow()
     fitting = np.searchsorted(sizes["size"].to_numpy().cumsum(), max_bytes, "right")
     within = F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else F.lit(False)

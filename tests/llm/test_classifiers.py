@@ -106,3 +106,4 @@ def test_a_training_sample_keeps_within_both_bounds(documents, every_third):
     docs = documents(*[f"{n:010}" for n in range(90)])
     assert labelled_sample(docs, every_third(1), 20, 10**6).count() == 20
     assert labelled_sample(docs, every_third(1), 20, 75).count() == 7
+    assert labelled_sample(documents("a\nb", "c"), every_third(1), 20, 75, 80).count() == 1
