@@ -33,11 +33,9 @@ def is_json_object(text: Column) -> Column:
     """
     seal = _seal(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    items = parse_json(wrapped, "array<struct<_seal: string>>")
-    in_place = F.transform(
-        items, lambda item, no: F.when(no == 0, item.isNotNull()).otherwise(item["_seal"] == seal)
-    )
-    return in_place.eqNullSafe(F.lit([True, True]))
+    seals = parse_json(wrapped, "array<struct<_seal: string>>")["_seal"]
+    opens = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return (opens & (F.slice(seals, 2, 2) == F.array(seal))).eqNullSafe(True)
 
 
 def ends_at_first_brace(text: Column) -> Column:

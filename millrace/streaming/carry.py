@@ -80,7 +80,7 @@ def carry_sink(
         if not memory.has(version):
             writes.append(partial(memory.write_tables, {n: carried[n] for n in whole}, version))
         if records is not None:
-            writes.append(partial(output.commit, records, version))
+            writes.append(partial(output.commit, records, version, costly=not shared))
         with ExitStack() as caches:
             for rows in shared:
                 caches.enter_context(cached(rows))

@@ -6,6 +6,7 @@ written by many tasks.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,11 @@ class OutputLog:
         self._run, self._order, self._keep_places = run, order, keep_places
         self._next_offset = self._first_unmeasured = 0
 
-    def commit(self, records: DataFrame, version: int) -> None:
-        """Store ``records`` as ``version``, unless that exists. They are stamped if need be."""
+    def commit(self, records: DataFrame, version: int, costly: bool = True) -> None:
+        """Store ``records`` as ``version``, unless that exists. They are stamped if need be.
+
+        Ordering reads the records several times, so ``costly`` ones are cached meanwhile.
+        """
         if self.store.has(version):
             return
         if "record_ts" not in records.columns:
@@ -43,7 +47,7 @@ class OutputLog:
         if self._keep_places:
             self.store.write(records, version, ["topic"])
         elif self._order:
-            with cached(records) as size:
+            with cached(records) if costly else nullcontext(records.count()) as size:
                 in_order = records.orderBy(*self._order)
                 self._append(in_order, task * size + place_in_partition(), version)
         else:

@@ -32,6 +32,9 @@ _DIRECT_RENAMES = {
     )
 }
 
+# Steps cache what they use twice, and adaptive execution should size those partitions too.
+_ADAPTIVE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = threading.Lock()
 
@@ -47,7 +50,7 @@ def query_settings(spark: SparkSession, state_folder: str) -> Iterator[None]:
             # Spark's 200 state stores would only slow a single machine down.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
             _close_stores_at_exit(spark._jvm)
-        with session_defaults(spark, settings):
+        with session_defaults(spark, settings | _ADAPTIVE_CACHES):
             yield
 
 
