@@ -49,10 +49,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     cuts = minimax_cuts(layout.where("leads_group"), shards)
     shard = F.size(F.filter(_longs([cut.byte for cut in cuts]), lambda at: at <= F.col("byte"))) - 1
     slot = F.col("row") - _longs([cut.row for cut in cuts])[shard]
-    places = layout.select("key", shard.alias("shard"), slot.alias("slot"))
-    return join_back(
-        docs, places, lambda at, no: {"size": size, "shard": at["shard"], "slot": at["slot"] + no}
-    )
+    places = layout.select("key", "size", shard.alias("shard"), slot.alias("slot"))
+
+    def columns(own: Column, repeat_no: Column) -> dict[str, Column]:
+        return {"size": own["size"], "shard": own["shard"], "slot": own["slot"] + repeat_no}
+
+    return join_back(docs, places, columns)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -86,8 +88,8 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[Cut]:
 
 def _laid_out(rows: DataFrame) -> DataFrame:
     """For each key the bytes and rows before it, and for a group's first key the group's end."""
-    units = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    units = settle(units).select("*", "key.*")
+    units = settle(rows.groupBy("key", "size").agg(F.count("*").alias("rows")))
+    units = units.select("*", "key.*", (F.col("size") * F.col("rows")).alias("bytes"))
     groups = units.groupBy("text_hash").agg(
         F.min("key").alias("first_key"), F.sum("bytes").alias("group_bytes")
     )
@@ -96,6 +98,7 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     byte = F.col("byte_end") - F.col("bytes")
     layout = summed.select(
         "key",
+        "size",
         byte.alias("byte"),
         (F.col("row_end") - F.col("rows")).alias("row"),
         (F.col("key") == F.col("first_key")).alias("leads_group"),
