@@ -5,9 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.times import floor_div
+from millrace.operators.joins import broadcast_if_small, lookup
+from millrace.operators.ordered import running_count, scan
 from millrace.scratch import materialize_table
 from millrace.session import session_defaults
 
+REPEATS_PER_TASK = 1 << 12
+
 # A written step needs its shuffle files no more. Arrow batches of texts are kept small, as each is
 # held several times over, outside the heap, on its way to Python and back.
 _STEP_SETTINGS = {
@@ -40,27 +45,42 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_facts(
+    docs: DataFrame, facts: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Add to ``docs`` what was worked out on narrow rows, moving their texts at most once.
+
+    ``facts`` is a stored table with at most one row per :func:`row_key` in ``key``. ``columns``
+    makes the new columns from a document's facts, as a struct that is null if there are none.
+    """
+    own, found = unused_name(docs, "_key"), unused_name(docs, "_facts")
+    keyed, packed = _keyed(docs, facts, row_key(), own, found)
+    return keyed.join(packed, own, "left").withColumns(columns(F.col(found))).drop(own, found)
+
+
 def join_back(
     docs: DataFrame,
     facts: DataFrame,
     columns: Callable[[Column, Column], Mapping[str, Column]],
     key: Column | None = None,
-    how: str = "inner",
 ) -> DataFrame:
-    """Add to ``docs`` what was worked out on narrow rows, moving their texts at most once.
+    """The rows of ``docs`` that have facts, with new columns that can tell repeated rows apart.
 
     ``facts`` has one row per ``key``, by default :func:`row_key`. ``columns`` makes the new columns
     from a document's facts, as a struct, and from its number among the rows with that key. Only
-    rows that agree in id and text share a key, so copies of a text are spread over the cluster.
+    rows that agree in id and text share a key, so copies of a text are spread over the cluster, and
+    the shuffle that joins them also numbers them. The rows of an id that more than
+    ``REPEATS_PER_TASK`` share, such as null, are stored and numbered in slices instead.
     """
-    own, found = unused_name(docs, "_key"), unused_name(docs, "_facts")
-    # Keys that differ in nullability would be cast by the join, and shuffled again for the window.
-    key_type = facts.schema["key"].dataType.simpleString()
-    keyed = docs.withColumn(own, (row_key() if key is None else key).cast(key_type))
-    packed = facts.select(F.col("key").cast(key_type).alias(own), F.struct("*").alias(found))
-    repeat_no = F.row_number().over(Window.partitionBy(own).orderBy(own)) - 1
-    joined = keyed.join(packed, own, how)
-    return joined.withColumns(columns(F.col(found), repeat_no)).drop(own, found)
+    own, found, nth = (unused_name(docs, name) for name in ("_key", "_facts", "_nth"))
+    keyed, packed = _keyed(docs, facts, row_key() if key is None else key, own, found)
+    ordinary, crowded = _split_off_crowded_ids(keyed)
+    in_key = Window.partitionBy(own).orderBy(own)
+    joined = ordinary.join(packed, own).withColumn(nth, F.row_number().over(in_key))
+    if crowded is not None:
+        numbered = lookup(_numbered_in_slices(crowded, own, nth), packed, own, how="inner")
+        joined = joined.unionByName(numbered)
+    return joined.withColumns(columns(F.col(found), F.col(nth) - 1)).drop(own, found, nth)
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -69,3 +89,33 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         docs.select("doc_id", "text"), wanted, lambda row, no: {"row": row, "repeat_no": no}
     )
     return found.where(F.col("repeat_no") == 0).select("row.*", "text")
+
+
+def _keyed(
+    docs: DataFrame, facts: DataFrame, key: Column, own: str, found: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with their key in the column ``own``, and the facts packed into ``found``."""
+    # Keys that differ in nullability would be cast by the join, and shuffled again for a window.
+    key_type = facts.schema["key"].dataType.simpleString()
+    packed = facts.select(F.col("key").cast(key_type).alias(own), F.struct("*").alias(found))
+    return docs.withColumn(own, key.cast(key_type)), packed
+
+
+def _split_off_crowded_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose id is rare enough for one task, and the others if there are any."""
+    counts = docs.groupBy("doc_id").count()
+    crowded = settle(counts.where(F.col("count") > REPEATS_PER_TASK).select("doc_id"))
+    if crowded.isEmpty():
+        return docs, None
+    crowded = broadcast_if_small(crowded)
+    same_id = docs["doc_id"].eqNullSafe(crowded["doc_id"])
+    return docs.join(crowded, same_id, "anti"), docs.join(crowded, same_id, "semi")
+
+
+def _numbered_in_slices(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 1. Their places are stored, so retries agree."""
+    place = F.monotonically_increasing_id().alias("place")
+    placed = settle(rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), place))
+    slice_no = floor_div(F.col("place"), REPEATS_PER_TASK)
+    numbered = scan(placed, ["key"], ["place"], {"number": running_count()}, slice_no)
+    return numbered.select("row.*", F.col("number").alias(name))

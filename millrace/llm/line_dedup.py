@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, runs_of, struct_lists
 from millrace.llm.batches import from_texts
-from millrace.llm.frames import join_back, row_key, settle
+from millrace.llm.frames import row_key, settle, with_facts
 from millrace.llm.perfect_hash import PerfectHash
 from millrace.operators.joins import lookup
 
@@ -83,11 +83,10 @@ def drop_repeated_lines(
     if min_docs < 2:
         raise ValueError("A repeated line is in at least two documents.")
     if index.size_bytes > max_broadcast_bytes:
-        return join_back(
+        return with_facts(
             docs,
             _routed_probes(docs, index, min_docs),
-            lambda found, _: from_texts(_without_listed_lines, _RESULT, found["line_nos"]),
-            how="left",
+            lambda found: from_texts(_without_listed_lines, _RESULT, found["line_nos"]),
         )
     shards = {shard["shard"]: shard for shard in index.table.toArrow().to_pylist()}
     shared = docs.sparkSession.sparkContext.broadcast(shards)
@@ -173,11 +172,12 @@ def _routed_probes(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFram
     lines = docs.select(
         row_key().alias("key"), _owner_id().alias("id"), F.inline(_line_hashes(index.min_chars))
     )
-    probes = settle(lines.withColumn("shard", F.pmod("high", F.lit(index.shards))))
+    shard, place = F.pmod("high", F.lit(index.shards)), F.monotonically_increasing_id()
+    probes = settle(lines.withColumns({"shard": shard, "place": place}))
     loads = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("parts"))
-    one_part = F.pmod(F.xxhash64("key", "line_no"), "parts")
+    one_part = F.pmod(F.xxhash64("place"), "parts")
     each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = lookup(probes, loads, "shard").withColumn("part", one_part).drop("parts")
+    dealt = lookup(probes, loads, "shard").withColumn("part", one_part).drop("parts", "place")
     copies = index.table.join(loads, "shard").withColumn("part", each_part).drop("parts")
 
     def probe(asked: pa.Table, held: pa.Table) -> pa.Table:

@@ -77,11 +77,14 @@ def plan_mix(
     columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    rows = settle(docs.select(row_key("source").alias("key"), size.alias("size")))
+    # Repeated rows differ only in this number, which lets the sort spread them over tasks.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = settle(docs.select(row_key("source").alias("key"), size.alias("size"), row_no))
     rows = rows.withColumn("origin", F.struct("key.source"))
     sources = settle(_quotas(_targets(rows, weights, total_share, max_epochs), block_words))
     shuffled = rows.withColumn("draw", F.xxhash64("key", F.lit(seed)))
-    lined_up = scan(shuffled, ["origin"], ["draw", "key"], {"end": running_sum(F.col("size"))})
+    ends = {"end": running_sum(F.col("size"))}
+    lined_up = scan(shuffled, ["origin"], ["draw", "key", "row_no"], ends).drop("draw", "row_no")
     lined_up = settle(lookup(lined_up, sources, "origin"))
     pieces = _block_pieces(lined_up, max_epochs, block_words).join(
         _schedule(sources), ["origin", "block"]
@@ -90,7 +93,7 @@ def plan_mix(
     taken = pieces.groupBy("origin", "end", "size").agg(
         F.sum("words").alias("taken"), F.min("slot").alias("first_slot")
     )
-    shares = lined_up.join(taken, ["origin", "end", "size"], "left").fillna({"taken": 0})
+    shares = lookup(lined_up, taken, "origin", "end", "size").fillna({"taken": 0})
     return Mix(
         pieces.select("slot", "place", "key", "epoch", "first_word", "words"),
         shares.select("key", "size", "source_size", "target", "taken", "first_slot"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merged_ranges, offsets_of, ranges, runs_of, struct_lists
 from millrace.llm.batches import SPANS, from_texts
-from millrace.llm.frames import join_back, row_key, settle, texts_of
+from millrace.llm.frames import row_key, settle, texts_of, with_facts
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.linking import neighbourhoods, with_component
 from millrace.llm.minhash import Banding, set_signatures
@@ -97,11 +97,11 @@ def remove_repeated_passages(
         F.sort_array(F.collect_set("earliest")).alias("earlier_ids"),
     )
 
-    def columns(own: Column, _: Column) -> dict[str, Column]:
+    def columns(own: Column) -> dict[str, Column]:
         earlier_ids = F.coalesce(own["earlier_ids"], F.array())
         return from_texts(_cut, _RESULT, own["spans"]) | {"earlier_ids": earlier_ids}
 
-    return join_back(docs, settle(removals), columns, how="left")
+    return with_facts(docs, settle(removals), columns)
 
 
 def _span() -> Column:
