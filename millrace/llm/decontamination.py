@@ -6,23 +6,25 @@ of the states and steps of one that reads letters. Each match is then checked ag
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merged_ranges, offsets_of, struct_lists
 from millrace.llm.batches import SPANS, from_texts
-from millrace.llm.frames import settle, text_bytes
+from millrace.llm.frames import settle, text_bytes, unused_name
 from millrace.llm.words import SPACES_AND_MARKS, Words, split_words
+from millrace.operators.joins import broadcast_if_small, lookup
 
 Windows = dict[bytes, set[str | None]]
 
+_HITS = {"hit_spans": SPANS, "item_ids": "array<string>"}
 _RESULT = f"""
     n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, contaminated boolean
 """
@@ -45,7 +47,8 @@ def find_contamination(
 
     Documents are scanned once and never shuffled. The automaton is broadcast and is many times the
     size of its items, so it takes only ``max_benchmark_bytes`` of them. A larger benchmark needs
-    one scan for each such part, with the same result.
+    one scan for each such part, with the same result; only the hits are stored in between, and are
+    joined to the documents for the last scan.
 
     A null or empty text has no words and is clean, long texts are scanned whole, and repeated rows
     get equal results. An item without words matches nothing; one without an id hits words but is
@@ -53,13 +56,36 @@ def find_contamination(
     pass through, unless they have the name of a new one, which replaces them.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
-    earlier = F.array().cast(SPANS), F.array().cast("array<string>")
-    for number, part in enumerate(_parts(items, max_benchmark_bytes)):
-        if number:
-            docs, earlier = settle(docs), (F.col("hit_spans"), F.col("item_ids"))
-        matcher = docs.sparkSession.sparkContext.broadcast(_matcher(part, window_words))
-        docs = docs.withColumns(from_texts(partial(_scan, matcher, min_percent), _RESULT, *earlier))
-    return docs
+    parts, context = _parts(items, max_benchmark_bytes), docs.sparkSession.sparkContext
+    matcher, hits = context.broadcast(_matcher(next(parts), window_words)), []
+    for part in parts:
+        hits.append(_stored_hits(docs, matcher))
+        matcher.destroy()
+        matcher = context.broadcast(_matcher(part, window_words))
+    if not hits:
+        return _scanned(docs, matcher, min_percent)
+    digest, earlier = unused_name(docs, "_digest"), unused_name(docs, "_earlier")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS]
+    known = reduce(DataFrame.union, hits).groupBy(F.col("digest").alias(digest))
+    known = broadcast_if_small(settle(known.agg(F.struct(*lists).alias(earlier))))
+    joined = lookup(docs.withColumn(digest, F.sha2(text_bytes(), 256)), known, digest)
+    return _scanned(joined, matcher, min_percent, F.col(earlier)).drop(digest, earlier)
+
+
+def _scanned(
+    docs: DataFrame, matcher: Broadcast, min_percent: int, earlier: Column | None = None
+) -> DataFrame:
+    """``docs`` with the result of one automaton, added to a struct of ``earlier`` hits if any."""
+    so_far = [F.array().cast(kind) for kind in _HITS.values()]
+    if earlier is not None:
+        so_far = [F.coalesce(earlier[name], none) for name, none in zip(_HITS, so_far)]
+    return docs.withColumns(from_texts(partial(_scan, matcher, min_percent), _RESULT, *so_far))
+
+
+def _stored_hits(docs: DataFrame, matcher: Broadcast) -> DataFrame:
+    """The hits of one automaton, once per ``digest`` of a text that has any."""
+    found = _scanned(docs.select("text"), matcher, 0).where(F.col("n_hit") > 0)
+    return settle(found.select(F.sha2(text_bytes(), 256).alias("digest"), *_HITS).distinct())
 
 
 def _parts(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:

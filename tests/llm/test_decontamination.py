@@ -1,4 +1,8 @@
+from pyspark.sql import functions as F
+
+from millrace.llm import decontamination
 from millrace.llm.decontamination import find_contamination
+from millrace.llm.frames import settle
 from millrace.llm.queries import benchmark_contamination
 from tests.comparing import assert_same_rows, final_plan
 from tests.llm.corpus import prose
@@ -53,3 +57,14 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(documents
     benchmark = table(ITEMS, (1, "é b"), (2, QUESTION), (3, "b c"))
     in_parts = find_contamination(docs, benchmark, max_benchmark_bytes=8)
     assert_same_rows(in_parts, find_contamination(docs, benchmark))
+
+
+def test_a_benchmark_in_parts_neither_stores_nor_shuffles_texts(documents, table, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "settle", lambda df: stored.append(df) or settle(df))
+    docs = settle(documents("a b", "a b", "b c d", "e").withColumn("_digest", F.lit("mine")))
+    benchmark = table(ITEMS, (1, "a b"), (2, "b c"), (3, "c d"))
+    in_parts = find_contamination(docs, benchmark, max_benchmark_bytes=4)
+    assert_same_rows(in_parts, find_contamination(docs, benchmark))
+    assert stored and not any("text" in df.columns for df in stored)
+    assert "Exchange hashpartitioning" not in final_plan(in_parts)
