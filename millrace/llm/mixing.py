@@ -20,7 +20,7 @@ from millrace.operators.ordered import running_count, running_sum, scan
 
 Weights = Callable[[Column], Column]
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
 # Points find their source by an equality join on cells of this many points.
 _CELL = 64
@@ -118,6 +118,33 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies))).drop(copies)
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The text of the mix: one row per ``slot``, with its ``source``, ``n_words`` and ``passages``.
+
+    A passage has the ``doc_id``, ``epoch`` and ``first_word`` of its piece, and in ``text`` its
+    words, each with the white space that follows it. Documents are first cut into chunks of a
+    block's length, of which a piece needs two at most, so a long text is spread over many tasks.
+    Texts without words are in no block, and an empty mix has no rows.
+    """
+    length, first, end = mix.block_words, F.col("first_word"), F.expr("first_word + words")
+    touched = F.sequence(floor_div(first, length), floor_div(end - 1, length))
+    wanted = mix.pieces.withColumn("chunk", F.explode(touched))
+    start = F.greatest(first, F.col("chunk") * length)
+    words = F.slice("chunk_words", (start % length + 1).cast("int"), (end - start).cast("int"))
+    part = F.struct("chunk", F.array_join(words, "").alias("text"))
+    parts = lookup(wanted, _chunks(docs, length), "key", "chunk", how="inner").select(
+        *mix.pieces.columns, part.alias("part")
+    )
+    # One shuffle serves both aggregations.
+    by_piece = parts.repartition("slot").groupBy(*mix.pieces.columns)
+    texts = by_piece.agg(F.array_join(_in_order("part")["text"], "").alias("text"))
+    passage = F.struct("key.doc_id", "epoch", "first_word", "text").alias("passage")
+    return texts.groupBy("slot", F.col("key.source").alias("source")).agg(
+        F.sum("words").alias("n_words"),
+        _in_order(F.struct("place", passage))["passage"].alias("passages"),
+    )
+
+
 def golden_step(slots: int) -> int:
     """A step near ``slots`` over the golden ratio whose multiples visit every remainder once.
 
@@ -136,6 +163,22 @@ def golden_step(slots: int) -> int:
     return min(range(max(nearest - 50, 1), nearest + 51), key=unevenness)
 
 
+def _chunks(docs: DataFrame, length: int) -> DataFrame:
+    """The ``chunk_words`` of each ``key`` and ``chunk``, once however often a row is repeated."""
+    words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
+    split = docs.select(row_key("source").alias("key"), words.alias("words"))
+    chunks = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(length)),
+        lambda start: F.slice("words", start, length),
+    )
+    numbered = split.select("key", F.posexplode(chunks).alias("chunk", "chunk_words"))
+    return numbered.dropDuplicates(["key", "chunk"])
+
+
+def _in_order(struct: Column | str) -> Column:
+    return F.sort_array(F.collect_list(struct))
+
+
 def _targets(rows: DataFrame, weights: Weights, total_share: float, max_epochs: float) -> DataFrame:
     """Fill the sources like vessels: all rise to one level of words per weight, or are full.
 

@@ -4,10 +4,16 @@ from itertools import cycle
 
 import pytest
 
-from millrace.llm.mixing import golden_step, mixed_documents, plan_mix, weights_by_name
+from millrace.llm.mixing import (
+    golden_step,
+    mixed_blocks,
+    mixed_documents,
+    plan_mix,
+    weights_by_name,
+)
 from millrace.llm.queries import source_mix, training_mix
 from tests.comparing import assert_same_rows, final_plan
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, words_of
 
 SOURCED = "doc_id bigint, text string, source string"
 DOCUMENTS_PER_SOURCE = {"B": 2, "a": 30, "b": 60, "é": 25, "😀": 1, None: 40}
@@ -74,6 +80,32 @@ def test_documents_are_repeated_as_often_as_they_are_taken(table):
     assert_same_rows(mixed_documents(docs, mix), [(1, "a b", "small")] * 4)
 
 
+def test_the_blocks_hold_every_text_once_per_epoch(table):
+    texts = {None: "no id", 1: None, 2: " \n", 3: f"{prose(3, 41)}\n\n😀\tend ", 4: prose(4, 8)}
+    rows = [(doc_id, text, "a" if doc_id == 4 else None) for doc_id, text in texts.items()]
+    docs = table(SOURCED, *rows, *[(5, "twin", "a")] * 2)
+    mix = plan_mix(docs, weights_by_name({"a": 1}, 1), total_share=2, max_epochs=2, block_words=4)
+    blocks, read = mixed_blocks(docs, mix).orderBy("slot").collect(), defaultdict(str)
+    assert [block.slot for block in blocks] == list(range(28))
+    assert Counter((block.source, block.n_words) for block in blocks) == {
+        ("a", 4): 5,
+        (None, 4): 22,
+        (None, 2): 1,
+    }
+    for block in blocks:
+        assert block.n_words == sum(len(words_of(own.text)) for own in block.passages)
+    passages = [own for block in blocks for own in block.passages]
+    for passage in sorted(passages, key=lambda own: own.first_word):
+        read[passage.doc_id, passage.epoch] += passage.text
+    whole = {doc_id: text for doc_id, text in texts.items() if words_of(text)} | {5: "twin" * 2}
+    assert read == {(doc_id, epoch): whole[doc_id] for doc_id in whole for epoch in (0, 1)}
+
+
+def test_an_empty_mix_has_no_blocks(table):
+    docs = table(SOURCED)
+    assert mixed_blocks(docs, training_mix(docs)).collect() == []
+
+
 def test_reruns_agree_however_the_rows_are_partitioned(docs):
     assert_same_rows(training_mix(docs).shares, training_mix(docs.repartition(7)).shares)
 
