@@ -1,6 +1,6 @@
 """Ready-made corpus jobs over the tables ``documents``, ``labels`` and ``benchmark`` of a folder.
 
-Each applies one operator to all documents and reports one row per document.
+Each applies one operator to all documents, and most report one row per document.
 """
 
 from pathlib import Path
@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import find_contamination
-from millrace.llm.frames import text_bytes
+from millrace.llm.frames import settle, text_bytes
 from millrace.llm.language_model import score_documents
 from millrace.llm.line_dedup import build_line_index, drop_repeated_lines
-from millrace.llm.mixing import Mix, plan_mix, weights_in_turn
+from millrace.llm.mixing import Mix, mixed_blocks, plan_mix, weights_in_turn
 from millrace.llm.near_dedup import near_duplicate_classes
 from millrace.llm.quality import fit_quality_model, score_quality
 from millrace.llm.sharding import shard_documents
+from millrace.llm.simhash import hamming_classes, with_fingerprints
 from millrace.llm.substring_dedup import remove_repeated_passages
 from millrace.llm.toxicity import fit_toxicity_model, score_toxicity
 from millrace.sources.tables import table_path
@@ -102,6 +103,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select("key.doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
+def training_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the training mix, in blocks of equally many words, numbered in reading order."""
+    docs = read_corpus_table(spark, data_dir)
+    return mixed_blocks(docs, training_mix(docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the passages of 50 or more words that an earlier document has."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
@@ -117,6 +124,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and its class of fingerprints linked by three bits or fewer."""
+    signed = with_fingerprints(read_corpus_table(spark, data_dir))
+    return hamming_classes(settle(signed.select("doc_id", "fingerprint")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_corpus_table(spark, data_dir))
