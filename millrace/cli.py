@@ -11,6 +11,7 @@ from millrace.plans import index
 from millrace.session import build_session
 from millrace.sources.broker import Broker
 from millrace.sources.store import Store
+from millrace.streaming.monitoring import LateDrops
 from millrace.streaming.run import StreamRun
 
 
@@ -87,7 +88,7 @@ def _stream(options: argparse.Namespace) -> None:
     start, spark = index.streams()[options.name], build_session(options.name, options.master)
     locations = options.source, options.output, options.state
     run = StreamRun(spark, *locations, options.every, options.batch_limit, broker=options.to_broker)
-    start(run, **_keywords(start, dict(options.set))).finish()
+    start(run, **_keywords(start, dict(options.set))).finish(LateDrops())
 
 
 def _broker(file: str) -> Broker:

@@ -70,11 +70,16 @@ class StreamJob:
     queries: tuple[StreamingQuery | Sweeps, ...]
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait for the job to end and return its output. If a query fails, all are stopped."""
+    def finish(self, watch: Callable[["StreamJob"], object] = lambda job: None) -> DataFrame:
+        """Wait for the job to end and return its output. If a query fails, all are stopped.
+
+        ``watch`` gets the job about once a second, and once more when it has ended.
+        """
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(1) for query in self.queries])
+                watch(self)
         finally:
             self.stop()
         return self.read()
