@@ -1,9 +1,10 @@
 """Compaction, counts and consumer positions over topic records."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 from heapq import nlargest
-from operator import and_, ge, itemgetter, lt
+from itertools import pairwise
+from math import inf
+from operator import ge, lt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,9 @@ from millrace.sources.topics import PARTITION
 _OFFSETS_PER_BLOCK = 1 << 10
 _BLOCKS_PER_SLICE = 1 << 12
 
-_PARTITIONS_SOUGHT = 200
+# A seek filter tests each row once per run of partitions. The filters for both ends of a range must
+# fit into one generated method of 8,000 bytes, or the JVM leaves the whole stage uncompiled.
+_RUNS_SOUGHT = 16
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -106,7 +109,7 @@ def offset_ranges(records: DataFrame, starts: Offsets, ends: Offsets | None = No
     scan as a filter, so that it skips the files and row groups that lie outside them.
     """
     wanted = records if ends is None else _below(records, ends)
-    placed = _with_offsets(wanted.where(_seek_filter(starts, ge)), starts, "start_offset")
+    placed = _with_offsets(wanted.where(_seek_filter(starts, ge, min)), starts, "start_offset")
     return placed.fillna({"start_offset": 0}).where(F.col("offset_no") >= F.col("start_offset"))
 
 
@@ -141,22 +144,40 @@ def pending_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _below(records: DataFrame, ends: Offsets) -> DataFrame:
-    bounded = _with_offsets(records.where(_seek_filter(ends, lt)), ends, "_end")
+    bounded = _with_offsets(records.where(_seek_filter(ends, lt, max)), ends, "_end")
     return bounded.where(F.col("offset_no") < F.col("_end")).drop("_end")
 
 
-def _seek_filter(bounds: Offsets, within: Callable[[Column, int], Column]) -> Column:
-    """A filter that a scan understands, for the partitions with the most to skip.
+def _seek_filter(
+    bounds: Offsets,
+    within: Callable[[Column, int], Column],
+    loosest: Callable[[Iterable[int]], int],
+) -> Column:
+    """A filter that a scan understands, and that stays short however many partitions there are.
 
-    It only saves work, so it is kept short: an exact comparison for all partitions follows it.
+    It only saves work, so neighbouring partitions may share the ``loosest`` of their bounds: an
+    exact comparison for all partitions follows it.
     """
-    furthest = nlargest(_PARTITIONS_SOUGHT, bounds.items(), key=itemgetter(1))
     topic, number, offset = F.col("topic"), F.col("partition_no"), F.col("offset_no")
-    tests = [(topic != t) | (number != n) | within(offset, bound) for (t, n), bound in furthest]
-    # Pairing the tests keeps their tree shallow.
-    while len(tests) > 1:
-        tests = [reduce(and_, tests[first : first + 2]) for first in range(0, len(tests), 2)]
-    return tests[0] if tests else F.lit(True)
+    wanted = F.lit(True)
+    for run in _partition_runs(bounds):
+        (name, first), (_, last) = run[0], run[-1]
+        elsewhere = (topic != name) | (number < first) | (number > last)
+        wanted &= elsewhere | within(offset, loosest(map(bounds.get, run)))
+    return wanted
+
+
+def _partition_runs(bounds: Offsets) -> list[list[tuple[str, int]]]:
+    """Runs of consecutive partitions, cut where the bounds of neighbours differ most.
+
+    A partition without a bound always ends a run. If that leaves too many runs, those with the most
+    offsets below their bounds are kept.
+    """
+    partitions = sorted(partition for partition in bounds if None not in partition)
+    steps = [abs(bounds[t, n] - bounds.get((t, n - 1), inf)) for t, n in partitions]
+    cuts = nlargest(max(_RUNS_SOUGHT, steps.count(inf)), range(len(steps)), key=steps.__getitem__)
+    runs = [partitions[first:end] for first, end in pairwise([*sorted(cuts), len(partitions)])]
+    return nlargest(_RUNS_SOUGHT, runs, key=lambda run: len(run) * min(map(bounds.get, run)))
 
 
 def _with_offsets(records: DataFrame, offsets: Offsets, name: str) -> DataFrame:

@@ -1,13 +1,43 @@
 import random
+import re
+from itertools import product
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
 
 from millrace.operators.lateness import CLOCK_SCHEMA, drop_late
-from millrace.operators.logs import compact, pending_records, split_keyed_lines
+from millrace.operators.logs import (
+    compact,
+    consumed_records,
+    offset_ranges,
+    pending_records,
+    resume_from_offsets,
+    split_keyed_lines,
+)
 from millrace.operators.ordered import ROWS_PER_SLICE
+from millrace.session import session_defaults
 from millrace.sources.tables import SCHEMAS
 from millrace.sources.topics import RECORD_SCHEMA
-from tests.building import in_log_order, record
+from tests.building import arrow_table, in_log_order, record
 from tests.comparing import assert_same_rows
 
+# The JVM interprets any longer method, however often it runs.
+COMPILED_METHOD_BYTES = 8_000
+
+
+@pytest.fixture
+def stored_log(spark, output):
+    """Writes the offsets 0 to 9 of the given partitions, five to a row group, and scans them."""
+
+    def write(partitions) -> DataFrame:
+        rows = [(*partition, offset) for partition in partitions for offset in range(10)]
+        log = arrow_table("topic string, partition_no bigint, offset_no bigint", rows)
+        pq.write_table(log, output, row_group_size=5)
+        return spark.read.parquet(output)
+
+    return write
+
 
 def test_keyed_lines_compact_to_their_last_values(table):
     lines = ["p3:10$", "p5:7$", "p3:11$", "p6:25$", "p6:12$", "p5:14$", "p5:17:00", "keyless"]
@@ -50,3 +80,38 @@ def test_pending_records_equal_a_count_per_consumer(table):
         oldest = min(times, default=None)
         expected.append((str(start), "t", 0, start, 2**33 + 6, len(times), oldest))
     assert_same_rows(pending_records(table(RECORD_SCHEMA, *log), ledger), expected)
+
+
+@pytest.mark.parametrize("with_ends", [False, True])
+def test_seeking_in_many_partitions_runs_as_compiled_code(stored_log, capsys, with_ends):
+    starts = {(topic, number): 1 + number % 7 for topic, number in product("ab", range(120))}
+    ends = {partition: start + 2 for partition, start in starts.items()} if with_ends else None
+    unread = offset_ranges(stored_log(starts), starts, ends)
+    unread.collect()
+    unread.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= COMPILED_METHOD_BYTES for size in sizes), sizes
+
+
+def test_a_seek_skips_what_was_read_in_each_of_many_partitions(spark, stored_log):
+    starts = {("t", number): 5 + number % 3 for number in range(300)}
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        unread = offset_ranges(stored_log(starts), starts)
+        assert len(unread.collect()) == sum(10 - start for start in starts.values())
+    scan = unread._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 5 * len(starts)
+
+
+@pytest.mark.parametrize("share_stored", [0, 0.5, 0.95, 1])
+def test_each_of_many_partitions_is_cut_at_its_own_offset(table, stored_log, share_stored):
+    source = random.Random(5)
+    partitions = list(product("ab", range(60)))
+    starts = {key: source.randrange(3, 12) for key in partitions if source.random() < share_stored}
+    entries = [("reader", *partition, start) for partition, start in starts.items()]
+    ledger = table(SCHEMAS["offset_ledger"], *entries, ("other", "a", 0, 9))
+    log = stored_log(partitions)
+    rows = [(*key, offset, starts.get(key, 0)) for key in partitions for offset in range(10)]
+    unread = [row for row in rows if row[2] >= row[3]]
+    consumed = [row[:3] for row in rows if row[2] < row[3]]
+    assert_same_rows(resume_from_offsets(log, ledger, "reader"), unread)
+    assert_same_rows(consumed_records(log, ledger, "reader"), consumed)
